@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.schemas import INPUT_TABLES, METRIC
 
+Rows = DataFrame | duckdb.DuckDBPyRelation | pa.Table
+
 NOON = datetime(2023, 9, 1, 12, tzinfo=UTC)
 KICK_OFF = datetime(2023, 8, 12, 19, 30)
 
@@ -104,12 +106,15 @@ def _agree(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | duckdb.DuckDBPyRelation) -> None:
+def _as_arrow(rows: Rows) -> pa.Table:
+    if isinstance(rows, pa.Table):
+        return rows
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows.to_arrow_table()
+
+
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal column names and types, and equal rows in any order."""
-    tables = [
-        side.toArrow() if isinstance(side, DataFrame) else side.to_arrow_table()
-        for side in (actual, expected)
-    ]
+    tables = [_as_arrow(actual), _as_arrow(expected)]
     found, wanted = ([(field.name, field.type) for field in table.schema] for table in tables)
     assert found == wanted, set(found) ^ set(wanted)
     found, wanted = (_in_order([*zip(*table.to_pydict().values())]) for table in tables)

@@ -26,7 +26,9 @@ def parse_number(text: Column) -> Column:
 
 def lenient_count(text: Column) -> Column:
     """Decimal text cut toward zero. Null, other text and values beyond 32 bits give 0."""
-    return F.coalesce(parse_number(text).try_cast("int"), F.lit(0))
+    # Most counts are zero, and comparing is far cheaper than parsing.
+    unless_zero = F.when(~text.isin("", "0", "0.0"), parse_number(text).try_cast("int"))
+    return F.coalesce(unless_zero, F.lit(0))
 
 
 def stored_metric(value: Column) -> Column:

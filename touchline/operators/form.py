@@ -18,12 +18,13 @@ def recent_form(matches: DataFrame, games: int = 5) -> DataFrame:
     many rows per calendar day, however many matches one club has.
     """
     all_sides = sides(matches.withColumn("counts", has_result()))
-    history = top_places(all_sides, CLUB_DAY, [F.desc("counts"), F.desc("id")], games)
-    latest = Window.partitionBy(*CLUB).orderBy(F.desc("counts"), "date", "id")
+    history = top_places(all_sides, CLUB_DAY, [*map(F.desc, ("counts", "id", "venue"))], games)
+    latest = Window.partitionBy(*CLUB).orderBy(F.desc("counts"), "date", "id", "venue")
     latest = latest.rowsBetween(1 - games, Window.currentRow)
     form_after = F.struct(
         "date",
         "id",
+        "venue",
         F.count("*").over(latest).alias("games"),
         F.sum(side_points()).over(latest).alias("points"),
         F.sum(goal_difference()).over(latest).alias("gd"),

@@ -23,6 +23,12 @@ SETTINGS = {
     # One game can be a third of a feed, so splitting its join partition is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes to a handful of season folders, so it need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Recording the Python call site of every column takes longer than planning most jobs does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a stream batch compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
@@ -88,6 +94,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cores. A large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run a few independent steps at once. Return their results, or raise the first failure."""
     with ThreadPoolExecutor() as pool:

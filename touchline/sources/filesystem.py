@@ -28,6 +28,11 @@ class Directory:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the ``names``, without fetching the others."""
+        found = self._files.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

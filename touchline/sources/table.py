@@ -35,8 +35,7 @@ def with_season_folder(rows: DataFrame) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).limit(0).select().to(schema.toNullable())
 
 
 @dataclasses.dataclass(frozen=True)
@@ -65,6 +64,10 @@ class Listing:
     folders: Sequence[Folder] = ()
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Table:
     """A Parquet table with a declared schema, partitioned by season if it has one.
 
@@ -81,6 +84,7 @@ class Table:
         self.schema = schema
         self._traced = schemas.columns(schema, **{origin: schemas.LONG}) if origin else schema
         self._listings = Directory(spark, f"{path}/listings")
+        self._known: Listing | None = None
 
     def exists(self) -> bool:
         """Whether the table was created and not dropped since."""
@@ -196,11 +200,12 @@ class Table:
         return rows.to(self._traced.toNullable())
 
     def _latest(self) -> Listing:
-        names = self._listings.names("*.json")
-        if not names:
-            return Listing()
-        saved = json.loads(self._listings.read_text(names[-1]))
-        return Listing(**saved | {"folders": [Folder(**folder) for folder in saved["folders"]]})
+        if self._known is None or self._listings.has(_file_name(self._known.version + 1)):
+            name = self._listings.last_name("*.json")
+            saved = json.loads(self._listings.read_text(name)) if name else {"folders": []}
+            folders = [Folder(**folder) for folder in saved.pop("folders")]
+            self._known = Listing(**saved, folders=folders)
+        return self._known
 
     def _current(self) -> Listing:
         latest = self._latest()
@@ -214,7 +219,8 @@ class Table:
 
     def _save(self, listing: Listing) -> None:
         text = json.dumps(dataclasses.asdict(listing))
-        self._listings.create_text(f"{listing.version:010d}.json", text)
+        self._listings.create_text(_file_name(listing.version), text)
+        self._known = listing
 
 
 class KeyedTable:

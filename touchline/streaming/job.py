@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.runtime import materialize, temporary_steps
 from touchline.sources.table import KeyedTable
 
-# Applied while a query starts, unless the session has made its own choice.
+# Applied when a job starts, unless the session has made its own choice.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,17 +44,12 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "1 minute", or else until all present rows are taken in."""
+        for key, value in STATE_SETTINGS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, value))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._stream.writeStream.outputMode("update").trigger(**trigger)
-        writer = writer.foreachBatch(self._take_batch)
-        unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, STATE_SETTINGS[key])
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.foreachBatch(self._take_batch).start()
 
     def catch_up(self) -> DataFrame:
         """Take in all rows that have arrived, stop, and return the result."""

@@ -20,7 +20,7 @@ from touchline.operators.games import collapse_games, first_writes, in_load_orde
 from touchline.operators.ids import Span, require_unique_ids, with_ids
 from touchline.operators.stacking import stack
 from touchline.operators.validation import reject_list, rejected_rows
-from touchline.runtime import in_parallel, materialize, temporary_steps
+from touchline.runtime import in_parallel, materialize, on_all_cores, temporary_steps
 from touchline.schemas import CANONICAL_KEY, MATCH_KEY
 from touchline.sources.table import Folder, Table
 from touchline.warehouse.store import Warehouse
@@ -67,9 +67,8 @@ def load_seasons(
             lambda: materialize(with_club_keys(collapse_games(feeds.match_feed), rules.aliases)),
             lambda: _extent(feeds),
         )
-        rejects = rejected_rows(feeds, games)
         if strict:
-            _refuse_any(rejects)
+            _refuse_any(rejected_rows(feeds, games))
         if reset:
             warehouse.reset(confirm=True)
         warehouse.create()
@@ -80,7 +79,7 @@ def load_seasons(
         in_parallel(
             spark,
             lambda: load.stage(feeds, valid_games(games)),
-            lambda: quarantine(warehouse, rejects, seasons),
+            lambda: quarantine(warehouse, rejected_rows(feeds, games), seasons),
         )
         load.publish()
 
@@ -129,20 +128,17 @@ class _Load:
     staged: dict[str, list[Folder]] = field(default_factory=dict)
 
     def stage(self, feeds: Feeds, valid: DataFrame) -> None:
-        """Write the new rows of every table whose feed was delivered."""
-        routes = self._stage_matches(valid)
-        children = [
-            (stage_child, feed)
-            for stage_child, feed in (
-                (self._stage_player_stats, feeds.player_feed),
-                (self._stage_lineups, feeds.lineup_feed),
-            )
-            if feed is not None
-        ]
-        if children:
-            routes = materialize(routes)
-            steps = (partial(stage_child, feed, routes) for stage_child, feed in children)
-            in_parallel(self.warehouse.spark, *steps)
+        """Write the matches whose key is new, and the child rows of the delivered feeds."""
+        stored = self.warehouse.matches.read([] if self.mode is Mode.REPLACE else self.seasons)
+        new = in_load_order(first_writes(valid).join(stored, MATCH_KEY, "left_anti"))
+        new = self._with_ids("matches", new, "match_feed")
+        matches = with_club_keys(stored, self.rules.aliases)
+        routes = linking.game_routes(valid, matches.union(new.select(matches.columns)))
+        in_parallel(
+            self.warehouse.spark,
+            lambda: self._stage("matches", new),
+            lambda: self._stage_children(feeds, routes),
+        )
 
     def publish(self) -> None:
         """Make the staged rows visible, parents before their children."""
@@ -153,30 +149,34 @@ class _Load:
         for name, table in self.warehouse.children.items():
             table.publish(self.staged.get(name, []))
 
-    def _stage_matches(self, valid: DataFrame) -> DataFrame:
-        """Stage the matches whose key is new, and return the routes from games to matches."""
-        table = self.warehouse.matches
-        stored = table.read([] if self.mode is Mode.REPLACE else self.seasons)
-        new = in_load_order(first_writes(valid).join(stored, MATCH_KEY, "left_anti"))
-        staged = self._stage("matches", new, "match_feed")
-        matches = stored.unionByName(staged.select(stored.columns))
-        return linking.game_routes(valid, with_club_keys(matches, self.rules.aliases))
+    def _stage_children(self, feeds: Feeds, routes: DataFrame) -> None:
+        steps = []
+        if feeds.player_feed is not None:
+            steps.append(partial(self._stage_player_stats, feeds.player_feed))
+        if feeds.lineup_feed is not None:
+            steps.append(partial(self._stage_lineups, feeds.lineup_feed))
+        if steps:
+            routes = materialize(routes)
+            in_parallel(self.warehouse.spark, *(partial(step, routes) for step in steps))
 
-    def _stage_player_stats(self, feed: DataFrame, routes: DataFrame) -> None:
-        linked = linking.link_player_rows(feed, self._open_routes("player_stats", routes))
-        self._stage("player_stats", linked, "player_feed")
+    def _stage_player_stats(self, feed: DataFrame, game_routes: DataFrame) -> None:
+        routes = self._open_routes("player_stats", game_routes)
+        linked = linking.link_player_rows(on_all_cores(feed), routes)
+        self._stage("player_stats", self._with_ids("player_stats", linked, "player_feed"))
 
     def _stage_lineups(self, feed: DataFrame, game_routes: DataFrame) -> None:
         matches = game_routes.drop("game_id").distinct()
         routes = linking.sheet_routes(matches, self.rules.overrides)
         routes = materialize(linking.with_copy_numbers(routes))
-        rows = linking.linkable_lineups(feed, self.rules.aliases)
 
         def stage_linked() -> None:
+            rows = linking.linkable_lineups(on_all_cores(feed), self.rules.aliases)
             linked = linking.link_lineup_rows(rows, self._open_routes("lineups", routes))
-            self._stage("lineups", linked, "lineup_feed", linking.most_copies(routes))
+            copies = linking.most_copies(routes)
+            self._stage("lineups", self._with_ids("lineups", linked, "lineup_feed", copies))
 
         def keep_unlinked() -> None:
+            rows = linking.linkable_lineups(feed, self.rules.aliases)
             unlinked = linking.unlinked_lineups(rows, routes)
             self.warehouse.set_aside("unlinked_lineups", unlinked, self.seasons)
 
@@ -190,13 +190,13 @@ class _Load:
         covered = table.read().select("match_id").distinct()
         return materialize(routes.join(covered, "match_id", "left_anti"))
 
-    def _stage(self, name: str, rows: DataFrame, feed: str, copies: int = 1) -> DataFrame:
+    def _with_ids(self, name: str, rows: DataFrame, feed: str, copies: int = 1) -> DataFrame:
+        return with_ids(rows, self.spans[feed], self.ids_after.get(name), copies)
+
+    def _stage(self, name: str, rows: DataFrame) -> None:
         table = self.warehouse.tables[name]
-        rows = with_ids(rows, self.spans[feed], self.ids_after.get(name), copies)
         self.staged[name] = table.stage(rows)
-        staged = table.scan(self.staged[name])
-        require_unique_ids(staged, name)
-        return staged
+        require_unique_ids(table.scan(self.staged[name]), name)
 
     def _clear_children(self) -> None:
         """Take out the seasons' child rows, and those filed elsewhere that refer to its matches."""
