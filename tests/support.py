@@ -2,18 +2,23 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.schemas import INPUT_TABLES, METRIC
+from touchline.sources.table import Table
 
 Rows = DataFrame | duckdb.DuckDBPyRelation | pa.Table
 
@@ -121,3 +126,22 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for one, other in zip(found, wanted):
         assert one == other or all(map(_agree, one, other)), f"{one} is not {other}"
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Kill whatever job is about to change a table whose path ends like that."""
+    publish = Table.publish
+
+    def guarded(self, *arguments, **options):
+        if self.path.endswith(table):
+            raise Stopped(table)
+        publish(self, *arguments, **options)
+
+    with patch.object(Table, "publish", guarded), pytest.raises(Exception) as caught:
+        yield
+    assert "Stopped" in caught.exconly()

@@ -24,8 +24,9 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
-def lenient_count(text: Column) -> Column:
-    """Decimal text cut toward zero. Null, other text and values beyond 32 bits give 0."""
+def lenient_count(value: Column) -> Column:
+    """A number or decimal text cut toward zero. Null, junk and values beyond 32 bits give 0."""
+    text = value.cast("string")
     # Most counts are zero, and comparing is far cheaper than parsing.
     unless_zero = F.when(~text.isin("", "0", "0.0"), parse_number(text).try_cast("int"))
     return F.coalesce(unless_zero, F.lit(0))

@@ -1,8 +1,8 @@
 """Random cells on the unit sphere, such that close vectors very likely share one.
 
-These are locality-sensitive filters (Becker, Ducas, Gama and Laarhoven, 2016). A cell is one random
-direction from each of a few sets, and a vector joins the cells whose directions it follows best.
-That needs far fewer copies of a vector than hashing by hyperplanes does for the same recall.
+This is cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015): a vector's
+cell is the random direction that it follows best, from each of a few sets. For the same recall and
+cell size it needs a fraction of the copies that hashing by hyperplanes does.
 """
 
 import math
@@ -12,61 +12,46 @@ import numpy as np
 
 from touchline.runtime import runs_in_tasks
 
-MOST_DIRECTIONS = 2048
-TRIAL_PAIRS = 1000
+FEWEST_CELLS = 16
+MOST_DIRECTIONS = 1024
+TRIAL_PAIRS = 20_000
+
+
+def _best_direction(products: np.ndarray) -> np.ndarray:
+    """From each row's products with some axes, which end of which axis it is closest to."""
+    return np.concatenate([products, -products], axis=1).argmax(axis=1)
 
 
 @runs_in_tasks
 @dataclass(frozen=True)
 class Cells:
-    """``directions ** sets`` cells, of which each vector joins ``copies``."""
+    """``copies`` independent divisions of the sphere, each into ``directions ** sets`` cells."""
 
     sets: int
     directions: int
     copies: int
 
-    def axes(self, dimensions: int) -> np.ndarray:
-        """The random directions, the same in every task."""
-        shape = (self.sets, dimensions, self.directions)
-        return np.random.default_rng(0).standard_normal(shape, dtype=np.float32)
-
-    def best(self, scores: np.ndarray) -> np.ndarray:
-        """Each vector's cells, best first, given its products with the ``axes``."""
-        cells, sums = _highest(scores[0], self.copies)
-        for more in scores[1:]:
-            picks, gains = _highest(more, self.copies)
-            pairs = (sums[:, :, None] + gains[:, None, :]).reshape(len(more), -1)
-            combined = (cells[:, :, None] * self.directions + picks[:, None, :]).reshape(pairs.shape)
-            kept, sums = _highest(pairs, self.copies)
-            cells = np.take_along_axis(combined, kept, axis=1)
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's cell in every division. The seeded axes are the same in every task."""
+        random = np.random.default_rng(0)
+        shape = (vectors.shape[1], self.directions // 2)
+        cells = np.tile(np.arange(self.copies), (len(vectors), 1))
+        for copy in range(self.copies):
+            for _ in range(self.sets):
+                products = vectors @ random.standard_normal(shape, dtype=np.float32)
+                cells[:, copy] = cells[:, copy] * self.directions + _best_direction(products)
         return cells
 
 
-def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    places = np.argsort(-scores, axis=1)[:, :count]
-    return places, np.take_along_axis(scores, places, axis=1)
-
+def plan_cells(vectors: int, per_cell: int, similarity: float, recall: float) -> Cells:
+    """Cells of at most ``per_cell`` vectors on average that keep the recall at that similarity.
 
-def _with_enough_copies(cell_count: int, similarity: float, recall: float) -> Cells:
-    """Raise the copies until enough trial pairs of exactly that similarity meet in a cell."""
+    The chance that such a pair agrees on a direction has no closed form and is measured in trials.
+    """
+    cell_count = max(FEWEST_CELLS, vectors / per_cell)
     sets = math.ceil(math.log(cell_count, MOST_DIRECTIONS))
-    cells = Cells(sets, math.ceil(cell_count ** (1 / sets)), copies=1)
-    shape = (2, sets, TRIAL_PAIRS, cells.directions)
-    one, noise = np.random.default_rng(1).standard_normal(shape, dtype=np.float32)
+    axes = math.ceil(cell_count ** (1 / sets) / 2)
+    one, noise = np.random.default_rng(1).standard_normal((2, TRIAL_PAIRS, axes), dtype=np.float32)
     other = similarity * one + math.sqrt(1 - similarity**2) * noise
-    while True:
-        meet = cells.best(one)[:, :, None] == cells.best(other)[:, None, :]
-        if meet.any(axis=(1, 2)).mean() >= recall:
-            return cells
-        cells = Cells(sets, cells.directions, math.ceil(cells.copies * 1.1))
-
-
-def plan_cells(vectors: int, per_cell: int, similarity: float, recall: float) -> Cells:
-    """Cells of at most ``per_cell`` vectors on average that keep the recall at that similarity."""
-    cell_count = max(64, vectors // per_cell)
-    while True:
-        cells = _with_enough_copies(cell_count, similarity, recall)
-        needed = vectors * cells.copies // per_cell
-        if needed <= cell_count:
-            return cells
-        cell_count = math.ceil(needed * 1.25)
+    agreeing = np.sum(_best_direction(one) == _best_direction(other)) / (TRIAL_PAIRS + 1)
+    return Cells(sets, 2 * axes, math.ceil(math.log(1 - recall) / math.log(1 - agreeing**sets)))

@@ -120,10 +120,17 @@ def _evaluate(scored: DataFrame, folder: str) -> DataFrame:
 
 
 def _forecast_outcomes(
-    matches: DataFrame, features: Sequence[str], cutoff: date, folder: str
+    matches: DataFrame,
+    features: Sequence[str],
+    cutoff: date,
+    folder: str,
+    only: DataFrame | None = None,
 ) -> Forecast:
+    """Fit, save, load and apply the model, to all later matches or to ``only`` some of them."""
     examples = materialize(_outcome_examples(matches, features))
     past, future = examples.where(F.col("date") < cutoff), examples.where(F.col("date") >= cutoff)
+    if only is not None:
+        future = future.join(only, "match_id", "left_semi")
     _fit_outcomes(past, len(features)).save(f"{folder}/model")
     model = LogisticRegressionModel.load(f"{folder}/model")
     scored = _score_outcomes(model, _outcome_counts(past), future)
@@ -139,12 +146,15 @@ def outcomes_from_results(matches: DataFrame, cutoff: date, folder: str) -> Fore
     return _forecast_outcomes(with_club_features(matches), CLUB_FEATURES, cutoff, folder)
 
 
-def outcomes_from_lineups(tables: Tables, aliases: DataFrame, cutoff: date, folder: str) -> Forecast:
+def outcomes_from_lineups(
+    tables: Tables, aliases: DataFrame, cutoff: date, folder: str
+) -> Forecast:
     """As ``outcomes_from_results``, for matches with a team sheet, and knowing who starts."""
     matches = with_club_features(with_canonical_clubs(tables.matches, aliases))
-    announced = tables.lineups.where("is_starter").select(F.col("match_id").alias("id")).distinct()
-    matches = with_starter_features(matches.join(announced, "id", "left_semi"), tables, aliases)
-    return _forecast_outcomes(matches, [*CLUB_FEATURES, *STARTER_FEATURES], cutoff, folder)
+    matches = with_starter_features(matches, tables, aliases)
+    announced = tables.lineups.where("is_starter").select("match_id").distinct()
+    features = [*CLUB_FEATURES, *STARTER_FEATURES]
+    return _forecast_outcomes(matches, features, cutoff, folder, only=announced)
 
 
 def _goal_examples(matches: DataFrame) -> DataFrame:

@@ -23,14 +23,13 @@ _PAIRS = "src_order bigint, related_src_order bigint, similarity double"
 
 @runs_in_tasks
 def _place(cells: Cells, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    axes = cells.axes(size)
     for batch in batches:
         vectors = batch["embedding"].flatten().to_numpy().reshape(-1, size)
         yield pa.record_batch(
             {
                 "src_order": batch["src_order"],
                 "vector": [vector.tobytes() for vector in vectors],
-                "cells": list(cells.best(_unit(vectors).astype(np.float32) @ axes)),
+                "cells": list(cells.of(_unit(vectors).astype(np.float32))),
             }
         )
 

@@ -4,12 +4,12 @@ Both links are equi-joins to a table of *routes*, which says where rows of a giv
 A hot game therefore costs one split join partition, and nothing is compared pairwise.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import label_day, month_of
 from touchline.functions.football import is_starter
-from touchline.functions.numbers import lenient_count, stored_metric
+from touchline.functions.numbers import finite, lenient_count
 from touchline.operators.clubs import with_canonical
 from touchline.operators.games import key_map
 from touchline.operators.headers import with_standard_headers
@@ -18,6 +18,7 @@ from touchline.schemas import (
     CANONICAL_KEY,
     GAME_KEY,
     LINEUP_COUNTS,
+    METRIC,
     PLAYER_COUNTS,
     PLAYER_METRICS,
     SQUAD_KEY,
@@ -25,26 +26,47 @@ from touchline.schemas import (
 
 # A team sheet is the lineup rows of one club on one day.
 SHEET_KEY = [*SQUAD_KEY, "game_date"]
+# In routed rows: the raw feed row if it cannot be loaded, else null.
+LEFTOVER = "leftover"
 
 
 def typed_players(player_feed: DataFrame) -> DataFrame:
-    """All player rows under standard headers, with the warehouse's counts and metrics."""
+    """All player rows under standard headers, with integer counts and finite metrics."""
     return with_standard_headers(player_feed).withColumns(
         {name: lenient_count(F.col(name)) for name in PLAYER_COUNTS}
-        | {name: stored_metric(F.col(name)) for name in PLAYER_METRICS}
+        | {name: finite(F.col(name)) for name in PLAYER_METRICS}
     )
 
 
+def with_stored_metrics(typed: DataFrame) -> DataFrame:
+    """Turn the finite metrics of typed player rows into the warehouse's decimals."""
+    return typed.withColumns({name: F.col(name).try_cast(METRIC) for name in PLAYER_METRICS})
+
+
 def game_routes(keyed_games: DataFrame, keyed_matches: DataFrame) -> DataFrame:
     """Each valid game with its canonical key and the ``match_id`` of its receiving match."""
     receivers = key_map(keyed_matches).drop("candidates")
     return keyed_games.select(*CANONICAL_KEY, "game_id").join(receivers, CANONICAL_KEY)
 
 
-def link_player_rows(player_feed: DataFrame, routes: DataFrame) -> DataFrame:
-    """The typed player rows that have a club, a name and a routed game, with their ``match_id``."""
-    named = typed_players(player_feed).dropna(subset=["team", "player_name"])
-    return named.join(routes.select(*GAME_KEY, "match_id"), GAME_KEY)
+def _is_linked() -> Column:
+    return F.isnotnull("match_id") & F.isnotnull("team") & F.isnotnull("player_name")
+
+
+def _sorted_out(routed: DataFrame) -> DataFrame:
+    return routed.withColumn(LEFTOVER, F.when(~_is_linked(), F.col(LEFTOVER)))
+
+
+def linked_only(routed: DataFrame) -> DataFrame:
+    """The routed rows that are no ``LEFTOVER``."""
+    return routed.where(_is_linked()).drop(LEFTOVER)
+
+
+def route_player_rows(player_feed: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every player row, typed and with the ``match_id`` of its game."""
+    routed = player_feed.join(routes, GAME_KEY, "left")
+    typed = typed_players(routed.withColumn(LEFTOVER, F.struct(player_feed.columns)))
+    return _sorted_out(with_stored_metrics(typed))
 
 
 def with_game_date(lineup_feed: DataFrame) -> DataFrame:
@@ -116,15 +138,19 @@ def with_copy_numbers(routes: DataFrame) -> DataFrame:
     return routes.select(*SHEET_KEY, "match_id", (number - 1).alias("copy_no"))
 
 
-def most_copies(routes: DataFrame) -> int:
+def most_copies(numbered_routes: DataFrame) -> int:
     """The largest number of matches that share a sheet, and 1 if there are no routes."""
-    return routes.groupBy(SHEET_KEY).count().agg(F.max("count")).first()[0] or 1
+    return 1 + (numbered_routes.agg(F.max("copy_no")).first()[0] or 0)
 
 
-def link_lineup_rows(linkable: DataFrame, routes: DataFrame) -> DataFrame:
-    """One typed row per lineup row and match that its sheet belongs to."""
-    linked = linkable.join(routes, SHEET_KEY)
-    return typed_lineups(linked).withColumnRenamed("player", "player_name")
+def route_lineup_rows(lineup_feed: DataFrame, aliases: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every lineup row, typed and once for each ``match_id`` that its sheet belongs to."""
+    # A row without a name gets no day, so that it meets no route and is left over just once.
+    game_date = F.when(F.isnotnull("player"), label_day(F.col("game")))
+    keyed = _in_canonical_spelling(lineup_feed.withColumn("game_date", game_date), aliases)
+    raw = (F.col("spelling" if name == "team" else name).alias(name) for name in lineup_feed.columns)
+    routed = keyed.join(routes, SHEET_KEY, "left").withColumn(LEFTOVER, F.struct(*raw))
+    return _sorted_out(typed_lineups(routed).withColumnRenamed("player", "player_name"))
 
 
 def unlinked_lineups(linkable: DataFrame, routes: DataFrame) -> DataFrame:

@@ -12,10 +12,20 @@ ABSENT = "(absent)"
 LINE_COLUMNS = ["file_id", *GAME_KEY, "line_no", "text", "reason"]
 
 
-def _position(target: str) -> Column:
-    """Where the header that fills a standard column stands, from 1; null if there is none."""
-    places = (F.array_position("lowered", name) for name in accepted_headers(target))
-    return F.coalesce(*map(F.nullifzero, places)).cast("int").alias(target)
+def _positions(lowered: Column) -> Column:
+    """For each standard column, where the header that fills it stands, from 1, or null."""
+
+    def first_present(headers: Column) -> Column:
+        places = F.transform(headers, lambda header: F.array_position(lowered, header))
+        return F.get(F.array_remove(places, 0), 0).cast("int")
+
+    accepted = F.lit([list(accepted_headers(target)) for target in SYNONYMS])
+    return F.transform(accepted, first_present)
+
+
+def _standard_order(fields: str) -> Column:
+    """The fields that fill the standard columns, with null for an empty or absent one."""
+    return F.transform("positions", lambda at: F.nullif(F.try_element_at(fields, at), F.lit("")))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
@@ -27,12 +37,11 @@ def _with_layout(files: DataFrame) -> DataFrame:
         files.withColumn("header_line", delimited.first_line(F.col("body")))
         .withColumn("header", delimited.fields(F.col("header_line")))
         .withColumn("lowered", F.transform("header", F.lower))
-        .withColumns({"positions": F.struct(*map(_position, SYNONYMS)), "fault": fault})
+        .withColumns({"positions": _positions(F.col("lowered")), "fault": fault})
     )
 
 
-def _typed_field(target: str) -> Column:
-    text = F.nullif(F.try_element_at("fields", F.col("positions")[target]), F.lit(""))
+def _typed(target: str, text: Column) -> Column:
     if target in PLAYER_COUNTS:
         return lenient_count(text)
     return finite(parse_number(text)) if target in PLAYER_METRICS else text
@@ -47,30 +56,26 @@ def parse_files(files: DataFrame) -> DataFrame:
     readable = F.isnull("fault")
     texts = F.when(readable, delimited.lines(F.col("body"))).otherwise(F.array("body"))
     misshapen = F.when(F.size("fields") != F.col("width"), "wrong_field_count")
+    typed = (_typed(name, F.get("cells", index)).alias(name) for index, name in enumerate(SYNONYMS))
     return (
         _with_layout(files)
         .withColumn("width", F.size("header"))
         .select("*", F.posexplode(texts).alias("line_index", "text"))
         .where(~readable | ((F.col("line_index") > 0) & (F.col("text") != "")))
         .withColumn("fields", F.when(readable, delimited.fields(F.col("text"))))
+        .withColumn("cells", _standard_order("fields"))
         .withColumns({"line_no": F.col("line_index") + 1, "reason": F.coalesce("fault", misshapen)})
-        .select(*LINE_COLUMNS, *(_typed_field(target).alias(target) for target in SYNONYMS))
+        .select(*LINE_COLUMNS, *typed)
     )
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Per season and standard column, how many readable files fill it from each header."""
-    sources = [
-        F.struct(
-            F.lit(target).alias("target"),
-            F.try_element_at("header", F.col("positions")[target]).alias("source_header"),
-        )
-        for target in SYNONYMS
-    ]
+    sources = F.map_from_arrays(F.lit(list(SYNONYMS)), _standard_order("header"))
     return (
         _with_layout(files)
         .where(F.isnull("fault"))
-        .select("season", F.inline(F.array(*sources)))
+        .select("season", F.explode(sources).alias("target", "source_header"))
         .fillna(ABSENT, "source_header")
         .groupBy("season", "target", "source_header")
         .agg(F.count("*").alias("files"))

@@ -21,18 +21,15 @@ _SIDE_NAMES = {"team": ("team", "opponent"), "score": ("gf", "ga"), "xg": ("xg_f
 
 def sides(matches: DataFrame) -> DataFrame:
     """Each match once per ``venue``, as that side sees it, in one pass over the table."""
-
-    def side(own: str, other: str) -> Column:
-        figures = [
-            F.col(f"{venue}_{figure}").alias(name)
-            for figure, names in _SIDE_NAMES.items()
-            if f"home_{figure}" in matches.columns
-            for venue, name in zip((own, other), names, strict=True)
-        ]
-        return F.struct(F.lit(own).alias("venue"), *figures)
-
+    at_home, figures = F.col("venue") == "home", []
+    for figure, (own, other) in _SIDE_NAMES.items():
+        if f"home_{figure}" in matches.columns:
+            home, away = F.col(f"home_{figure}"), F.col(f"away_{figure}")
+            figures.append(F.when(at_home, home).otherwise(away).alias(own))
+            figures.append(F.when(at_home, away).otherwise(home).alias(other))
     shared = [name for name in matches.columns if not name.startswith(("home_", "away_"))]
-    return matches.select(*shared, F.inline(F.array(side("home", "away"), side("away", "home"))))
+    venues = matches.withColumn("venue", F.explode(F.lit(["home", "away"])))
+    return venues.select(*shared, "venue", *figures)
 
 
 def side_points() -> Column:
@@ -121,12 +118,13 @@ def tables_by_month(matches: DataFrame) -> DataFrame:
 def expected_points(matches: DataFrame) -> DataFrame:
     """Actual points beside those expected if goals were Poisson counts with the xG as means."""
     usable = matches.where(has_result() & (F.col("home_xg") >= 0) & (F.col("away_xg") >= 0))
-    chances = poisson_chances(F.col("home_xg").cast("double"), F.col("away_xg").cast("double"))
+    means = {f"{venue}_mean": F.col(f"{venue}_xg").cast("double") for venue in ("home", "away")}
+    chances = poisson_chances(*map(F.col, means))
     home_win, draw = F.col("chances.home"), F.col("chances.draw")
     away_win = F.greatest(1 - home_win - draw, F.lit(0.0))
     win = F.when(F.col("venue") == "home", home_win).otherwise(away_win)
     return (
-        sides(usable.withColumn("chances", chances))
+        sides(usable.withColumns(means).withColumn("chances", chances))
         .groupBy(*SQUAD_KEY)
         .agg(
             F.count("*").alias("played"),

@@ -17,16 +17,6 @@ from touchline.warehouse.backfill import quarantine_lines
 from touchline.warehouse.loading import quarantine
 
 
-def _through_files(data: Dataset, feed: str, file_format: str, seasons: Seasons) -> DataFrame:
-    """Land a feed as text files, read some seasons back and set unreadable lines aside."""
-    folder = output_folder(data.spark, feed)
-    landing.land(data.read(feed), f"{folder}/landed", file_format)
-    schema = schemas.INPUT_TABLES[feed]
-    landed = landing.read_landed(data.spark, f"{folder}/landed", file_format, schema, seasons)
-    landed.unreadable.write.parquet(f"{folder}/unreadable")
-    return landed.rows.drop("fetched_at")
-
-
 def _sheet_routes(data: Dataset) -> DataFrame:
     rules = data.rules()
     matches = games.receiving_matches(data.read("match_feed"), rules.aliases)
@@ -40,22 +30,26 @@ def _routes_and_sheets(data: Dataset) -> list[DataFrame]:
 
 def scan_match_feed(spark: SparkSession, data_dir: str, seasons: Seasons = None) -> DataFrame:
     """Land the match feed as JSON lines and read it back with its declared schema."""
-    return _through_files(Dataset(spark, data_dir), "match_feed", "json", seasons)
+    landed, unreadable = output_folder(spark, "match-files"), output_folder(spark, "unreadable")
+    landing.land(Dataset(spark, data_dir).read("match_feed"), landed, "json")
+    rows = landing.read_landed(spark, landed, "json", schemas.MATCH_FEED, seasons, unreadable)
+    return rows.drop("fetched_at")
 
 
 def scan_lineup_feed(spark: SparkSession, data_dir: str, seasons: Seasons = None) -> DataFrame:
     """Land the lineup feed as CSV, read it back and type its dates, starter flags and counts."""
-    rows = _through_files(Dataset(spark, data_dir), "lineup_feed", "csv", seasons)
+    landed = output_folder(spark, "lineup-files")
+    landing.land(Dataset(spark, data_dir).read("lineup_feed"), landed, "csv")
+    rows = landing.read_landed(spark, landed, "csv", schemas.LINEUP_FEED, seasons)
     shown = ["game", "game_date", "team", "player", "position", "is_starter"]
     typed = linking.typed_lineups(linking.with_game_date(rows))
     return typed.select("src_order", *schemas.LEAGUE_SEASON, *shown, *schemas.LINEUP_COUNTS)
 
 
 def scan_player_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the player feed under the standard headers and with the warehouse's types."""
+    """Every row of the player feed under the standard headers, with its numbers cleaned."""
     typed = linking.typed_players(Dataset(spark, data_dir).read("player_feed"))
-    doubles = {name: F.col(name).cast("double") for name in schemas.PLAYER_METRICS}
-    return typed.withColumns(doubles).select("src_order", *schemas.GAME_KEY, *SYNONYMS)
+    return typed.select("src_order", *schemas.GAME_KEY, *SYNONYMS)
 
 
 def scan_player_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ class Dataset:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of the files that are added to it."""
+        if not self._has(table):
+            raise FileNotFoundError(self.path(table))
         reader = self.spark.readStream.schema(INPUT_TABLES[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

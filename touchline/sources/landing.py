@@ -3,18 +3,18 @@
 Every line also carries its season, so that any label survives, even one unfit for a folder name.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline import schemas
 from touchline.bundles import Seasons, of_seasons
-from touchline.runtime import materialize
+from touchline.runtime import materialize, on_all_cores
 from touchline.sources.table import OTHER_SEASONS, SEASON_FOLDER, with_season_folder
 
 RAW_LINE = "unreadable_line"
+# CSV with line breaks in its fields cannot be split between tasks, so files are kept small.
+ROWS_PER_FILE = 1_000_000
 
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX",
@@ -31,34 +31,39 @@ WRITE_OPTIONS = {"json": _TIME_FORMATS, "csv": _TIME_FORMATS | _CSV}
 # null unless the null marker is something else, so it is set to a Unicode noncharacter.
 READ_OPTIONS = {
     "json": {"allowSingleQuotes": False},
-    "csv": _CSV | {"multiLine": True, "enforceSchema": False, "nullValue": "￿"},
+    "csv": _CSV | {"multiLine": True, "enforceSchema": False, "nullValue": chr(0xFFFF)},
 }
 
 
-class Landed(NamedTuple):
-    """What some files held: the rows that fit the schema, and the lines that did not."""
-
-    rows: DataFrame
-    unreadable: DataFrame
-
-
 def land(feed: DataFrame, folder: str, file_format: str) -> None:
     """Write a feed to a new folder as "json" lines or as "csv" with headers."""
-    writer = with_season_folder(feed).write.partitionBy(SEASON_FOLDER)
-    writer.options(**WRITE_OPTIONS[file_format]).format(file_format).save(folder)
+    writer = with_season_folder(on_all_cores(feed)).write.partitionBy(SEASON_FOLDER)
+    writer.save(folder, file_format, maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS[file_format])
 
 
 def read_landed(
-    spark: SparkSession, folder: str, file_format: str, schema: StructType, seasons: Seasons = None
-) -> Landed:
-    """Parse the files of some seasons once, with a declared schema."""
-    extended = schemas.columns(schema, **dict.fromkeys([RAW_LINE, SEASON_FOLDER], schemas.TEXT))
-    reader = spark.read.schema(extended).options(**READ_OPTIONS[file_format])
-    lines = reader.load(folder, file_format, columnNameOfCorruptRecord=RAW_LINE)
+    spark: SparkSession,
+    folder: str,
+    file_format: str,
+    schema: StructType,
+    seasons: Seasons = None,
+    unreadable_folder: str | None = None,
+) -> DataFrame:
+    """Read the files of some seasons with a declared schema.
+
+    A line that does not fit it fails the read, or else goes to the new ``unreadable_folder``.
+    """
+    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
+    if unreadable_folder:
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_LINE)
+        extra = [RAW_LINE, SEASON_FOLDER]
+    else:
+        reader, extra = reader.options(mode="FAILFAST"), [SEASON_FOLDER]
+    lines = reader.load(folder, schema=schemas.columns(schema, **dict.fromkeys(extra, schemas.TEXT)))
     if seasons is not None:
         lines = lines.where(F.col(SEASON_FOLDER).isin(*seasons, OTHER_SEASONS))
-    lines = materialize(lines)
-    return Landed(
-        rows=of_seasons(lines.where(F.isnull(RAW_LINE)), seasons).select(schema.names),
-        unreadable=lines.where(F.isnotnull(RAW_LINE)).select(SEASON_FOLDER, RAW_LINE),
-    )
+    if unreadable_folder:
+        lines = materialize(lines)
+        lines.select(extra).dropna().write.parquet(unreadable_folder)
+        lines = lines.where(F.isnull(RAW_LINE))
+    return of_seasons(lines, seasons).select(schema.names)

@@ -25,6 +25,7 @@ from touchline.sources.filesystem import Directory
 VERSION = "table_version"
 SEASON_FOLDER = "season_folder"
 OTHER_SEASONS = "_other"
+LEFTOVERS = "_leftover"
 
 
 def with_season_folder(rows: DataFrame) -> DataFrame:
@@ -154,19 +155,26 @@ class Table:
 
     def stage(self, rows: DataFrame) -> list[Folder]:
         """Write rows to new folders, which readers do not see until they are published."""
-        version = self._latest().version + 1
-        path = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows = self._conform(rows).withColumn(VERSION, F.lit(version))
-        if "season" not in self.schema.names:
-            rows.write.parquet(path)
-            return [Folder(path, version)]
-        with_season_folder(rows).write.partitionBy(SEASON_FOLDER).parquet(path)
-        folders = []
-        for name in Directory(self.spark, path).names(f"{SEASON_FOLDER}=*"):
-            label = name.removeprefix(f"{SEASON_FOLDER}=")
-            season = None if label == OTHER_SEASONS else label
-            folders.append(Folder(f"{path}/{name}", version, season))
-        return folders
+        path, rows = self._new_path(), self._conform(rows, self._traced)
+        if "season" in self.schema.names:
+            return self._write_by_season(with_season_folder(rows), path)
+        rows.write.parquet(path)
+        return [Folder(path, self._next_version())]
+
+    def stage_except(self, rows: DataFrame, leftover: str) -> tuple[list[Folder], DataFrame]:
+        """Stage the rows whose struct column ``leftover`` is null, and return the others' structs.
+
+        Both come from one write, so whatever sorted the rows into the two kinds runs only once.
+        """
+        path, field = self._new_path(), rows.schema[leftover]
+        rows = with_season_folder(self._conform(rows, StructType([*self._traced, field])))
+        folder = F.when(F.isnull(leftover), F.col(SEASON_FOLDER)).otherwise(LEFTOVERS)
+        written = self._write_by_season(rows.withColumn(SEASON_FOLDER, folder), path)
+        staged = [folder for folder in written if folder.season != LEFTOVERS]
+        if staged == written:
+            return staged, no_rows(self.spark, field.dataType)
+        reader = self.spark.read.schema(StructType([field]))
+        return staged, reader.parquet(f"{path}/{SEASON_FOLDER}={LEFTOVERS}").select(f"{leftover}.*")
 
     def publish(
         self, staged: Sequence[Folder], replacing: Seasons = (), batch: int | None = None
@@ -175,7 +183,8 @@ class Table:
         current = self._current()
         old = [] if replacing is None else current.folders
         kept = [rest for folder in old for rest in folder.without(replacing)]
-        self._advance(current, [*kept, *staged], batch)
+        last_batch = current.batch if batch is None else batch
+        self._save(Listing(current.version + 1, True, last_batch, [*kept, *staged]))
 
     def scan(self, folders: Sequence[Folder], seasons: Seasons = None) -> DataFrame:
         """All stored columns of some folders. Folders of other seasons are not opened."""
@@ -194,10 +203,25 @@ class Table:
             return no_rows(self.spark, schema)
         return of_seasons(reduce(DataFrame.unionByName, scans), seasons)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _new_path(self) -> str:
+        return f"{self.path}/data/{uuid.uuid4().hex}"
+
+    def _next_version(self) -> int:
+        return self._current().version + 1
+
+    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
-        return rows.to(self._traced.toNullable())
+        return rows.to(schema.toNullable()).withColumn(VERSION, F.lit(self._next_version()))
+
+    def _write_by_season(self, rows: DataFrame, path: str) -> list[Folder]:
+        rows.write.partitionBy(SEASON_FOLDER).parquet(path)
+        folders = []
+        for name in Directory(self.spark, path).names(f"{SEASON_FOLDER}=*"):
+            label = name.removeprefix(f"{SEASON_FOLDER}=")
+            season = None if label == OTHER_SEASONS else label
+            folders.append(Folder(f"{path}/{name}", self._next_version(), season))
+        return folders
 
     def _latest(self) -> Listing:
         if self._known is None or self._listings.has(_file_name(self._known.version + 1)):
@@ -213,10 +237,6 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return latest
 
-    def _advance(self, current: Listing, folders: Sequence[Folder], batch: int | None) -> None:
-        last_batch = current.batch if batch is None else batch
-        self._save(Listing(current.version + 1, True, last_batch, folders))
-
     def _save(self, listing: Listing) -> None:
         text = json.dumps(dataclasses.asdict(listing))
         self._listings.create_text(_file_name(listing.version), text)

@@ -117,22 +117,21 @@ class FeedIngest(StreamJob):
 
     @staticmethod
     def _player_rows(work: list[tuple[Feeds, DataFrame]]) -> DataFrame:
-        parts = [linking.link_player_rows(feeds.player_feed, routes) for feeds, routes in work]
-        return reduce(DataFrame.union, parts).withColumn("id", F.col("src_order"))
+        routed = (linking.route_player_rows(feeds.player_feed, routes) for feeds, routes in work)
+        linked = linking.linked_only(reduce(DataFrame.union, routed))
+        return linked.withColumn("id", F.col("src_order"))
 
     def _lineup_rows(self, work: list[tuple[Feeds, DataFrame]]) -> DataFrame:
-        parts = [
-            linking.link_lineup_rows(
-                linking.linkable_lineups(feeds.lineup_feed, self._rules.aliases),
-                materialize(linking.with_copy_numbers(routes)),
-            )
-            for feeds, routes in work
-        ]
-        candidates = reduce(DataFrame.union, (feeds.lineup_feed for feeds, _ in work))
-        span, highest_id, copies = in_parallel(
+        rows = [feeds.lineup_feed for feeds, _ in work]
+        span, highest_id, *numbered = in_parallel(
             self.spark,
-            lambda: position_span(candidates),
+            lambda: position_span(reduce(DataFrame.union, rows)),
             lambda: self.warehouse.lineups.read().agg(F.max("id")).first()[0],
-            lambda: linking.most_copies(work[0][1]),
+            *(partial(materialize, linking.with_copy_numbers(routes)) for _, routes in work),
         )
-        return with_ids(reduce(DataFrame.union, parts), span, highest_id, copies)
+        routed = (
+            linking.route_lineup_rows(feed, self._rules.aliases, routes)
+            for feed, routes in zip(rows, numbered, strict=True)
+        )
+        linked = linking.linked_only(reduce(DataFrame.union, routed))
+        return with_ids(linked, span, highest_id, linking.most_copies(numbered[0]))

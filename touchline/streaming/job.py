@@ -19,6 +19,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,7 +74,8 @@ class RunningAggregate(StreamJob):
         self.table = KeyedTable(self.spark, f"{folder}/table", aggregate.schema, key)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows, batch)
+        # A repeated batch is written again: that is harmless, and only reading it saves its state.
+        self.table.upsert(rows)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import stored_metric
 from touchline.operators.clubs import with_club_keys
 from touchline.operators.games import collapse_games, valid_games
 from touchline.operators.ids import with_sequence_ids
-from touchline.operators.linking import game_routes
+from touchline.operators.linking import game_routes, with_stored_metrics
 from touchline.operators.player_files import LINE_COLUMNS, parse_files
 from touchline.operators.validation import rejected_player_rows
 from touchline.runtime import in_parallel, materialize
-from touchline.schemas import GAME_KEY, PLAYER_METRICS
+from touchline.schemas import GAME_KEY
 from touchline.warehouse.store import Warehouse
 
 
@@ -50,7 +49,6 @@ def backfill_players(
     filled, _ = in_parallel(
         spark, lambda: materialize(first_files), lambda: quarantine_lines(warehouse, judged)
     )
-    rows = named.drop("text").join(filled, "file_id")
-    rows = rows.withColumns({name: stored_metric(F.col(name)) for name in PLAYER_METRICS})
+    rows = with_stored_metrics(named.drop("text").join(filled, "file_id"))
     table.append(with_sequence_ids(rows, ["file_id", "line_no"], highest_ids.get("player_stats")))
     return filled

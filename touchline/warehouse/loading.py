@@ -3,10 +3,13 @@
 A load validates first, then writes the new rows of all tables out of sight and checks their ids,
 and only then publishes matches, player rows and lineup rows, in that order. Wherever it stops,
 no child row is left without its match.
+
+The player and lineup feeds dwarf everything else, so each is joined to its routes once and written
+once; the few rows that find no match come out of that same write.
 """
 
 import enum
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -19,9 +22,15 @@ from touchline.operators.clubs import with_club_keys
 from touchline.operators.games import collapse_games, first_writes, in_load_order, valid_games
 from touchline.operators.ids import Span, require_unique_ids, with_ids
 from touchline.operators.stacking import stack
-from touchline.operators.validation import reject_list, rejected_rows
+from touchline.operators.validation import (
+    reject_list,
+    rejected_lineup_rows,
+    rejected_match_rows,
+    rejected_player_rows,
+    rejected_rows,
+)
 from touchline.runtime import in_parallel, materialize, on_all_cores, temporary_steps
-from touchline.schemas import CANONICAL_KEY, MATCH_KEY
+from touchline.schemas import GAME_KEY, MATCH_KEY
 from touchline.sources.table import Folder, Table
 from touchline.warehouse.store import Warehouse
 
@@ -75,12 +84,8 @@ def load_seasons(
 
         seasons = seasons_found if seasons is None else list(seasons)
         ids_after = warehouse.highest_ids() if ids_after is None else ids_after
-        load = _Load(warehouse, rules, seasons, Mode(mode), spans, ids_after)
-        in_parallel(
-            spark,
-            lambda: load.stage(feeds, valid_games(games)),
-            lambda: quarantine(warehouse, rejected_rows(feeds, games), seasons),
-        )
+        load = _Load(warehouse, rules, games, seasons, Mode(mode), spans, ids_after)
+        load.stage(feeds)
         load.publish()
 
 
@@ -121,23 +126,25 @@ class _Load:
 
     warehouse: Warehouse
     rules: Rules
+    games: DataFrame
     seasons: list[str]
     mode: Mode
     spans: Mapping[str, Span]
     ids_after: Mapping[str, int]
     staged: dict[str, list[Folder]] = field(default_factory=dict)
 
-    def stage(self, feeds: Feeds, valid: DataFrame) -> None:
+    def stage(self, feeds: Feeds) -> None:
         """Write the matches whose key is new, and the child rows of the delivered feeds."""
+        valid = valid_games(self.games)
         stored = self.warehouse.matches.read([] if self.mode is Mode.REPLACE else self.seasons)
         new = in_load_order(first_writes(valid).join(stored, MATCH_KEY, "left_anti"))
-        new = self._with_ids("matches", new, "match_feed")
+        new = with_ids(new, self.spans["match_feed"], self.ids_after.get("matches"))
         matches = with_club_keys(stored, self.rules.aliases)
         routes = linking.game_routes(valid, matches.union(new.select(matches.columns)))
-        in_parallel(
-            self.warehouse.spark,
-            lambda: self._stage("matches", new),
+        self._at_once(
+            lambda: self._stage_matches(new),
             lambda: self._stage_children(feeds, routes),
+            lambda: self._reject("match_feed", rejected_match_rows(feeds.match_feed, self.games)),
         )
 
     def publish(self) -> None:
@@ -149,6 +156,10 @@ class _Load:
         for name, table in self.warehouse.children.items():
             table.publish(self.staged.get(name, []))
 
+    def _stage_matches(self, new: DataFrame) -> None:
+        self.staged["matches"] = self.warehouse.matches.stage(new)
+        self._verify("matches")
+
     def _stage_children(self, feeds: Feeds, routes: DataFrame) -> None:
         steps = []
         if feeds.player_feed is not None:
@@ -157,46 +168,58 @@ class _Load:
             steps.append(partial(self._stage_lineups, feeds.lineup_feed))
         if steps:
             routes = materialize(routes)
-            in_parallel(self.warehouse.spark, *(partial(step, routes) for step in steps))
+            self._at_once(*(partial(step, routes) for step in steps))
 
     def _stage_player_stats(self, feed: DataFrame, game_routes: DataFrame) -> None:
-        routes = self._open_routes("player_stats", game_routes)
-        linked = linking.link_player_rows(on_all_cores(feed), routes)
-        self._stage("player_stats", self._with_ids("player_stats", linked, "player_feed"))
+        routes = self._mark_covered("player_stats", game_routes.select(*GAME_KEY, "match_id"))
+        routed = linking.route_player_rows(on_all_cores(feed), routes)
+        leftovers = self._stage_routed("player_stats", routed, self.spans["player_feed"])
+        self._at_once(
+            lambda: self._verify("player_stats"),
+            lambda: self._reject("player_feed", rejected_player_rows(leftovers, self.games)),
+        )
 
     def _stage_lineups(self, feed: DataFrame, game_routes: DataFrame) -> None:
-        matches = game_routes.drop("game_id").distinct()
-        routes = linking.sheet_routes(matches, self.rules.overrides)
-        routes = materialize(linking.with_copy_numbers(routes))
-
-        def stage_linked() -> None:
-            rows = linking.linkable_lineups(on_all_cores(feed), self.rules.aliases)
-            linked = linking.link_lineup_rows(rows, self._open_routes("lineups", routes))
-            copies = linking.most_copies(routes)
-            self._stage("lineups", self._with_ids("lineups", linked, "lineup_feed", copies))
+        aliases, overrides = self.rules
+        routes = linking.sheet_routes(game_routes.drop("game_id").distinct(), overrides)
+        routes = self._mark_covered("lineups", materialize(linking.with_copy_numbers(routes)))
+        routed = linking.route_lineup_rows(on_all_cores(feed), aliases, routes)
+        span, copies = self.spans["lineup_feed"], linking.most_copies(routes)
+        leftovers = self._stage_routed("lineups", routed, span, copies)
 
         def keep_unlinked() -> None:
-            rows = linking.linkable_lineups(feed, self.rules.aliases)
-            unlinked = linking.unlinked_lineups(rows, routes)
+            unlinked = linking.unlinked_lineups(linking.linkable_lineups(leftovers, aliases), routes)
             self.warehouse.set_aside("unlinked_lineups", unlinked, self.seasons)
 
-        in_parallel(self.warehouse.spark, stage_linked, keep_unlinked)
+        self._at_once(
+            lambda: self._verify("lineups"),
+            lambda: self._reject("lineup_feed", rejected_lineup_rows(leftovers)),
+            keep_unlinked,
+        )
 
-    def _open_routes(self, child: str, routes: DataFrame) -> DataFrame:
-        """The routes to matches that may get rows in a child table."""
-        table = self.warehouse.children[child]
+    def _mark_covered(self, name: str, routes: DataFrame) -> DataFrame:
+        """Set ``covered`` on the routes to matches that must get no more rows in a child table."""
+        table = self.warehouse.children[name]
         if self.mode is not Mode.RESUME or not table.folders():
-            return routes
-        covered = table.read().select("match_id").distinct()
-        return materialize(routes.join(covered, "match_id", "left_anti"))
+            return routes.withColumn("covered", F.lit(None).cast("boolean"))
+        covered = table.read().select("match_id", F.lit(True).alias("covered")).distinct()
+        return materialize(routes.join(covered, "match_id", "left"))
+
+    def _stage_routed(self, name: str, routed: DataFrame, span: Span, copies: int = 1) -> DataFrame:
+        """Stage the linked rows of a child table, and return the feed rows that are left over."""
+        table = self.warehouse.children[name]
+        rows = with_ids(routed.where(F.isnull("covered")), span, self.ids_after.get(name), copies)
+        self.staged[name], leftovers = table.stage_except(rows, linking.LEFTOVER)
+        return leftovers
+
+    def _verify(self, name: str) -> None:
+        require_unique_ids(self.warehouse.tables[name].scan(self.staged[name]), name)
 
-    def _with_ids(self, name: str, rows: DataFrame, feed: str, copies: int = 1) -> DataFrame:
-        return with_ids(rows, self.spans[feed], self.ids_after.get(name), copies)
+    def _reject(self, feed: str, rows: DataFrame) -> None:
+        quarantine(self.warehouse, {feed: rows}, self.seasons)
 
-    def _stage(self, name: str, rows: DataFrame) -> None:
-        table = self.warehouse.tables[name]
-        self.staged[name] = table.stage(rows)
-        require_unique_ids(table.scan(self.staged[name]), name)
+    def _at_once(self, *steps: Callable[[], None]) -> None:
+        in_parallel(self.warehouse.spark, *steps)
 
     def _clear_children(self) -> None:
         """Take out the seasons' child rows, and those filed elsewhere that refer to its matches."""
