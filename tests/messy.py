@@ -17,7 +17,17 @@ LEAGUES = ["Liga Ñ", "Cup"]
 SEASONS = ["2023", "2023", "2023", "2024", "2024", "23/24 é", "", "2023 play-offs"]
 CLUBS = ["Alba", "Álba", "Alba FC", "Brea", "brea", "Coz", ""]
 ALIASES = {"Álba": "Alba", "Alba FC": "Álba", "Brea": "Brea", "UD Coz": "Coz"}
-NAMES = ["Ana Ruiz", "ana  ruíz", "A. Ruiz", "Ana Ruis", "Bo Vega", "Bo Vegas", "Cruz, Jr.", " ", ""]
+NAMES = [
+    "Ana Ruiz",
+    "ana  ruíz",
+    "A. Ruiz",
+    "Ana Ruis",
+    "Bo Vega",
+    "Bo Vegas",
+    "Cruz, Jr.",
+    " ",
+    "",
+]
 POSITIONS = ["Left Back", "Center Midfielder", "Forward", "Substitute", "substitute", "", None]
 COUNTS = ["0", "1", "2.0", "90", " 4 ", "-1.9", ".5", "1e1", "3e10", "2f", "n/a", " ", "", None]
 DOUBLES = [0.0, 0.25, 1.5, 0.30000001192092896, float("nan"), float("inf"), None]
@@ -75,8 +85,9 @@ class _Maker(random.Random):
 
     def lineup_row(self):
         labels = [f"{day(n)} X-Y" for n in (-1, -1, 0, 1, 3, 3)]
+        labels += [str(day(1)), "2023-8-12 X-Y", " 2023-08-12", "2023-02-30"]
         return self.delivered() | {
-            "game": self.maybe([*labels, str(day(1)), "2023-8-12 X-Y", " 2023-08-12", "2023-02-30"]),
+            "game": self.maybe(labels),
             "team": self.maybe([*CLUBS, "UD Coz", "Los Albos", "Breanos"]),
             "player": self.maybe([*NAMES, 'Say "Ho",\nplease\\']),
             "position": self.choice(POSITIONS),

@@ -30,8 +30,10 @@ _SEASON = {"league": "L", "season": "2023"}
 _CLUBS = {"home_team": "A", "away_team": "B"}
 _FEED = {**_SEASON, "fetched_at": NOON}
 _CHILD = {**_SEASON, "match_id": 1, "team": "A", "player_name": "Ruiz"}
+_GAME = {"game_id": 1, "date": KICK_OFF, "home_goals": 1, "away_goals": 0}
+_MATCH = {"date": KICK_OFF.date(), "home_score": 1, "away_score": 0}
 USUAL = {
-    "match_feed": _FEED | _CLUBS | {"game_id": 1, "date": KICK_OFF, "home_goals": 1, "away_goals": 0},
+    "match_feed": _FEED | _CLUBS | _GAME,
     "player_feed": _FEED | {"game_id": 1, "team_title": "A", "player": "Ruiz", "time": "90"},
     "lineup_feed": _FEED | {"game": "2023-08-12 A-B", "team": "A", "player": "Ruiz"},
     "player_files": _SEASON | {"game_id": 1},
@@ -40,7 +42,7 @@ USUAL = {
     "team_aliases": {},
     "date_overrides": _CLUBS | {"league": "L", "game_month": "2023-08"},
     "audit_targets": _SEASON,
-    "stored_matches": _SEASON | _CLUBS | {"date": KICK_OFF.date(), "home_score": 1, "away_score": 0},
+    "stored_matches": _SEASON | _CLUBS | _MATCH,
     "stored_player_stats": _CHILD,
     "stored_lineups": _CHILD,
 }

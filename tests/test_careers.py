@@ -39,7 +39,8 @@ def world_tables(spark, world):
             child = scope | {"match_id": match["id"], "team": club}
             loads = 2 if club == "A" else 1
             stats += [child | {"player_name": stats_name, "minutes": 90}] * loads
-            lineups += [child | {"player_name": lineup_name, "position": position, "is_starter": True}]
+            starter = {"player_name": lineup_name, "position": position, "is_starter": True}
+            lineups.append(child | starter)
     rows = (matches.values(), stats, lineups)
     return Tables(*(frame(spark, f"stored_{name}", *r) for name, r in zip(Tables._fields, rows)))
 

@@ -53,7 +53,8 @@ def test_goals_are_predicted_better_than_by_the_venue_mean(large, tmp_path):
 
 
 def test_the_backtest_beats_its_baseline_and_keeps_every_forecast(spark, large, tmp_path):
-    first, second = sorted(forecasts.backtest(large.read("stored_matches"), str(tmp_path)).collect())
+    summary = forecasts.backtest(large.read("stored_matches"), str(tmp_path))
+    first, second = sorted(summary.collect())
     assert second.train_matches == first.train_matches + first.test_matches
     assert first.log_loss < first.baseline_log_loss and second.log_loss < second.baseline_log_loss
     kept = Table(spark, str(tmp_path), forecasts.BACKTEST_FORECASTS).read([first.season]).collect()

@@ -52,7 +52,8 @@ def test_metrics_keep_every_digit_of_a_finite_double(apply):
 
 def test_only_a_leading_exact_date_labels_a_game(apply):
     assert set(apply(label_day, ["2024-02-29 A-B", "2024-02-29"])) == {date(2024, 2, 29)}
-    unusable = [None, "", " 2023-08-12", "2023-8-5 A", "2023-02-29", "2023-08-12T20:00", "2023-08-12\n"]
+    unusable = [None, "", "2023-8-5 A", "2023-02-29"]
+    unusable += [" 2023-08-12", "2023-08-12T20:00", "2023-08-12\n"]
     assert set(apply(label_day, unusable)) == {None}
 
 
@@ -68,7 +69,8 @@ def test_only_the_exact_word_benches_a_player(apply):
 
 def test_json_is_exactly_one_standard_value(apply):
     assert all(apply(is_json, ["{}", " [1] ", "null", '"text"', "1e400", '{"a": 1, "a": 2}']))
-    malformed = ["", " ", "{'a': 1}", '{"a": 1', "{} x", "{}]", "1,2", "[1,]", "NaN", "01", '"a\nb"']
+    malformed = ["", " ", '{"a": 1', "{} x", "{}]", "1,2"]
+    malformed += ["{'a': 1}", "[1,]", "NaN", "01", '"a\nb"']
     assert not any(apply(is_json, malformed))
 
 
@@ -110,7 +112,7 @@ def test_poisson_chances_hold_from_no_goals_to_absurd_means(apply):
 
 
 def test_a_standard_name_beats_its_synonyms_and_those_go_by_preference(spark):
-    rows = spark.range(1).select(*(F.lit(1).alias(h) for h in ("Time", "minutes", "Name", "Player")))
+    rows = spark.createDataFrame([], "Time int, minutes int, Name string, Player string")
     assert with_standard_headers(rows).columns == ["time", "minutes", "name", "player_name"]
 
 

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, duckdb_over, frame, stopping_before, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    frame,
+    stopping_before,
+    values,
+    write_tables,
+)
 from touchline.bundles import Feeds, Rules
 from touchline.operators.constraints import dangling_children, warehouse_violations
 from touchline.operators.ids import DuplicateIdError
@@ -39,7 +46,8 @@ def sizes(warehouse):
 
 
 def assert_totals_as_stated(warehouse, data, job):
-    assert_same_rows(season_totals(warehouse.read()), duckdb_over(data.folder).sql(sql.statement(job)))
+    stated = duckdb_over(data.folder).sql(sql.statement(job))
+    assert_same_rows(season_totals(warehouse.read()), stated)
 
 
 def test_the_built_in_rules_link_other_spellings_and_a_suspended_game(spark, warehouse, tmp_path):
@@ -82,7 +90,8 @@ def test_every_feed_row_is_loaded_or_kept_whole_in_a_side_output(warehouse, mess
         assert_same_rows(rejected.select("src_order", "reason"), stated)
         assert rejected.drop("reason").exceptAll(rows).isEmpty()
     stated = database.sql(sql.statement("unmatched_lineups"))
-    assert_same_rows(warehouse.side_output("unlinked_lineups").read().select(stated.columns), stated)
+    unlinked = warehouse.side_output("unlinked_lineups").read()
+    assert_same_rows(unlinked.select(stated.columns), stated)
 
 
 def test_loading_again_adds_nothing_unless_asked_to_append(warehouse, one_game, no_rules):
@@ -127,7 +136,7 @@ def test_a_stopped_load_leaves_no_new_ghosts_and_can_be_finished(
     assert set(values(repeats, "violations")) == {0}
 
 
-def test_a_new_match_never_takes_the_id_that_a_ghost_refers_to(spark, warehouse, one_game, no_rules):
+def test_a_new_match_never_takes_the_id_of_a_ghost(spark, warehouse, one_game, no_rules):
     warehouse.create().player_stats.append(frame(spark, "stored_player_stats", {"match_id": 1}))
     load_seasons(warehouse, one_game, no_rules)
     assert values(warehouse.player_stats.read(), "match_id") == [1, 2]
@@ -176,7 +185,8 @@ def test_a_backfill_takes_the_first_usable_file_once_and_explains_the_rest(
     spark, warehouse, one_game, no_rules
 ):
     warehouse.create().matches.append(frame(spark, "stored_matches", {}))
-    bodies = [None, "xG,xg\n1,1", "team,name\nA,", "team,name\nA,Vega\nA\nA,Vega", "team,name\nA,Soto"]
+    unusable = [None, "xG,xg\n1,1", "team,name\nA,"]
+    bodies = [*unusable, "team,name\nA,Vega\nA\nA,Vega", "team,name\nA,Soto"]
     files = [{"body": body} for body in bodies] + [{"body": bodies[-1], "game_id": 7}]
     inputs = (frame(spark, "player_files", *files), one_game.match_feed, no_rules.aliases)
     assert values(backfill_players(warehouse, *inputs)) == [(1, 4)]

@@ -14,7 +14,8 @@ def similarity(one, other):
     for number, char in enumerate(one, 1):
         above, row = row, [number]
         for column, other_char in enumerate(other):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (char != other_char)))
+            replacing = above[column] + (char != other_char)
+            row.append(min(row[-1] + 1, above[column + 1] + 1, replacing))
     return 1 - row[-1] / max(len(one), len(other))
 
 
@@ -57,7 +58,8 @@ def test_the_best_overlap_is_that_of_an_exhaustive_search(spark):
     seekers, candidates = sets(groups=4), sets(groups=3)
     expected = []
     for group, name, members in seekers:
-        scores = [(-len({*members} & {*held}), rival) for g, rival, held in candidates if g == group]
+        rivals = (candidate for candidate in candidates if candidate[0] == group)
+        scores = [(-len({*members} & {*held}), rival) for _, rival, held in rivals]
         score, best = min(scores, default=(0, None))
         expected.append((name, best if score else None, -score))
     schema = "league int, name string, members array<int>"

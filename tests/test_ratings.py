@@ -20,7 +20,8 @@ def make_matches(days):
         for _ in range(count):
             match = {"id": len(matches), "league": league, "date": day(draw.randrange(days))}
             for venue, club in zip(("home", "away"), draw.sample(clubs, 2)):
-                figures = {"team": club, "score": draw.randrange(3), "xg": draw.randrange(300) / 100}
+                score, xg = draw.randrange(3), draw.randrange(300) / 100
+                figures = {"team": club, "score": score, "xg": xg}
                 match |= {f"{venue}_{name}": value for name, value in figures.items()}
             matches.append(match)
     matches[0] |= {"home_score": None, "away_xg": None}

@@ -16,7 +16,8 @@ def tables(spark):
 
 
 def result(home, away, home_score, away_score):
-    return {"home_team": home, "away_team": away, "home_score": home_score, "away_score": away_score}
+    clubs = {"home_team": home, "away_team": away}
+    return clubs | {"home_score": home_score, "away_score": away_score}
 
 
 def test_a_club_needs_both_venues_and_unknown_goals_rank_first_among_equals(spark):

@@ -53,7 +53,9 @@ def largest_share(rows):
 def test_a_game_with_a_third_of_the_lineups_is_split_between_tasks(data, configure):
     aliases, overrides = data.rules()
     matches = games.receiving_matches(data.read("match_feed"), aliases)
-    routes = runtime.materialize(linking.with_copy_numbers(linking.sheet_routes(matches, overrides)))
+    routes = runtime.materialize(
+        linking.with_copy_numbers(linking.sheet_routes(matches, overrides))
+    )
     feed = with_a_hot_third(data.read("lineup_feed"), "league", "season", "game", "team")
     configure(AS_IF_LARGE)
     routed = linking.route_lineup_rows(feed, aliases, routes)
@@ -95,7 +97,8 @@ def test_top_places_are_cut_before_the_shuffle(data, plan_of, job):
 
 
 def test_the_league_table_reads_the_matches_once_and_only_what_it_needs(data, plan_of):
-    [columns] = re.findall("ReadSchema: (.*)", plan_of(reports.league_table(data.spark, data.folder)))
+    plan = plan_of(reports.league_table(data.spark, data.folder))
+    [columns] = re.findall("ReadSchema: (.*)", plan)
     assert "xg" not in columns and "date" not in columns
 
 

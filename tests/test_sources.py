@@ -17,7 +17,8 @@ AWKWARD = [None, "", " ", '""', '"', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"',
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_any_text_survives_landing(spark, tmp_path, file_format):
     rows = [{"player": text, "goals_conceded": text, "season": text or "007"} for text in AWKWARD]
-    feed, folder = frame(spark, "lineup_feed", *rows, {"team": "x" * 10**6}), str(tmp_path / "files")
+    feed = frame(spark, "lineup_feed", *rows, {"team": "x" * 10**6})
+    folder = str(tmp_path / "files")
     landing.land(feed, folder, file_format)
     assert_same_rows(landing.read_landed(spark, folder, file_format, schemas.LINEUP_FEED), feed)
     some = landing.read_landed(spark, folder, file_format, schemas.LINEUP_FEED, ["007", "a,b"])
@@ -28,7 +29,8 @@ def test_extreme_numbers_and_times_survive_json(spark, tmp_path):
     skipped_by_summer_time = datetime(2023, 9, 24, 2, 30, 0, 123456)
     rows = [
         {"game_id": 2**63 - 1, "date": skipped_by_summer_time, "home_xg": float("nan")},
-        {"game_id": None, "date": datetime(1500, 1, 1), "home_xg": float("-inf"), "away_xg": 1e-300},
+        {"game_id": None, "date": datetime(1500, 1, 1)},
+        {"home_xg": float("-inf"), "away_xg": 1e-300},
     ]
     feed, folder = frame(spark, "match_feed", *rows), str(tmp_path / "files")
     landing.land(feed, folder, "json")

@@ -33,7 +33,10 @@ def with_blocks(matches: DataFrame, scope: Sequence[str], limit: int) -> DataFra
     whole = small.withColumn("block", F.lit(""))
     if large is None:
         return whole
-    home, away = (F.struct(*scope, F.col(side).alias("club")) for side in ("home_team", "away_team"))
+    home = F.struct(*scope, F.col("home_team").alias("club"))
+    away = F.struct(*scope, F.col("away_team").alias("club"))
     clubs = materialize(connected_components(large.select(home.alias("a"), away.alias("b"))))
     divided = large.withColumn("node", home).join(clubs, "node")
-    return whole.unionByName(divided.withColumn("block", F.col("component.club")).select(whole.columns))
+    return whole.unionByName(
+        divided.select(*matches.columns, F.col("component.club").alias("block"))
+    )

@@ -54,7 +54,8 @@ def _after(games: DataFrame, changes: DataFrame) -> DataFrame:
     for side, sign in (("home_team", 1), ("away_team", -1)):
         own = changes.select("league", F.col("team").alias(side), "change")
         games = games.join(own, ["league", side], "left")
-        games = games.withColumn("lead", F.col("lead") + sign * F.zeroifnull("change")).drop("change")
+        lead = F.col("lead") + sign * F.zeroifnull("change")
+        games = games.withColumn("lead", lead).drop("change")
     return games
 
 

@@ -50,8 +50,9 @@ def _closest_in_tile(tile: pa.Table, count: int, least: float) -> pa.Table:
     found = []
     for _ in range(count):
         best = cosines.argmax(axis=1)
-        pairs = {"src_order": ids, "related_src_order": ids[best], "similarity": cosines[rows, best]}
-        found.append(pa.table(pairs).filter(pairs["similarity"] >= least))
+        similarity = cosines[rows, best]
+        pairs = {"src_order": ids, "related_src_order": ids[best], "similarity": similarity}
+        found.append(pa.table(pairs).filter(similarity >= least))
         cosines[rows, best] = -np.inf
     return pa.concat_tables(found)
 

@@ -96,10 +96,14 @@ def _with_image(ridge: Ridge, terms: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def _with_joins(ridge: Ridge, terms: DataFrame) -> DataFrame:
-    estimate, residual, direction, image = map(F.col, ("estimate", "residual", "direction", "image"))
+    estimate, residual = F.col("estimate"), F.col("residual")
+    direction, image = F.col("direction"), F.col("image")
     state = materialize(
         terms.groupBy(*ridge.problem, *ridge.unknown)
-        .agg(F.count("*").alias("terms"), F.sum(F.col("weight") * F.col("target")).alias("residual"))
+        .agg(
+            F.count("*").alias("terms"),
+            F.sum(F.col("weight") * F.col("target")).alias("residual"),
+        )
         .withColumns({"estimate": F.lit(0.0), "direction": residual})
     )
     for _ in range(MAX_STEPS):

@@ -41,7 +41,8 @@ def style_clusters(player_stats: DataFrame, styles: int = 6, seed: int = 1) -> D
     # Seeding samples by partition, so the layout is fixed to depend on the players alone.
     tasks = 1 + count // PLAYERS_PER_TASK
     laid_out = points.repartition(tasks, *PLAYER_KEY).sortWithinPartitions(PLAYER_KEY)
-    model = KMeans(k=styles, seed=seed, maxIter=200, tol=3e-3, predictionCol="cluster").fit(laid_out)
+    estimator = KMeans(k=styles, seed=seed, maxIter=200, tol=3e-3, predictionCol="cluster")
+    model = estimator.fit(laid_out)
     return model.transform(points).drop("features")
 
 

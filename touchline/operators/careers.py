@@ -52,7 +52,8 @@ def _listings(tables: Tables, aliases: DataFrame) -> DataFrame:
         *(F.when(position.rlike(rf"(?:{end})\z"), code) for code, end in enumerate(ROLES.values()))
     )
     stats = tables.player_stats.withColumn("is_starter", F.col("minutes") > HALF_MINUTES)
-    parts = {STATS: with_canonical(stats, aliases), LINEUPS: tables.lineups.withColumn("role", role)}
+    lineups = tables.lineups.withColumn("role", role)
+    parts = {STATS: with_canonical(stats, aliases), LINEUPS: lineups}
     listings = materialize(
         stack(parts, "source")
         .groupBy(*SPELL, "match_id")
@@ -125,7 +126,8 @@ def _links_by_starts(spells: DataFrame, by_name: DataFrame) -> DataFrame:
 def _labelled(rows: DataFrame, edges: DataFrame, node: str, label: str) -> DataFrame:
     """Add the connected component of each row's node; a node without edges is its own."""
     components = connected_components(edges).toDF(node, label)
-    return materialize(rows.join(components, node, "left").withColumn(label, F.coalesce(label, node)))
+    labelled = rows.join(components, node, "left").withColumn(label, F.coalesce(label, node))
+    return materialize(labelled)
 
 
 def _with_stints(spells: DataFrame) -> DataFrame:
@@ -164,7 +166,10 @@ def _transfers(spells: DataFrame) -> DataFrame:
     sole_arrivals = (
         named.withColumn("year", F.year("first_day"))
         .groupBy(key)
-        .agg(F.count("*").alias("arrivals"), F.min(F.struct("stint", "first_day", "role")).alias("to"))
+        .agg(
+            F.count("*").alias("arrivals"),
+            F.min(F.struct("stint", "first_day", "role")).alias("to"),
+        )
         .where(F.col("arrivals") == 1)
     )
     years = F.sequence(F.year("last_day"), F.year(F.date_add("last_day", LONGEST_BREAK_DAYS)))

@@ -22,7 +22,7 @@ def _rounded(figure: Column, digits: int) -> Column:
 
 def xg_underperformers(player_stats: DataFrame, xg_above: int = 5, places: int = 10) -> DataFrame:
     """The players who scored furthest below their expected goals."""
-    # At full width the difference would not fit a decimal, and Spark would round it early.
+    # At full width the difference would not fit a decimal, and Spark would drop its last digits.
     shortfall = F.col("goals").cast("decimal(16,0)") - F.col("xg")
     totals = (
         player_stats.groupBy(*PLAYER_KEY)

@@ -148,7 +148,7 @@ def route_lineup_rows(lineup_feed: DataFrame, aliases: DataFrame, routes: DataFr
     # A row without a name gets no day, so that it meets no route and is left over just once.
     game_date = F.when(F.isnotnull("player"), label_day(F.col("game")))
     keyed = _in_canonical_spelling(lineup_feed.withColumn("game_date", game_date), aliases)
-    raw = (F.col("spelling" if name == "team" else name).alias(name) for name in lineup_feed.columns)
+    raw = [F.col("spelling").alias(n) if n == "team" else n for n in lineup_feed.columns]
     routed = keyed.join(routes, SHEET_KEY, "left").withColumn(LEFTOVER, F.struct(*raw))
     return _sorted_out(typed_lineups(routed).withColumnRenamed("player", "player_name"))
 

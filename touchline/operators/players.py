@@ -60,7 +60,9 @@ def name_links(names: DataFrame) -> DataFrame:
         .withColumn("in_both", F.count("*").over(same_text) == 2)
     )
     folds = materialize(folds)
-    twins = folds.where("in_both").withColumns({"pair": F.array("folded"), "similarity": F.lit(1.0)})
+    twins = folds.where("in_both").withColumns(
+        {"pair": F.array("folded"), "similarity": F.lit(1.0)}
+    )
 
     def name_in(source: str) -> Column:
         return F.max(F.when(F.col("source") == source, F.col("player_name")))
@@ -106,7 +108,10 @@ def season_profiles(player_stats: DataFrame, lineups: DataFrame, aliases: DataFr
     on_the_sheet = (
         _once_per_match(lineups, "is_starter", *actions)
         .groupBy(*SQUAD_KEY, F.col("player_name").alias("lineup_name"))
-        .agg(F.count_if("is_starter").alias("starts"), *(total(name).alias(name) for name in actions))
+        .agg(
+            F.count_if("is_starter").alias("starts"),
+            *(total(name).alias(name) for name in actions),
+        )
     )
     per_90 = F.when(F.col("minutes") > 0, 90 * F.col("xg") / F.col("minutes"))
     if_linked = (
@@ -119,7 +124,8 @@ def season_profiles(player_stats: DataFrame, lineups: DataFrame, aliases: DataFr
         .join(attack, SQUAD_NAME, "left")
         .fillna(0, ["appearances", *counts, *metrics])
         .join(on_the_sheet, [*SQUAD_KEY, "lineup_name"], "left")
-        .select(*SQUAD_NAME, "appearances", *counts, *metrics, per_90.alias("xg_per_90"), *if_linked)
+        .withColumn("xg_per_90", per_90)
+        .select(*SQUAD_NAME, "appearances", *counts, *metrics, "xg_per_90", *if_linked)
     )
 
 

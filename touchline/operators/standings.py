@@ -69,7 +69,7 @@ def venue_records(matches: DataFrame) -> DataFrame:
 def league_table(matches: DataFrame) -> DataFrame:
     """Season totals of the clubs that have played both at home and away.
 
-    Goals are unknown, rather than understated, if either venue has no score at all.
+    Goals are unknown, rather than too low, if either venue has no score at all.
     """
 
     def over_both_venues(name: str) -> Column:

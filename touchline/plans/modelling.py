@@ -30,7 +30,8 @@ def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_match_outcome(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The chances of a home win, a draw and an away win, from earlier results and xG."""
-    matches, folder = Dataset(spark, data_dir).read("stored_matches"), output_folder(spark, "outcomes")
+    matches = Dataset(spark, data_dir).read("stored_matches")
+    folder = output_folder(spark, "outcomes")
     return forecasts.outcomes_from_results(matches, cutoff, folder).predictions
 
 

@@ -111,5 +111,8 @@ def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of a column rule in the incoming fixtures and articles."""
     data = Dataset(spark, data_dir)
     rules = {"fixture_feed": constraints.fixture_rules(), "news_feed": constraints.article_rules()}
-    found = {feed: constraints.breaches(data.read(feed), rules[feed], "src_order") for feed in rules}
+    found = {
+        feed: constraints.breaches(data.read(feed), feed_rules, "src_order")
+        for feed, feed_rules in rules.items()
+    }
     return stack(found, "feed").distinct()

@@ -4,7 +4,8 @@ WITH records AS (
            (3 * count_if(own > other) + count_if(own = other))::BIGINT AS points,
            sum(own)::BIGINT AS gf, sum(other)::BIGINT AS ga, sum(own - other)::BIGINT AS gd
     FROM (
-        SELECT league, season, unnest([true, false]) AS at_home, unnest([home_key, away_key]) AS team,
+        SELECT league, season, unnest([true, false]) AS at_home,
+               unnest([home_key, away_key]) AS team,
                unnest([home_score, away_score]) AS own, unnest([away_score, home_score]) AS other
         FROM receivers
     )

@@ -4,7 +4,8 @@ WITH counts AS (
            count(*) FILTER (position LIKE '%Back' OR position LIKE '%Defender') AS d,
            count(*) FILTER (position LIKE '%Midfielder') AS m,
            count(*) FILTER (position LIKE '%Forward') AS f
-    FROM (SELECT DISTINCT match_id, team, player_name, position FROM stored_lineups WHERE is_starter)
+    FROM (SELECT DISTINCT match_id, team, player_name, position
+          FROM stored_lineups WHERE is_starter)
     GROUP BY ALL
 ), formed AS (
     SELECT s.*, concat_ws('-', d, m, f) AS formation

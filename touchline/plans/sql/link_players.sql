@@ -9,7 +9,8 @@ WITH names AS (
 ), pairs AS (
     -- The built-in distance counts bytes, so each pair's characters are first renamed to ASCII.
     SELECT league, season, team, a.name AS stats_name, b.name AS lineup_name,
-           array_to_string(list_sort(list_distinct(split(a.folded || b.folded, ''))), '') AS letters,
+           array_to_string(list_sort(list_distinct(split(a.folded || b.folded, ''))), '')
+               AS letters,
            array_to_string([chr(k::INT) FOR k IN range(1, 128)], '') AS codes,
            1 - levenshtein(translate(a.folded, letters, codes), translate(b.folded, letters, codes))
                / greatest(length(a.folded), length(b.folded)) AS similarity

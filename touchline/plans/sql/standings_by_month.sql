@@ -1,6 +1,7 @@
 -- uses: sides
 WITH results AS (
-    SELECT *, strftime(date, '%Y-%m') AS played_in FROM sides WHERE gf IS NOT NULL AND ga IS NOT NULL
+    SELECT *, strftime(date, '%Y-%m') AS played_in
+    FROM sides WHERE gf IS NOT NULL AND ga IS NOT NULL
 ), running AS (
     SELECT league, season, month, team, count(*) AS played, sum(points)::BIGINT AS points,
            sum(gf - ga)::BIGINT AS gd

@@ -59,7 +59,8 @@ def read_landed(
         extra = [RAW_LINE, SEASON_FOLDER]
     else:
         reader, extra = reader.options(mode="FAILFAST"), [SEASON_FOLDER]
-    lines = reader.load(folder, schema=schemas.columns(schema, **dict.fromkeys(extra, schemas.TEXT)))
+    extended = schemas.columns(schema, **dict.fromkeys(extra, schemas.TEXT))
+    lines = reader.load(folder, schema=extended)
     if seasons is not None:
         lines = lines.where(F.col(SEASON_FOLDER).isin(*seasons, OTHER_SEASONS))
     if unreadable_folder:

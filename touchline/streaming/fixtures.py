@@ -25,7 +25,8 @@ def progress(history: DataFrame) -> DataFrame:
     def at(place: int, name: str) -> Column:
         return F.max(F.when(F.col("place") == place, F.col(name)))
 
-    current = (at(1, name).alias(name) for name in ("src_order", "status", "home_score", "away_score"))
+    shown = ("src_order", "status", "home_score", "away_score")
+    current = (at(1, name).alias(name) for name in shown)
     counts = history.groupBy("fixture_id").agg(F.count("*").alias("snapshots"))
     return (
         top_places(history, ["fixture_id"], [*map(F.desc, RECENCY)], 2)

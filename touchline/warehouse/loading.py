@@ -188,7 +188,9 @@ class _Load:
         leftovers = self._stage_routed("lineups", routed, span, copies)
 
         def keep_unlinked() -> None:
-            unlinked = linking.unlinked_lineups(linking.linkable_lineups(leftovers, aliases), routes)
+            unlinked = linking.unlinked_lineups(
+                linking.linkable_lineups(leftovers, aliases), routes
+            )
             self.warehouse.set_aside("unlinked_lineups", unlinked, self.seasons)
 
         self._at_once(

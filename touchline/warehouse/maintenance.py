@@ -17,8 +17,8 @@ def delete_matches(warehouse: Warehouse, doomed: DataFrame) -> None:
     The children go first, so a stop in between leaves no row without its match.
     """
     ids = materialize(doomed.select("id"))
-    references = ids.withColumnRenamed("id", "match_id")
-    deletes = (partial(table.delete, references) for table in warehouse.children.values())
+    match_ids = ids.withColumnRenamed("id", "match_id")
+    deletes = (partial(table.delete, match_ids) for table in warehouse.children.values())
     in_parallel(warehouse.spark, *deletes)
     warehouse.matches.delete(ids)
 
