@@ -13,7 +13,10 @@ ALL_GAMES = range(6)
 WORLD = [
     ("respelled", "L", "A", 0, "Ana Ruiz", "Ana Ruiz", "Goalkeeper", ALL_GAMES),
     ("respelled", "L", "A", 1, "Ana Ruiz Mora", "ANA RUÍZ", "Goalkeeper", ALL_GAMES),
-    ("cyrillic", "L", "A", 0, "Ivan Petrov", "Иван Петров", "Left Back", [0, 1, 2]),
+    ("cyrillic", "L", "A", 0, "Ivan Petrov", "Иван Петров", "Left Back", [0]),
+    ("nicknamed", "L", "A", 0, "Ricardo Leite", "Kiko", "Forward", [0, 1, 3]),
+    ("lookalike one", "L", "B", 0, "Ludo Belneres", "Tico", "Forward", [0, 1, 2]),
+    ("lookalike two", "L", "B", 0, "Paco", "Ludo Serdores", "Forward", [3, 4, 5]),
     ("greek", "L", "A", 0, "Nikos Pappas", "Νίκος Παππάς", "Left Back", [3, 4, 5]),
     ("mover", "L", "A", 0, "Bo Vega", "B. Vega", "Forward", ALL_GAMES),
     ("mover", "L", "B", 1, "Bo Vega", "Bo Vega", "Center Forward", ALL_GAMES),

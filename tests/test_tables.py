@@ -1,5 +1,7 @@
 """Parquet tables: what readers see, what survives a stop, and what is left alone."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import values
@@ -72,6 +74,19 @@ def test_a_stream_batch_is_taken_once_even_after_a_restart(spark, table, rows):
     assert values(table.read(), "id") == [1, 2]
 
 
+def test_replaced_and_unpublished_writes_are_listed_as_unused(table, rows):
+    table.append(rows((1, "2023")))
+    unused = [*table.folders(), *table.stage(rows((2, "2023")))]
+    table.replace(rows((3, "2023")), ["2023"])
+    assert table.unused_writes() == sorted(str(Path(table.path, f.path).parent) for f in unused)
+
+
+def test_a_table_can_be_moved(spark, table, rows, tmp_path):
+    table.append(rows((1, "2023")))
+    moved = Path(table.path).rename(tmp_path / "elsewhere")
+    assert values(Table(spark, str(moved), SCHEMA).read(), "id") == [1]
+
+
 def test_an_absent_table_is_an_error_and_not_an_empty_one(table):
     table.drop()
     with pytest.raises(FileNotFoundError):

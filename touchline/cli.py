@@ -81,6 +81,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(reporting.run_sql(tables, options.statement, dict(options.param)), options.output)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """list the folders that the three tables no longer use"""
+    for table in Warehouse(spark, options.warehouse).tables.values():
+        for folder in table.unused_writes():
+            print(folder)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """run a ready-made job on a folder of input tables"""
     _deliver(ready_made_jobs()[options.job](spark, options.data), options.output)
@@ -113,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "--warehouse")
     sql.add_argument("statement", help="a query, with parameters written :name")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    command("unused", _unused, "--warehouse")
     run = command("run", _run, "--data")
     run.add_argument("job", choices=sorted(ready_made_jobs()), metavar="JOB", help="%(choices)s")
     for options in (load, audit):

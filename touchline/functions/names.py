@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from touchline.runtime import runs_in_tasks
 
+# Lower-case Cyrillic letters and the Latin letter nearest to each.
+CYRILLIC = "абвгдежзиклмнопрстуфхцчшщыэюя"
+AS_LATIN = "abvgdezziklmnoprstufhccssyeua"
+
 
 def _fold_one(name: str) -> str:
     if not name.isascii():
@@ -29,6 +33,17 @@ def fold(name: Column) -> Column:
     return F.pandas_udf(_fold_batch, "string")(name)
 
 
+def in_latin(folded: Column) -> Column:
+    """A folded name with its Cyrillic letters roughly transliterated."""
+    return F.translate(folded, CYRILLIC, AS_LATIN)
+
+
+def could_abbreviate(one: Column, other: Column) -> Column:
+    """Whether two folded names have the same initial and a later word in common."""
+    later_words = (F.array_remove(F.split(name, r"\A\S*| "), "") for name in (one, other))
+    return (F.substring(one, 1, 1) == F.substring(other, 1, 1)) & F.arrays_overlap(*later_words)
+
+
 def short_form(folded: Column) -> Column:
     """A folded name cut to its initial and last word, as one provider often abbreviates it."""
     return F.regexp_replace(F.substring_index(folded, ",", 1), r"\A(.).* ", "$1 ")

@@ -32,6 +32,8 @@ CHANCES = [f"p_{name}" for name in OUTCOMES]
 PENALTY = 0.02
 # Every outcome keeps at least this chance, however lopsided the match.
 LEAST_CHANCE = 1e-6
+# Further digits would only reflect the order in which the training tasks finished.
+DIGITS = 8
 
 BACKTEST_FORECASTS = schemas.columns(
     match_id=schemas.LONG,
@@ -92,14 +94,15 @@ def _score_outcomes(
     """Add the ``CHANCES``, their log loss, and that of the training matches' outcome shares."""
     modelled = vector_to_array(F.col("probability"))
     chances = {
-        name: modelled[index] * (1 - len(CHANCES) * LEAST_CHANCE) + LEAST_CHANCE
-        for index, name in enumerate(CHANCES)
+        name: F.round(modelled[index] * (1 - len(CHANCES) * LEAST_CHANCE) + LEAST_CHANCE, DIGITS)
+        for index, name in enumerate(["p_home", "p_draw"])
     }
     smoothed_total = sum(training_counts) + len(OUTCOMES)
     shares = [(count + 1) / smoothed_total for count in training_counts]
     return (
         model.transform(examples, {model.rawPredictionCol: "", model.predictionCol: ""})
         .withColumns(chances)
+        .withColumn("p_away", 1 - F.col("p_home") - F.col("p_draw"))
         .withColumn("loss", -F.log(_for_outcome(F.col("outcome"), map(F.col, CHANCES))))
         .withColumn("baseline_loss", -F.log(_for_outcome(F.col("outcome"), shares)))
         .drop("features", "probability")
@@ -182,14 +185,13 @@ def goals(matches: DataFrame, cutoff: date, folder: str) -> Forecast:
     examples = materialize(_goal_examples(with_club_features(matches)))
     past = examples.where(F.col("has_result") & (F.col("date") < cutoff))
     training = past.withColumn("label", F.greatest("goals", F.lit(0)))
-    estimator = GeneralizedLinearRegression(
-        family="poisson", regParam=PENALTY, predictionCol="predicted_goals"
-    )
+    estimator = GeneralizedLinearRegression(family="poisson", regParam=PENALTY)
     width = 1 + 2 * len(CLUB_FEATURES)
     estimator.fit(_with_neutral_examples(training, width)).save(f"{folder}/model")
     model = GeneralizedLinearRegressionModel.load(f"{folder}/model")
+    mean = F.greatest(F.round("prediction", DIGITS), F.lit(LEAST_CHANCE))
     predictions = model.transform(examples.where(F.col("date") >= cutoff)).select(
-        "match_id", "venue", "team", "goals", "predicted_goals"
+        "match_id", "venue", "team", "goals", mean.alias("predicted_goals")
     )
     baseline = past.groupBy("venue").agg(F.avg("goals").alias("usual_goals"))
     scored = predictions.join(baseline, "venue", "left").select(

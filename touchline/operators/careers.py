@@ -3,8 +3,8 @@
 The unit is a *spell*: one name as one provider has it in one squad. Spells are joined in three
 steps, each on the evidence that is strongest at its level.
 
-1. Within a squad, the providers' spells join by name, and those left over, such as names in
-   another script, by starting on the same days.
+1. Within a squad, the providers' spells join by name, and those left over, such as nicknames
+   and names in other scripts, by starting on the same days.
 2. Within a club, spells of the same folded name join across seasons. A provider that changes its
    spelling is bridged by the other one. This gives *stints*.
 3. A stint continues one at another club if they share a full name and a role, and it begins soon
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.bundles import Tables
-from touchline.functions.names import fold
+from touchline.functions.names import could_abbreviate, fold, in_latin
 from touchline.operators.clubs import with_canonical
 from touchline.operators.components import connected_components
 from touchline.operators.match_detail import LINES
@@ -30,6 +30,8 @@ SPELL = [*SQUAD_NAME, "source"]
 ROLES = {"goalkeepers": "Goalkeeper", **LINES}
 # The statistics provider marks no starters; whoever plays longer than a half is taken for one.
 HALF_MINUTES = 45
+# Names this much alike differ by a slip. Less alike, they may be two people unless one abbreviates.
+TYPO_SIMILARITY = 0.85
 # Two spells join by their starts if they share this many, and this share of either's.
 LEAST_SHARED_STARTS, LEAST_SHARE_OF_STARTS = 2, 0.6
 # A name stands for several people if it is listed twice this often, and in this share of matches.
@@ -89,7 +91,7 @@ def _spells(listings: DataFrame) -> DataFrame:
             F.sort_array(F.collect_set(start)).alias("members"),
             F.when(F.count(several) >= needed, F.min(several)).otherwise(1).alias("namesakes"),
         )
-        .withColumn("folded", fold(F.col("player_name")))
+        .withColumn("folded", in_latin(fold(F.col("player_name"))))
         .withColumn("node", _spell("player_name", F.col("source")))
     )
 
@@ -131,7 +133,9 @@ def _labelled(rows: DataFrame, edges: DataFrame, node: str, label: str) -> DataF
 
 
 def _with_stints(spells: DataFrame) -> DataFrame:
-    by_name = materialize(name_links(spells).drop("similarity"))
+    abbreviated = could_abbreviate(F.array_min("pair"), F.array_max("pair"))
+    trusted = name_links(spells).where((F.col("similarity") >= TYPO_SIMILARITY) | abbreviated)
+    by_name = materialize(trusted.drop("similarity", "pair"))
     across_providers = by_name.unionByName(_links_by_starts(spells, by_name)).select(
         _spell("stats_name", F.lit(STATS)), _spell("lineup_name", F.lit(LINEUPS))
     )

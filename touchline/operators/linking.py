@@ -43,10 +43,16 @@ def with_stored_metrics(typed: DataFrame) -> DataFrame:
     return typed.withColumns({name: F.col(name).try_cast(METRIC) for name in PLAYER_METRICS})
 
 
-def game_routes(keyed_games: DataFrame, keyed_matches: DataFrame) -> DataFrame:
-    """Each valid game with its canonical key and the ``match_id`` of its receiving match."""
-    receivers = key_map(keyed_matches).drop("candidates")
-    return keyed_games.select(*CANONICAL_KEY, "game_id").join(receivers, CANONICAL_KEY)
+def receivers(keyed_games: DataFrame, keyed_matches: DataFrame) -> DataFrame:
+    """The canonical key and ``match_id`` of each match that receives the rows of a valid game."""
+    wanted = keyed_games.select(CANONICAL_KEY).distinct()
+    found = key_map(keyed_matches).join(wanted, CANONICAL_KEY, "left_semi")
+    return materialize(found.drop("candidates"))
+
+
+def game_routes(keyed_games: DataFrame, receiving: DataFrame) -> DataFrame:
+    """Each valid game with the ``match_id`` of its match among the ``receivers``."""
+    return keyed_games.join(receiving, CANONICAL_KEY).select(*GAME_KEY, "match_id")
 
 
 def _is_linked() -> Column:

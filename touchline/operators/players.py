@@ -47,7 +47,7 @@ def _mutual_nearest(folds: DataFrame) -> DataFrame:
 
 
 def name_links(names: DataFrame) -> DataFrame:
-    """The linked ``stats_name`` and ``lineup_name`` pairs among some ``squad_names``.
+    """Each ``stats_name`` and ``lineup_name`` that link, with their folded forms as ``pair``.
 
     Two names link if they are at least half alike and each is strictly the other's nearest. Names
     that fold to the same text are settled by that alone, so only the rest are searched for.
@@ -73,7 +73,7 @@ def name_links(names: DataFrame) -> DataFrame:
         .groupBy(*SQUAD_KEY, "pair", "similarity")
         .agg(name_in(STATS).alias("stats_name"), name_in(LINEUPS).alias("lineup_name"))
         .dropna(subset=["stats_name", "lineup_name"])
-        .select(*SQUAD_KEY, "stats_name", "lineup_name", "similarity")
+        .select(*SQUAD_KEY, "stats_name", "lineup_name", "similarity", "pair")
     )
 
 
@@ -83,7 +83,7 @@ def link_players(player_stats: DataFrame, lineups: DataFrame, aliases: DataFrame
     stats_names = names.where(F.col("source") == STATS).select(
         *SQUAD_KEY, F.col("player_name").alias("stats_name")
     )
-    return stats_names.join(name_links(names), [*SQUAD_KEY, "stats_name"], "left")
+    return stats_names.join(name_links(names), [*SQUAD_KEY, "stats_name"], "left").drop("pair")
 
 
 def _once_per_match(rows: DataFrame, *figures: str) -> DataFrame:

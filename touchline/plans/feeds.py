@@ -96,6 +96,11 @@ def count_coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(reports, "feed")
 
 
+def first_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A spot check of every league season: the raw result of the first game in its feed."""
+    return feed_profile.first_games(Dataset(spark, data_dir).read("match_feed").drop("fetched_at"))
+
+
 def first_game_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """A spot check of every league season: the raw player rows of its first game."""
     data = Dataset(spark, data_dir)

@@ -59,11 +59,14 @@ def ingest_seasons(
     spark: SparkSession,
     data_dir: str,
     seasons: Seasons = None,
-    reset: bool = True,
+    reset: bool = False,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Rebuild a warehouse from the three raw feeds, and return its control totals."""
-    data = Dataset(spark, data_dir)
+    """Build a warehouse from the three raw feeds, and return its control totals.
+
+    The job's own warehouse is always reset first; a caller's only if ``reset`` says so.
+    """
+    data, reset = Dataset(spark, data_dir), reset or warehouse is None
     warehouse = warehouse or empty_warehouse(spark)
     load_seasons(warehouse, data.feeds(), data.rules(), seasons, reset=reset)
     return season_totals(warehouse.read())

@@ -94,12 +94,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cores. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run a few independent steps at once. Return their results, or raise the first failure."""
     with ThreadPoolExecutor() as pool:

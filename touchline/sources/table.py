@@ -2,8 +2,8 @@
 
 Overwriting Parquet in place loses data if the job dies in the middle, and a partial append cannot
 be told from a finished one. So every write goes to a new folder and takes effect when a small,
-numbered list of the table's current folders is published. Nothing is ever deleted; folders that
-the latest list omits are left to the storage's retention rules. A table has one writer at a time.
+numbered list of the table's current folders is published. No file is ever deleted here;
+``unused_writes`` tells an operator what can go. A table has one writer at a time.
 """
 
 import dataclasses
@@ -41,7 +41,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclasses.dataclass(frozen=True)
 class Folder:
-    """Files of one write. They hold one ``season``, or else any season but the ``retired`` ones."""
+    """Files of one write. They hold one ``season``, or else any season but the ``retired`` ones.
+
+    The path is relative to the table, except for attached data, which has no ``version``.
+    """
 
     path: str
     version: int | None = None
@@ -65,6 +68,10 @@ class Listing:
     folders: Sequence[Folder] = ()
 
 
+def _new_path() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
@@ -113,6 +120,12 @@ class Table:
         """The folders that make up the table now."""
         return self._current().folders
 
+    def unused_writes(self) -> list[str]:
+        """The folders of earlier or unpublished writes of which the table uses nothing now."""
+        used = {part for folder in self._latest().folders for part in folder.path.split("/")}
+        written = Directory(self.spark, f"{self.path}/data").names("*")
+        return [f"{self.path}/data/{name}" for name in written if name not in used]
+
     def has_batch(self, batch: int | None) -> bool:
         """Whether this stream batch has been written already."""
         return batch is not None and batch <= self._current().batch
@@ -155,10 +168,10 @@ class Table:
 
     def stage(self, rows: DataFrame) -> list[Folder]:
         """Write rows to new folders, which readers do not see until they are published."""
-        path, rows = self._new_path(), self._conform(rows, self._traced)
+        path, rows = _new_path(), self._conform(rows, self._traced)
         if "season" in self.schema.names:
             return self._write_by_season(with_season_folder(rows), path)
-        rows.write.parquet(path)
+        rows.write.parquet(f"{self.path}/{path}")
         return [Folder(path, self._next_version())]
 
     def stage_except(self, rows: DataFrame, leftover: str) -> tuple[list[Folder], DataFrame]:
@@ -166,7 +179,7 @@ class Table:
 
         Both come from one write, so whatever sorted the rows into the two kinds runs only once.
         """
-        path, field = self._new_path(), rows.schema[leftover]
+        path, field = _new_path(), rows.schema[leftover]
         rows = with_season_folder(self._conform(rows, StructType([*self._traced, field])))
         folder = F.when(F.isnull(leftover), F.col(SEASON_FOLDER)).otherwise(LEFTOVERS)
         written = self._write_by_season(rows.withColumn(SEASON_FOLDER, folder), path)
@@ -174,7 +187,8 @@ class Table:
         if staged == written:
             return staged, no_rows(self.spark, field.dataType)
         reader = self.spark.read.schema(StructType([field]))
-        return staged, reader.parquet(f"{path}/{SEASON_FOLDER}={LEFTOVERS}").select(f"{leftover}.*")
+        leftovers = reader.parquet(f"{self.path}/{path}/{SEASON_FOLDER}={LEFTOVERS}")
+        return staged, leftovers.select(f"{leftover}.*")
 
     def publish(
         self, staged: Sequence[Folder], replacing: Seasons = (), batch: int | None = None
@@ -192,7 +206,9 @@ class Table:
         alike = defaultdict(list)
         for folder in folders:
             if seasons is None or folder.season is None or folder.season in seasons:
-                alike[folder.version is None, tuple(folder.retired)].append(folder.path)
+                attached = folder.version is None
+                path = folder.path if attached else f"{self.path}/{folder.path}"
+                alike[attached, tuple(folder.retired)].append(path)
         scans = []
         for (attached, retired), paths in alike.items():
             rows = self.spark.read.schema(schema).parquet(*paths)
@@ -203,9 +219,6 @@ class Table:
             return no_rows(self.spark, schema)
         return of_seasons(reduce(DataFrame.unionByName, scans), seasons)
 
-    def _new_path(self) -> str:
-        return f"{self.path}/data/{uuid.uuid4().hex}"
-
     def _next_version(self) -> int:
         return self._current().version + 1
 
@@ -215,9 +228,9 @@ class Table:
         return rows.to(schema.toNullable()).withColumn(VERSION, F.lit(self._next_version()))
 
     def _write_by_season(self, rows: DataFrame, path: str) -> list[Folder]:
-        rows.write.partitionBy(SEASON_FOLDER).parquet(path)
+        rows.write.partitionBy(SEASON_FOLDER).parquet(f"{self.path}/{path}")
         folders = []
-        for name in Directory(self.spark, path).names(f"{SEASON_FOLDER}=*"):
+        for name in Directory(self.spark, f"{self.path}/{path}").names(f"{SEASON_FOLDER}=*"):
             label = name.removeprefix(f"{SEASON_FOLDER}=")
             season = None if label == OTHER_SEASONS else label
             folders.append(Folder(f"{path}/{name}", self._next_version(), season))

@@ -65,14 +65,13 @@ class FeedIngest(StreamJob):
         valid = valid_games(collapse_games(match_feed))
         games = materialize(with_club_keys(valid, self._rules.aliases))
         matches = in_load_order(first_writes(games)).withColumnRenamed("src_order", "id")
-        game_routes, _ = in_parallel(
+        receivers, _ = in_parallel(
             self.spark,
-            lambda: materialize(linking.game_routes(games, matches)),
+            lambda: linking.receivers(games, matches),
             lambda: self.warehouse.matches.replace(matches, seasons, batch),
         )
-        receivers = game_routes.drop("game_id").distinct()
         routes = {
-            "player_stats": game_routes,
+            "player_stats": linking.game_routes(games, receivers),
             "lineups": linking.sheet_routes(receivers, self._rules.overrides),
         }
         updates = (partial(self._update, *child, seasons, batch) for child in routes.items())

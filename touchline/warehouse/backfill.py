@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.operators.clubs import with_club_keys
 from touchline.operators.games import collapse_games, valid_games
 from touchline.operators.ids import with_sequence_ids
-from touchline.operators.linking import game_routes, with_stored_metrics
+from touchline.operators.linking import game_routes, receivers, with_stored_metrics
 from touchline.operators.player_files import LINE_COLUMNS, parse_files
 from touchline.operators.validation import rejected_player_rows
 from touchline.runtime import in_parallel, materialize
@@ -35,13 +35,14 @@ def backfill_players(
         warehouse.highest_ids,
     )
     readable = lines.where(F.isnull("reason")).drop("reason")
-    routes = game_routes(valid_games(games), with_club_keys(warehouse.matches.read(), aliases))
-    open_routes = routes.join(table.read().select("match_id").distinct(), "match_id", "left_anti")
+    valid, matches = valid_games(games), with_club_keys(warehouse.matches.read(), aliases)
+    covered = table.read().select("match_id").distinct()
+    bare = receivers(valid, matches).join(covered, "match_id", "left_anti")
     named = readable.dropna(subset=["team", "player_name"])
     first_files = (
         named.select(*GAME_KEY, "file_id")
         .distinct()
-        .join(open_routes, GAME_KEY)
+        .join(game_routes(valid, bare), GAME_KEY)
         .groupBy("match_id")
         .agg(F.min("file_id").alias("file_id"))
     )

@@ -29,8 +29,8 @@ from touchline.operators.validation import (
     rejected_player_rows,
     rejected_rows,
 )
-from touchline.runtime import in_parallel, materialize, on_all_cores, temporary_steps
-from touchline.schemas import GAME_KEY, MATCH_KEY
+from touchline.runtime import in_parallel, materialize, temporary_steps
+from touchline.schemas import MATCH_KEY
 from touchline.sources.table import Folder, Table
 from touchline.warehouse.store import Warehouse
 
@@ -139,11 +139,10 @@ class _Load:
         stored = self.warehouse.matches.read([] if self.mode is Mode.REPLACE else self.seasons)
         new = in_load_order(first_writes(valid).join(stored, MATCH_KEY, "left_anti"))
         new = with_ids(new, self.spans["match_feed"], self.ids_after.get("matches"))
-        matches = with_club_keys(stored, self.rules.aliases)
-        routes = linking.game_routes(valid, matches.union(new.select(matches.columns)))
+        keyed = with_club_keys(stored, self.rules.aliases)
         self._at_once(
             lambda: self._stage_matches(new),
-            lambda: self._stage_children(feeds, routes),
+            lambda: self._stage_children(feeds, valid, keyed.union(new.select(keyed.columns))),
             lambda: self._reject("match_feed", rejected_match_rows(feeds.match_feed, self.games)),
         )
 
@@ -160,51 +159,42 @@ class _Load:
         self.staged["matches"] = self.warehouse.matches.stage(new)
         self._verify("matches")
 
-    def _stage_children(self, feeds: Feeds, routes: DataFrame) -> None:
+    def _stage_children(self, feeds: Feeds, valid: DataFrame, matches: DataFrame) -> None:
         steps = []
         if feeds.player_feed is not None:
-            steps.append(partial(self._stage_player_stats, feeds.player_feed))
+            steps.append(partial(self._stage_player_stats, feeds.player_feed, valid))
         if feeds.lineup_feed is not None:
             steps.append(partial(self._stage_lineups, feeds.lineup_feed))
         if steps:
-            routes = materialize(routes)
-            self._at_once(*(partial(step, routes) for step in steps))
+            receivers = linking.receivers(valid, matches)
+            self._at_once(*(partial(step, receivers) for step in steps))
 
-    def _stage_player_stats(self, feed: DataFrame, game_routes: DataFrame) -> None:
-        routes = self._mark_covered("player_stats", game_routes.select(*GAME_KEY, "match_id"))
-        routed = linking.route_player_rows(on_all_cores(feed), routes)
+    def _stage_player_stats(self, feed: DataFrame, valid: DataFrame, receivers: DataFrame) -> None:
+        routes = self._settled("player_stats", linking.game_routes(valid, receivers))
+        routed = linking.route_player_rows(feed, routes)
         leftovers = self._stage_routed("player_stats", routed, self.spans["player_feed"])
         self._at_once(
             lambda: self._verify("player_stats"),
             lambda: self._reject("player_feed", rejected_player_rows(leftovers, self.games)),
         )
 
-    def _stage_lineups(self, feed: DataFrame, game_routes: DataFrame) -> None:
+    def _stage_lineups(self, feed: DataFrame, receivers: DataFrame) -> None:
         aliases, overrides = self.rules
-        routes = linking.sheet_routes(game_routes.drop("game_id").distinct(), overrides)
-        routes = self._mark_covered("lineups", materialize(linking.with_copy_numbers(routes)))
-        routed = linking.route_lineup_rows(on_all_cores(feed), aliases, routes)
+        routes = linking.with_copy_numbers(linking.sheet_routes(receivers, overrides))
+        routes = self._settled("lineups", routes)
+        routed = linking.route_lineup_rows(feed, aliases, routes)
         span, copies = self.spans["lineup_feed"], linking.most_copies(routes)
         leftovers = self._stage_routed("lineups", routed, span, copies)
-
-        def keep_unlinked() -> None:
-            unlinked = linking.unlinked_lineups(
-                linking.linkable_lineups(leftovers, aliases), routes
-            )
-            self.warehouse.set_aside("unlinked_lineups", unlinked, self.seasons)
-
         self._at_once(
             lambda: self._verify("lineups"),
             lambda: self._reject("lineup_feed", rejected_lineup_rows(leftovers)),
-            keep_unlinked,
+            lambda: self._keep_unlinked(linking.linkable_lineups(leftovers, aliases), routes),
         )
 
-    def _mark_covered(self, name: str, routes: DataFrame) -> DataFrame:
-        """Set ``covered`` on the routes to matches that must get no more rows in a child table."""
-        table = self.warehouse.children[name]
-        if self.mode is not Mode.RESUME or not table.folders():
-            return routes.withColumn("covered", F.lit(None).cast("boolean"))
-        covered = table.read().select("match_id", F.lit(True).alias("covered")).distinct()
+    def _settled(self, name: str, routes: DataFrame) -> DataFrame:
+        """The routes into a child table, ``covered`` where the match must get no more rows."""
+        rows = self.warehouse.children[name].read(None if self.mode is Mode.RESUME else [])
+        covered = rows.select("match_id", F.lit(True).alias("covered")).distinct()
         return materialize(routes.join(covered, "match_id", "left"))
 
     def _stage_routed(self, name: str, routed: DataFrame, span: Span, copies: int = 1) -> DataFrame:
@@ -220,6 +210,10 @@ class _Load:
     def _reject(self, feed: str, rows: DataFrame) -> None:
         quarantine(self.warehouse, {feed: rows}, self.seasons)
 
+    def _keep_unlinked(self, rows: DataFrame, routes: DataFrame) -> None:
+        unlinked = linking.unlinked_lineups(rows, routes)
+        self.warehouse.set_aside("unlinked_lineups", unlinked, self.seasons)
+
     def _at_once(self, *steps: Callable[[], None]) -> None:
         in_parallel(self.warehouse.spark, *steps)
 

@@ -22,7 +22,7 @@ def load_articles(warehouse: Warehouse, news_feed: DataFrame, load_time: datetim
     """Store the first valid article of every new address, and set all other rows aside.
 
     An article whose sender left the date out gets ``load_time``; an explicit null stays null.
-    Addresses are settled on two narrow columns, so a much reused one moves no bodies around.
+    Addresses are settled by an aggregate, so the articles of a much reused one never meet.
     """
     table = news_table(warehouse)
     stored = table.read()
