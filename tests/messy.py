@@ -194,7 +194,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "player_feed": make.with_copies([make.player_row() for _ in range(400)]),
         "lineup_feed": make.with_copies([make.lineup_row() for _ in range(900)]),
         "player_files": [make.player_file() for _ in range(150)],
-        "stored_matches": matches,
+        "stored_matches": [*matches, {"league": "Cup", "season": "one leg"}],
         "stored_player_stats": make.with_copies([make.stored_player(matches) for _ in range(300)]),
         "stored_lineups": make.with_copies(
             [make.stored_lineup(matches) for _ in range(200)]

@@ -17,11 +17,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from touchline.plans import sql
 from touchline.schemas import INPUT_TABLES, METRIC
 from touchline.sources.table import Table
 
-Rows = DataFrame | duckdb.DuckDBPyRelation | pa.Table
-
 NOON = datetime(2023, 9, 1, 12, tzinfo=UTC)
 KICK_OFF = datetime(2023, 8, 12, 19, 30)
 
@@ -86,12 +85,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A connection in which the folder's tables are views."""
-    connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-    return connection
+def stated(folder: str, job: str) -> pa.Table:
+    """What a job's SQL statement returns over the folder's tables."""
+    with duckdb.connect() as connection:
+        for table in INPUT_TABLES:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return connection.sql(sql.statement(job)).to_arrow_table()
 
 
 def _in_order(rows: list[tuple]) -> list[tuple]:
@@ -113,15 +112,9 @@ def _agree(one: object, other: object) -> bool:
     return one == other
 
 
-def _as_arrow(rows: Rows) -> pa.Table:
-    if isinstance(rows, pa.Table):
-        return rows
-    return rows.toArrow() if isinstance(rows, DataFrame) else rows.to_arrow_table()
-
-
-def assert_same_rows(actual: Rows, expected: Rows) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names and types, and equal rows in any order."""
-    tables = [_as_arrow(actual), _as_arrow(expected)]
+    tables = [side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected)]
     found, wanted = ([(field.name, field.type) for field in table.schema] for table in tables)
     assert found == wanted, set(found) ^ set(wanted)
     found, wanted = (_in_order([*zip(*table.to_pydict().values())]) for table in tables)

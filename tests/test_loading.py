@@ -6,19 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.messy import messy_tables
-from tests.support import (
-    assert_same_rows,
-    duckdb_over,
-    frame,
-    stopping_before,
-    values,
-    write_tables,
-)
+from tests.support import assert_same_rows, frame, stated, stopping_before, values, write_tables
 from touchline.bundles import Feeds, Rules
 from touchline.operators.constraints import dangling_children, warehouse_violations
 from touchline.operators.ids import DuplicateIdError
 from touchline.operators.totals import season_totals
-from touchline.plans import loads, sql
+from touchline.operators.validation import reject_list
+from touchline.plans import loads
 from touchline.sources.dataset import Dataset
 from touchline.warehouse.backfill import backfill_players
 from touchline.warehouse.loading import Mode, RejectedRowsError, load_seasons
@@ -46,8 +40,7 @@ def sizes(warehouse):
 
 
 def assert_totals_as_stated(warehouse, data, job):
-    stated = duckdb_over(data.folder).sql(sql.statement(job))
-    assert_same_rows(season_totals(warehouse.read()), stated)
+    assert_same_rows(season_totals(warehouse.read()), stated(data.folder, job))
 
 
 def test_the_built_in_rules_link_other_spellings_and_a_suspended_game(spark, warehouse, tmp_path):
@@ -81,17 +74,15 @@ def test_the_built_in_rules_link_other_spellings_and_a_suspended_game(spark, war
 
 
 def test_every_feed_row_is_loaded_or_kept_whole_in_a_side_output(warehouse, messy):
-    load_seasons(warehouse, messy.feeds(), messy.rules())
-    database = duckdb_over(messy.folder)
-    database.sql(sql.statement("validate_feeds")).create_view("reasons")
-    for feed, rows in messy.feeds().delivered().items():
-        rejected = warehouse.side_output(f"rejected_{feed}").read()
-        stated = database.sql(f"SELECT src_order, reason FROM reasons WHERE feed = '{feed}'")
-        assert_same_rows(rejected.select("src_order", "reason"), stated)
-        assert rejected.drop("reason").exceptAll(rows).isEmpty()
-    stated = database.sql(sql.statement("unmatched_lineups"))
+    for _ in range(2):
+        load_seasons(warehouse, messy.feeds(), messy.rules())
+    rejects = {feed: warehouse.side_output(f"rejected_{feed}").read() for feed in Feeds._fields}
+    assert_same_rows(reject_list(rejects), stated(messy.folder, "validate_feeds"))
+    for feed, rows in rejects.items():
+        assert rows.drop("reason").exceptAll(messy.read(feed)).isEmpty()
+    expected = stated(messy.folder, "unmatched_lineups")
     unlinked = warehouse.side_output("unlinked_lineups").read()
-    assert_same_rows(unlinked.select(stated.columns), stated)
+    assert_same_rows(unlinked.select(expected.column_names), expected)
 
 
 def test_loading_again_adds_nothing_unless_asked_to_append(warehouse, one_game, no_rules):
@@ -150,11 +141,17 @@ def test_a_strict_load_stops_before_it_resets_or_writes(spark, warehouse, one_ga
     assert sizes(warehouse) == [1, 0, 0]
 
 
-def test_a_feed_that_repeats_a_position_publishes_nothing(spark, warehouse, one_game, no_rules):
+def test_replacing_needs_named_seasons(warehouse, one_game, no_rules):
+    with pytest.raises(ValueError, match="name the seasons"):
+        load_seasons(warehouse, one_game, no_rules, mode=Mode.REPLACE)
+
+
+def test_a_rebuild_that_fails_its_id_check_changes_nothing(spark, warehouse, one_game, no_rules):
+    warehouse.create().matches.append(frame(spark, "stored_matches", {"id": 7}))
     players = frame(spark, "player_feed", {"src_order": 5}, {"src_order": 5})
     with pytest.raises(DuplicateIdError):
-        load_seasons(warehouse, Feeds(one_game.match_feed, players), no_rules)
-    assert sizes(warehouse) == [0, 0, 0]
+        load_seasons(warehouse, Feeds(one_game.match_feed, players), no_rules, reset=True)
+    assert [values(rows, "id") for rows in warehouse.read()] == [[7], [], []]
 
 
 def test_a_player_feed_may_come_with_other_headers_and_numeric_counts(

@@ -11,14 +11,13 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
-    duckdb_over,
+    stated,
     stopping_before,
     values,
     write_tables,
 )
 from touchline.operators.constraints import warehouse_violations
 from touchline.operators.validation import reject_list
-from touchline.plans import sql
 from touchline.schemas import MATCH_KEY
 from touchline.sources.dataset import Dataset
 from touchline.streaming import monitors
@@ -52,7 +51,7 @@ class Arrivals:
             pq.write_table(parts.pop(0), f"{self.live.path(feed)}/{len(parts)}.parquet")
 
     def stated(self, job):
-        return duckdb_over(self.whole.folder).sql(sql.statement(job))
+        return stated(self.whole.folder, job)
 
     def run_with_stops(self, build, last_table):
         """Take one delivery calmly, die within the second and just after the third."""
@@ -124,6 +123,6 @@ def test_the_streamed_warehouse_ends_up_as_the_loaded_one(arrivals):
     for name, table in warehouse.children.items():
         links = table.read(traced=True).select("src_order", "match_id").join(matches, "match_id")
         columns = ["src_order", *MATCH_KEY]
-        assert_same_rows(links.select(columns), arrivals.stated(f"load_{name}").select(*columns))
+        assert_same_rows(links.select(columns), arrivals.stated(f"load_{name}").select(columns))
     rejects = {feed: warehouse.side_output(f"rejected_{feed}").read() for feed in FEEDS[:3]}
     assert_same_rows(reject_list(rejects), arrivals.stated("validate_feeds"))

@@ -111,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "--data", "--warehouse")
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.RESUME)
-    load.add_argument("--reset", action="store_true", help="empty the warehouse first")
+    load.add_argument("--reset", action="store_true", help="discard all that is stored")
     load.add_argument("--strict", action="store_true", help="write nothing if a row is rejected")
     reset = command("reset", _reset, "--warehouse")
     reset.add_argument("--yes", action="store_true", required=True, help="confirm the reset")

@@ -167,7 +167,9 @@ def champion(matches: DataFrame, targets: DataFrame) -> DataFrame:
     expected = targets.select(*LEAGUE_SEASON, F.struct("team", "points").alias("target"))
     differs = (F.col("target.team") != F.col("team")) | (F.col("target.points") != F.col("points"))
     return (
-        table_top(matches, 1)
+        matches.select(LEAGUE_SEASON)
+        .distinct()
+        .join(table_top(matches, 1), LEAGUE_SEASON, "left")
         .join(expected, LEAGUE_SEASON, "full")
         .select(
             *LEAGUE_SEASON,

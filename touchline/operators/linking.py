@@ -55,17 +55,18 @@ def game_routes(keyed_games: DataFrame, receiving: DataFrame) -> DataFrame:
     return keyed_games.join(receiving, CANONICAL_KEY).select(*GAME_KEY, "match_id")
 
 
-def _is_linked() -> Column:
+def is_linked() -> Column:
+    """Whether a routed row can be loaded."""
     return F.isnotnull("match_id") & F.isnotnull("team") & F.isnotnull("player_name")
 
 
 def _sorted_out(routed: DataFrame) -> DataFrame:
-    return routed.withColumn(LEFTOVER, F.when(~_is_linked(), F.col(LEFTOVER)))
+    return routed.withColumn(LEFTOVER, F.when(~is_linked(), F.col(LEFTOVER)))
 
 
 def linked_only(routed: DataFrame) -> DataFrame:
     """The routed rows that are no ``LEFTOVER``."""
-    return routed.where(_is_linked()).drop(LEFTOVER)
+    return routed.where(is_linked()).drop(LEFTOVER)
 
 
 def route_player_rows(player_feed: DataFrame, routes: DataFrame) -> DataFrame:

@@ -50,8 +50,9 @@ def _reload(data: Dataset, seasons: Seasons, mode: Mode) -> DataFrame:
 
 def _player_warehouse(data: Dataset) -> Warehouse:
     warehouse = empty_warehouse(data.spark)
+    feeds = Feeds(data.read("match_feed"), data.read("player_feed"))
     rules = Rules(data.read("team_aliases"), no_rows(data.spark, schemas.DATE_OVERRIDES))
-    load_seasons(warehouse, Feeds(data.read("match_feed"), data.read("player_feed")), rules)
+    load_seasons(warehouse, feeds, rules)
     return warehouse
 
 
@@ -64,7 +65,7 @@ def ingest_seasons(
 ) -> DataFrame:
     """Build a warehouse from the three raw feeds, and return its control totals.
 
-    The job's own warehouse is always reset first; a caller's only if ``reset`` says so.
+    The job's own warehouse is always reset; a caller's only if ``reset`` says so.
     """
     data, reset = Dataset(spark, data_dir), reset or warehouse is None
     warehouse = warehouse or empty_warehouse(spark)

@@ -20,7 +20,9 @@ def stream_ingest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each finished match once, unless it is stored already."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, "new-matches")
-    return NewMatches(data.stream("match_feed"), data.read("stored_matches"), folder).catch_up()
+    # The files that are there form one batch, since their ages need not follow the feed's order.
+    feed = data.stream("match_feed", files_per_batch=None)
+    return NewMatches(feed, data.read("stored_matches"), folder).catch_up()
 
 
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:

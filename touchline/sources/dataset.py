@@ -12,6 +12,9 @@ from touchline.sources.filesystem import Directory
 
 log = logging.getLogger(__name__)
 
+# A backlog is worked off in batches of this many files, so a restart repeats only one batch.
+FILES_PER_BATCH = 5000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -32,7 +35,7 @@ class Dataset:
             return self.spark.createDataFrame(defaults.RULE_TABLES[table], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """One table as a stream of the files that are added to it."""
         if not self._has(table):
             raise FileNotFoundError(self.path(table))
@@ -46,9 +49,9 @@ class Dataset:
         """The three raw feeds."""
         return Feeds(*map(self.read, Feeds._fields))
 
-    def feed_streams(self, files_per_batch: int | None = None) -> Feeds:
+    def feed_streams(self) -> Feeds:
         """The three raw feeds as streams."""
-        return Feeds(*(self.stream(feed, files_per_batch) for feed in Feeds._fields))
+        return Feeds(*map(self.stream, Feeds._fields))
 
     def rules(self) -> Rules:
         """The club aliases and the date overrides."""

@@ -67,9 +67,11 @@ def load_seasons(
 
     Rows that cannot be loaded go to the warehouse's side outputs, which describe the latest load
     of each season; with ``strict`` they stop the load before it writes anything. ``reset`` empties
-    the warehouse first. New ids follow the warehouse's own, or else ``ids_after``.
+    the warehouse once the new rows are ready. New ids follow its own, or else ``ids_after``.
     """
-    spark, feeds = warehouse.spark, feeds.of_seasons(seasons)
+    spark, feeds, mode = warehouse.spark, feeds.of_seasons(seasons), Mode(mode)
+    if mode is Mode.REPLACE and seasons is None:
+        raise ValueError("name the seasons to replace, so that a stray feed row cannot wipe one")
     with temporary_steps(spark):
         games, (spans, seasons_found) = in_parallel(
             spark,
@@ -78,13 +80,12 @@ def load_seasons(
         )
         if strict:
             _refuse_any(rejected_rows(feeds, games))
-        if reset:
-            warehouse.reset(confirm=True)
-        warehouse.create()
 
+        warehouse.create()
+        if ids_after is None:
+            ids_after = {} if reset else warehouse.highest_ids()
         seasons = seasons_found if seasons is None else list(seasons)
-        ids_after = warehouse.highest_ids() if ids_after is None else ids_after
-        load = _Load(warehouse, rules, games, seasons, Mode(mode), spans, ids_after)
+        load = _Load(warehouse, rules, games, seasons, mode, reset, spans, ids_after)
         load.stage(feeds)
         load.publish()
 
@@ -129,6 +130,7 @@ class _Load:
     games: DataFrame
     seasons: list[str]
     mode: Mode
+    reset: bool
     spans: Mapping[str, Span]
     ids_after: Mapping[str, int]
     staged: dict[str, list[Folder]] = field(default_factory=dict)
@@ -136,7 +138,8 @@ class _Load:
     def stage(self, feeds: Feeds) -> None:
         """Write the matches whose key is new, and the child rows of the delivered feeds."""
         valid = valid_games(self.games)
-        stored = self.warehouse.matches.read([] if self.mode is Mode.REPLACE else self.seasons)
+        afresh = self.reset or self.mode is Mode.REPLACE
+        stored = self.warehouse.matches.read([] if afresh else self.seasons)
         new = in_load_order(first_writes(valid).join(stored, MATCH_KEY, "left_anti"))
         new = with_ids(new, self.spans["match_feed"], self.ids_after.get("matches"))
         keyed = with_club_keys(stored, self.rules.aliases)
@@ -149,7 +152,9 @@ class _Load:
     def publish(self) -> None:
         """Make the staged rows visible, parents before their children."""
         replacing = self.seasons if self.mode is Mode.REPLACE else []
-        if replacing:
+        if self.reset:
+            self.warehouse.reset(confirm=True)
+        elif replacing:
             self._clear_children()
         self.warehouse.matches.publish(self.staged["matches"], replacing)
         for name, table in self.warehouse.children.items():
@@ -193,14 +198,16 @@ class _Load:
 
     def _settled(self, name: str, routes: DataFrame) -> DataFrame:
         """The routes into a child table, ``covered`` where the match must get no more rows."""
-        rows = self.warehouse.children[name].read(None if self.mode is Mode.RESUME else [])
+        resuming = self.mode is Mode.RESUME and not self.reset
+        rows = self.warehouse.children[name].read(None if resuming else [])
         covered = rows.select("match_id", F.lit(True).alias("covered")).distinct()
         return materialize(routes.join(covered, "match_id", "left"))
 
     def _stage_routed(self, name: str, routed: DataFrame, span: Span, copies: int = 1) -> DataFrame:
         """Stage the linked rows of a child table, and return the feed rows that are left over."""
         table = self.warehouse.children[name]
-        rows = with_ids(routed.where(F.isnull("covered")), span, self.ids_after.get(name), copies)
+        wanted = routed.where(F.isnull("covered") | ~linking.is_linked())
+        rows = with_ids(wanted, span, self.ids_after.get(name), copies)
         self.staged[name], leftovers = table.stage_except(rows, linking.LEFTOVER)
         return leftovers
 
