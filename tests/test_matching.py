@@ -22,6 +22,7 @@ def similarity(one, other):
 def test_the_letter_pair_filter_loses_no_similar_name(spark):
     draw = random.Random(1)
     words = sorted({"".join(draw.choices("ab 𝒜é", k=draw.randint(1, 12))) for _ in range(300)})
+    words += ["𝒜𝒜𝒜𝒜𝒜𝒜" + "ab " * 30, "𝒜𝒜𝒜𝒜𝒜𝒜" + "ab " * 40, "𝒜𝒜𝒜𝒜𝒜𝒜" + "é" * 90]
     names = spark.createDataFrame([(1, word) for word in words], "squad int, name string")
     found = similar_names(names, names.withColumnRenamed("name", "other"), ["squad"])
     scored = [(one, other, similarity(one, other)) for one in words for other in words]

@@ -11,6 +11,7 @@ from touchline.runtime import materialize
 
 RATES = {"xg_90": "xg", "xa_90": "xa", "buildup_90": "xg_buildup"}
 PLAYERS_PER_TASK = 100_000
+FEWEST_TASKS = 4
 # A rate whose spread is below this is constant but for rounding noise.
 LEAST_SPREAD = 1e-12
 
@@ -39,7 +40,7 @@ def style_clusters(player_stats: DataFrame, styles: int = 6, seed: int = 1) -> D
         return players.withColumn("cluster", F.lit(0))
     points = players.withColumn("features", array_to_vector(F.array(*scaled)))
     # Seeding samples by partition, so the layout is fixed to depend on the players alone.
-    tasks = 1 + count // PLAYERS_PER_TASK
+    tasks = max(FEWEST_TASKS, count // PLAYERS_PER_TASK)
     laid_out = points.repartition(tasks, *PLAYER_KEY).sortWithinPartitions(PLAYER_KEY)
     estimator = KMeans(k=styles, seed=seed, maxIter=200, tol=3e-3, predictionCol="cluster")
     model = estimator.fit(laid_out)

@@ -13,6 +13,7 @@ from touchline.operators.ranking import all_places, top_places
 from touchline.operators.stacking import stack
 from touchline.operators.standings import table_top
 from touchline.operators.totals import row_counts, with_child_counts
+from touchline.runtime import materialize
 from touchline.schemas import LEAGUE_SEASON, SQUAD_KEY
 
 PASS, WARN, FAIL, CRITICAL = "PASS", "WARN", "FAIL", "CRITICAL"
@@ -190,15 +191,17 @@ def suite(
 ) -> DataFrame:
     """All ``SUITE_CHECKS`` for some seasons, the overall verdict and the ``coverage`` figures.
 
-    A season has ``passed`` if no check fails; warnings are allowed.
+    A season has ``passed`` if no check fails; warnings are allowed. Child tables are read once.
     """
     matches, targets = of_seasons(tables.matches, seasons), of_seasons(targets, seasons)
+    counts = materialize(id_counts(tables))
+    one_row_per_id = (counts.where(_id_is_in(child)) for child in tables.children())
     leaders = champion(matches, targets).select(*LEAGUE_SEASON, "status")
     covered = F.least("matches_with_stats", "matches_with_lineups") == F.col("total_matches")
     return (
-        consistency(of_seasons(id_counts(tables), seasons))
+        consistency(of_seasons(counts, seasons))
         .select(*LEAGUE_SEASON, "ghost_stats")
-        .join(coverage(tables._replace(matches=matches)), LEAGUE_SEASON, "left")
+        .join(coverage(Tables(matches, *one_row_per_id)), LEAGUE_SEASON, "left")
         .join(leaders, LEAGUE_SEASON, "full")
         .fillna(0)
         .withColumns(

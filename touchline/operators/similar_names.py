@@ -11,6 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Names up to this length are compared inside the join, so that only true matches are shuffled.
+# Longer ones share so many pieces that it pays to compare each pair once, after the shuffle.
+SHORT_NAME = 64
+
 
 def _letter_pairs(names: DataFrame, column: str) -> DataFrame:
     padded = F.concat(F.lit(" "), column, F.lit(" "))
@@ -39,13 +43,15 @@ def similar_names(names: DataFrame, others: DataFrame, block: Sequence[str]) ->
     Similarity is 1 minus the Levenshtein distance over the longer length. Names must not be empty.
     """
     columns = [*names.columns, *(column for column in others.columns if column not in block)]
+    length = F.greatest(F.length("name"), F.length("other"))
+    distance = F.levenshtein("name", "other")
     candidates = (
         _letter_pairs(names, "name")
         .join(_letter_pairs(others, "other"), [*block, "letters"])
         .where(_is_surviving_piece("name", "other") | _is_surviving_piece("other", "name"))
+        .where((length > SHORT_NAME) | (2 * distance <= length))
         .groupBy(columns)
-        .agg(F.max(F.greatest("name_length", "other_length")).alias("length"))
+        .agg(F.max(length).alias("length"))
     )
-    similarity = 1 - F.levenshtein("name", "other") / F.col("length")
-    scored = candidates.select(*columns, similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= 0.5)
+    scored = candidates.withColumn("similarity", 1 - distance / F.col("length"))
+    return scored.where(F.col("similarity") >= 0.5).drop("length")
