@@ -1,12 +1,15 @@
 """The searches that avoid comparing all pairs find exactly what comparing all pairs does."""
 
 import random
+from itertools import product
+
+import pytest
 
 from tests.support import frame, values
 from touchline.operators import players
 from touchline.operators.components import connected_components
 from touchline.operators.overlap import best_overlap
-from touchline.operators.similar_names import similar_names
+from touchline.operators.similar_names import LONG_PIECES, nearest_names, similar_names
 
 
 def similarity(one, other):
@@ -19,14 +22,39 @@ def similarity(one, other):
     return 1 - row[-1] / max(len(one), len(other))
 
 
-def test_the_letter_pair_filter_loses_no_similar_name(spark):
+@pytest.fixture(scope="module")
+def scored_pairs():
+    """All pairs between two lists of random strings, a few of them very long."""
     draw = random.Random(1)
-    words = sorted({"".join(draw.choices("ab 𝒜é", k=draw.randint(1, 12))) for _ in range(300)})
-    words += ["𝒜𝒜𝒜𝒜𝒜𝒜" + "ab " * 30, "𝒜𝒜𝒜𝒜𝒜𝒜" + "ab " * 40, "𝒜𝒜𝒜𝒜𝒜𝒜" + "é" * 90]
-    names = spark.createDataFrame([(1, word) for word in words], "squad int, name string")
-    found = similar_names(names, names.withColumnRenamed("name", "other"), ["squad"])
-    scored = [(one, other, similarity(one, other)) for one in words for other in words]
-    assert values(found.drop("squad")) == [pair for pair in scored if pair[2] >= 0.5]
+    words = sorted({"".join(draw.choices("ab 𝒜", k=draw.randint(1, 12))) for _ in range(500)})
+    words += ["ab " * 30, "ab " * 40, "é" * 90, "é" * 89 + "a"]
+    return sorted((*pair, similarity(*pair)) for pair in product(words[::2], words[1::2]))
+
+
+def both_sides(spark, pairs):
+    return [
+        spark.createDataFrame({(1, pair[side]) for pair in pairs}, f"squad int, {column} string")
+        for side, column in enumerate(["name", "other"])
+    ]
+
+
+@pytest.mark.parametrize("piece", [2, *LONG_PIECES])
+def test_the_filter_loses_no_similar_name(spark, scored_pairs, piece):
+    found = similar_names(*both_sides(spark, scored_pairs), ["squad"], piece)
+    expected = []
+    for one, other, score in scored_pairs:
+        length = max(len(one), len(other))
+        most_edits = (length + 2) // piece - 1
+        if score >= (0.5 if piece == 2 else 1 - most_edits / length):
+            expected.append((one, other, score))
+    assert values(found.drop("squad")) == expected
+
+
+def test_a_crowd_is_searched_in_stages_with_the_same_result(spark, scored_pairs):
+    best = {name: score for name, _, score in sorted(scored_pairs, key=lambda pair: pair[2])}
+    expected = [pair for pair in scored_pairs if pair[2] == best[pair[0]] >= 0.5]
+    found = nearest_names(*both_sides(spark, scored_pairs), ["squad"], crowd=10)
+    assert values(found, "name", "other", "similarity") == expected
 
 
 def test_only_strict_mutual_favourites_link(spark):

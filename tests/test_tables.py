@@ -72,6 +72,8 @@ def test_a_stream_batch_is_taken_once_even_after_a_restart(spark, table, rows):
     restarted.append(rows((1, "2023")), batch=0)
     restarted.append(rows((2, "2023")), batch=1)
     assert values(table.read(), "id") == [1, 2]
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        restarted.append(rows((3, "2023")), batch=0)
 
 
 def test_replaced_and_unpublished_writes_are_listed_as_unused(table, rows):

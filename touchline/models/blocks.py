@@ -10,23 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
+from touchline.operators.sizes import split_by_size
 from touchline.runtime import materialize
 
 # The most rows that one task is given to work on in memory.
 ROWS_PER_TASK = 1_000_000
 
 
-def split_by_size(
-    rows: DataFrame, key: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger ones if there are any."""
-    too_large = rows.groupBy(*key).count().where(F.col("count") > limit)
-    if too_large.isEmpty():
-        return rows, None
-    too_large = materialize(too_large)
-    return rows.join(too_large, [*key], "left_anti"), rows.join(too_large, [*key], "left_semi")
-
-
 def with_blocks(matches: DataFrame, scope: Sequence[str], limit: int) -> DataFrame:
     """Add a ``block`` label such that, within a scope, no club plays in two blocks."""
     small, large = split_by_size(matches, scope, limit)

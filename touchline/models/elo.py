@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import has_result
-from touchline.models.blocks import ROWS_PER_TASK, split_by_size, with_blocks
+from touchline.models.blocks import ROWS_PER_TASK, with_blocks
+from touchline.operators.sizes import split_by_size
 from touchline.runtime import materialize, runs_in_tasks
 
 FIRST_RATING = 1500.0

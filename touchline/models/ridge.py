@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.models.blocks import ROWS_PER_TASK, split_by_size
+from touchline.models.blocks import ROWS_PER_TASK
+from touchline.operators.sizes import split_by_size
 from touchline.runtime import materialize, runs_in_tasks
 
 MAX_STEPS = 10_000

@@ -8,7 +8,7 @@ from touchline.functions.numbers import total
 from touchline.operators.clubs import with_canonical
 from touchline.operators.components import connected_components
 from touchline.operators.ranking import keep_first
-from touchline.operators.similar_names import similar_names
+from touchline.operators.similar_names import nearest_names
 from touchline.operators.stacking import stack
 from touchline.runtime import materialize
 from touchline.schemas import SQUAD_KEY
@@ -24,20 +24,20 @@ def squad_names(player_stats: DataFrame, lineups: DataFrame, aliases: DataFrame)
     return materialize(names.withColumn("folded", fold(F.col("player_name"))))
 
 
-def _mutual_nearest(folds: DataFrame) -> DataFrame:
-    """Link the folded names that only one source has to each other, where both prefer the other."""
+def _favourites(folds: DataFrame) -> DataFrame:
+    """For each folded name that only one source has, the nearest name of the other source.
+
+    ``spellings`` counts the names that are equally near, so a clear favourite has 1.
+    """
     opposite = F.when(F.col("source") == STATS, LINEUPS).otherwise(STATS)
     seeking = folds.where(~F.col("in_both")).select(
         *SQUAD_KEY, opposite.alias("source"), F.col("folded").alias("name")
     )
     offered = folds.withColumnRenamed("folded", "other").drop("in_both")
-    seeker = [*SQUAD_KEY, "source", "name"]
-    closeness = F.rank().over(Window.partitionBy(seeker).orderBy(F.desc("similarity")))
+    block = [*SQUAD_KEY, "source"]
     nearest = (
-        similar_names(seeking, offered, [*SQUAD_KEY, "source"])
-        .withColumn("closeness", closeness)
-        .where(F.col("closeness") == 1)
-        .groupBy(seeker)
+        nearest_names(seeking, offered, block)
+        .groupBy(*block, "name")
         .agg(
             F.sum("spellings").alias("spellings"),
             *(F.max(name).alias(name) for name in ("other", "player_name", "similarity")),
@@ -67,8 +67,9 @@ def name_links(names: DataFrame) -> DataFrame:
     def name_in(source: str) -> Column:
         return F.max(F.when(F.col("source") == source, F.col("player_name")))
 
+    # Each row names one half of a pair. A pair is mutual if both of its halves are named.
     return (
-        twins.unionByName(_mutual_nearest(folds), allowMissingColumns=True)
+        twins.unionByName(_favourites(folds), allowMissingColumns=True)
         .where(F.col("spellings") == 1)
         .groupBy(*SQUAD_KEY, "pair", "similarity")
         .agg(name_in(STATS).alias("stats_name"), name_in(LINEUPS).alias("lineup_name"))

@@ -1,57 +1,102 @@
-"""Finding names that are at least half alike, without comparing every name with every other.
+"""Finding the most similar names without comparing every name with every other.
 
-The filter is that of Pass-Join (Li, Deng, Wang and Feng, 2011), and it loses nothing. Pad the
-longer name with a space at both ends and cut it into letter pairs: that gives one piece more than
-the edits allowed. Some piece then survives in the other name, with at most as many edits before
-and after it as there are pieces before and after it.
+Similarity is 1 minus the Levenshtein distance over the longer length. The filter is that of
+Pass-Join (Li, Deng, Wang and Feng, 2011), and it loses nothing. Put a space at both ends of the
+longer name and cut it into pieces. If there are fewer edits than pieces, some piece survives in the
+other name, with at most as many edits before and after it as there are pieces before and after it.
+Pieces of two letters allow just the pairs that are half alike. Longer ones allow fewer edits, but
+are shared by chance far less often.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.sizes import split_by_size
+from touchline.runtime import materialize
+
 # Names up to this length are compared inside the join, so that only true matches are shuffled.
 # Longer ones share so many pieces that it pays to compare each pair once, after the shuffle.
 SHORT_NAME = 64
+# A block with more names than this is first searched with the long pieces.
+CROWD = 500
+LONG_PIECES = (5, 3)
 
 
-def _letter_pairs(names: DataFrame, column: str) -> DataFrame:
+def _pieces(names: DataFrame, column: str, piece: int) -> DataFrame:
     padded = F.concat(F.lit(" "), column, F.lit(" "))
     return (
         names.withColumn(f"{column}_length", F.length(column))
         .withColumn(f"{column}_at", F.explode(F.sequence(F.lit(0), f"{column}_length")))
-        .withColumn("letters", F.substring(padded, F.col(f"{column}_at") + 1, 2))
+        .withColumn("letters", F.substring(padded, F.col(f"{column}_at") + 1, piece))
+        .where(F.col(f"{column}_at") + piece <= F.col(f"{column}_length") + 2)
     )
 
 
-def _is_surviving_piece(longer: str, shorter: str) -> Column:
+def _survives(longer: str, shorter: str, piece: int) -> Column:
     length, at = F.col(f"{longer}_length"), F.col(f"{longer}_at")
     missing = length - F.col(f"{shorter}_length")
     shift = F.col(f"{shorter}_at") - at
     return (
         (missing >= 0)
-        & (at % 2 == 0)
-        & (2 * F.abs(shift) <= at)
-        & (2 * F.abs(shift + missing) <= length - at)
+        & (at % piece == 0)
+        & (piece * F.abs(shift) <= at)
+        & (piece * F.abs(shift + missing) <= length + 2 - piece - at)
     )
 
 
-def similar_names(names: DataFrame, others: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each ``name`` with every ``other`` of its block whose ``similarity`` is at least 0.5.
-
-    Similarity is 1 minus the Levenshtein distance over the longer length. Names must not be empty.
-    """
+def similar_names(
+    names: DataFrame, others: DataFrame, block: Sequence[str], piece: int
+) -> DataFrame:
+    """Each non-empty ``name`` with every ``other`` of its block at fewer edits than pieces."""
     columns = [*names.columns, *(column for column in others.columns if column not in block)]
-    length = F.greatest(F.length("name"), F.length("other"))
-    distance = F.levenshtein("name", "other")
-    candidates = (
-        _letter_pairs(names, "name")
-        .join(_letter_pairs(others, "other"), [*block, "letters"])
-        .where(_is_surviving_piece("name", "other") | _is_surviving_piece("other", "name"))
-        .where((length > SHORT_NAME) | (2 * distance <= length))
+    length, distance = F.greatest("name_length", "other_length"), F.levenshtein("name", "other")
+
+    def is_close(longer_length: Column) -> Column:
+        return (distance + 1) * piece <= longer_length + 2
+
+    # Names are few bytes but much work, so their size must not decide the number of tasks.
+    tasks = names.sparkSession.sparkContext.defaultParallelism
+    return (
+        _pieces(names.repartition(tasks, *block, "name"), "name", piece)
+        .join(_pieces(others, "other", piece), [*block, "letters"])
+        .where(_survives("name", "other", piece) | _survives("other", "name", piece))
+        .where((length > SHORT_NAME) | is_close(length))
         .groupBy(columns)
         .agg(F.max(length).alias("length"))
+        .where(is_close(F.col("length")))
+        .select(*columns, (1 - distance / F.col("length")).alias("similarity"))
     )
-    scored = candidates.withColumn("similarity", 1 - distance / F.col("length"))
-    return scored.where(F.col("similarity") >= 0.5).drop("length")
+
+
+def _nearest_overlooked(piece: int) -> Column:
+    """The highest similarity to ``name`` that a search with long pieces can fail to report."""
+    edits = F.floor((F.length("name") + 2) / piece)
+    longest_with_as_many_pieces = (edits + 1) * piece - 3
+    return 1 - edits / longest_with_as_many_pieces
+
+
+def nearest_names(
+    names: DataFrame, others: DataFrame, block: Sequence[str], crowd: int = CROWD
+) -> DataFrame:
+    """Each ``name`` with the ``other`` names most like it, ties included, if at least half alike.
+
+    In a crowd most names have a close neighbour. A name is done once a strict and cheap search
+    finds one that is nearer than anything that search could have overlooked.
+    """
+    seeker = [*block, "name"]
+    closeness = F.rank().over(Window.partitionBy(seeker).orderBy(F.desc("similarity")))
+
+    def nearest(seekers: DataFrame, offered: DataFrame, piece: int) -> DataFrame:
+        ranked = similar_names(seekers, offered, block, piece).withColumn("closeness", closeness)
+        return ranked.where(F.col("closeness") == 1).drop("closeness")
+
+    _, crowded = split_by_size(others, block, crowd)
+    found = []
+    for piece in () if crowded is None else LONG_PIECES:
+        is_certain = F.col("similarity") > _nearest_overlooked(piece)
+        found.append(materialize(nearest(names, crowded, piece).where(is_certain)))
+        names = names.join(found[-1], seeker, "left_anti")
+    return reduce(DataFrame.unionByName, found, nearest(names, others, piece=2))

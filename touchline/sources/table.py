@@ -94,10 +94,6 @@ class Table:
         self._listings = Directory(spark, f"{path}/listings")
         self._known: Listing | None = None
 
-    def exists(self) -> bool:
-        """Whether the table was created and not dropped since."""
-        return self._latest().exists
-
     def create(self) -> "Table":
         """Create the table empty, unless it exists."""
         latest = self._latest()
@@ -127,8 +123,11 @@ class Table:
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
     def has_batch(self, batch: int | None) -> bool:
-        """Whether this stream batch has been written already."""
-        return batch is not None and batch <= self._current().batch
+        """Whether this stream batch has been written already. Only the last one can come again."""
+        last = self._current().batch
+        if batch is not None and batch < last:
+            raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
+        return batch == last
 
     def attach(self, path: str) -> None:
         """Add Parquet data that lies elsewhere, without copying or ever changing it."""
@@ -147,7 +146,8 @@ class Table:
     def delete(self, keys: DataFrame) -> None:
         """Take out the rows that agree with a row of ``keys``.
 
-        Only the season folders that hold such a row are written anew.
+        Every row is tagged with the write that it came from, so only the season folders that
+        hold such a row are written anew.
         """
         folders = self.folders()
         hits = self.scan(folders).join(keys, keys.columns, "left_semi")
