@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.functions import delimited
 from touchline.functions.dates import label_day, utc_day
 from touchline.functions.football import is_starter, poisson_chances
-from touchline.functions.names import fold, short_form
+from touchline.functions.names import could_abbreviate, fold, in_latin, short_form
 from touchline.functions.numbers import lenient_count, stored_metric
 from touchline.functions.payloads import (
     allow_repeated_keys,
@@ -103,6 +103,12 @@ def test_names_fold_and_shorten(apply):
     assert apply(lambda name: short_form(fold(name)), names[:3]) == ["j nunez", "j nunez", "łø"]
 
 
+def test_an_abbreviation_keeps_the_initial_and_a_surname(apply):
+    names = ["i. petrov", "ivan maria petrov", "иван петров", "ivan sokolov", "oleg petrov", "ivan"]
+    verdicts = apply(lambda name: could_abbreviate(in_latin(name), F.lit("ivan petrov")), names)
+    assert verdicts == [True, True, True, False, False, False]
+
+
 def test_poisson_chances_hold_from_no_goals_to_absurd_means(apply):
     means = [[0.0, 0.0], [2.0, 0.0], [0.0, 2.0], [2000.0, 2000.0]]
     chances = apply(lambda pair: poisson_chances(pair[0], pair[1]), means, "array<double>")
