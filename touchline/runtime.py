@@ -23,6 +23,8 @@ SETTINGS = {
     # One game can be a third of a feed, so splitting its join partition is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the copies of a hot game compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A task writes to a handful of season folders, so it need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column takes longer than planning most jobs does.
