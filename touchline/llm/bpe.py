@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_RANK = np.iinfo(np.int32).max
 _NO_PAIR = _NO_RANK << 32
 _LEAVES_AT_ONCE = 1 << 15
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

@@ -42,9 +42,9 @@ CONTENT_NAMES = frozenset("article content entry main post story".split())
 CLUTTER_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb"
     " breadcrumbs comment comments consent cookie cookies copyright discussion disqus foot footer"
-    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo related replies reply share sharing side sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
+    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pager"
+    " pagination popup promo related replies reply share sharing side sidebar signup social sponsor"
+    " sponsored subscribe toolbar topbar widget".split()
 )
 
 FEATURES = (

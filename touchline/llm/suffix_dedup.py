@@ -33,7 +33,7 @@ LEAD_BYTES = 20
 SAMPLES_PER_BUCKET = 32
 # Bounds the broadcast at 32 MB. Beyond some terabytes the buckets grow instead.
 MAX_SPLITTERS = 1 << 20
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 # Positions within a stretch fit 16 bits, and its arrays a processor's cache.
 _STRETCH = 1 << 15
 
@@ -135,18 +135,19 @@ def _deal(
     """One compressed parcel of suffixes for each of the ``buckets`` and portion of text."""
     codec = pa.Codec("zstd", 1)
     from_column = np.triu(np.full((windows.width + 1, windows.width), 0xFF, np.uint8))
+
+    def pack(places: np.ndarray, contexts: np.ndarray) -> bytes:
+        contexts &= from_column[places["first"]] ^ from_column[places["last"] + windows.length]
+        return codec.compress(contexts.tobytes() + _as_bytes(places).T.tobytes(), asbytes=True)
+
     for batch in batches:
         for places, position, contexts in windows.suffixes(batch):
             bucket = np.searchsorted(splitters.value, windows.keys(places, position, contexts))
             due = np.flatnonzero((bucket >= buckets.start) & (bucket < buckets.stop))
             due = due[np.argsort(bucket[due], kind="stable")]
             numbers, starts, sizes = np.unique(bucket[due], return_index=True, return_counts=True)
-            own, context = places[due], contexts[position[due]]
-            context &= from_column[own["first"]] ^ from_column[own["last"] + windows.length]
-            parcels = [
-                codec.compress(context[a:b].tobytes() + _as_bytes(own[a:b]).T.tobytes(), True)
-                for a, b in zip(starts, starts + sizes)
-            ]
+            shares = np.split(due, starts)[1:]
+            parcels = [pack(places[share], contexts[position[share]]) for share in shares]
             columns = [numbers, sizes, pa.array(parcels, pa.binary())]
             yield pa.record_batch(columns, names=["bucket", "size", "parcel"])
 

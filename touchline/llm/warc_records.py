@@ -23,7 +23,7 @@ class DamagedArchive(ValueError):
 
 
 class Record(NamedTuple):
-    """A record, the offset of its member, and what is wrong with it. Header names are lower-case."""
+    """A record, the offset of its member, and its problem if any. Header names are lower-case."""
 
     offset: int
     headers: dict[str, str]
