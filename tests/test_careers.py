@@ -23,6 +23,15 @@ WORLD = [
     ("mover's namesake abroad", "M", "C", 1, "Bo Vega", "Bo Vega", "Forward", ALL_GAMES),
     ("emigrant", "L", "B", 0, "Quentin Zabala", "Quentin Zabala", "Forward", ALL_GAMES),
     ("emigrant", "M", "C", 1, "Quentin Zabala", "Q. Zabala", "Forward", ALL_GAMES),
+    ("emigrant", "M", "D", 2, "Quentin Zabala", "Quentin Zabala", "Forward", ALL_GAMES),
+    ("keeper Smith", "L", "A", 0, "John Smith", "J. Smith", "Goalkeeper", ALL_GAMES),
+    ("forward Smith", "L", "A", 1, "James Smith", "J. Smith", "Forward", ALL_GAMES),
+    ("first Costa", "L", "B", 0, "Pedro Costanza", "P. Costanza", "Forward", ALL_GAMES),
+    ("first Costa", "L", "B", 1, "P. Costanza", "P. Costanza", "Forward", ALL_GAMES),
+    ("second Costa", "L", "B", 2, "Paulo Costanza", "P. Costanza", "Forward", ALL_GAMES),
+    ("moving back", "L", "A", 0, "Eli Marsh", "Eli Marsh", "Left Back", ALL_GAMES),
+    ("moving back", "L", "B", 1, "Eli Marsh", "Eli Marsh", "Left Back", ALL_GAMES),
+    ("arriving forward", "L", "E", 1, "Eli Marsh", "Eli Marsh", "Forward", ALL_GAMES),
     ("rival one", "L", "A", 0, "Luis Soto", "Luis Soto", "Forward", ALL_GAMES),
     ("rival two", "L", "B", 0, "Luis Soto", "Luis Soto", "Forward", ALL_GAMES),
     ("retired keeper", "L", "B", 0, "Max Kern", "Max Kern", "Goalkeeper", ALL_GAMES),
@@ -62,6 +71,27 @@ def test_the_ids_divide_the_spells_exactly_into_the_real_people(careers):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
 
 
-def test_ids_stay_when_a_later_season_is_loaded(spark, careers):
-    first_year = world_tables(spark, [spell for spell in WORLD if spell[3] == 0])
-    assert set(values(resolve_careers(first_year, frame(spark, "team_aliases")))) < set(careers)
+def test_namesakes_in_a_squad_share_out_their_matches(careers):
+    twins = defaultdict(dict)
+    for player_id, _, _, _, name, source, *_, matches, ambiguous in careers:
+        if name == "Jo Lind":
+            twins[player_id][source] = (matches, ambiguous)
+    assert sorted(twins.values(), key=str) == [
+        {"lineups": (matches, False), "player_stats": (matches, True)} for matches in (4, 6)
+    ]
+
+
+@pytest.mark.parametrize("years", [1, 2])
+def test_ids_stay_when_a_later_season_is_loaded(spark, careers, years):
+    so_far = world_tables(spark, [spell for spell in WORLD if spell[3] < years])
+    assert set(values(resolve_careers(so_far, frame(spark, "team_aliases")))) < set(careers)
+
+
+def test_ids_stay_when_an_unrelated_league_with_namesakes_is_loaded(spark, careers):
+    strangers = [
+        ("stranger", "N", "F", year, name, name, "Forward", ALL_GAMES)
+        for name in ("Quentin Zabala", "Bo Vega")
+        for year in range(3)
+    ]
+    larger = world_tables(spark, WORLD + strangers)
+    assert set(values(resolve_careers(larger, frame(spark, "team_aliases")))) > set(careers)

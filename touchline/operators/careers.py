@@ -1,14 +1,16 @@
 """One id for each real person, across providers, seasons and transfers.
 
-The unit is a *spell*: one name as one provider has it in one squad. Spells are joined in three
-steps, each on the evidence that is strongest at its level.
-
-1. Within a squad, the providers' spells join by name, and those left over, such as nicknames
-   and names in other scripts, by starting on the same days.
-2. Within a club, spells of the same folded name join across seasons. A provider that changes its
-   spelling is bridged by the other one. This gives *stints*.
-3. A stint continues one at another club if they share a full name and a role, and it begins soon
-   after that one ended. So namesakes who play at the same time never become one person.
+A *spell* is one bearer of a name, as one provider has it in one squad. The rows of a name that
+several players of a squad bear are divided between them by role and by listing.
+
+1. Within a squad, the providers' spells pair up by name, and those left over, such as nicknames and
+   names in other scripts, by starting on the same days. This gives the squad's *members*.
+2. A member continues an earlier one of the club with the same name, unless their roles, their first
+   names or a long break speak against it.
+3. A newcomer continues one who left another club shortly before, with the same full name and role.
+
+Every member continues at most one, and only its own and earlier seasons decide which. A career is
+therefore a tree whose root never changes when later seasons are loaded.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,11 +25,12 @@ from touchline.operators.overlap import best_overlap
 from touchline.operators.players import LINEUPS, SQUAD_NAME, STATS, name_links
 from touchline.operators.ranking import keep_first, keep_last
 from touchline.operators.stacking import stack
-from touchline.runtime import materialize
+from touchline.runtime import materialize, temporary_steps
 from touchline.schemas import SQUAD_KEY
 
 SPELL = [*SQUAD_NAME, "source"]
 ROLES = {"goalkeepers": "Goalkeeper", **LINES}
+KEEPER = 0
 # The statistics provider marks no starters; whoever plays longer than a half is taken for one.
 HALF_MINUTES = 45
 # Names this much alike differ by a slip. Less alike, they may be two people unless one abbreviates.
@@ -41,7 +44,8 @@ LONGEST_BREAK_DAYS = 450
 
 def _spell(name: str, source: Column) -> Column:
     """A spell as one value. Season comes first, so the lowest spell of a person is the earliest."""
-    return F.struct("season", "league", "team", F.col(name).alias("name"), source.alias("source"))
+    labels = [F.col(name).alias("name"), source.alias("source"), "namesake_no"]
+    return F.struct("season", "league", "team", *labels)
 
 
 def _listings(tables: Tables, aliases: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def _listings(tables: Tables, aliases: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("rows"),
             F.bool_or("is_starter").alias("started"),
-            F.min("role").alias("role"),
+            F.collect_set("role").alias("listed"),
         )
     )
     side = [*SQUAD_KEY, "match_id"]
@@ -76,22 +80,52 @@ def _listings(tables: Tables, aliases: DataFrame) -> DataFrame:
     return dated.withColumn("bearers", F.floor(F.col("rows") / F.col("loads")))
 
 
-def _spells(listings: DataFrame) -> DataFrame:
-    """Each spell's period, usual role, days of starting and number of ``namesakes``."""
+def _names(listings: DataFrame) -> DataFrame:
+    """Each squad name's days of starting, number of ``namesakes``, and ``roles`` by frequency."""
     several = F.when(F.col("bearers") > 1, F.col("bearers"))
     needed = F.greatest(F.lit(LEAST_DOUBLE_LISTINGS), LEAST_SHARE_OF_MATCHES * F.count("date"))
+    namesakes = F.when(F.count(several) >= needed, F.min(several)).otherwise(1)
     start = F.when(F.col("started") & F.col("seen_by_both"), F.col("date"))
+    tallies = (
+        F.struct(F.count_if(F.array_contains("listed", code)).alias("n"), F.lit(code).alias("role"))
+        for code in range(len(ROLES))
+    )
+    roles = F.filter(F.sort_array(F.array(*tallies), asc=False), lambda tally: tally["n"] > 0)
     return (
         listings.groupBy(SPELL)
+        .agg(
+            F.sort_array(F.collect_set(start)).alias("members"),
+            namesakes.cast("int").alias("namesakes"),
+            roles["role"].alias("roles"),
+        )
+        .withColumn("folded", in_latin(fold(F.col("player_name"))))
+    )
+
+
+def _spells(listings: DataFrame, names: DataFrame) -> DataFrame:
+    """Each spell's period, matches and role.
+
+    The namesakes take a name's roles in order. A listing goes to the one with its role, and failing
+    that to the first who is not listed yet, which makes the spell ``ambiguous`` if there is a
+    choice.
+    """
+    everyone = F.sequence(F.lit(1), "namesakes")
+    by_role = F.filter(everyone, lambda no: F.array_contains("listed", F.get("roles", no - 1)))
+    present = F.least(F.coalesce("bearers", F.lit(1)), "namesakes").cast("int")
+    bearer = F.explode(F.slice(F.array_union(by_role, everyone), 1, present))
+    number = F.col("namesake_no")
+    guessed = (present < F.col("namesakes")) & ~F.array_contains(by_role, number)
+    return (
+        listings.join(names.drop("members"), SPELL)
+        .withColumn("namesake_no", bearer)
+        .groupBy(*SPELL, "namesake_no", "folded", F.get("roles", number - 1).alias("role"))
         .agg(
             F.min("date").alias("first_day"),
             F.max("date").alias("last_day"),
             F.count("date").alias("matches"),
-            F.mode("role", deterministic=True).alias("role"),
-            F.sort_array(F.collect_set(start)).alias("members"),
-            F.when(F.count(several) >= needed, F.min(several)).otherwise(1).alias("namesakes"),
+            F.bool_or(guessed).alias("guessed"),
         )
-        .withColumn("folded", in_latin(fold(F.col("player_name"))))
+        .withColumn("ambiguous", F.bool_or("guessed").over(Window.partitionBy(SPELL)))
         .withColumn("node", _spell("player_name", F.col("source")))
     )
 
@@ -125,87 +159,128 @@ def _links_by_starts(spells: DataFrame, by_name: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(rows: DataFrame, edges: DataFrame, node: str, label: str) -> DataFrame:
-    """Add the connected component of each row's node; a node without edges is its own."""
-    components = connected_components(edges).toDF(node, label)
-    labelled = rows.join(components, node, "left").withColumn(label, F.coalesce(label, node))
-    return materialize(labelled)
-
-
-def _with_stints(spells: DataFrame) -> DataFrame:
+def _with_members(spells: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the ``member``: for a spell of the statistics its twin in the lineups, else itself."""
     abbreviated = could_abbreviate(F.array_min("pair"), F.array_max("pair"))
-    trusted = name_links(spells).where((F.col("similarity") >= TYPO_SIMILARITY) | abbreviated)
+    trusted = name_links(names).where((F.col("similarity") >= TYPO_SIMILARITY) | abbreviated)
     by_name = materialize(trusted.drop("similarity", "pair"))
-    across_providers = by_name.unionByName(_links_by_starts(spells, by_name)).select(
-        _spell("stats_name", F.lit(STATS)), _spell("lineup_name", F.lit(LINEUPS))
-    )
-    club_name = ["league", "team", "folded"]
-    named = spells.where(F.col("folded") != "")
-    earliest = named.groupBy(club_name).agg(F.min("node").alias("earliest"))
-    across_seasons = named.join(earliest, club_name).select("node", "earliest")
-    return _labelled(spells, across_providers.union(across_seasons).toDF("a", "b"), "node", "stint")
+    links = by_name.unionByName(_links_by_starts(names, by_name))
+    links = links.withColumnRenamed("stats_name", "player_name").withColumn("source", F.lit(STATS))
+    twin = F.when(F.isnotnull("lineup_name"), _spell("lineup_name", F.lit(LINEUPS)))
+    return spells.join(links, SPELL, "left").withColumn("member", F.coalesce(twin, "node"))
+
+
+def _is_full(folded: Column) -> Column:
+    return ~folded.rlike(r"\A\S\.? ")
 
 
-def _transfers(spells: DataFrame) -> DataFrame:
-    """Edges between a stint and the one that continues it.
+def _member_names(spells: DataFrame) -> DataFrame:
+    """One row per member and ``folded`` name, with the member's period, role and ``given`` name.
 
-    A move between leagues is believed only if no third stint anywhere has that name, since the
-    more leagues there are, the more often strangers share one.
+    A member known only by an abbreviation takes the given name that it last stood for at the club.
     """
-    stints = spells.groupBy("stint").agg(
+    name = F.nullif("folded", F.lit(""))
+    given = F.when(_is_full(name) & name.contains(" "), F.substring_index(name, " ", 1))
+    members = spells.groupBy("member", *SQUAD_KEY).agg(
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
-        F.mode("role", deterministic=True).alias("role"),
+        F.min("role").alias("role"),
+        F.min(given).alias("given"),
+        F.explode(F.collect_set(name)).alias("folded"),
     )
-    is_full_name = (F.col("folded") != "") & ~F.col("folded").rlike(r"\A\S\.? ")
-    names = spells.where(is_full_name).select("stint", "folded").distinct()
-    holders = materialize(names.groupBy("folded").count().where(F.col("count") > 1))
-    is_rare = (F.col("count") == 2) & F.col("folded").contains(" ")
-    named = materialize(
-        names.join(holders, "folded")
-        .join(stints.where(F.isnotnull("first_day")), "stint")
-        .withColumn("scope", F.when(is_rare, F.array()).otherwise(F.array("stint.league")))
-    )
-    key = ["folded", "scope", "year"]
-    sole_arrivals = (
-        named.withColumn("year", F.year("first_day"))
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("arrivals"),
-            F.min(F.struct("stint", "first_day", "role")).alias("to"),
-        )
-        .where(F.col("arrivals") == 1)
+    so_far = Window.partitionBy("league", "team", "folded").orderBy("member")
+    return members.withColumn("given", F.last("given", ignorenulls=True).over(so_far))
+
+
+def _not_refuted(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(True))
+
+
+def _stays(members: DataFrame) -> DataFrame:
+    """Edges from a member ``a`` to the member ``b`` of the same club who continues it."""
+    club_name = ["league", "team", "folded"]
+    earlier = members.select(*club_name, F.struct("*").alias("old"))
+    old, is_full = F.col("old"), _is_full(F.col("folded"))
+    same_number = old["member"]["namesake_no"] == F.col("member.namesake_no")
+    same_role = _not_refuted(old["role"] == F.col("role"))
+    same_given = _not_refuted(F.levenshtein(old["given"], "given") <= 1)
+    # Outfield players change lines, so a full name outweighs any role but the goalkeeper's.
+    both_or_neither_keep = _not_refuted((old["role"] == KEEPER) == (F.col("role") == KEEPER))
+    fit = F.struct(old["season"], is_full, same_role, same_number)
+    options = (
+        members.join(earlier, club_name)
+        .where(old["member"] < F.col("member"))
+        .where((old["season"] < F.col("season")) | same_number)
+        .where(_not_refuted(F.datediff("first_day", old["last_day"]) <= LONGEST_BREAK_DAYS))
+        .where(F.when(is_full, both_or_neither_keep).otherwise(same_role & same_given))
+        .select(old["member"].alias("a"), F.col("member").alias("b"), "season", fit.alias("fit"))
     )
+    chosen = keep_last(options, ["b"], ["fit", "a"])
+    return keep_last(chosen, ["a", "season"], ["fit", "b"]).select("a", "b")
+
+
+def _departures(members: DataFrame, stays: DataFrame) -> DataFrame:
+    """Who may have moved on, by name, ``scope`` (a league, or none for all) and year of arrival.
+
+    Members whom no newcomer could tell apart are only counted, so a common name costs few rows.
+    """
+    stayed = stays.groupBy(F.col("a").alias("member")).agg(F.min("b.season").alias("stays_for"))
     years = F.sequence(F.year("last_day"), F.year(F.date_add("last_day", LONGEST_BREAK_DAYS)))
-    moves = (
-        named.withColumn("year", F.explode(years))
-        .join(sole_arrivals, key)
-        .where(F.datediff("to.first_day", "last_day").between(1, LONGEST_BREAK_DAYS))
-        .where(F.coalesce(F.col("role") == F.col("to.role"), F.lit(True)))
-        .select(F.col("stint").alias("a"), F.col("to.stint").alias("b"), "last_day", "to.first_day")
+    key, alike = ["folded", "scope", "year"], ["role", "season", "stays_for"]
+    days = [F.min("last_day").alias("earliest"), F.max("last_day").alias("latest")]
+    summary = F.struct(*alike, *days, F.count("*").alias("n"), F.min("member").alias("member"))
+    return (
+        members.join(stayed, "member", "left")
+        .withColumn("year", F.explode(years))
+        .groupBy(*key, *alike)
+        .agg(summary.alias("old"))
+        .select(*key, "old")
     )
-    return keep_first(keep_last(moves, ["b"], ["last_day", "a"]), ["a"], ["first_day", "b"])
 
 
-def resolve_careers(tables: Tables, aliases: DataFrame) -> DataFrame:
-    """One row per spell and person behind it, with the person's ``player_id``.
+def _transfers(members: DataFrame, stays: DataFrame) -> DataFrame:
+    """Edges from a member ``a`` to the newcomer ``b`` at another club who continues it.
 
-    Where a squad has several players of one name, ``namesake_no`` counts them; the spell's days and
-    matches are then those of the name. An id is a digest of the person's earliest spell, so it
-    stays when later seasons are loaded.
+    A newcomer takes the only fitting departure of the league or, if the league has none, the only
+    one anywhere. Of newcomers who take the same one, the earliest and nearest gets it.
     """
-    spells = _with_stints(materialize(_spells(_listings(tables, aliases))))
-    spells = _labelled(spells, _transfers(spells), "stint", "career")
-    debuts = spells.groupBy("career").agg(F.min("node").alias("debut"))
-    return (
-        spells.join(debuts, "career")
-        .withColumn("namesake_no", F.explode(F.sequence(F.lit(1), F.col("namesakes").cast("int"))))
-        .select(
-            F.md5(F.to_json(F.struct("debut", "namesake_no"))).alias("player_id"),
-            *SPELL,
-            "namesake_no",
-            "first_day",
-            "last_day",
-            "matches",
-        )
+    league, anywhere = F.array("league"), F.when(F.col("folded").contains(" "), F.array())
+    scoped = members.where(_is_full(F.col("folded")))
+    scoped = scoped.withColumn("scope", F.explode(F.array(league, anywhere))).dropna(subset="scope")
+    old, season, arrival = F.col("old"), F.col("season"), F.col("first_day")
+    options = (
+        scoped.join(stays.select(F.col("b").alias("member")), "member", "left_anti")
+        .withColumn("year", F.year(arrival))
+        .join(_departures(scoped, stays), ["folded", "scope", "year"])
+        .where((old["season"] <= season) & _not_refuted(old["stays_for"] > season))
+        .where(old["earliest"] < arrival)
+        .where(F.datediff(arrival, old["latest"]) <= LONGEST_BREAK_DAYS)
+        .where(_not_refuted(old["role"] == F.col("role")))
+        .groupBy(F.col("member").alias("b"), season, arrival, (F.size("scope") == 0).alias("far"))
+        .agg(F.sum(old["n"]).alias("departures"), F.min(old["member"]).alias("a"))
     )
+    certain = keep_first(options, ["b"], ["far"]).where(F.col("departures") == 1)
+    return keep_first(certain, ["a"], ["season", "far", "first_day", "b"]).select("a", "b")
+
+
+def resolve_careers(tables: Tables, aliases: DataFrame) -> DataFrame:
+    """One row per spell, with the ``player_id`` of the person behind it.
+
+    Where a squad has several players of one name, ``namesake_no`` counts them, and ``ambiguous``
+    says whether any of their matches had to be guessed. An id is a digest of the person's earliest
+    spell, so it stays when later seasons are loaded.
+    """
+    spark = aliases.sparkSession
+    with temporary_steps(spark):
+        listings = _listings(tables, aliases)
+        names = materialize(_names(listings))
+        spells = materialize(_with_members(_spells(listings, names), names))
+        members = materialize(_member_names(spells))
+        stays = materialize(_stays(members))
+        careers = connected_components(stays.union(_transfers(members, stays)))
+        spells = spells.join(careers.toDF("member", "career"), "member", "left")
+        spells = materialize(spells.withColumn("career", F.coalesce("career", "member")))
+        debuts = spells.groupBy("career").agg(F.md5(F.to_json(F.min("node"))).alias("player_id"))
+        shown = ["namesake_no", "first_day", "last_day", "matches", "ambiguous"]
+        result = spells.join(debuts, "career").select("player_id", *SPELL, *shown)
+        return materialize(result, lasting=True)

@@ -16,15 +16,17 @@ from touchline.sources.filesystem import locate
 
 Code = TypeVar("Code", bound=Callable)
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One game can be a third of a feed, so splitting its join partition is worth an extra shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is judged by compressed size, and the copies of a hot game compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+SETTINGS = SKEW_SETTINGS | {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # A task writes to a handful of season folders, so it need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column takes longer than planning most jobs does.
@@ -44,6 +46,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply the settings that a job relies on, except where the session has made its own choice."""
+    for key, value in settings.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -82,15 +90,18 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         files.delete(path, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, lasting: bool = False
+) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, in their session or in ``spark``.
 
     The result is computed once, survives the loss of executors and has a known size, so Spark
     broadcasts it only when it really is small. As the plain input of a join it also lets adaptive
     execution split a hot key on the other side, which an aggregate in the same stage prevents.
+    A ``lasting`` result outlives the block of ``temporary_steps`` that it is made in.
     """
     spark = spark or rows.sparkSession
-    folder = _steps_folder.get()
+    folder = None if lasting else _steps_folder.get()
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.runtime import materialize, temporary_steps
+from touchline.runtime import apply_defaults, materialize, temporary_steps
 from touchline.sources.table import KeyedTable
 
 # Applied when a job starts, unless the session has made its own choice.
@@ -45,8 +45,7 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "1 minute", or else until all present rows are taken in."""
-        for key, value in STATE_SETTINGS.items():
-            self.spark.conf.set(key, self.spark.conf.get(key, value))
+        apply_defaults(self.spark, STATE_SETTINGS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._stream.writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
