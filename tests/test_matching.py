@@ -5,11 +5,12 @@ from itertools import product
 
 import pytest
 
-from tests.support import frame, values
+from tests.support import data_folder, frame, values
 from touchline.operators import players
 from touchline.operators.components import connected_components
 from touchline.operators.overlap import best_overlap
-from touchline.operators.similar_names import LONG_PIECES, nearest_names, similar_names
+from touchline.operators.similar_names import LONG_PIECES, candidates, nearest_names, similar_names
+from touchline.sources.dataset import Dataset
 
 
 def similarity(one, other):
@@ -57,6 +58,20 @@ def test_a_crowd_is_searched_in_stages_with_the_same_result(spark, scored_pairs)
     assert values(found, "name", "other", "similarity") == expected
 
 
+def test_most_pairs_in_a_crowd_of_unrelated_names_are_never_measured(spark, monkeypatch):
+    stored = Dataset(spark, data_folder("sf0.1")).read("stored_player_stats")
+    names = stored.selectExpr("lower(player_name) AS name").where("length(name) BETWEEN 1 AND 64")
+    drawn, measured = random.Random(1).sample(values(names.distinct(), "name"), 2000), []
+
+    def counting(*arguments):
+        measured.append(candidates(*arguments).count())
+        return candidates(*arguments)
+
+    monkeypatch.setattr("touchline.operators.similar_names.candidates", counting)
+    nearest_names(*both_sides(spark, [*zip(drawn[::2], drawn[1::2])]), ["squad"])
+    assert len(measured) == 3 and sum(measured) < 0.4 * 1000**2
+
+
 def test_only_strict_mutual_favourites_link(spark):
     stats = ["José Vega", "Ana Ruiz", "Ana Ruis", "Tomas Kern", "abcd", " "]
     lineups = ["JOSE  VEGA", "Ana Ruiz", "T. Kern", "abcx", "abcy", " "]

@@ -5,7 +5,8 @@ Pass-Join (Li, Deng, Wang and Feng, 2011), and it loses nothing. Put a space at
 longer name and cut it into pieces. If there are fewer edits than pieces, some piece survives in the
 other name, with at most as many edits before and after it as there are pieces before and after it.
 Pieces of two letters allow just the pairs that are half alike. Longer ones allow fewer edits, but
-are shared by chance far less often.
+are shared by chance far less often. A pair that shares a piece is measured only if its letters
+allow it to beat the best match that the name has so far.
 """
 
 from collections.abc import Sequence
@@ -23,12 +24,35 @@ SHORT_NAME = 64
 # A block with more names than this is first searched with the long pieces.
 CROWD = 500
 LONG_PIECES = (5, 3)
+HALF_ALIKE = 0.5
+
+
+def _letter_bits(column: str) -> Column:
+    """One bit for each letter of a name, and another if it comes again. Letters may share bits."""
+
+    def add(bits: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 32)
+        return bits.bitwiseOR(bit).bitwiseOR(F.shiftleft(bits.bitwiseAND(bit), 32))
+
+    return F.aggregate(F.split(column, ""), F.lit(0).cast("long"), add)
+
+
+def _fewest_edits() -> Column:
+    """A lower bound on the distance: no letter that the other name lacks can be matched."""
+
+    def matchable(own: str, other: str) -> Column:
+        lacking = F.col(f"{own}_bits").bitwiseAND(F.bitwise_not(f"{other}_bits"))
+        return F.col(f"{own}_length") - F.bit_count(lacking)
+
+    matches = F.least(matchable("name", "other"), matchable("other", "name"))
+    return F.greatest("name_length", "other_length") - matches
 
 
 def _pieces(names: DataFrame, column: str, piece: int) -> DataFrame:
     padded = F.concat(F.lit(" "), column, F.lit(" "))
     return (
         names.withColumn(f"{column}_length", F.length(column))
+        .withColumn(f"{column}_bits", _letter_bits(column))
         .withColumn(f"{column}_at", F.explode(F.sequence(F.lit(0), f"{column}_length")))
         .withColumn("letters", F.substring(padded, F.col(f"{column}_at") + 1, piece))
         .where(F.col(f"{column}_at") + piece <= F.col(f"{column}_length") + 2)
@@ -47,26 +71,40 @@ def _survives(longer: str, shorter: str, piece: int) -> Column:
     )
 
 
-def similar_names(
-    names: DataFrame, others: DataFrame, block: Sequence[str], piece: int
-) -> DataFrame:
-    """Each non-empty ``name`` with every ``other`` of its block at fewer edits than pieces."""
-    columns = [*names.columns, *(column for column in others.columns if column not in block)]
-    length, distance = F.greatest("name_length", "other_length"), F.levenshtein("name", "other")
-
-    def is_close(longer_length: Column) -> Column:
-        return (distance + 1) * piece <= longer_length + 2
+def candidates(names: DataFrame, others: DataFrame, block: Sequence[str], piece: int) -> DataFrame:
+    """The pairs worth measuring, once per surviving piece, with the edits that are ``allowed``.
 
+    These are fewer than the pieces or, if ``names`` has a ``floor``, as many as that similarity
+    leaves room for.
+    """
+    length = F.greatest("name_length", "other_length")
+    allowed = F.floor((length + 2) / piece) - 1
+    if "floor" in names.columns:
+        allowed = F.floor((1 - F.col("floor")) * length + 1e-9)
     # Names are few bytes but much work, so their size must not decide the number of tasks.
     tasks = names.sparkSession.sparkContext.defaultParallelism
     return (
         _pieces(names.repartition(tasks, *block, "name"), "name", piece)
         .join(_pieces(others, "other", piece), [*block, "letters"])
+        .where(_fewest_edits() <= allowed)
         .where(_survives("name", "other", piece) | _survives("other", "name", piece))
-        .where((length > SHORT_NAME) | is_close(length))
+        .withColumns({"length": length, "allowed": allowed.cast("int")})
+    )
+
+
+def similar_names(
+    names: DataFrame, others: DataFrame, block: Sequence[str], piece: int
+) -> DataFrame:
+    """Each non-empty ``name`` with every ``other`` of its block at fewer edits than pieces."""
+    columns = [*names.columns, *(column for column in others.columns if column not in block)]
+    # Given a bound, only a band of the table is filled, and a greater distance comes out as -1.
+    distance = F.expr("levenshtein(name, other, allowed)")
+    return (
+        candidates(names, others, block, piece)
+        .where((F.col("length") > SHORT_NAME) | (distance >= 0))
         .groupBy(columns)
-        .agg(F.max(length).alias("length"))
-        .where(is_close(F.col("length")))
+        .agg(F.max("length").alias("length"), F.max("allowed").alias("allowed"))
+        .where(distance >= 0)
         .select(*columns, (1 - distance / F.col("length")).alias("similarity"))
     )
 
@@ -84,19 +122,23 @@ def nearest_names(
     """Each ``name`` with the ``other`` names most like it, ties included, if at least half alike.
 
     In a crowd most names have a close neighbour. A name is done once a strict and cheap search
-    finds one that is nearer than anything that search could have overlooked.
+    finds one that is nearer than anything that search could have overlooked. Otherwise what it
+    found is the floor for the next search.
     """
     seeker = [*block, "name"]
     closeness = F.rank().over(Window.partitionBy(seeker).orderBy(F.desc("similarity")))
 
     def nearest(seekers: DataFrame, offered: DataFrame, piece: int) -> DataFrame:
         ranked = similar_names(seekers, offered, block, piece).withColumn("closeness", closeness)
-        return ranked.where(F.col("closeness") == 1).drop("closeness")
+        return ranked.where(F.col("closeness") == 1).drop("closeness", "floor")
 
     _, crowded = split_by_size(others, block, crowd)
-    found = []
+    names, found = names.withColumn("floor", F.lit(HALF_ALIKE)), []
     for piece in () if crowded is None else LONG_PIECES:
         is_certain = F.col("similarity") > _nearest_overlooked(piece)
-        found.append(materialize(nearest(names, crowded, piece).where(is_certain)))
-        names = names.join(found[-1], seeker, "left_anti")
+        best = materialize(nearest(names, crowded, piece))
+        found.append(best.where(is_certain))
+        floors = best.groupBy(seeker).agg(F.max("similarity").alias("floor"))
+        unsure = names.drop("floor").join(found[-1], seeker, "left_anti")
+        names = unsure.join(floors, seeker, "left").fillna(HALF_ALIKE, "floor")
     return reduce(DataFrame.unionByName, found, nearest(names, others, piece=2))
