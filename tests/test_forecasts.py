@@ -86,6 +86,33 @@ def test_nothing_from_the_day_of_a_match_or_later_changes_its_forecast(spark, tm
     assert values(one) == [pytest.approx(row, abs=1e-9) for row in values(two)]
 
 
+def backtested(matches, _, folder):
+    forecasts.backtest(matches, folder)
+    kept = Table(matches.sparkSession, folder, forecasts.BACKTEST_FORECASTS).read()
+    return forecasts.Forecast(kept, None)
+
+
+@pytest.mark.parametrize(
+    ("forecast", "columns"),
+    [
+        (forecasts.outcomes_from_results, CHANCES),
+        (forecasts.goals, ["predicted_goals"]),
+        (backtested, CHANCES),
+    ],
+)
+def test_no_result_of_the_day_or_later_changes_a_forecast(spark, tmp_path, forecast, columns):
+    real, today = Dataset(spark, data_folder("sf0.01")).read("stored_matches"), date(2023, 9, 16)
+    unknown, figures = F.col("date") >= today, ("home_score", "away_xg")
+    other = real.withColumns({n: F.when(unknown, 7).otherwise(F.col(n)) for n in figures})
+    so_far = F.col("match_id").isin(values(real.where(F.col("date").between(CUTOFF, today)), "id"))
+    one, two = (
+        forecast(matches, CUTOFF, str(tmp_path / name)).predictions.select("match_id", *columns)
+        for name, matches in (("real", real), ("other", other))
+    )
+    expected = [pytest.approx(row, abs=1e-7) for row in values(two.where(so_far))]
+    assert expected and values(one.where(so_far)) == expected
+
+
 def test_clubs_without_any_history_get_proper_forecasts(spark, tmp_path):
     matches = frame(spark, "stored_matches", {"home_score": None})
     outcomes = forecasts.outcomes_from_results(matches, CUTOFF, str(tmp_path / "outcomes"))

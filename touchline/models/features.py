@@ -18,9 +18,10 @@ from touchline.runtime import materialize
 # A short history is padded with this many matches at the usual rate, so a newcomer is average.
 PRIOR_MATCHES = 5
 USUAL_GOALS = 1.35
-# No single match counts for more than this, so that one wild figure cannot swamp a history.
-MOST_PER_MATCH = 10
-HORIZON_DAYS = {"lately": 90, "overall": 730}
+# Well beyond this, a figure counts by its logarithm, so that a wild one cannot swamp a history.
+LARGE_FIGURE = 10
+# How far each kind of club feature looks back. None is all earlier days.
+HORIZON_DAYS = {"lately": 90, "overall": None}
 CLUB_FIGURES = ["gf", "ga", "xg_for", "xg_against"]
 CLUB_FEATURES = [f"{figure}_{horizon}" for figure in CLUB_FIGURES for horizon in HORIZON_DAYS]
 
@@ -31,10 +32,11 @@ STARTER_FEATURES = [*(f"starters_{name}" for name in USUAL_METRICS | USUAL_ACTIO
 
 
 def _tamed(name: str) -> Column:
-    value = F.col(name)
-    tamed = F.when(value < 0, 0).when(value > MOST_PER_MATCH, MOST_PER_MATCH).otherwise(value)
+    """A figure on a smooth scale that keeps its order. A negative one counts as none."""
+    value = F.col(name).cast("double")
+    tamed = F.when(value < 0, 0).otherwise(LARGE_FIGURE * F.asinh(value / LARGE_FIGURE))
     # Short decimals add up exactly, so features do not depend on the order of rows.
-    return tamed.cast("decimal(8,6)")
+    return tamed.cast("decimal(9,6)")
 
 
 def _per_day(rows: DataFrame, key: list[str], figures: list[str]) -> DataFrame:

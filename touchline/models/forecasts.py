@@ -53,10 +53,12 @@ class Forecast(NamedTuple):
 
 
 def _with_neutral_examples(examples: DataFrame, width: int) -> DataFrame:
-    """Add the labels 0, 1 and 2 once each at average features, so any history can be fitted."""
+    """Add those of the labels 0, 1 and 2 that are absent, at average features, so that it fits."""
+    examples = examples.select(F.col("label").cast("double"), "features")
+    labels = examples.sparkSession.range(0, 3, 1, 1).toDF("label")
+    present = examples.where(F.col("label").isin(0, 1, 2)).agg(F.collect_set("label")).first()[0]
     features = array_to_vector(F.array_repeat(F.lit(0.0), width))
-    neutral = examples.sparkSession.range(0, 3, 1, 1).select(F.col("id").cast("double"), features)
-    return examples.select(F.col("label").cast("double"), "features").union(neutral)
+    return examples.union(labels.where(~F.col("label").isin(present)).select("label", features))
 
 
 def _for_outcome(actual: Column, choices: Iterable[Column | float]) -> Column:
