@@ -44,6 +44,9 @@ USUAL = {
     "stored_matches": _SEASON | _CLUBS | _MATCH,
     "stored_player_stats": _CHILD,
     "stored_lineups": _CHILD,
+    "dump_matches": _SEASON | _CLUBS | _MATCH,
+    "dump_player_stats": _CHILD,
+    "dump_lineups": _CHILD,
 }
 
 

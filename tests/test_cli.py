@@ -37,7 +37,13 @@ def test_the_life_of_a_warehouse(spark, run, data, warehouse, tmp_path, capsys):
 
     with pytest.raises(SystemExit):
         run("reset", *root)
-    assert warehouse.matches.read().count() == 2
+    run("load", "--data", data, *root, "--reset", "--seasons", "2024")
+    assert warehouse.matches.read().count() == 3
+    run("load", "--data", data, *root, "--reset", "--yes", "--seasons", "2024")
+    assert warehouse.matches.read().count() == 1
+    run("unused", *root)
+    listed = capsys.readouterr().out
+    assert "/matches/data/" in listed and "/rejected_match_feed/data/" in listed
     run("reset", *root, "--yes")
     assert warehouse.matches.read().isEmpty()
 

@@ -9,11 +9,12 @@ from tests.messy import messy_tables
 from tests.support import assert_same_rows, frame, stated, stopping_before, values, write_tables
 from touchline.bundles import Feeds, Rules
 from touchline.operators.constraints import dangling_children, warehouse_violations
-from touchline.operators.ids import DuplicateIdError
+from touchline.operators.ids import LINEUP_COPIES, DuplicateIdError
 from touchline.operators.totals import season_totals
 from touchline.operators.validation import reject_list
 from touchline.plans import loads
 from touchline.sources.dataset import Dataset
+from touchline.sources.table import Table
 from touchline.warehouse.backfill import backfill_players
 from touchline.warehouse.loading import Mode, RejectedRowsError, load_seasons
 from touchline.warehouse.publishing import load_audited
@@ -60,7 +61,7 @@ def test_the_built_in_rules_link_other_spellings_and_a_suspended_game(spark, war
         {"player": None},
     ]
     feeds = Feeds(in_spain("match_feed", *games), lineup_feed=in_spain("lineup_feed", *lineups))
-    load_seasons(warehouse, feeds, Dataset(spark, str(tmp_path)).rules())
+    load_seasons(warehouse, feeds, Dataset(spark, str(tmp_path), built_in_rules=True).rules())
 
     matches, _, linked = warehouse.read()
     linked = linked.join(matches.withColumnRenamed("id", "match_id"), "match_id")
@@ -90,7 +91,8 @@ def test_loading_again_adds_nothing_unless_asked_to_append(warehouse, one_game,
     load_seasons(warehouse, one_game, no_rules)
     assert sizes(warehouse) == [1, 1, 1]
     load_seasons(warehouse, one_game, no_rules, mode=Mode.APPEND)
-    assert [values(rows, "id") for rows in warehouse.read()] == [[1], [1, 2], [1, 2]]
+    lineup_ids = [LINEUP_COPIES, 2 * LINEUP_COPIES]
+    assert [values(rows, "id") for rows in warehouse.read()] == [[1], [1, 2], lineup_ids]
     load_seasons(warehouse, one_game, no_rules, reset=True)
     assert sizes(warehouse) == [1, 1, 1]
 
@@ -127,6 +129,28 @@ def test_a_stopped_load_leaves_no_new_ghosts_and_can_be_finished(
     assert set(values(repeats, "violations")) == {0}
 
 
+def test_a_far_off_season_changes_no_id(spark, warehouse, no_rules):
+    far = {"season": "2024", "src_order": 2**62}
+    twice_a_day = {"season": "2024", "src_order": 11, "game_id": 2, "away_team": "C"}
+    feeds = Feeds(
+        frame(spark, "match_feed", {"src_order": 10}, far, twice_a_day),
+        frame(spark, "player_feed", {"src_order": 100}, {"src_order": 200}, far),
+        frame(spark, "lineup_feed", {"src_order": 7}, far | {"src_order": -(2**40)}),
+    )
+    load_seasons(warehouse, feeds, no_rules)
+    ids = [values(rows, "id") for rows in warehouse.read(["2023"])]
+    assert ids == [[10], [100, 200], [7 * LINEUP_COPIES]]
+
+
+def test_ids_in_use_are_read_once_and_files_are_sorted(spark, warehouse, monkeypatch):
+    rows = [{"league": league, "match_id": 9 - number} for number, league in enumerate("MLML")]
+    warehouse.create().lineups.append(frame(spark, "stored_lineups", *rows).coalesce(1))
+    assert [row.match_id for row in warehouse.lineups.read().collect()] == [6, 8, 7, 9]
+    assert warehouse.highest_ids() == {"lineups": 4, "matches": 9}
+    monkeypatch.delattr(Table, "scan")
+    assert Warehouse(spark, warehouse.root).highest_ids() == {"lineups": 4, "matches": 9}
+
+
 def test_a_new_match_never_takes_the_id_of_a_ghost(spark, warehouse, one_game, no_rules):
     warehouse.create().player_stats.append(frame(spark, "stored_player_stats", {"match_id": 1}))
     load_seasons(warehouse, one_game, no_rules)

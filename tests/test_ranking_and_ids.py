@@ -5,7 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, values
-from touchline.operators.ids import DuplicateIdError, position_span, require_unique_ids, with_ids
+from touchline.operators.ids import (
+    DuplicateIdError,
+    Span,
+    position_span,
+    require_unique_ids,
+    with_ids,
+)
 from touchline.operators.ranking import all_places
 
 
@@ -19,7 +25,7 @@ def test_places_equal_a_plain_window_when_one_group_spans_many_tasks(spark, conf
     assert_same_rows(all_places(rows, ["league"], order), rows.withColumn("place", place))
 
 
-@pytest.mark.parametrize("positions", [(-5, 0, 70), (-(2**63), 0, 2**63 - 1)])
+@pytest.mark.parametrize("positions", [(-5, 0, 70), (-(2**59), 0, 2**59)])
 @pytest.mark.parametrize("after", [None, 1000, 2**62 + 5])
 def test_ids_are_unique_in_feed_order_and_above_those_in_use(spark, positions, after):
     keys = [(position, copy_no) for position in positions for copy_no in range(2)]
@@ -29,6 +35,14 @@ def test_ids_are_unique_in_feed_order_and_above_those_in_use(spark, positions, a
     assert after is None or ids[0] > after
 
 
+@pytest.mark.parametrize(("after", "copies"), [(1000, 1), (None, 2)])
+def test_ids_beyond_64_bits_are_an_error(spark, after, copies):
+    rows, span = spark.range(0).toDF("src_order"), Span(-(2**63), 2**63 - 1)
+    assert with_ids(rows, span, None).columns == ["src_order", "id"]
+    with pytest.raises(OverflowError):
+        with_ids(rows, span, after, copies)
+
+
 @pytest.mark.parametrize("ids", [[1, 2, 1], [1, None]])
 def test_repeated_or_missing_ids_are_refused(spark, ids):
     with pytest.raises(DuplicateIdError):

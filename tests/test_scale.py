@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder
+from tests.support import assert_same_rows, data_folder
 from touchline import runtime
-from touchline.operators import constraints, games, linking
+from touchline.operators import audits, constraints, games, linking
 from touchline.plans import feeds, quality, reports
 from touchline.sources.dataset import Dataset
 
@@ -17,7 +17,6 @@ from touchline.sources.dataset import Dataset
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.shuffle.partitions": "32",
@@ -50,18 +49,28 @@ def largest_share(rows):
     return sizes.max() / sizes.sum()
 
 
-def test_a_game_with_a_third_of_the_lineups_is_split_between_tasks(data, configure):
+def test_lineups_are_shuffled_once_and_a_hot_game_is_split_in_any_session(data, configure, plan_of):
     aliases, overrides = data.rules()
     matches = games.receiving_matches(data.read("match_feed"), aliases)
-    routes = runtime.materialize(
-        linking.with_copy_numbers(linking.sheet_routes(matches, overrides))
-    )
+    routes = linking.with_copy_numbers(linking.sheet_routes(matches, overrides))
+    routes = runtime.materialize(linking.with_spellings(routes, aliases))
     feed = with_a_hot_third(data.read("lineup_feed"), "league", "season", "game", "team")
-    configure(AS_IF_LARGE)
-    routed = linking.route_lineup_rows(feed, aliases, routes)
+    configure(AS_IF_LARGE | runtime.SKEW_SETTINGS)
+    for setting in runtime.SKEW_SETTINGS:
+        data.spark.conf.unset(setting)
+    routed = linking.route_lineup_rows(feed, routes)
+    assert len(re.findall(r"\) Exchange", plan_of(routed))) == len([feed, routes])
     assert largest_share(routed.drop(linking.LEFTOVER)) < 0.15
 
 
+def test_auditing_one_season_counts_the_ids_of_that_season_only(data, monkeypatch):
+    stored, targets, written = data.stored(), data.read("audit_targets"), []
+    monkeypatch.setattr(audits, "materialize", lambda rows: written.append(rows) or rows)
+    one, every = audits.suite(stored, targets, ["2022"]), audits.suite(stored, targets)
+    assert_same_rows(one, every.where("season = '2022'"))
+    assert written[0].count() < 0.6 * written[1].count()
+
+
 def test_a_match_with_a_third_of_the_child_rows_is_split_between_tasks(data, configure):
     stored = data.stored()
     no_such_matches = stored.matches.withColumn("id", -F.col("id"))

@@ -12,6 +12,7 @@ from touchline.sources.dataset import Dataset
 
 # Made-up text that is hard on CSV and JSON.
 AWKWARD = [None, "", " ", '""', '"', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "null", "é𝒜 "]
+AWKWARD += [chr(0xFFFF)]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -76,3 +77,9 @@ def test_connection_settings_come_from_the_environment_and_are_not_printed(monke
     database = Database.from_environment()
     assert database.properties == {"user": "analyst", "password": "not-a-password"}
     assert "not-a-password" not in repr(database)
+
+
+def test_an_absent_rule_table_is_an_error_unless_the_built_in_rows_are_asked_for(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        Dataset(spark, str(tmp_path)).rules()
+    assert not Dataset(spark, str(tmp_path), built_in_rules=True).rules().aliases.isEmpty()

@@ -1,5 +1,6 @@
 """Streams reach the stated result however they are cut into batches, stopped and restarted."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from tests.support import (
 )
 from touchline.operators.constraints import warehouse_violations
 from touchline.operators.validation import reject_list
+from touchline.plans.streams import stream_new_matches
 from touchline.schemas import MATCH_KEY
 from touchline.sources.dataset import Dataset
 from touchline.streaming import monitors
@@ -103,6 +105,36 @@ def test_each_new_match_is_announced_once(spark, tmp_path):
     assert_same_rows(result, arrivals.stated("stream_new_matches"))
 
 
+def test_files_whose_ages_oppose_the_feed_give_the_same_announcement(spark, arrivals):
+    live = arrivals.live
+    pq.write_table(arrow_table("stored_matches", []), live.path("stored_matches"))
+    for age, position in enumerate([9, 1], 1):
+        path = f"{live.path('match_feed')}/{position}.parquet"
+        pq.write_table(arrow_table("match_feed", [{"src_order": position}]), path)
+        os.utime(path, (age, age))
+    assert values(stream_new_matches(spark, live.folder, files_per_batch=1), "src_order") == [1]
+
+    inputs = live.stream("match_feed", files_per_batch=1), live.read("stored_matches")
+    unwarned = NewMatches(*inputs, arrivals.job_folder)
+    assert values(unwarned.catch_up(), "src_order") == [9]
+    assert values(unwarned.late.read(), "src_order") == [1]
+
+
+def test_a_batch_for_one_league_leaves_the_files_of_the_others_alone(arrivals):
+    job = FeedIngest(arrivals.live.feed_streams(), arrivals.whole.rules(), arrivals.job_folder)
+    tables = [*job.warehouse.tables.values(), *job.routes.values()]
+
+    def files_after(position, league):
+        for feed in FEEDS[:3]:
+            rows = arrow_table(feed, [{"src_order": position, "league": league}])
+            pq.write_table(rows, f"{arrivals.live.path(feed)}/{league}.parquet")
+        job.start().awaitTermination()
+        return [set(table.read().inputFiles()) for table in tables]
+
+    assert all(old < new for old, new in zip(files_after(1, "L"), files_after(2, "M")))
+    assert [table.read().count() for table in tables] == [2, 2, 2, 2, 4]
+
+
 def test_coverage_does_not_care_which_feed_is_ahead(arrivals):
     streams = map(arrivals.live.stream, ("match_feed", "lineup_feed"))
     inputs = (*streams, arrivals.whole.rules(), arrivals.job_folder)

@@ -3,19 +3,21 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import audits
-from touchline.operators.totals import season_totals
 from touchline.plans import feeds, loads, modelling, players, quality, reports, streams, upkeep
 from touchline.runtime import build_session, materialize
 from touchline.schemas import LEAGUE_SEASON
 from touchline.sources.dataset import Dataset
+from touchline.sources.table import unused_writes
 from touchline.warehouse import reporting
-from touchline.warehouse.loading import Mode, load_seasons
+from touchline.warehouse.loading import Mode
+from touchline.warehouse.requests import LoadRequest, serve
 from touchline.warehouse.store import Warehouse
 
 ROWS_SHOWN = 100
@@ -44,10 +46,14 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """load seasons of the feeds into a warehouse"""
-    data, warehouse = Dataset(spark, options.data), Warehouse(spark, options.warehouse)
-    choices = {"reset": options.reset, "mode": options.mode, "strict": options.strict}
-    load_seasons(warehouse, data.feeds(), data.rules(), options.seasons, **choices)
-    _show(season_totals(warehouse.read(options.seasons)), *LEAGUE_SEASON)
+    data = Dataset(spark, options.data, options.built_in_rules)
+    warehouse = Warehouse(spark, options.warehouse)
+    answer = "y" if options.yes else None
+    if options.reset and not options.yes and sys.stdin.isatty():
+        answer = input(f"Empty every season of {warehouse.root}? [y/N] ")
+    request = LoadRequest(options.reset, answer, options.seasons)
+    serve(warehouse, data.feeds(), data.rules(), request, options.mode, options.strict)
+    _show(warehouse.totals(options.seasons), *LEAGUE_SEASON)
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -57,7 +63,7 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """run the quality suite, and exit with status 1 unless all seasons pass"""
-    targets = Dataset(spark, options.data).read("audit_targets")
+    targets = Dataset(spark, options.data, options.built_in_rules).read("audit_targets")
     tables = Warehouse(spark, options.warehouse).read()
     verdicts = materialize(audits.suite(tables, targets, options.seasons))
     _show(verdicts, "passed", *LEAGUE_SEASON)
@@ -82,10 +88,9 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """list the folders that the three tables no longer use"""
-    for table in Warehouse(spark, options.warehouse).tables.values():
-        for folder in table.unused_writes():
-            print(folder)
+    """list the folders that no table of a warehouse or stream uses any more"""
+    for folder in unused_writes(spark, options.warehouse):
+        print(folder)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -111,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "--data", "--warehouse")
     load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.RESUME)
-    load.add_argument("--reset", action="store_true", help="discard all that is stored")
+    load.add_argument("--reset", action="store_true", help="discard all seasons, if confirmed")
+    load.add_argument("--yes", action="store_true", help="confirm the reset without being asked")
     load.add_argument("--strict", action="store_true", help="write nothing if a row is rejected")
     reset = command("reset", _reset, "--warehouse")
     reset.add_argument("--yes", action="store_true", required=True, help="confirm the reset")
@@ -125,6 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(ready_made_jobs()), metavar="JOB", help="%(choices)s")
     for options in (load, audit):
         options.add_argument("--seasons", nargs="+", help="season labels; all if left out")
+        options.add_argument(
+            "--built-in-rules", action="store_true", help="use Spanish rows for absent rule tables"
+        )
     for options in (sql, run):
         options.add_argument("--output", help=folders["--output"])
     return parser

@@ -1,12 +1,16 @@
 """Reading the providers' untidy numbers."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.schemas import METRIC
+from touchline.schemas import METRIC, outsized
 
 # Spark's own cast also takes "2f", "0x1p3" and "inf", which no provider means as a number.
 DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# Between these magnitudes the warehouse's decimal holds all 17 digits of a double.
+EXACT_FROM, EXACT_BELOW = 1e-4, 1e6
 
 
 def is_finite(value: Column) -> Column:
@@ -37,6 +41,30 @@ def stored_metric(value: Column) -> Column:
     return finite(value).try_cast(METRIC)
 
 
+def stored_metrics(names: Iterable[str]) -> dict[str, Column]:
+    """Double columns as decimals, each with an ``outsized`` twin for what the decimal loses."""
+    columns = {}
+    for name in names:
+        value = F.col(name)
+        fits = (value == 0) | ((F.abs(value) >= EXACT_FROM) & (F.abs(value) < EXACT_BELOW))
+        columns |= {outsized(name): F.when(~fits, finite(value)), name: stored_metric(value)}
+    return columns
+
+
+def metric_value(rows: DataFrame, name: str) -> Column:
+    """A stored metric as the double that was loaded, if ``rows`` were read with their trace."""
+    value = F.col(name).cast("double")
+    return F.coalesce(outsized(name), value) if outsized(name) in rows.columns else value
+
+
 def total(value: Column | str) -> Column:
     """A sum that skips nulls and is 0 without values."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def metric_total(rows: DataFrame, name: str) -> Column:
+    """The ``total`` of ``metric_value``. The values that fit the decimal are summed exactly."""
+    if outsized(name) not in rows.columns:
+        return total(name).cast("double")
+    fitting = F.when(F.isnull(outsized(name)), F.col(name))
+    return total(fitting).cast("double") + total(outsized(name))

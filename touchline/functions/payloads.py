@@ -39,6 +39,13 @@ def int_member(payload: Column, name: str) -> Column:
     return _member(payload, name, "BIGINT", "int")
 
 
+def text_pair(payload: Column, name: str) -> Column:
+    """A top-level member if it is an array of exactly two strings, else null."""
+    items = F.try_variant_get(payload, f"$.{name}", "array<variant>")
+    is_text = F.forall(items, lambda item: F.schema_of_variant(item).eqNullSafe("STRING"))
+    return F.when((F.size(items) == 2) & is_text, items.cast("array<string>"))
+
+
 def is_embedding(vector: Column, size: int = EMBEDDING_SIZE) -> Column:
     """Whether the array has exactly ``size`` values, all of them finite and not null."""
     # A search that finds nothing is null, not false, exactly when the array holds a null.

@@ -12,7 +12,7 @@ from touchline.bundles import Seasons, Tables, of_seasons
 from touchline.operators.ranking import all_places, top_places
 from touchline.operators.stacking import stack
 from touchline.operators.standings import table_top
-from touchline.operators.totals import row_counts, with_child_counts
+from touchline.operators.totals import row_counts, season_extract, with_child_counts
 from touchline.runtime import materialize
 from touchline.schemas import LEAGUE_SEASON, SQUAD_KEY
 
@@ -183,6 +183,17 @@ def champion(matches: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def _bearing_on(tables: Tables, seasons: Seasons) -> Tables:
+    """The rows of some seasons, and those filed elsewhere that refer to their matches."""
+    if seasons is None:
+        return tables
+    elsewhere = ~F.col("season").isin(list(seasons))
+    others = Tables(tables.matches, *(rows.where(elsewhere) for rows in tables.children().values()))
+    matches, *strays = season_extract(others, seasons)
+    own = (of_seasons(rows, seasons) for rows in tables.children().values())
+    return Tables(matches, *map(DataFrame.unionByName, own, strays))
+
+
 def suite(
     tables: Tables,
     targets: DataFrame,
@@ -194,7 +205,7 @@ def suite(
     A season has ``passed`` if no check fails; warnings are allowed. Child tables are read once.
     """
     matches, targets = of_seasons(tables.matches, seasons), of_seasons(targets, seasons)
-    counts = materialize(id_counts(tables))
+    counts = materialize(id_counts(_bearing_on(tables, seasons)))
     one_row_per_id = (counts.where(_id_is_in(child)) for child in tables.children())
     leaders = champion(matches, targets).select(*LEAGUE_SEASON, "status")
     covered = F.least("matches_with_stats", "matches_with_lineups") == F.col("total_matches")

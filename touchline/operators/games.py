@@ -8,10 +8,10 @@ is the *receiving match*: player and lineup rows are linked to it alone.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import stored_metric
+from touchline.functions.numbers import stored_metrics
 from touchline.operators.clubs import with_club_keys
 from touchline.operators.ranking import keep_first, keep_last
-from touchline.schemas import CANONICAL_KEY, GAME_KEY, MATCH_KEY
+from touchline.schemas import CANONICAL_KEY, GAME_KEY, MATCH_KEY, MATCH_METRICS
 
 MAX_SEASON_LENGTH = 10
 
@@ -31,7 +31,7 @@ def collapse_games(match_feed: DataFrame) -> DataFrame:
         .groupBy(*GAME_KEY)
         .agg(
             *(first(name, F.isnotnull(name)) for name in plain),
-            *(first(name, F.isnotnull(name) & ~F.isnan(name)) for name in ("home_xg", "away_xg")),
+            *(first(name, F.isnotnull(name) & ~F.isnan(name)) for name in MATCH_METRICS),
             F.count("*").alias("feed_rows"),
             F.min("src_order").alias("src_order"),
         )
@@ -54,7 +54,7 @@ def valid_games(games: DataFrame) -> DataFrame:
         games.where(game_fault().isNull())
         .withColumnsRenamed({"home_goals": "home_score", "away_goals": "away_score"})
         .withColumn("date", F.col("date").cast("date"))
-        .withColumns({name: stored_metric(F.col(name)) for name in ("home_xg", "away_xg")})
+        .withColumns(stored_metrics(MATCH_METRICS))
         .drop("feed_rows")
     )
 

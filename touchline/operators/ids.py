@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators.ranking import number_rows
 
-# Shifted positions stay below this, which leaves the upper half of bigint to gapless numbering.
-SPARSE_ID_LIMIT = 2**62
+BIGINTS = range(-(2**63), 2**63)
+# The ids that a lineup row owns, one for each match of its club on its day.
+LINEUP_COPIES = 2**14
 
 
 class DuplicateIdError(ValueError):
@@ -40,18 +41,20 @@ def with_sequence_ids(rows: DataFrame, order: list[str], after: int | None) -> D
 def with_ids(rows: DataFrame, span: Span, after: int | None, copies: int = 1) -> DataFrame:
     """Add an ``id`` above ``after`` that rises with ``src_order``.
 
-    Where one feed row gives up to ``copies`` rows, their ``copy_no`` counts them from 0.
-    Positions too far apart to be shifted are numbered without gaps instead.
+    Each position owns ``copies`` ids; where it gives several rows, their ``copy_no`` counts them
+    from 0. Unless stored ids are in the way, an id depends on its own row alone. Ids that do not
+    fit 64 bits are an error.
     """
-    first = span.low if after is None else max(span.low, after + 1)
-    needed = (span.high - span.low + 1) * copies
-    if max(first, 0) + needed > SPARSE_ID_LIMIT:
-        order = ["src_order", "copy_no"] if copies > 1 else ["src_order"]
-        return with_sequence_ids(rows, order, after)
-    offset = F.col("src_order") - span.low
-    if copies > 1:
-        offset = offset * copies + F.col("copy_no")
-    return rows.withColumn("id", offset + first)
+    first = span.low if after is None else max(span.low, after // copies + 1)
+    last = first + span.high - span.low
+    if first * copies not in BIGINTS or (last + 1) * copies - 1 not in BIGINTS:
+        raise OverflowError(f"positions {span.low} to {span.high} need ids beyond 64 bits")
+    slot = F.col("src_order") if first == span.low else F.col("src_order") - span.low + first
+    if copies == 1:
+        return rows.withColumn("id", slot)
+    too_many = F.raise_error(f"a feed row belongs to more than {copies} matches")
+    copy_no = F.when(F.col("copy_no") >= copies, too_many).otherwise(F.col("copy_no"))
+    return rows.withColumn("id", slot * copies + copy_no)
 
 
 def require_unique_ids(rows: DataFrame, what: str) -> None:

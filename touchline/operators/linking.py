@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import label_day, month_of
 from touchline.functions.football import is_starter
-from touchline.functions.numbers import finite, lenient_count
+from touchline.functions.numbers import finite, lenient_count, stored_metrics
 from touchline.operators.clubs import with_canonical
 from touchline.operators.games import key_map
 from touchline.operators.headers import with_standard_headers
-from touchline.runtime import materialize
+from touchline.runtime import SKEW_SETTINGS, apply_defaults, materialize
 from touchline.schemas import (
     CANONICAL_KEY,
     GAME_KEY,
+    LEAGUE_SEASON,
     LINEUP_COUNTS,
-    METRIC,
     PLAYER_COUNTS,
     PLAYER_METRICS,
     SQUAD_KEY,
@@ -26,6 +26,7 @@ from touchline.schemas import (
 
 # A team sheet is the lineup rows of one club on one day.
 SHEET_KEY = [*SQUAD_KEY, "game_date"]
+SPELLED_SHEET_KEY = [*LEAGUE_SEASON, "spelling", "game_date"]
 # In routed rows: the raw feed row if it cannot be loaded, else null.
 LEFTOVER = "leftover"
 
@@ -40,7 +41,7 @@ def typed_players(player_feed: DataFrame) -> DataFrame:
 
 def with_stored_metrics(typed: DataFrame) -> DataFrame:
     """Turn the finite metrics of typed player rows into the warehouse's decimals."""
-    return typed.withColumns({name: F.col(name).try_cast(METRIC) for name in PLAYER_METRICS})
+    return typed.withColumns(stored_metrics(PLAYER_METRICS))
 
 
 def receivers(keyed_games: DataFrame, keyed_matches: DataFrame) -> DataFrame:
@@ -69,9 +70,15 @@ def linked_only(routed: DataFrame) -> DataFrame:
     return routed.where(is_linked()).drop(LEFTOVER)
 
 
+def _follow(feed: DataFrame, routes: DataFrame, key: list[str], how: str = "left") -> DataFrame:
+    """Join a feed to its routes, such that a hot game is split however the session was built."""
+    apply_defaults(feed.sparkSession, SKEW_SETTINGS)
+    return feed.join(routes, key, how)
+
+
 def route_player_rows(player_feed: DataFrame, routes: DataFrame) -> DataFrame:
     """Every player row, typed and with the ``match_id`` of its game."""
-    routed = player_feed.join(routes, GAME_KEY, "left")
+    routed = _follow(player_feed, routes, GAME_KEY)
     typed = typed_players(routed.withColumn(LEFTOVER, F.struct(player_feed.columns)))
     return _sorted_out(with_stored_metrics(typed))
 
@@ -145,31 +152,41 @@ def with_copy_numbers(routes: DataFrame) -> DataFrame:
     return routes.select(*SHEET_KEY, "match_id", (number - 1).alias("copy_no"))
 
 
-def most_copies(numbered_routes: DataFrame) -> int:
-    """The largest number of matches that share a sheet, and 1 if there are no routes."""
-    return 1 + (numbered_routes.agg(F.max("copy_no")).first()[0] or 0)
+def with_spellings(routes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each route once for every ``spelling`` of its club, so the feed needs no alias join."""
+    listed = routes.join(aliases.select("spelling", F.col("canonical").alias("team")), "team")
+    own = routes.withColumn("spelling", F.col("team")).join(aliases, "spelling", "left_anti")
+    return listed.unionByName(own)
 
 
-def route_lineup_rows(lineup_feed: DataFrame, aliases: DataFrame, routes: DataFrame) -> DataFrame:
+def route_lineup_rows(lineup_feed: DataFrame, spelled_routes: DataFrame) -> DataFrame:
     """Every lineup row, typed and once for each ``match_id`` that its sheet belongs to."""
     # A row without a name gets no day, so that it meets no route and is left over just once.
     game_date = F.when(F.isnotnull("player"), label_day(F.col("game")))
-    keyed = _in_canonical_spelling(lineup_feed.withColumn("game_date", game_date), aliases)
+    keyed = lineup_feed.withColumn("game_date", game_date).withColumnRenamed("team", "spelling")
     raw = [F.col("spelling").alias(n) if n == "team" else n for n in lineup_feed.columns]
-    routed = keyed.join(routes, SHEET_KEY, "left").withColumn(LEFTOVER, F.struct(*raw))
+    routed = _follow(keyed, spelled_routes, SPELLED_SHEET_KEY).withColumn(LEFTOVER, F.struct(*raw))
     return _sorted_out(typed_lineups(routed).withColumnRenamed("player", "player_name"))
 
 
-def unlinked_lineups(linkable: DataFrame, routes: DataFrame) -> DataFrame:
-    """The lineup rows or sheets that belong to no match, with the ``reason``."""
+def with_unlinked_reason(unlinked: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the ``reason`` to linkable rows or sheets that belong to no match."""
     clubs = materialize(routes.select(*SQUAD_KEY, F.lit(True).alias("known")).distinct())
     reason = (
         F.when(F.isnull("game_date"), "bad_label")
         .when(F.isnull("known"), "unknown_team")
         .otherwise("no_game_that_day")
     )
-    return (
-        linkable.join(routes, SHEET_KEY, "left_anti")
-        .join(clubs, SQUAD_KEY, "left")
-        .select(*linkable.columns, reason.alias("reason"))
-    )
+    return _follow(unlinked, clubs, SQUAD_KEY).select(*unlinked.columns, reason.alias("reason"))
+
+
+def unlinked_lineups(linkable: DataFrame, routes: DataFrame) -> DataFrame:
+    """The lineup rows or sheets that belong to no match, with the ``reason``."""
+    return with_unlinked_reason(_follow(linkable, routes, SHEET_KEY, "left_anti"), routes)
+
+
+def unrouted_lineups(feed: DataFrame, aliases: DataFrame, spelled_routes: DataFrame) -> DataFrame:
+    """The ``unlinked_lineups`` of a raw feed, which is shuffled only once."""
+    keyed = with_game_date(feed).withColumn("spelling", F.col("team"))
+    rest = _follow(keyed, spelled_routes, SPELLED_SHEET_KEY, "left_anti").select(feed.columns)
+    return with_unlinked_reason(linkable_lineups(rest, aliases), spelled_routes)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.bundles import Seasons, Tables, of_seasons
-from touchline.functions.numbers import total
+from touchline.functions.numbers import metric_total, total
 from touchline.operators.stacking import stack
-from touchline.schemas import LEAGUE_SEASON
+from touchline.schemas import LEAGUE_SEASON, PLAYER_COUNTS, PLAYER_METRICS, SQUAD_KEY
 
 
 def _rows_of(table: str) -> Column:
@@ -29,19 +29,28 @@ def table_counts(tables: Tables) -> DataFrame:
 
 def season_totals(tables: Tables) -> DataFrame:
     """The figures by which loads are compared. Child rows count under their own league season."""
-    return (
-        stack(tables._asdict(), "table_name")
-        .groupBy(*LEAGUE_SEASON)
-        .agg(
-            _rows_of("matches").alias("matches"),
-            (total("home_score") + total("away_score")).alias("goals"),
-            _rows_of("player_stats").alias("player_rows"),
-            total("minutes").alias("minutes"),
-            total("xg").cast("double").alias("xg"),
-            _rows_of("lineups").alias("lineup_rows"),
-            F.count_if("is_starter").alias("starters"),
-            total("fouls_committed").alias("fouls"),
-        )
+    rows = stack(tables._asdict(), "table_name")
+    return rows.groupBy(*LEAGUE_SEASON).agg(
+        _rows_of("matches").alias("matches"),
+        (total("home_score") + total("away_score")).alias("goals"),
+        _rows_of("player_stats").alias("player_rows"),
+        total("minutes").alias("minutes"),
+        metric_total(rows, "xg").alias("xg"),
+        _rows_of("lineups").alias("lineup_rows"),
+        F.count_if("is_starter").alias("starters"),
+        total("fouls_committed").alias("fouls"),
+    )
+
+
+def squad_totals(player_stats: DataFrame) -> DataFrame:
+    """Each squad's rows, names and sums, which show whether any column was lost on the way in."""
+    sums = (
+        (metric_total(player_stats, name) if name in PLAYER_METRICS else total(name)).alias(name)
+        for name in player_stats.columns
+        if name in PLAYER_COUNTS + PLAYER_METRICS
+    )
+    return player_stats.groupBy(*SQUAD_KEY).agg(
+        F.count("*").alias("player_rows"), F.count_distinct("player_name").alias("players"), *sums
     )
 
 

@@ -7,6 +7,7 @@ from touchline import schemas
 from touchline.bundles import Seasons
 from touchline.operators import feed_profile, games, link_repair, linking, player_files, validation
 from touchline.operators.headers import SYNONYMS, source_headers
+from touchline.operators.news_links import link_articles
 from touchline.operators.stacking import stack
 from touchline.plans.workspace import empty_warehouse, output_folder
 from touchline.runtime import in_parallel, materialize
@@ -20,12 +21,13 @@ from touchline.warehouse.loading import quarantine
 def _sheet_routes(data: Dataset) -> DataFrame:
     rules = data.rules()
     matches = games.receiving_matches(data.read("match_feed"), rules.aliases)
-    return materialize(linking.sheet_routes(matches, rules.overrides))
+    return linking.sheet_routes(matches, rules.overrides)
 
 
 def _routes_and_sheets(data: Dataset) -> list[DataFrame]:
     sheets = linking.team_sheets(data.read("lineup_feed"), data.read("team_aliases"))
-    return in_parallel(data.spark, lambda: _sheet_routes(data), lambda: materialize(sheets))
+    routes = _sheet_routes(data)
+    return in_parallel(data.spark, lambda: materialize(routes), lambda: materialize(sheets))
 
 
 def scan_match_feed(spark: SparkSession, data_dir: str, seasons: Seasons = None) -> DataFrame:
@@ -137,9 +139,10 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineup rows that a load cannot link to any match, and why."""
     data = Dataset(spark, data_dir)
-    rows = linking.linkable_lineups(data.read("lineup_feed"), data.read("team_aliases"))
+    aliases = data.read("team_aliases")
+    routes = materialize(linking.with_spellings(_sheet_routes(data), aliases))
     shown = ["src_order", *schemas.LEAGUE_SEASON, "game_date", "team", "player", "reason"]
-    return linking.unlinked_lineups(rows, _sheet_routes(data)).select(shown)
+    return linking.unrouted_lineups(data.read("lineup_feed"), aliases, routes).select(shown)
 
 
 def link_rescheduled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +160,12 @@ def suggest_date_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_repair.override_suggestions(*_routes_and_sheets(Dataset(spark, data_dir)))
 
 
+def link_news_to_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match that each news article reports on, or why it has none."""
+    inputs = map(Dataset(spark, data_dir).read, ("news_feed", "match_feed", "team_aliases"))
+    return link_articles(*inputs)
+
+
 def fixture_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals and cards in the current payload of each fixture."""
     snapshots = Dataset(spark, data_dir).read("fixture_feed")

@@ -1,16 +1,17 @@
 """Jobs that load feeds into a warehouse and return what they can read back from it."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.bundles import Feeds, Rules, Seasons
-from touchline.functions.numbers import total
+from touchline.functions.numbers import metric_total, metric_value, total
 from touchline.functions.payloads import text_member
 from touchline.operators.stacking import stack
-from touchline.operators.totals import season_totals
 from touchline.plans.workspace import adopted_warehouse, empty_warehouse
 from touchline.schemas import LEAGUE_SEASON, MATCH_KEY
 from touchline.sources.dataset import Dataset
@@ -19,14 +20,22 @@ from touchline.warehouse import fixtures, news
 from touchline.warehouse.backfill import backfill_players
 from touchline.warehouse.loading import Mode, load_seasons
 from touchline.warehouse.publishing import load_audited
+from touchline.warehouse.requests import LoadRequest, serve
 from touchline.warehouse.store import Warehouse
 
 NEWS_LOAD_TIME = datetime(2026, 1, 1)
+# A declined reset, an unanswered one that still loads, and a confirmed rebuild.
+USUAL_REQUESTS = (
+    LoadRequest(reset=True, answer="n"),
+    LoadRequest(reset=True, seasons=["2024"]),
+    LoadRequest(reset=True, answer="Y", seasons=["2022", "2023"]),
+)
 
 
 def _metrics_as_doubles(rows: DataFrame) -> DataFrame:
     metrics = [field.name for field in rows.schema if field.dataType == schemas.METRIC]
-    return rows.withColumns({name: F.col(name).cast("double") for name in metrics})
+    doubles = rows.withColumns({name: metric_value(rows, name) for name in metrics})
+    return doubles.drop(*map(schemas.outsized, metrics))
 
 
 def _with_match(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -45,7 +54,7 @@ def _loaded_rows(warehouse: Warehouse, child: Table) -> DataFrame:
 def _reload(data: Dataset, seasons: Seasons, mode: Mode) -> DataFrame:
     warehouse = adopted_warehouse(data)
     load_seasons(warehouse, data.feeds(), data.rules(), seasons, mode=mode)
-    return season_totals(warehouse.read())
+    return warehouse.totals()
 
 
 def _player_warehouse(data: Dataset) -> Warehouse:
@@ -70,7 +79,7 @@ def ingest_seasons(
     data, reset = Dataset(spark, data_dir), reset or warehouse is None
     warehouse = warehouse or empty_warehouse(spark)
     load_seasons(warehouse, data.feeds(), data.rules(), seasons, reset=reset)
-    return season_totals(warehouse.read())
+    return warehouse.totals()
 
 
 def append_seasons(spark: SparkSession, data_dir: str, seasons: Seasons = None) -> DataFrame:
@@ -88,13 +97,27 @@ def replace_season(spark: SparkSession, data_dir: str, season: str = "2023") ->
     return _reload(Dataset(spark, data_dir), [season], Mode.REPLACE)
 
 
+def serve_load_requests(
+    spark: SparkSession, data_dir: str, requests: Sequence[LoadRequest] = USUAL_REQUESTS
+) -> DataFrame:
+    """Serve an operator's requests in turn, and count the warehouse's rows after each of them."""
+    data = Dataset(spark, data_dir)
+    warehouse, feeds, rules, states = adopted_warehouse(data), data.feeds(), data.rules(), []
+    for number, request in enumerate(requests, 1):
+        was_reset = F.lit(serve(warehouse, feeds, rules, request, Mode.APPEND)).alias("was_reset")
+        key = [F.lit(number).alias("request_no"), *LEAGUE_SEASON]
+        counts = ["matches", "player_rows", "lineup_rows"]
+        states.append(warehouse.totals().select(*key, was_reset, *counts))
+    return reduce(DataFrame.union, states)
+
+
 def load_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the match feed into the stored matches. Only inserted ones have a ``game_id``."""
     data = Dataset(spark, data_dir)
     warehouse = empty_warehouse(spark).adopt(data, ("matches",))
     rules = Rules(no_rows(spark, schemas.TEAM_ALIASES), no_rows(spark, schemas.DATE_OVERRIDES))
     load_seasons(warehouse, Feeds(data.read("match_feed")), rules)
-    return _metrics_as_doubles(warehouse.matches.read(traced=True).drop("id"))
+    return _metrics_as_doubles(warehouse.matches.read(traced=True).drop("id", "src_order"))
 
 
 def load_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +147,15 @@ def backfill_player_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _player_warehouse(data)
     inputs = map(data.read, ("player_files", "match_feed", "team_aliases"))
     filled = backfill_players(warehouse, *inputs)
+    rows = warehouse.player_stats.read(traced=True)
     added = (
-        warehouse.player_stats.read()
-        .join(filled, "match_id")
+        rows.join(filled, "match_id")
         .groupBy("match_id", "file_id")
         .agg(
             F.count("*").alias("player_rows"),
             total("minutes").alias("minutes"),
             total("goals").alias("goals"),
-            total("xg").cast("double").alias("xg"),
+            metric_total(rows, "xg").alias("xg"),
         )
     )
     return _with_match(warehouse, added).drop("match_id")

@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models import elo, forecasts, neighbours, ratings, styles
+from touchline.functions.payloads import text_member
+from touchline.models import elo, forecasts, neighbours, ratings, simulation, styles
 from touchline.plans.workspace import output_folder
 from touchline.sources.dataset import Dataset
+from touchline.warehouse.fixtures import current_snapshots
 
 # Models learn from the matches before this day and are judged on the later ones.
 CUTOFF = date(2023, 7, 1)
@@ -22,6 +24,13 @@ def adjusted_xg_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.adjusted_xg(Dataset(spark, data_dir).read("stored_matches"))
 
 
+def simulate_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's expected final points, and its chances of the title and the top five."""
+    fixtures = current_snapshots(Dataset(spark, data_dir).read("fixture_feed"))
+    league = text_member(fixtures["raw_json"], "league")
+    return simulation.season_outlook(fixtures.withColumn("league", league))
+
+
 def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each starter adds to the club's xG difference, allowing for teammates and opponents."""
     tables = ("stored_matches", "stored_lineups", "team_aliases")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.workspace import output_folder
-from touchline.sources.dataset import Dataset
+from touchline.sources.dataset import FILES_PER_BATCH, Dataset
 from touchline.streaming import monitors
 from touchline.streaming.coverage import LineupCoverage
 from touchline.streaming.fixtures import FixtureUpserts
@@ -17,12 +17,13 @@ def stream_ingest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeedIngest(data.feed_streams(), data.rules(), output_folder(spark, "ingest")).catch_up()
 
 
-def stream_new_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_matches(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Announce each finished match once, unless it is stored already."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, "new-matches")
-    # The files that are there form one batch, since their ages need not follow the feed's order.
-    feed = data.stream("match_feed", files_per_batch=None)
-    return NewMatches(feed, data.read("stored_matches"), folder).catch_up()
+    feed, backlog = data.stream("match_feed", files_per_batch), data.read("match_feed")
+    return NewMatches(feed, data.read("stored_matches"), folder, backlog).catch_up()
 
 
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:

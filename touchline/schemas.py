@@ -23,6 +23,7 @@ SQUAD_KEY = [*LEAGUE_SEASON, "team"]
 MATCH_KEY = [*LEAGUE_SEASON, "date", "home_team", "away_team"]
 CANONICAL_KEY = [*LEAGUE_SEASON, "date", "home_key", "away_key"]
 
+MATCH_METRICS = ["home_xg", "away_xg"]
 PLAYER_COUNTS = ["minutes", "goals", "assists", "shots", "key_passes", "yellow_card", "red_card"]
 PLAYER_METRICS = ["xg", "xa", "xg_chain", "xg_buildup"]
 LINEUP_COUNTS = [
@@ -41,6 +42,11 @@ def columns(base: T.StructType | None = None, /, **types: T.DataType) -> T.Struc
     return T.StructType([*(base or []), *added])
 
 
+def outsized(metric: str) -> str:
+    """The column that keeps a metric as a double where it is too large or too fine to store."""
+    return f"{metric}_outsized"
+
+
 MATCH_FEED = columns(
     src_order=LONG,
     league=TEXT,
@@ -175,6 +181,11 @@ NEWS_ARTICLES = columns(
     src_order=LONG,
 )
 
+
+def _dumped(table: T.StructType) -> T.StructType:
+    return T.StructType([*columns(src_order=LONG), *table])
+
+
 INPUT_TABLES = {
     "match_feed": MATCH_FEED,
     "player_feed": PLAYER_FEED,
@@ -188,4 +199,7 @@ INPUT_TABLES = {
     "stored_matches": MATCHES,
     "stored_player_stats": PLAYER_STATS,
     "stored_lineups": LINEUPS,
+    "dump_matches": _dumped(MATCHES),
+    "dump_player_stats": _dumped(PLAYER_STATS),
+    "dump_lineups": _dumped(LINEUPS),
 }

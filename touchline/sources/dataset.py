@@ -1,6 +1,5 @@
 """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,42 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import defaults
 from touchline.bundles import Feeds, Rules, Tables
 from touchline.schemas import INPUT_TABLES
+from touchline.sources.deliveries import read_player_feed, stream_layout
 from touchline.sources.filesystem import Directory
 
-log = logging.getLogger(__name__)
-
 # A backlog is worked off in batches of this many files, so a restart repeats only one batch.
 FILES_PER_BATCH = 5000
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the tables of one folder with their declared schemas."""
+    """Reads the tables of one folder with their declared schemas.
+
+    With ``built_in_rules``, the Spanish top division's rows stand in for an absent rule table.
+    """
 
     spark: SparkSession
     folder: str
+    built_in_rules: bool = False
 
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """One table. A rule table that the folder lacks is replaced by the built-in rows."""
+        """One table. The player feed is read by whichever accepted headers its files have."""
         schema = INPUT_TABLES[table]
-        if table in defaults.RULE_TABLES and not self._has(table):
-            log.warning("%s has no %s; using the built-in rows", self.folder, table)
+        if table == "player_feed":
+            return read_player_feed(self.spark, self.path(table))
+        if self.built_in_rules and table in defaults.RULE_TABLES and not self._has(table):
             return self.spark.createDataFrame(defaults.RULE_TABLES[table], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """One table as a stream of the files that are added to it."""
         if not self._has(table):
             raise FileNotFoundError(self.path(table))
-        reader = self.spark.readStream.schema(INPUT_TABLES[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern for it.
-        return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
+        pattern = f"{self.folder}/{{{table}}}.parquet"
+        if table == "player_feed":
+            layout = stream_layout(self.spark, self.path(table))
+            return layout.conform(reader.schema(layout.schema).parquet(pattern))
+        return reader.schema(INPUT_TABLES[table]).parquet(pattern)
 
     def feeds(self) -> Feeds:
         """The three raw feeds."""
@@ -61,5 +66,9 @@ class Dataset:
         """The warehouse tables that earlier loads left."""
         return Tables(*(self.read(f"stored_{table}") for table in Tables._fields))
 
+    def dump(self) -> Tables:
+        """A copy of the warehouse tables that was kept without constraints."""
+        return Tables(*(self.read(f"dump_{table}") for table in Tables._fields))
+
     def _has(self, table: str) -> bool:
         return Directory(self.spark, str(self.folder)).has(f"{table}.parquet")

@@ -3,6 +3,8 @@
 Every line also carries its season, so that any label survives, even one unfit for a folder name.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,11 +29,9 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 WRITE_OPTIONS = {"json": _TIME_FORMATS, "csv": _TIME_FORMATS | _CSV}
-# In CSV an unquoted empty field is null and a quoted one is empty text. Spark would read both as
-# null unless the null marker is something else, so it is set to a Unicode noncharacter.
 READ_OPTIONS = {
     "json": {"allowSingleQuotes": False},
-    "csv": _CSV | {"multiLine": True, "enforceSchema": False, "nullValue": chr(0xFFFF)},
+    "csv": _CSV | {"multiLine": True, "enforceSchema": False},
 }
 
 
@@ -54,6 +54,9 @@ def read_landed(
     A line that does not fit it fails the read, or else goes to the new ``unreadable_folder``.
     """
     reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
+    # In CSV an unquoted empty field is null and a quoted one is empty text. Spark would read both
+    # as null unless the null marker is something else, so it is one that no file can hold.
+    reader = reader.option("nullValue", uuid.uuid4().hex)
     if unreadable_folder:
         reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_LINE)
         extra = [RAW_LINE, SEASON_FOLDER]

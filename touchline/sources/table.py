@@ -10,17 +10,17 @@ import dataclasses
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from touchline import schemas
 from touchline.bundles import Seasons, of_seasons
 from touchline.operators.ranking import keep_last
-from touchline.sources.filesystem import Directory
+from touchline.sources.filesystem import Directory, locate
 
 VERSION = "table_version"
 SEASON_FOLDER = "season_folder"
@@ -43,13 +43,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Folder:
     """Files of one write. They hold one ``season``, or else any season but the ``retired`` ones.
 
-    The path is relative to the table, except for attached data, which has no ``version``.
+    The path is relative to the table, except for attached data, which has no ``version``. A folder
+    is ``measured`` once its ids are part of the listing's highest ones.
     """
 
     path: str
     version: int | None = None
     season: str | None = None
     retired: Sequence[str] = ()
+    measured: bool = False
 
     def without(self, seasons: Collection[str]) -> list["Folder"]:
         """What remains of the folder once these seasons are taken out."""
@@ -66,6 +68,7 @@ class Listing:
     exists: bool = False
     batch: int = -1
     folders: Sequence[Folder] = ()
+    highest: dict[str, int] = dataclasses.field(default_factory=dict)
 
 
 def _new_path() -> str:
@@ -79,18 +82,25 @@ def _file_name(version: int) -> str:
 class Table:
     """A Parquet table with a declared schema, partitioned by season if it has one.
 
-    ``origin`` names a bigint column that traces a row back to its feed. It is stored beside the
-    declared columns and read only on request. Methods that take a ``batch`` number do nothing
-    when a restarted stream offers that batch a second time.
+    The ``trace`` columns lead a row back to its feed. They are stored beside the declared columns
+    and read only on request. Each file is ``sorted_by`` some columns, so that filters on them skip
+    most of it. Methods that take a ``batch`` number do nothing when a restarted stream offers that
+    batch a second time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, origin: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        trace: Mapping[str, DataType] | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._traced = schemas.columns(schema, **{origin: schemas.LONG}) if origin else schema
+        self._traced = schemas.columns(schema, **(trace or {}))
+        self._sorted_by = sorted_by
         self._listings = Directory(spark, f"{path}/listings")
         self._known: Listing | None = None
 
@@ -116,6 +126,23 @@ class Table:
         """The folders that make up the table now."""
         return self._current().folders
 
+    def highest_ids(self) -> dict[str, int]:
+        """Upper bounds on ``id`` and ``match_id``, for those that have a value.
+
+        The listing remembers them, so only what was written since the last call is read.
+        """
+        current = self._current()
+        if all(folder.measured for folder in current.folders):
+            return current.highest
+        names = [name for name in ("id", "match_id") if name in self.schema.names]
+        known = {name: F.lit(current.highest.get(name)).cast("long") for name in names}
+        new = self.scan([folder for folder in current.folders if not folder.measured])
+        found = new.agg(*(F.greatest(F.max(name), known[name]) for name in names)).first()
+        highest = {name: value for name, value in zip(names, found) if value is not None}
+        folders = [dataclasses.replace(folder, measured=True) for folder in current.folders]
+        self._save(Listing(current.version + 1, True, current.batch, folders, highest))
+        return highest
+
     def unused_writes(self) -> list[str]:
         """The folders of earlier or unpublished writes of which the table uses nothing now."""
         used = {part for folder in self._latest().folders for part in folder.path.split("/")}
@@ -143,20 +170,20 @@ class Table:
         if not self.has_batch(batch):
             self.publish(self.stage(rows), replacing=seasons, batch=batch)
 
-    def delete(self, keys: DataFrame) -> None:
-        """Take out the rows that agree with a row of ``keys``.
+    def delete(self, keys: DataFrame, seasons: Seasons = None) -> None:
+        """Take out the rows of some seasons, or of any, that agree with a row of ``keys``.
 
         Every row is tagged with the write that it came from, so only the season folders that
         hold such a row are written anew.
         """
         folders = self.folders()
-        hits = self.scan(folders).join(keys, keys.columns, "left_semi")
+        hits = self.scan(folders, seasons).join(keys, keys.columns, "left_semi")
         seasons_hit = dict(hits.groupBy(VERSION).agg(F.collect_set("season")).collect())
         if not seasons_hit:
             return
         affected = (
-            self.scan([folder for folder in folders if folder.version == version], seasons)
-            for version, seasons in seasons_hit.items()
+            self.scan([folder for folder in folders if folder.version == version], hit)
+            for version, hit in seasons_hit.items()
         )
         survivors = reduce(DataFrame.union, affected).join(keys, keys.columns, "left_anti")
         untouched = [
@@ -171,7 +198,7 @@ class Table:
         path, rows = _new_path(), self._conform(rows, self._traced)
         if "season" in self.schema.names:
             return self._write_by_season(with_season_folder(rows), path)
-        rows.write.parquet(f"{self.path}/{path}")
+        self._sorted(rows).write.parquet(f"{self.path}/{path}")
         return [Folder(path, self._next_version())]
 
     def stage_except(self, rows: DataFrame, leftover: str) -> tuple[list[Folder], DataFrame]:
@@ -198,7 +225,8 @@ class Table:
         old = [] if replacing is None else current.folders
         kept = [rest for folder in old for rest in folder.without(replacing)]
         last_batch = current.batch if batch is None else batch
-        self._save(Listing(current.version + 1, True, last_batch, [*kept, *staged]))
+        folders = [*kept, *staged]
+        self._save(Listing(current.version + 1, True, last_batch, folders, current.highest))
 
     def scan(self, folders: Sequence[Folder], seasons: Seasons = None) -> DataFrame:
         """All stored columns of some folders. Folders of other seasons are not opened."""
@@ -227,7 +255,11 @@ class Table:
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
         return rows.to(schema.toNullable()).withColumn(VERSION, F.lit(self._next_version()))
 
+    def _sorted(self, rows: DataFrame, *leading: str) -> DataFrame:
+        return rows.sortWithinPartitions(*leading, *self._sorted_by) if self._sorted_by else rows
+
     def _write_by_season(self, rows: DataFrame, path: str) -> list[Folder]:
+        rows = self._sorted(rows, SEASON_FOLDER)
         rows.write.partitionBy(SEASON_FOLDER).parquet(f"{self.path}/{path}")
         folders = []
         for name in Directory(self.spark, f"{self.path}/{path}").names(f"{SEASON_FOLDER}=*"):
@@ -256,6 +288,13 @@ class Table:
         self._known = listing
 
 
+def unused_writes(spark: SparkSession, root: str) -> list[str]:
+    """The unused writes of all tables under a folder, side outputs and stream tables too."""
+    files, pattern = locate(spark, root + "/{*,*/*,*/*/*}/listings")
+    paths = sorted(found.getPath().getParent().toString() for found in files.globStatus(pattern))
+    return [write for path in paths for write in Table(spark, path, StructType()).unused_writes()]
+
+
 class KeyedTable:
     """A table with one current row per key, for results that are updated often.
 

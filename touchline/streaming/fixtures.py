@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators.ranking import top_places
-from touchline.runtime import in_parallel
+from touchline.runtime import in_parallel, materialize
 from touchline.schemas import INSTANT, INT, LONG, TEXT
 from touchline.sources.table import KeyedTable, Table
 from touchline.streaming.job import StreamJob
@@ -45,7 +45,8 @@ class FixtureUpserts(StreamJob):
     def __init__(self, fixture_feed: DataFrame, folder: str):
         super().__init__(fixture_feed, folder)
         self.warehouse = Warehouse(self.spark, f"{folder}/warehouse")
-        self.history = Table(self.spark, f"{folder}/history", _HISTORY).create()
+        self.history = Table(self.spark, f"{folder}/history", _HISTORY, sorted_by=["fixture_id"])
+        self.history.create()
         self.progress = KeyedTable(self.spark, f"{folder}/progress", _PROGRESS, ["fixture_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -60,8 +61,11 @@ class FixtureUpserts(StreamJob):
         return self.progress.read()
 
     def _track(self, snapshots: DataFrame, batch: int) -> None:
-        unseen = valid_snapshots(snapshots).join(self.history.read(), "src_order", "left_anti")
+        valid = valid_snapshots(snapshots).select(_HISTORY.names)
+        # Fixtures are numbered as they are scheduled, so the range skips the files of past ones.
+        low, high = snapshots.agg(F.min("fixture_id"), F.max("fixture_id")).first()
+        recent = self.history.read().where(F.col("fixture_id").between(F.lit(low), F.lit(high)))
+        known = materialize(recent.join(snapshots, "fixture_id", "left_semi"))
+        unseen = valid.join(known, "src_order", "left_anti")
         self.history.append(unseen, batch)
-        touched = snapshots.select("fixture_id").distinct()
-        history = self.history.read().join(touched, "fixture_id", "left_semi")
-        self.progress.upsert(progress(history), batch)
+        self.progress.upsert(progress(known.unionByName(unseen)), batch)

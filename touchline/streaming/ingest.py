@@ -1,6 +1,7 @@
 """Keeping a warehouse current while the three feeds arrive."""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,8 @@ from touchline.bundles import Feeds, Rules, Seasons
 from touchline.operators import linking
 from touchline.operators.clubs import with_club_keys
 from touchline.operators.games import collapse_games, first_writes, in_load_order, valid_games
-from touchline.operators.ids import position_span, with_ids
+from touchline.operators.ids import LINEUP_COPIES, position_span, with_ids
 from touchline.operators.stacking import stack
-from touchline.operators.totals import season_totals
 from touchline.operators.validation import rejected_rows
 from touchline.runtime import in_parallel, materialize, temporary_steps
 from touchline.schemas import DAY, LONG, TEXT
@@ -21,6 +21,9 @@ from touchline.streaming.job import StreamJob, seasons_in
 from touchline.warehouse.loading import quarantine
 from touchline.warehouse.store import Warehouse
 
+# The most leagues that are named in a filter.
+LISTED_LEAGUES = 1000
+
 _ROUTE = schemas.columns(league=TEXT, season=TEXT, match_id=LONG)
 _ROUTES = {
     "player_stats": schemas.columns(_ROUTE, game_id=LONG),
@@ -28,6 +31,37 @@ _ROUTES = {
 }
 
 
+class _Scope(NamedTuple):
+    """The seasons and leagues that a batch touches. None stands for too many leagues to list."""
+
+    seasons: list[str]
+    leagues: list[str] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Scope":
+        leagues = [row.league for row in rows.select("league").distinct().take(LISTED_LEAGUES + 1)]
+        return cls(seasons_in(rows), leagues if len(leagues) <= LISTED_LEAGUES else None)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows within the scope. Files are sorted by league, so the rest is skipped."""
+        rows = table.read(self.seasons, traced=True)
+        return rows if self.leagues is None else rows.where(F.col("league").isin(self.leagues))
+
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take out the rows with some written keys. Mostly there are none, and nothing is read."""
+        if not keys.isEmpty():
+            table.delete(keys, self.seasons)
+
+    def align(self, table: Table, wanted: DataFrame, key: list[str], batch: int) -> None:
+        """Make the table hold the ``wanted`` rows within the scope, writing only the difference."""
+        if table.folders() and not table.has_batch(batch):
+            stored = self.read(table)
+            wanted = materialize(wanted.select(stored.columns))
+            self.delete(table, materialize(stored.subtract(wanted).select(key)))
+            wanted = wanted.subtract(stored)
+        table.append(wanted, batch)
+
+
 def _unpack(received: DataFrame) -> Feeds:
     return Feeds(*(received.where(F.col("feed") == f).select(f"{f}.*") for f in Feeds._fields))
 
@@ -37,48 +71,49 @@ class FeedIngest(StreamJob):
 
     Raw rows are kept, because any of them may be linked later: its game may be incomplete yet, or
     its club may turn out to play twice that day. A batch works out the matches and routes of the
-    seasons it touches, which are small beside the child tables. Those only get what is new:
+    leagues and seasons it touches, and writes those that changed. Child tables get what is new:
     the batch's rows over all routes, and earlier rows over fresh routes. A match that loses a
     route, as when its game returns under another spelling, has its child rows linked anew.
     """
 
     def __init__(self, feeds: Feeds, rules: Rules, folder: str):
         packed = {
-            name: feed.select("season", F.struct("*").alias(name))
+            name: feed.select("league", "season", F.struct("*").alias(name))
             for name, feed in feeds._asdict().items()
         }
         stream = stack(packed, "feed")
         super().__init__(stream, folder)
         self.warehouse = Warehouse(self.spark, f"{folder}/warehouse").create()
         received = schemas.columns(stream.schema, batch=LONG)
-        self.received = Table(self.spark, f"{folder}/received", received).create()
+        by_league = partial(Table, self.spark, sorted_by=["league"])
+        self.received = by_league(f"{folder}/received", received).create()
         self.routes = {
-            child: Table(self.spark, f"{folder}/routes/{child}", schema).create()
+            child: by_league(f"{folder}/routes/{child}", schema).create()
             for child, schema in _ROUTES.items()
         }
         self._rules = rules
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.received.append(rows.withColumn("batch", F.lit(batch).cast(LONG)), batch)
-        seasons = seasons_in(self.received.read().where(F.col("batch") == batch))
-        match_feed = _unpack(self.received.read(seasons)).match_feed
+        scope = _Scope.of(self._arrived(batch))
+        match_feed = _unpack(scope.read(self.received)).match_feed
         valid = valid_games(collapse_games(match_feed))
         games = materialize(with_club_keys(valid, self._rules.aliases))
-        matches = in_load_order(first_writes(games)).withColumnRenamed("src_order", "id")
+        matches = in_load_order(first_writes(games)).withColumn("id", F.col("src_order"))
         receivers, _ = in_parallel(
             self.spark,
             lambda: linking.receivers(games, matches),
-            lambda: self.warehouse.matches.replace(matches, seasons, batch),
+            lambda: scope.align(self.warehouse.matches, matches, ["id"], batch),
         )
         routes = {
             "player_stats": linking.game_routes(games, receivers),
             "lineups": linking.sheet_routes(receivers, self._rules.overrides),
         }
-        updates = (partial(self._update, *child, seasons, batch) for child in routes.items())
+        updates = (partial(self._update, *child, scope, batch) for child in routes.items())
         in_parallel(self.spark, *updates)
 
     def result(self) -> DataFrame:
-        return season_totals(self.warehouse.read())
+        return self.warehouse.totals()
 
     def catch_up(self) -> DataFrame:
         totals = super().catch_up()
@@ -92,25 +127,31 @@ class FeedIngest(StreamJob):
             games = materialize(collapse_games(feeds.match_feed))
             quarantine(self.warehouse, rejected_rows(feeds, games), seasons)
 
-    def _update(self, child: str, routes: DataFrame, seasons: list[str], batch: int) -> None:
+    def _arrived(self, batch: int) -> DataFrame:
+        """The raw rows of the current batch, which can only be in the latest write."""
+        folders = self.received.folders()
+        latest = [folder for folder in folders if folder.version == folders[-1].version]
+        return self.received.scan(latest).where(F.col("batch") == batch)
+
+    def _update(self, child: str, routes: DataFrame, scope: _Scope, batch: int) -> None:
         """Bring a child table in line with the routes, and then record them as followed."""
         table, followed = self.warehouse.children[child], self.routes[child]
         routes = materialize(routes.select(followed.schema.names))
         if not table.has_batch(batch):
-            received = self.received.read(seasons)
-            work = [(_unpack(received.where(F.col("batch") == batch)), routes)]
+            work = [(_unpack(self._arrived(batch)), routes)]
             if batch > 0:
-                fresh = self._release(table, followed.read(seasons), routes)
-                work.append((_unpack(received.where(F.col("batch") < batch)), fresh))
+                fresh = self._release(table, scope, scope.read(followed), routes)
+                earlier = scope.read(self.received).where(F.col("batch") < batch)
+                work += [] if fresh.isEmpty() else [(_unpack(earlier), fresh)]
             link = self._player_rows if child == "player_stats" else self._lineup_rows
             table.append(link(work), batch)
-        followed.replace(routes, seasons, batch)
+        scope.align(followed, routes, routes.columns, batch)
 
     @staticmethod
-    def _release(table: Table, before: DataFrame, now: DataFrame) -> DataFrame:
+    def _release(table: Table, scope: _Scope, before: DataFrame, now: DataFrame) -> DataFrame:
         """Empty the matches that lost a route, and return the routes that no stored row took."""
         stale = materialize(before.subtract(now).select("season", "match_id"))
-        table.delete(stale)
+        scope.delete(table, stale)
         intact = before.join(stale, stale.columns, "left_anti")
         return materialize(now.join(intact, now.columns, "left_anti"))
 
@@ -122,15 +163,13 @@ class FeedIngest(StreamJob):
 
     def _lineup_rows(self, work: list[tuple[Feeds, DataFrame]]) -> DataFrame:
         rows = [feeds.lineup_feed for feeds, _ in work]
-        span, highest_id, *numbered = in_parallel(
+        numbered = (linking.with_copy_numbers(routes) for _, routes in work)
+        spelled = [linking.with_spellings(routes, self._rules.aliases) for routes in numbered]
+        span, highest_ids, *written = in_parallel(
             self.spark,
             lambda: position_span(reduce(DataFrame.union, rows)),
-            lambda: self.warehouse.lineups.read().agg(F.max("id")).first()[0],
-            *(partial(materialize, linking.with_copy_numbers(routes)) for _, routes in work),
+            self.warehouse.lineups.highest_ids,
+            *(partial(materialize, routes) for routes in spelled),
         )
-        routed = (
-            linking.route_lineup_rows(feed, self._rules.aliases, routes)
-            for feed, routes in zip(rows, numbered, strict=True)
-        )
-        linked = linking.linked_only(reduce(DataFrame.union, routed))
-        return with_ids(linked, span, highest_id, linking.most_copies(numbered[0]))
+        routed = reduce(DataFrame.union, map(linking.route_lineup_rows, rows, written))
+        return with_ids(linking.linked_only(routed), span, highest_ids.get("id"), LINEUP_COPIES)

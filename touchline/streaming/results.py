@@ -16,27 +16,52 @@ _SCORES = {"home_goals": "home_score", "away_goals": "away_score"}
 _FIGURES = ["played", "points", "gf", "ga"]
 
 
+def _complete_rows(match_feed: DataFrame) -> DataFrame:
+    return (
+        match_feed.where(F.isnotnull("game_id") & game_fault().isNull())
+        .withColumn("date", F.col("date").cast("date"))
+        .withColumnsRenamed(_SCORES)
+        .select(*MATCH_KEY, *_SCORES.values(), "src_order")
+    )
+
+
 class NewMatches(StreamJob):
     """Appends each match that is not stored yet to a table, once, by its first complete row.
 
-    An announcement is never taken back, so the feed has to arrive in its own order.
+    An announcement is never taken back. The files of a ``backlog`` may be taken in any order, as a
+    row waits for any earlier one that is known to be among them. A row that still turns up after a
+    later one was announced goes to the table ``late``.
     """
 
-    def __init__(self, match_feed: DataFrame, stored_matches: DataFrame, folder: str):
-        complete = (
-            match_feed.where(F.isnotnull("game_id") & game_fault().isNull())
-            .withColumn("date", F.col("date").cast("date"))
-            .withColumnsRenamed(_SCORES)
-            .select(*MATCH_KEY, *_SCORES.values(), "src_order")
-        )
+    def __init__(
+        self,
+        match_feed: DataFrame,
+        stored_matches: DataFrame,
+        folder: str,
+        backlog: DataFrame | None = None,
+    ):
+        complete = _complete_rows(match_feed)
         super().__init__(complete, folder)
         self.announced = Table(self.spark, f"{folder}/announced", complete.schema).create()
+        self.late = Table(self.spark, f"{folder}/late", complete.schema).create()
         self._stored = stored_matches
+        self._overtaken = None
+        if backlog is not None:
+            waiting = _complete_rows(backlog)
+            firsts = waiting.groupBy(MATCH_KEY).agg(F.min("src_order").alias("src_order"))
+            later = waiting.join(firsts, "src_order", "left_anti")
+            self._overtaken = materialize(later.select("src_order"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         new = self.as_table(keep_first(rows, MATCH_KEY, ["src_order"]))
         seasons = seasons_in(new)
-        for known in (of_seasons(self._stored, seasons), self.announced.read(seasons)):
+        if self._overtaken is not None:
+            new = new.join(self._overtaken, "src_order", "left_anti")
+        announced = self.announced.read(seasons).select(*MATCH_KEY, F.col("src_order").alias("by"))
+        if batch > 0:
+            late = new.join(announced, MATCH_KEY).where(F.col("src_order") < F.col("by"))
+            self.late.append(late, batch)
+        for known in (of_seasons(self._stored, seasons), announced):
             new = new.join(known, MATCH_KEY, "left_anti")
         self.announced.append(new, batch)
 

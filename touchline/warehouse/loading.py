@@ -20,7 +20,7 @@ from touchline.bundles import Feeds, Rules, Seasons
 from touchline.operators import linking
 from touchline.operators.clubs import with_club_keys
 from touchline.operators.games import collapse_games, first_writes, in_load_order, valid_games
-from touchline.operators.ids import Span, require_unique_ids, with_ids
+from touchline.operators.ids import LINEUP_COPIES, Span, require_unique_ids, with_ids
 from touchline.operators.stacking import stack
 from touchline.operators.validation import (
     reject_list,
@@ -142,10 +142,8 @@ class _Load:
         stored = self.warehouse.matches.read([] if afresh else self.seasons)
         new = in_load_order(first_writes(valid).join(stored, MATCH_KEY, "left_anti"))
         new = with_ids(new, self.spans["match_feed"], self.ids_after.get("matches"))
-        keyed = with_club_keys(stored, self.rules.aliases)
         self._at_once(
-            lambda: self._stage_matches(new),
-            lambda: self._stage_children(feeds, valid, keyed.union(new.select(keyed.columns))),
+            lambda: self._stage_tables(feeds, valid, stored, new),
             lambda: self._reject("match_feed", rejected_match_rows(feeds.match_feed, self.games)),
         )
 
@@ -160,9 +158,15 @@ class _Load:
         for name, table in self.warehouse.children.items():
             table.publish(self.staged.get(name, []))
 
-    def _stage_matches(self, new: DataFrame) -> None:
-        self.staged["matches"] = self.warehouse.matches.stage(new)
-        self._verify("matches")
+    def _stage_tables(
+        self, feeds: Feeds, valid: DataFrame, stored: DataFrame, new: DataFrame
+    ) -> None:
+        table = self.warehouse.matches
+        self.staged["matches"] = table.stage(new)
+        matches = stored.union(table.scan(self.staged["matches"]).select(stored.columns))
+        self._at_once(
+            lambda: self._verify("matches"), lambda: self._stage_children(feeds, valid, matches)
+        )
 
     def _stage_children(self, feeds: Feeds, valid: DataFrame, matches: DataFrame) -> None:
         steps = []
@@ -171,11 +175,11 @@ class _Load:
         if feeds.lineup_feed is not None:
             steps.append(partial(self._stage_lineups, feeds.lineup_feed))
         if steps:
-            receivers = linking.receivers(valid, matches)
+            receivers = linking.receivers(valid, with_club_keys(matches, self.rules.aliases))
             self._at_once(*(partial(step, receivers) for step in steps))
 
     def _stage_player_stats(self, feed: DataFrame, valid: DataFrame, receivers: DataFrame) -> None:
-        routes = self._settled("player_stats", linking.game_routes(valid, receivers))
+        routes = self._settled("player_stats", linking.game_routes(valid, receivers), receivers)
         routed = linking.route_player_rows(feed, routes)
         leftovers = self._stage_routed("player_stats", routed, self.spans["player_feed"])
         self._at_once(
@@ -186,20 +190,23 @@ class _Load:
     def _stage_lineups(self, feed: DataFrame, receivers: DataFrame) -> None:
         aliases, overrides = self.rules
         routes = linking.with_copy_numbers(linking.sheet_routes(receivers, overrides))
-        routes = self._settled("lineups", routes)
-        routed = linking.route_lineup_rows(feed, aliases, routes)
-        span, copies = self.spans["lineup_feed"], linking.most_copies(routes)
-        leftovers = self._stage_routed("lineups", routed, span, copies)
+        routes = self._settled("lineups", linking.with_spellings(routes, aliases), receivers)
+        routed = linking.route_lineup_rows(feed, routes)
+        leftovers = self._stage_routed("lineups", routed, self.spans["lineup_feed"], LINEUP_COPIES)
         self._at_once(
             lambda: self._verify("lineups"),
             lambda: self._reject("lineup_feed", rejected_lineup_rows(leftovers)),
             lambda: self._keep_unlinked(linking.linkable_lineups(leftovers, aliases), routes),
         )
 
-    def _settled(self, name: str, routes: DataFrame) -> DataFrame:
+    def _settled(self, name: str, routes: DataFrame, receivers: DataFrame) -> DataFrame:
         """The routes into a child table, ``covered`` where the match must get no more rows."""
-        resuming = self.mode is Mode.RESUME and not self.reset
-        rows = self.warehouse.children[name].read(None if resuming else [])
+        table = self.warehouse.children[name]
+        if self.mode is not Mode.RESUME or self.reset or not table.folders():
+            return materialize(routes.withColumn("covered", F.lit(None).cast("boolean")))
+        # Rows may be filed under any season, but ids follow the loads, so the range skips files.
+        low, high = receivers.agg(F.min("match_id"), F.max("match_id")).first()
+        rows = table.read().where(F.col("match_id").between(F.lit(low), F.lit(high)))
         covered = rows.select("match_id", F.lit(True).alias("covered")).distinct()
         return materialize(routes.join(covered, "match_id", "left"))
 
@@ -218,7 +225,7 @@ class _Load:
         quarantine(self.warehouse, {feed: rows}, self.seasons)
 
     def _keep_unlinked(self, rows: DataFrame, routes: DataFrame) -> None:
-        unlinked = linking.unlinked_lineups(rows, routes)
+        unlinked = linking.with_unlinked_reason(rows, routes)
         self.warehouse.set_aside("unlinked_lineups", unlinked, self.seasons)
 
     def _at_once(self, *steps: Callable[[], None]) -> None:

@@ -37,8 +37,8 @@ def load_audited(
     passing = verdicts.read().where("passed").select(LEAGUE_SEASON)
 
     copies = [
-        partial(table.stage, staging.tables[name].read().join(passing, LEAGUE_SEASON, "left_semi"))
-        for name, table in published.tables.items()
+        partial(table.stage, rows.join(passing, LEAGUE_SEASON, "left_semi"))
+        for table, rows in zip(published.tables.values(), staging.read(traced=True), strict=True)
     ]
     staged = in_parallel(spark, *copies)
     for table in reversed(published.tables.values()):

@@ -1,12 +1,13 @@
 """The tables of a warehouse under one root folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from touchline import schemas
 from touchline.bundles import Seasons, Tables
-from touchline.operators.stacking import stack
-from touchline.schemas import DAY, INT, LONG, TEXT
+from touchline.operators.totals import season_totals
+from touchline.runtime import in_parallel
+from touchline.schemas import DAY, DOUBLE, INT, LONG, TEXT
 from touchline.sources.dataset import Dataset
 from touchline.sources.table import Table
 
@@ -22,6 +23,10 @@ SIDE_OUTPUTS = {
     "rejected_fixture_feed": schemas.columns(schemas.FIXTURE_FEED, reason=TEXT),
     "rejected_news_feed": schemas.columns(schemas.NEWS_FEED, reason=TEXT),
     "rejected_player_files": _REJECTED_LINES,
+    **{
+        f"rejected_dump_{name}": schemas.columns(schemas.INPUT_TABLES[f"dump_{name}"], reason=TEXT)
+        for name in Tables._fields
+    },
     "unlinked_lineups": schemas.columns(
         schemas.LINEUP_FEED, spelling=TEXT, game_date=DAY, reason=TEXT
     ),
@@ -30,15 +35,25 @@ SIDE_OUTPUTS = {
 }
 
 
+def _outsized(metrics: list[str]) -> dict[str, DataType]:
+    return dict.fromkeys(map(schemas.outsized, metrics), DOUBLE)
+
+
 class Warehouse:
     """Matches, player rows and lineup rows, each partitioned by season, and the side outputs."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.matches = Table(spark, f"{root}/matches", schemas.MATCHES, "game_id")
-        self.player_stats = Table(spark, f"{root}/player_stats", schemas.PLAYER_STATS, "src_order")
-        self.lineups = Table(spark, f"{root}/lineups", schemas.LINEUPS, "src_order")
+        by_day, by_match = ["league", "date"], ["league", "match_id"]
+        row = {"src_order": LONG}
+        game = row | {"game_id": LONG} | _outsized(schemas.MATCH_METRICS)
+        stats = row | _outsized(schemas.PLAYER_METRICS)
+        self.matches = Table(spark, f"{root}/matches", schemas.MATCHES, game, by_day)
+        self.player_stats = Table(
+            spark, f"{root}/player_stats", schemas.PLAYER_STATS, stats, by_match
+        )
+        self.lineups = Table(spark, f"{root}/lineups", schemas.LINEUPS, row, by_match)
         self.children = {"player_stats": self.player_stats, "lineups": self.lineups}
         self.tables = {"matches": self.matches, **self.children}
 
@@ -63,26 +78,22 @@ class Warehouse:
             self.tables[name].attach(stored.path(f"stored_{name}"))
         return self
 
-    def read(self, seasons: Seasons = None) -> Tables:
+    def read(self, seasons: Seasons = None, *, traced: bool = False) -> Tables:
         """The rows of the three tables as of now."""
-        return Tables(**{name: table.read(seasons) for name, table in self.tables.items()})
+        return Tables(*(table.read(seasons, traced=traced) for table in self.tables.values()))
+
+    def totals(self, seasons: Seasons = None) -> DataFrame:
+        """The control totals of each league season as of now."""
+        return season_totals(self.read(seasons, traced=True))
 
     def highest_ids(self) -> dict[str, int]:
-        """The highest id in use, for each table that has one.
+        """A bound on the ids in use, for each table that has any.
 
         A match id is in use as long as a child row refers to it, even if the match is gone.
         """
-        tables = self.read()
-        own = {name: rows.select("id") for name, rows in tables._asdict().items()}
-        referred = {name: rows.select("id", "match_id") for name, rows in tables.children().items()}
-        found = (
-            stack(own | referred, "name")
-            .groupBy("name")
-            .agg(F.max("id").alias("id"), F.max("match_id").alias("match_id"))
-            .collect()
-        )
-        highest = {row.name: row.id for row in found}
-        for match_id in (row.match_id for row in found if row.match_id is not None):
+        found = in_parallel(self.spark, *(table.highest_ids for table in self.tables.values()))
+        highest = {name: ids["id"] for name, ids in zip(self.tables, found) if "id" in ids}
+        for match_id in (ids["match_id"] for ids in found if "match_id" in ids):
             highest["matches"] = max(match_id, highest.get("matches", match_id))
         return highest
 
