@@ -55,8 +55,9 @@ def test_ties_and_tokens_that_no_merge_reaches(seed):
 
 def test_null_ids_and_no_rows(spark, vocabulary):
     ids = spark.createDataFrame([(None,), ([],)], "ids array<int>").coalesce(1)
-    found = ids.select(bpe.decoded("ids", vocabulary), bpe.packed("ids")).collect()
-    assert [*map(tuple, found)] == [(None, None), (b"", b"")]
+    assert [data for (data,) in ids.select(bpe.decoded("ids", vocabulary)).collect()] == [None, b""]
+    nothing = hashlib.sha256().hexdigest()
+    assert jobs.tokenize(documents(spark, [(1, None)])).collect() == [(1, 0, nothing, nothing, [])]
     assert jobs.tokenize(documents(spark, [])).collect() == []
 
 

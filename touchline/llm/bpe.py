@@ -7,6 +7,7 @@ distinct pieces of a batch are merged side by side, so the work is done by NumPy
 """
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_RANK = np.iinfo(np.int32).max
 _NO_PAIR = _NO_RANK << 32
 _LEAVES_AT_ONCE = 1 << 15
+_ROWS_AT_ONCE = 256
 _BATCH_BYTES = 4 << 20
 
 
@@ -89,7 +91,7 @@ class Encoder:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self.pattern = vocabulary.pattern
-        self._tokens = pa.array(vocabulary.tokens, pa.binary())
+        self.tokens = pa.array(vocabulary.tokens, pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._pairs = pd.Index(list(pairs), np.int64)
         self._pair_ranks = np.array([*pairs.values(), _NO_RANK])
@@ -98,7 +100,7 @@ class Encoder:
         """The ids of each piece. A piece that is a token is not merged, but taken as it is."""
         data, bounds = flat_bytes(pieces)
         starts, sizes = bounds[:-1], np.diff(bounds)
-        whole = pc.index_in(pieces.cast(pa.binary()), self._tokens).fill_null(_NO_RANK).to_numpy()
+        whole = pc.index_in(pieces.cast(pa.binary()), self.tokens).fill_null(_NO_RANK).to_numpy()
         ids = np.full(len(data), _NO_RANK, np.int32)
         ids[starts] = whole
         # An empty leaf after each piece stands for the missing neighbour at either of its ends.
@@ -162,30 +164,45 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(partial(_encode, encoder), "doc_id long, token_ids array<int>")
 
 
+def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    parts = []
+    for first in range(0, len(lists), _ROWS_AT_ONCE):
+        some = lists.slice(first, _ROWS_AT_ONCE)
+        bounds = bounds_of(some.value_lengths().fill_null(0).to_numpy())
+        spelled = pa.ListArray.from_arrays(bounds, tokens.take(some.flatten()), mask=some.is_null())
+        parts.append(pc.binary_join(spelled, b""))
+    return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that a column of ids stands for. Null gives null, and an unknown id is an error."""
     tokens = pa.array(vocabulary.tokens, pa.binary())
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        parts = []
-        for first in range(0, len(lists), 256):
-            some = lists.slice(first, 256)
-            bounds = bounds_of(some.value_lengths().fill_null(0).to_numpy())
-            spelled = tokens.take(some.flatten())
-            spelled = pa.ListArray.from_arrays(bounds, spelled, mask=some.is_null())
-            parts.append(pc.binary_join(spelled, b""))
-        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+        return _decode(tokens, lists)
 
     return decode(token_ids)
 
 
-def packed(token_ids: Column | str) -> Column:
-    """A column of ids as little-endian unsigned 32-bit integers, the form that training reads."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As ``encode``, and decode the ids again in the same pass, which needs no second worker.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        rows = (np.asarray(ids.values, "<u4").tobytes() if ids.is_valid else None for ids in lists)
-        return pa.array(rows, pa.binary())
-
-    return pack(token_ids)
+    ``ids_sha256`` is the digest of the ids as little-endian unsigned 32-bit integers, the form that
+    training reads, and ``decoded_sha256`` that of the bytes which they decode to.
+    """
+    encoder = Encoder(vocabulary)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _encode(encoder, batches):
+            contents = {
+                "ids_sha256": (np.asarray(ids.values, "<u4") for ids in batch["token_ids"]),
+                "decoded_sha256": _decode(encoder.tokens, batch["token_ids"]).to_pylist(),
+            }
+            for name, values in contents.items():
+                digests = [hashlib.sha256(value).hexdigest() for value in values]
+                batch = batch.append_column(name, pa.array(digests))
+            yield batch
+
+    schema = "doc_id long, token_ids array<int>, ids_sha256 string, decoded_sha256 string"
+    return texts(docs).select("doc_id", "text").mapInArrow(there_and_back, schema)

@@ -55,13 +55,9 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """
     folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     vocabulary = bpe.read_vocabulary(docs.sparkSession, f"{folder}/{VOCABULARY_FILE}")
-    return bpe.encode(docs, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    size = F.size("token_ids").cast("long").alias("n_tokens")
+    digests = ["ids_sha256", "decoded_sha256"]
+    return bpe.round_trip(docs, vocabulary).select("doc_id", size, *digests, "token_ids")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
