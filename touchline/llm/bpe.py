@@ -32,7 +32,7 @@ _NO_RANK = np.iinfo(np.int32).max
 _NO_PAIR = _NO_RANK << 32
 _LEAVES_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 256
-_BATCH_BYTES = 4 << 20
+_BYTES_SPLIT_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -141,9 +141,9 @@ class Encoder:
 
 def _encode(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     split = regex.compile(encoder.pattern).findall
-    for batch in small_batches(batches, size=_BATCH_BYTES):
+    for batch in small_batches(batches):
         counts, chunks = [], []
-        for part in small_batches([batch], size=_BATCH_BYTES // 32):
+        for part in small_batches([batch], size=_BYTES_SPLIT_AT_ONCE):
             found = [split(text, concurrent=False) for text in part["text"].to_pylist()]
             counts += map(len, found)
             chunks.append(pa.array(list(chain.from_iterable(found)), pa.string()))
@@ -151,6 +151,8 @@ def _encode(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         encoded = encoder.encode(pieces.dictionary).take(pieces.indices)
         ids = pa.ListArray.from_arrays(encoded.offsets.take(bounds_of(counts)), encoded.values)
         yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
+    # Workers are reused, and would hold on to this memory throughout the jobs that follow.
+    pa.default_memory_pool().release_unused()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.steps import by_size, small_batches
+from touchline.runtime import apply_defaults
+
+# A batch is held several times over on its way to a worker, so those of texts are kept small.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 DOC = "doc struct<doc_id: long, version: int>"
 SPANS = "array<struct<start: int, end: int>>"
@@ -31,6 +35,7 @@ def identity() -> Column:
 
 def texts(docs: DataFrame) -> DataFrame:
     """``doc`` (the ``identity``), ``doc_id`` and ``text``. No other column can get in the way."""
+    apply_defaults(docs.sparkSession, TEXT_SETTINGS)
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return docs.select(identity().alias("doc"), doc_id, whole_text().alias("text"))
 
