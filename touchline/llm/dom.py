@@ -62,6 +62,9 @@ FEATURES = (
 # The words in classes and ids are features too, hashed to this many further numbers.
 NAME_FEATURES = 1024
 PROSE_CHARS = 60
+# Below this depth only marked elements get a node, and other text joins the element above.
+# Otherwise thousands of unclosed tags would add up each level's small chance of being clutter.
+PLAIN_DEPTH = 64
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -124,15 +127,17 @@ class _TreeBuilder(HTMLParser):
         parent, role = self.nodes[above.node], given.get("role")
         clutter_name = tag == "form" or not names.isdisjoint(CLUTTER_NAMES)
         is_block = not hidden and (tag in BLOCKS or clutter_name and parent.tag not in PARAGRAPHS)
+        node = above.node
         if is_block:
             self._end_block()
             article = tag in ARTICLE_ROLES or role in ARTICLE_ROLES
             clutter = tag in CLUTTER_TAGS or role in CLUTTER_ROLES
-            marks = (names, article, clutter, clutter_name)
-            self.nodes.append(Node(above.node, parent.depth + 1, tag, *marks))
+            marks = (article, clutter, clutter_name)
+            if parent.depth < PLAIN_DEPTH or any(marks):
+                node = len(self.nodes)
+                self.nodes.append(Node(above.node, parent.depth + 1, tag, names, *marks))
         self._links += tag == "a"
         self._places[tag].append(len(self._stack))
-        node = len(self.nodes) - 1 if is_block else above.node
         self._stack.append(_Open(tag, node, is_block, hidden, above.linked or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
