@@ -9,7 +9,13 @@ from tests.support import data_folder, frame, values
 from touchline.operators import players
 from touchline.operators.components import connected_components
 from touchline.operators.overlap import best_overlap
-from touchline.operators.similar_names import LONG_PIECES, candidates, nearest_names, similar_names
+from touchline.operators.similar_names import (
+    LONG_PIECES,
+    candidates,
+    nearest_names,
+    shared_pieces,
+    similar_names,
+)
 from touchline.sources.dataset import Dataset
 
 
@@ -28,6 +34,7 @@ def scored_pairs():
     """All pairs between two lists of random strings, a few of them very long."""
     draw = random.Random(1)
     words = sorted({"".join(draw.choices("ab 𝒜", k=draw.randint(1, 12))) for _ in range(500)})
+    words += ["".join(draw.choices("abc", k=length // 2)) for length in range(30, 80)]
     words += ["ab " * 30, "ab " * 40, "é" * 90, "é" * 89 + "a"]
     return sorted((*pair, similarity(*pair)) for pair in product(words[::2], words[1::2]))
 
@@ -51,25 +58,29 @@ def test_the_filter_loses_no_similar_name(spark, scored_pairs, piece):
     assert values(found.drop("squad")) == expected
 
 
-def test_a_crowd_is_searched_in_stages_with_the_same_result(spark, scored_pairs):
+@pytest.mark.parametrize("crowd", [10, 1000])
+def test_a_crowd_is_searched_in_stages_with_the_same_result(spark, scored_pairs, crowd):
     best = {name: score for name, _, score in sorted(scored_pairs, key=lambda pair: pair[2])}
     expected = [pair for pair in scored_pairs if pair[2] == best[pair[0]] >= 0.5]
-    found = nearest_names(*both_sides(spark, scored_pairs), ["squad"], crowd=10)
+    found = nearest_names(*both_sides(spark, scored_pairs), ["squad"], crowd)
     assert values(found, "name", "other", "similarity") == expected
 
 
-def test_most_pairs_in_a_crowd_of_unrelated_names_are_never_measured(spark, monkeypatch):
+def test_most_pairs_in_a_crowd_of_unrelated_names_are_never_joined_or_measured(spark, monkeypatch):
     stored = Dataset(spark, data_folder("sf0.1")).read("stored_player_stats")
     names = stored.selectExpr("lower(player_name) AS name").where("length(name) BETWEEN 1 AND 64")
-    drawn, measured = random.Random(1).sample(values(names.distinct(), "name"), 2000), []
+    drawn = random.Random(1).sample(values(names.distinct(), "name"), 2000)
+    joined, measured = [], []
 
     def counting(*arguments):
+        joined.append(shared_pieces(*arguments).count())
         measured.append(candidates(*arguments).count())
         return candidates(*arguments)
 
     monkeypatch.setattr("touchline.operators.similar_names.candidates", counting)
     nearest_names(*both_sides(spark, [*zip(drawn[::2], drawn[1::2])]), ["squad"])
-    assert len(measured) == 3 and sum(measured) < 0.4 * 1000**2
+    assert len(measured) == 3 and sum(measured) < 0.25 * 1000**2
+    assert sum(joined) < 0.55 * 1000**2
 
 
 def test_only_strict_mutual_favourites_link(spark):

@@ -1,12 +1,15 @@
 """Finding the most similar names without comparing every name with every other.
 
-Similarity is 1 minus the Levenshtein distance over the longer length. The filter is that of
-Pass-Join (Li, Deng, Wang and Feng, 2011), and it loses nothing. Put a space at both ends of the
-longer name and cut it into pieces. If there are fewer edits than pieces, some piece survives in the
-other name, with at most as many edits before and after it as there are pieces before and after it.
+Similarity is 1 minus the Levenshtein distance over the longer length. A block of checked, ordinary
+size is compared directly. A crowd goes through the filter of Pass-Join (Li, Deng, Wang and Feng,
+2011), which loses nothing. Put a space at both ends of the longer name and cut it into pieces. If
+there are fewer edits than pieces, some piece survives in the other name, with exactly as many edits
+before it as there are pieces before it. The shorter name therefore knows at which lengths and
+places its letters could be such a piece, and all three are in the join key.
+
 Pieces of two letters allow just the pairs that are half alike. Longer ones allow fewer edits, but
-are shared by chance far less often. A pair that shares a piece is measured only if its letters
-allow it to beat the best match that the name has so far.
+are shared by chance far less often. A pair is measured only if its letters allow it to beat the
+best match that the name has so far.
 """
 
 from collections.abc import Sequence
@@ -21,7 +24,9 @@ from touchline.runtime import materialize
 # Names up to this length are compared inside the join, so that only true matches are shuffled.
 # Longer ones share so many pieces that it pays to compare each pair once, after the shuffle.
 SHORT_NAME = 64
-# A block with more names than this is first searched with the long pieces.
+# The keys of a name grow with the cube of its length, so longer ones are joined on letters alone.
+KEYED_LENGTH = 32
+# A block with more names than this is a crowd, which is first searched with the long pieces.
 CROWD = 500
 LONG_PIECES = (5, 3)
 HALF_ALIKE = 0.5
@@ -48,60 +53,96 @@ def _fewest_edits() -> Column:
     return F.greatest("name_length", "other_length") - matches
 
 
-def _pieces(names: DataFrame, column: str, piece: int) -> DataFrame:
-    padded = F.concat(F.lit(" "), column, F.lit(" "))
-    return (
-        names.withColumn(f"{column}_length", F.length(column))
-        .withColumn(f"{column}_bits", _letter_bits(column))
-        .withColumn(f"{column}_at", F.explode(F.sequence(F.lit(0), f"{column}_length")))
-        .withColumn("letters", F.substring(padded, F.col(f"{column}_at") + 1, piece))
-        .where(F.col(f"{column}_at") + piece <= F.col(f"{column}_length") + 2)
+def _described(names: DataFrame, column: str, block: Sequence[str]) -> DataFrame:
+    # Names are few bytes but much work, so their size must not decide the number of tasks.
+    tasks = names.sparkSession.sparkContext.defaultParallelism
+    return names.repartition(tasks, *block, column).withColumns(
+        {f"{column}_length": F.length(column), f"{column}_bits": _letter_bits(column)}
     )
 
 
-def _survives(longer: str, shorter: str, piece: int) -> Column:
-    length, at = F.col(f"{longer}_length"), F.col(f"{longer}_at")
-    missing = length - F.col(f"{shorter}_length")
-    shift = F.col(f"{shorter}_at") - at
-    return (
-        (missing >= 0)
-        & (at % piece == 0)
-        & (piece * F.abs(shift) <= at)
-        & (piece * F.abs(shift + missing) <= length + 2 - piece - at)
-    )
+def _last_piece(length: Column, piece: int) -> Column:
+    return F.floor((length + 2) / piece) - 1
 
 
-def candidates(names: DataFrame, others: DataFrame, block: Sequence[str], piece: int) -> DataFrame:
-    """The pairs worth measuring, once per surviving piece, with the edits that are ``allowed``.
+def _allowed(rows: DataFrame, length: Column, piece: int = 2) -> Column:
+    """As many edits as the rows' ``floor`` leaves room for; without one, fewer than the pieces."""
+    if "floor" in rows.columns:
+        return F.floor((1 - F.col("floor")) * length + 1e-9)
+    return _last_piece(length, piece)
 
-    These are fewer than the pieces or, if ``names`` has a ``floor``, as many as that similarity
-    leaves room for.
-    """
-    length = F.greatest("name_length", "other_length")
-    allowed = F.floor((length + 2) / piece) - 1
-    if "floor" in names.columns:
-        allowed = F.floor((1 - F.col("floor")) * length + 1e-9)
-    # Names are few bytes but much work, so their size must not decide the number of tasks.
-    tasks = names.sparkSession.sparkContext.defaultParallelism
-    return (
-        _pieces(names.repartition(tasks, *block, "name"), "name", piece)
-        .join(_pieces(others, "other", piece), [*block, "letters"])
-        .where(_fewest_edits() <= allowed)
-        .where(_survives("name", "other", piece) | _survives("other", "name", piece))
-        .withColumns({"length": length, "allowed": allowed.cast("int")})
+
+def _can_survive(rows: DataFrame, length: Column, number: Column, side: str, piece: int) -> Column:
+    """Whether that piece of a name of that length can be the letters at a shorter side's place."""
+    edits = F.least(_allowed(rows, length, piece), _last_piece(length, piece))
+    missing, shift = length - F.col(f"{side}_length"), F.col(f"{side}_at") - number * piece
+    # Of two names with equal length, ``name`` is the one that is cut.
+    is_shorter = missing > 0 if side == "name" else missing >= 0
+    return is_shorter & (F.abs(shift) <= number) & (F.abs(shift + missing) <= edits - number)
+
+
+def _keyed(names: DataFrame, side: str, block: Sequence[str], piece: int) -> DataFrame:
+    """A row for each piece of a name, and for each piece of a longer name that it may hold."""
+    length, at = F.col(f"{side}_length"), F.col(f"{side}_at")
+    band, number, open_band = F.col("band"), F.col("number"), F.lit(KEYED_LENGTH + 1)
+    runs = (
+        _described(names, side, block)
+        .withColumn(f"{side}_at", F.explode(F.sequence(F.lit(0), length)))
+        .where(at + piece <= length + 2)
+        .withColumn("letters", F.substring(F.concat(F.lit(" "), side, F.lit(" ")), at + 1, piece))
     )
+    own = (
+        runs.where((at % piece == 0) & (at <= piece * _allowed(names, length, piece)))
+        .withColumn("band", F.least(length, open_band))
+        .withColumn("number", F.when(band < open_band, F.floor(at / piece)).otherwise(0))
+        .withColumn("name_is_cut", F.lit(side == "name"))
+    )
+    bands = F.sequence(F.least(length, open_band), F.least(2 * length, open_band))
+    last = F.when(band < open_band, _last_piece(band, piece)).otherwise(0)
+    held = (
+        runs.withColumn("band", F.explode(bands))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), last)))
+        .where((band == open_band) | _can_survive(names, band, number, side, piece))
+        .withColumn("name_is_cut", F.lit(side != "name"))
+    )
+    return own.unionByName(held)
 
 
-def similar_names(
+def shared_pieces(
     names: DataFrame, others: DataFrame, block: Sequence[str], piece: int
 ) -> DataFrame:
-    """Each non-empty ``name`` with every ``other`` of its block at fewer edits than pieces."""
-    columns = [*names.columns, *(column for column in others.columns if column not in block)]
+    """The pairs that agree on the letters, the place and the name length of a piece."""
+    key = [*block, "letters", "band", "number", "name_is_cut"]
+    return _keyed(names, "name", block, piece).join(_keyed(others, "other", block, piece), key)
+
+
+def _promising(pairs: DataFrame, piece: int = 2) -> DataFrame:
+    """The pairs whose letters do not rule them out, with the edits that are ``allowed``."""
+    length = F.greatest("name_length", "other_length")
+    allowed = _allowed(pairs, length, piece).cast("int")
+    possible = pairs.where(_fewest_edits() <= allowed)
+    return possible.withColumns({"length": length, "allowed": allowed})
+
+
+def candidates(names: DataFrame, others: DataFrame, block: Sequence[str], piece: int) -> DataFrame:
+    """The pairs worth measuring, once per surviving piece."""
+
+    def survives(longer: str, shorter: str) -> Column:
+        number = F.col(f"{longer}_at") / piece
+        return _can_survive(names, F.col(f"{longer}_length"), number, shorter, piece)
+
+    in_reach = F.when(F.col("name_is_cut"), survives("name", "other"))
+    pairs = _promising(shared_pieces(names, others, block, piece), piece)
+    return pairs.where(in_reach.otherwise(survives("other", "name")))
+
+
+def _measured(pairs: DataFrame, names: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct pairs within their allowed edits: both sides' columns and the ``similarity``."""
+    columns = [*dict.fromkeys([*names.columns, *others.columns])]
     # Given a bound, only a band of the table is filled, and a greater distance comes out as -1.
     distance = F.expr("levenshtein(name, other, allowed)")
     return (
-        candidates(names, others, block, piece)
-        .where((F.col("length") > SHORT_NAME) | (distance >= 0))
+        pairs.where((F.col("length") > SHORT_NAME) | (distance >= 0))
         .groupBy(columns)
         .agg(F.max("length").alias("length"), F.max("allowed").alias("allowed"))
         .where(distance >= 0)
@@ -109,6 +150,19 @@ def similar_names(
     )
 
 
+def similar_names(
+    names: DataFrame, others: DataFrame, block: Sequence[str], piece: int
+) -> DataFrame:
+    """Each non-empty ``name`` with every ``other`` of its block at fewer edits than pieces."""
+    return _measured(candidates(names, others, block, piece), names, others)
+
+
+def _compared_directly(names: DataFrame, others: DataFrame, block: Sequence[str]) -> DataFrame:
+    """As ``similar_names`` with pieces of two, for blocks that are known to have few ``others``."""
+    pairs = _described(names, "name", block).join(_described(others, "other", block), [*block])
+    return _measured(_promising(pairs), names, others)
+
+
 def _nearest_overlooked(piece: int) -> Column:
     """The highest similarity to ``name`` that a search with long pieces can fail to report."""
     edits = F.floor((F.length("name") + 2) / piece)
@@ -128,17 +182,23 @@ def nearest_names(
     seeker = [*block, "name"]
     closeness = F.rank().over(Window.partitionBy(seeker).orderBy(F.desc("similarity")))
 
-    def nearest(seekers: DataFrame, offered: DataFrame, piece: int) -> DataFrame:
-        ranked = similar_names(seekers, offered, block, piece).withColumn("closeness", closeness)
+    def nearest(similar: DataFrame) -> DataFrame:
+        ranked = similar.withColumn("closeness", closeness)
         return ranked.where(F.col("closeness") == 1).drop("closeness", "floor")
 
-    _, crowded = split_by_size(others, block, crowd)
-    names, found = names.withColumn("floor", F.lit(HALF_ALIKE)), []
-    for piece in () if crowded is None else LONG_PIECES:
+    ordinary, crowded = split_by_size(others, block, crowd)
+    found = [nearest(_compared_directly(names, ordinary, block))]
+    if crowded is None:
+        return found[0]
+    crowded = materialize(crowded)
+    names = materialize(names.join(crowded.select(*block).distinct(), [*block], "left_semi"))
+    names = names.withColumn("floor", F.lit(HALF_ALIKE))
+    for piece in LONG_PIECES:
         is_certain = F.col("similarity") > _nearest_overlooked(piece)
-        best = materialize(nearest(names, crowded, piece))
+        best = materialize(nearest(similar_names(names, crowded, block, piece)))
         found.append(best.where(is_certain))
         floors = best.groupBy(seeker).agg(F.max("similarity").alias("floor"))
         unsure = names.drop("floor").join(found[-1], seeker, "left_anti")
-        names = unsure.join(floors, seeker, "left").fillna(HALF_ALIKE, "floor")
-    return reduce(DataFrame.unionByName, found, nearest(names, others, piece=2))
+        names = materialize(unsure.join(floors, seeker, "left").fillna(HALF_ALIKE, "floor"))
+    found.append(nearest(similar_names(names, crowded, block, piece=2)))
+    return reduce(DataFrame.unionByName, found)
