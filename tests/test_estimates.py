@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, frame, values
 from touchline.models.cells import plan_cells
-from touchline.models.neighbours import related_articles
+from touchline.models.neighbours import clump_members, related_articles
+from touchline.models.signatures import plan_signatures
 from touchline.models.styles import RATES, style_clusters
 from touchline.operators.feed_profile import approximate_volume
 from touchline.operators.match_detail import QUANTILES, metric_percentiles
@@ -121,3 +122,34 @@ def test_a_hundred_times_the_articles_cost_each_a_few_times_the_copies():
     small, large = (plan_cells(count, 1024, 0.6, 0.95) for count in (10_000, 1_000_000))
     assert large.copies < 7 * small.copies
     assert 1_000_000 / large.directions**large.sets <= 1024
+
+
+def test_signatures_join_pairs_at_the_bound_and_leave_strangers_alone():
+    axes, _ = np.linalg.qr(np.random.default_rng(3).standard_normal((1200, 1200)))
+    one, noise = axes.reshape(2, 600, -1)
+    signatures = plan_signatures(0.6, 0.999)
+    vectors = np.concatenate([one, 0.6 * one[:500] + 0.8 * noise[:500]])
+    first = signatures.clumps(signatures.of(vectors))
+    assert (first[600:] == np.arange(500)).mean() >= 0.99
+    assert (first[500:600] == -1).all()
+
+
+def test_a_vector_travels_once_to_its_partner_and_not_at_all_without_one(spark, monkeypatch):
+    stories, noise = np.random.default_rng(4).standard_normal((2, 300, 512))
+    vectors = np.concatenate([stories, stories[:100] + 0.3 * noise[:100]]).astype(np.float32)
+    vectors, fetched = dict(enumerate(vectors.tolist())), []
+
+    def recording(*arguments):
+        members = clump_members(*arguments)
+        fetched.extend(values(members, "src_order"))
+        return members
+
+    monkeypatch.setattr("touchline.models.neighbours.clump_members", recording)
+    rows = ({"src_order": key, "embedding": vector} for key, vector in vectors.items())
+    found = related_articles(frame(spark, "news_feed", *rows), size=512)
+    assert_finds_the_true_neighbours(found, vectors)
+    assert fetched == [*range(100), *range(300, 400)]
+
+
+def test_no_articles_have_no_related_ones(spark):
+    assert related_articles(frame(spark, "news_feed")).count() == 0

@@ -1,7 +1,13 @@
 """The closest other articles by cosine similarity of their embeddings.
 
-Articles are only compared within the random ``Cells`` that they share, whose number grows with
-the articles. An overfull cell is cut into tiles, and a tile passes on only each article's best few.
+1. Articles meet in the random ``Cells`` that they share. Each lies in many cells, more as the
+   articles grow, so only its id and a signature of 64 bytes are sent there.
+2. Within a cell, the articles with close signatures form a *clump*, named after its first article.
+   The same story forms in many cells, and clumps of the same name are merged.
+3. Whole vectors are fetched once for each clump and compared exactly. How often a vector travels
+   thus depends on the size of its story, not on that of the table.
+
+An overfull cell or clump is cut into tiles, and a tile passes on only a few rows for each article.
 """
 
 from collections.abc import Iterator
@@ -14,22 +20,32 @@ from pyspark.sql import functions as F
 
 from touchline.functions.payloads import EMBEDDING_SIZE, is_embedding
 from touchline.models.cells import Cells, plan_cells
+from touchline.models.signatures import Signatures, plan_signatures
 from touchline.operators.ranking import top_places
 from touchline.runtime import materialize, runs_in_tasks
 
-_PLACED = "src_order bigint, vector binary, cells array<bigint>"
+# The share of the allowed misses that signatures may cause. The rest is left to the cells.
+SIGNATURE_MISSES = 0.02
+
+_PLACED = "src_order bigint, vector binary, signature binary, cells array<bigint>"
+_CLUMPS = "clump struct<first: bigint, strips: bigint, low: bigint, high: bigint>, src_order bigint"
+_TILE = ["group", "strips", "low", "high"]
 _PAIRS = "src_order bigint, related_src_order bigint, similarity double"
 
 
 @runs_in_tasks
-def _place(cells: Cells, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place(
+    cells: Cells, signatures: Signatures, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = batch["embedding"].flatten().to_numpy().reshape(-1, size)
+        vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+        directions = _unit(vectors).astype(np.float32)
         yield pa.record_batch(
             {
                 "src_order": batch["src_order"],
                 "vector": [vector.tobytes() for vector in vectors],
-                "cells": list(cells.of(_unit(vectors).astype(np.float32))),
+                "signature": signatures.of(directions),
+                "cells": list(cells.of(directions)),
             }
         )
 
@@ -39,6 +55,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
+def _clumps_in_tile(tile: pa.Table, signatures: Signatures) -> pa.Table:
+    tile = tile.sort_by("src_order")
+    first = signatures.clumps(tile["signature"].to_pylist())
+    members = tile.append_column("first", [tile["src_order"].to_numpy()[first]])
+    names = members.select(["first", "strips", "low", "high"]).to_struct_array()
+    return pa.table({"clump": names, "src_order": members["src_order"]}).filter(first >= 0)
+
+
 def _closest_in_tile(tile: pa.Table, count: int, least: float) -> pa.Table:
     tile = tile.sort_by("src_order")
     ids = tile["src_order"].to_numpy()
@@ -57,20 +81,30 @@ def _closest_in_tile(tile: pa.Table, count: int, least: float) -> pa.Table:
     return pa.concat_tables(found)
 
 
-def _tiles(placed: DataFrame, per_tile: int) -> DataFrame:
-    """Copy the vectors to their cells. Any two strips of an overfull cell form a tile."""
-    members = placed.select("src_order", "vector", F.explode("cells").alias("cell"))
+def _tiles(members: DataFrame, per_tile: int) -> DataFrame:
+    """Deal each ``group`` to tiles. Any two strips of an overfull group form a tile."""
     strips = F.ceil(F.count("*") / per_tile).alias("strips")
-    overfull = materialize(members.groupBy("cell").agg(strips).where(F.col("strips") > 1))
+    overfull = materialize(members.groupBy("group").agg(strips).where(F.col("strips") > 1))
     return (
-        members.join(overfull, "cell", "left")
+        members.join(overfull, "group", "left")
         .fillna(1, "strips")
-        .withColumn("own", F.pmod(F.xxhash64("src_order"), "strips"))
+        .withColumn("own", F.pmod(F.xxhash64("strips", "src_order"), "strips"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
         .where((F.col("strips") == 1) | (F.col("own") != F.col("other")))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .select("cell", "low", "high", "src_order", "vector")
+        .drop("own", "other")
+    )
+
+
+def clump_members(placed: DataFrame, signatures: Signatures, per_tile: int) -> DataFrame:
+    """``src_order`` and ``group`` of each article, once for every distinct clump that it is in."""
+    in_cells = placed.select("src_order", "signature", F.explode("cells").alias("group"))
+    clumps = (
+        _tiles(in_cells, per_tile)
+        .groupBy(_TILE)
+        .applyInArrow(lambda tile: _clumps_in_tile(tile, signatures), _CLUMPS)
     )
+    return materialize(clumps.select("src_order", F.xxhash64("clump").alias("group")).distinct())
 
 
 def related_articles(
@@ -100,12 +134,15 @@ def related_articles(
     firsts = leading.where(F.col("place") <= count).withColumnRenamed("src_order", "related")
     surplus = copies.join(leading, "src_order", "left_anti").join(firsts, "digest")
 
-    cells = plan_cells(leading.count(), per_tile // 2, least, recall)
+    screened_out = SIGNATURE_MISSES * (1 - recall)
+    signatures = plan_signatures(least, 1 - screened_out)
+    cells = plan_cells(leading.count(), per_tile // 2, least, recall + screened_out)
     searched = articles.join(leading, "src_order", "left_semi").drop("digest")
-    placed = materialize(searched.mapInArrow(partial(_place, cells, size), _PLACED))
+    placed = materialize(searched.mapInArrow(partial(_place, cells, signatures), _PLACED))
     found = (
-        _tiles(placed, per_tile)
-        .groupBy("cell", "low", "high")
+        _tiles(clump_members(placed, signatures, per_tile), per_tile)
+        .join(placed.select("src_order", "vector"), "src_order")
+        .groupBy(_TILE)
         .applyInArrow(lambda tile: _closest_in_tile(tile, count, least), _PAIRS)
         .groupBy("src_order", "related_src_order")
         .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
