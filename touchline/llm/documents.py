@@ -11,7 +11,10 @@ from touchline.llm.steps import by_size, small_batches
 from touchline.runtime import apply_defaults
 
 # A batch is held several times over on its way to a worker, so those of texts are kept small.
-TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+TEXT_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 DOC = "doc struct<doc_id: long, version: int>"
 SPANS = "array<struct<start: int, end: int>>"

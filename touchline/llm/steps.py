@@ -17,7 +17,7 @@ BROADCAST_ROWS = 1_000_000
 # other key thus holds less than one HOT_KEYS-th of the rows, and is left to adaptive execution.
 HOT_ROWS = 200
 HOT_KEYS = 512
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
