@@ -9,7 +9,7 @@ from tests.llm.corpus import classes, documents, edited, in_order, prose, shingl
 from touchline.llm import clusters, collisions, steps
 from touchline.llm.alignment import aligns, matches_in_band
 from touchline.llm.near_dedup import OrderMinHash, drop_near_duplicates, near_duplicate_classes
-from touchline.llm.shingles import shingle_hashes, words_of
+from touchline.llm.shingles import WORD, shingle_hashes, words_of
 
 
 def common_subsequence(one, other):
@@ -97,3 +97,9 @@ def test_components_are_the_same_in_one_task_and_across_the_cluster(spark, monke
     labels = dict(clusters.components(links).collect())
     assert [labels[node] == labels[nodes[0]] for node in nodes] == [True, False] * 6
     assert len(set(labels.values())) == 2
+
+
+def test_words_are_the_matches_of_the_word_pattern_in_every_script():
+    every_character = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for text in ("", "a".join(every_character), "ΟΔΟΣ.Α Σ'Σ İ_x—É"):
+        assert words_of(text) == [word.lower().encode() for word in WORD.findall(text)]

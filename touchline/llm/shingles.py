@@ -12,6 +12,8 @@ from touchline.llm.steps import bounds_of, ranges
 
 WORD = re.compile(r"[^\W_]+")
 
+_OTHER_GAP = re.compile(r"[^\x00-\x7f\w]")
+_ASCII_GAPS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -29,8 +31,9 @@ def multipliers(count: int) -> np.ndarray:
 
 
 def words_of(text: str) -> list[bytes]:
-    """One word for each match of ``WORD``."""
-    return " ".join(WORD.findall(text)).lower().encode().split()
+    """One word for each match of ``WORD``. Blanking the gaps is faster than matching the words."""
+    spaced = _OTHER_GAP.sub(" ", text).encode().translate(_ASCII_GAPS)
+    return spaced.decode().lower().encode().split()
 
 
 def shingle_hashes(texts: list[list[bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
