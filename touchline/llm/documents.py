@@ -16,7 +16,7 @@ TEXT_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
-DOC = "doc struct<doc_id: long, version: int>"
+DOC = "doc struct<doc_id: long, version: long>"
 SPANS = "array<struct<start: int, end: int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -27,13 +27,13 @@ def whole_text(column: str = "text") -> Column:
 
 
 def identity() -> Column:
-    """The key by which decisions find their rows: the id and a checksum of the text.
+    """The key by which decisions find their rows: the id and a 64-bit checksum of the text.
 
     Structs with a null field are equal, so rows without an id join like any other. Repeated rows
     share a key, and different texts under one id do not.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.hash(F.col("text").cast("string")).alias("version"))
+    return F.struct(doc_id, F.xxhash64(F.col("text").cast("string")).alias("version"))
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ _STRETCH = 1 << 15
 
 # Where a suffix starts, and the columns of its context at which its windows start.
 _PLACE = np.dtype(
-    [("doc_id", ">i8"), ("start", ">i4"), ("version", ">i4"), ("first", ">i2"), ("last", ">i2")]
+    [("doc_id", ">i8"), ("start", ">i4"), ("version", ">i8"), ("first", ">i2"), ("last", ">i2")]
 )
 _TIE_BREAK_BYTES = 12
 
@@ -215,7 +215,7 @@ def _sort_bucket(windows: Windows, splitters: np.ndarray, parcels: pa.Table) ->
 
     def spans(rows: np.ndarray, first: np.ndarray, last: np.ndarray, window: pa.Array) -> pa.Table:
         own = places[rows]
-        ids = [own["doc_id"].astype(np.int64), own["version"].astype(np.int32)]
+        ids = [own["doc_id"].astype(np.int64), own["version"].astype(np.int64)]
         origin = own["start"] - windows.reach
         start, end = (origin + np.stack([first, last + windows.length])).astype(np.int32)
         doc = pa.StructArray.from_arrays(ids, ["doc_id", "version"])
