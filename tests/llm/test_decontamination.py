@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.corpus import cluttered, documents, edited, in_order, prose, shingles, stated
 from tests.support import assert_same_rows, data_folder
-from touchline.llm import jobs, statements
+from touchline.llm import jobs, statements, steps
 from touchline.llm.decontamination import contained_items, drop_contaminated
 
 TEMPLATE = "which of the following statements about this passage is true"
@@ -45,6 +45,13 @@ def test_the_search_finds_what_all_pairs_find(spark, expected):
     assert {(-7, 14, 1.0), (-8, 14, 0.8), (None, 21, 1.0), (-4, None, 1.0)} <= expected
 
 
+def test_a_long_benchmark_with_hot_items_gives_the_same_pairs(spark, expected, monkeypatch):
+    for name, value in {"BROADCAST_ROWS": 0, "HOT_ROWS": 1, "SIEVE_WORDS": 16}.items():
+        monkeypatch.setattr(steps, name, value)
+    found = contained_items(documents(spark, DOCS), items(spark, ITEMS)).collect()
+    assert in_order(found) == in_order(expected)
+
+
 def test_clean_documents_stay_with_all_their_columns(spark, expected):
     docs, leaked = documents(spark, DOCS), {doc_id for doc_id, _, _ in expected}
     clean = [row for row in docs.collect() if row.doc_id not in leaked]

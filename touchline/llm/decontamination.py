@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.documents import texts, whole_text, without
-from touchline.llm.steps import by_size, join_salted, keep, scratch
+from touchline.llm.steps import (
+    by_size,
+    join_counted,
+    join_hashes,
+    join_salted,
+    keep,
+    scratch,
+    sifted,
+)
 from touchline.runtime import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -52,7 +60,8 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
     out of the sketches, where they would pair many documents with many items.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    items = items.select(F.struct("item_id", F.hash("text").alias("version")).alias("item"), "text")
+    version = F.xxhash64("text").alias("version")
+    items = items.select(F.struct("item_id", version).alias("item"), "text")
     own_width = F.least(F.size("words"), F.lit(width)).alias("width")
     runs = _with_words(items, width - 1).select("item", own_width, _shingle(width).alias("run"))
     shingles = materialize(runs.select("item", "width", "run.*").distinct())
@@ -92,7 +101,7 @@ def _candidates(rows: DataFrame, sketches: DataFrame, partitions: list[Row]) ->
 
     widths = sorted({bounds.width for bounds in partitions})
     hashes = _with_words(rows, 0).select("doc", F.inline(F.array(*map(sketched, widths))))
-    hits = hashes.where(F.col("hash") <= F.col("ceiling")).join(by_size(sketches), "hash")
+    hits = join_hashes(hashes.where(F.col("hash") <= F.col("ceiling")), sketches, "hash", ["doc"])
     counted = hits.groupBy("doc", "item", "hits").agg(F.count_distinct("hash").alias("found"))
     return counted.where(F.col("found") >= F.col("hits")).select("doc", "item")
 
@@ -113,9 +122,8 @@ def _contained(docs: DataFrame, benchmark: DataFrame, threshold: float, width: i
         suspects = rows.join(by_size(candidates.select("doc").distinct()), "doc", "left_semi")
         runs = F.array(*map(_shingle, sorted({bounds.width for bounds in partitions})))
         spelled = _with_words(suspects, 0).select("doc", F.inline(runs))
-        known = by_size(shingles.select("hash").distinct())
-        present = spelled.join(known, "hash", "left_semi").select("doc", "shingle").distinct()
-        asked = candidates.join(shingles.hint("merge"), "item")
+        present = sifted(spelled, shingles, "hash").select("doc", "shingle").distinct()
+        asked = join_counted(candidates, shingles, "item", ["doc"])
         found = asked.join(present.hint("merge"), ["doc", "shingle"], "left_semi")
         share = (F.count("*") / F.first("size")).alias("containment")
         verified = found.groupBy("doc", "item").agg(share).where(F.col("containment") >= threshold)

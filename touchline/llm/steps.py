@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.runtime import new_folder, temporary_steps
+from touchline.runtime import materialize, new_folder, temporary_steps
 
 # The most rows, of a few fixed-width columns, that are broadcast.
 BROADCAST_ROWS = 1_000_000
@@ -18,6 +18,8 @@ BROADCAST_ROWS = 1_000_000
 HOT_ROWS = 200
 HOT_KEYS = 512
 BATCH_BYTES = 1 << 20
+# The 64-bit words of a Bloom filter. With ten million keys, one other hash in twenty passes.
+SIEVE_WORDS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -47,24 +49,61 @@ def by_size(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "merge")
 
 
-def join_salted(
-    rows: DataFrame, table: DataFrame, key: str, spread: list[str], how: str = "inner"
+def _salted(
+    rows: DataFrame, table: DataFrame, counts: DataFrame, key: str, spread: list[str], how: str
 ) -> DataFrame:
-    """Join ``rows`` to a written ``table`` with one row per key, whose ``n`` counts the key's rows.
-
-    The rows of a hot key are dealt over all partitions by their ``spread`` columns.
-    """
-    hottest = table.where(F.col("n") > HOT_ROWS).orderBy(F.desc("n")).limit(HOT_KEYS)
-    hot_keys = [row[key] for row in hottest.select(key).collect()]
-    if not hot_keys:
+    """Keys of any type are recognised by their hashes; a clash only salts one key more."""
+    hottest = counts.where(F.col("n") > HOT_ROWS).orderBy(F.desc("n")).limit(HOT_KEYS)
+    hot_hashes = [row[0] for row in hottest.select(F.xxhash64(key)).collect()]
+    if not hot_hashes:
         return rows.join(table.hint("merge"), key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(hot_keys), partitions).otherwise(1)
+    salts = F.when(F.xxhash64(key).isin(hot_hashes), partitions).otherwise(1)
     dealt = rows.withColumn("salt", F.pmod(F.hash(*spread), salts))
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint("merge"), [key, "salt"], how).drop("salt")
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, spread: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a written ``table`` with one row per key, whose ``n`` counts the key's rows.
+
+    The rows of a hot key are dealt over all partitions by their ``spread`` columns. The key must
+    have the same type on both sides.
+    """
+    return _salted(rows, table, table, key, spread, how)
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, spread: list[str]) -> DataFrame:
+    """A salted inner join that counts the written ``rows`` itself. The table may repeat a key."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("n"))
+    return _salted(rows, table, counts, key, spread, "inner")
+
+
+def sifted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """All rows whose 64-bit hash ``key`` is in the table, and few others, without a shuffle.
+
+    The table becomes a blocked Bloom filter, of at most ``SIEVE_WORDS`` rows however long it is.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS))
+    places = (f"int(shiftright({key}, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = table.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def join_hashes(rows: DataFrame, table: DataFrame, key: str, spread: list[str]) -> DataFrame:
+    """Inner join on a hash that few ``rows`` share with a written table of narrow rows.
+
+    A short table is broadcast. Otherwise only the ``sifted`` rows are shuffled.
+    """
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    return join_counted(materialize(sifted(rows, table, key)), table, key, spread)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread: list[str], how: str = "inner"
 ) -> DataFrame:
