@@ -31,10 +31,11 @@ def _run_keys(words: list[list[bytes]], length: int) -> tuple[np.ndarray, np.nda
 def _post(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         keys, counts = _run_keys([*map(words_of, batch["text"].to_pylist())], length)
-        ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+        rows = np.repeat(np.arange(len(batch)), counts)
         new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
-        yield pa.record_batch({"doc_id": ids[new], "bucket": keys[new].view(np.int64)})
+        new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+        docs = batch["doc"].take(pa.array(rows[new]))
+        yield pa.record_batch({"doc": docs, "bucket": keys[new].view(np.int64)})
 
 
 def _spell_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,13 +73,12 @@ def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
 
     ``rows`` are ``texts``; those without an id take no part. To be called within ``scratch``.
     """
-    rows = rows.where(F.col("doc_id").isNotNull()).select("doc", "doc_id", "text")
-    posted = rows.drop("doc").mapInArrow(partial(_post, length), "doc_id long, bucket long")
-    postings = materialize(posted)
-    in_several = (F.min("doc_id") < F.max("doc_id")).alias("shared")
+    rows = rows.where(F.col("doc_id").isNotNull()).select("doc", "text")
+    postings = materialize(rows.mapInArrow(partial(_post, length), f"{DOC}, bucket long"))
+    in_several = (F.min("doc.doc_id") < F.max("doc.doc_id")).alias("shared")
     buckets = postings.groupBy("bucket").agg(in_several, F.count("*").alias("n")).where("shared")
-    colliding = join_salted(postings, materialize(buckets), "bucket", ["doc_id"])
-    wanted = materialize(colliding.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets")))
+    colliding = join_salted(postings, materialize(buckets), "bucket", ["doc"])
+    wanted = materialize(colliding.groupBy("doc").agg(F.collect_set("bucket").alias("buckets")))
     schema = f"{DOC}, run binary, start int, end int"
-    runs = join_few(rows, wanted, "doc_id").mapInArrow(partial(_spell_out, length), schema)
+    runs = join_few(rows, wanted, "doc").mapInArrow(partial(_spell_out, length), schema)
     return later_occurrences(materialize(runs), "run")
