@@ -6,6 +6,7 @@ from tests.llm.corpus import classes, documents, edited, in_order, prose, shingl
 from tests.support import data_folder
 from touchline.llm import jobs
 from touchline.llm.paragraph_dedup import ParagraphMinHash, remove_repeated_paragraphs, tune_bands
+from touchline.llm.shingles import WORD, word_spans
 
 
 def test_bands_are_as_long_as_the_recall_allows():
@@ -15,6 +16,12 @@ def test_bands_are_as_long_as_the_recall_allows():
         tune_bands(0.1, 0.99, 8)
 
 
+@pytest.mark.parametrize("text", ["", " _ ", "a", "İs é🙂x_y—٣ 字\u00a0e\u0301 end"])
+def test_word_spans_are_the_bytes_of_the_words(text):
+    found = [text.encode()[start:end].decode() for start, end in word_spans(text)]
+    assert found == WORD.findall(text)
+
+
 def test_removals_equal_brute_force(spark):
     lines = {
         (doc_id, line): edited(prose((doc_id + line) % 9, 70), (doc_id, line), doc_id * line % 4)
@@ -41,6 +48,7 @@ def test_passages_and_odd_rows(spark):
         (3, f"{line}\nAll rights reserved\n\n{line}"): (f"{line}\nAll rights reserved\n", 1, 0),
         (4, f"{line}!"): ("", 1, 0),
         (5, f"{long} {broken} end"): (f"{long}  end", 0, 1),
+        (5, f"{prose(5, 90)} {passage} too"): (f"{prose(5, 90)}  too", 0, 1),
     }
     same = [(1, f"{a} {passage} {b} {short}\nAll rights reserved"), (6, None), (7, "")]
     same += [(None, f"{line}\n{passage}"), (8, prose(8, 90)), (8, prose(8, 90))]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from touchline.llm.documents import DOC
-from touchline.llm.shingles import WORD, shingle_hashes, sliding_minimum, words_of
+from touchline.llm.shingles import shingle_hashes, sliding_minimum, word_spans, words_of
 from touchline.llm.steps import bounds_of, join_few, join_salted, ranges, small_batches
 from touchline.runtime import materialize
 
@@ -47,9 +47,7 @@ def _spell_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         rows, digests, spans = [], [], []
         for row, own in enumerate(np.split(keys.view(np.int64), bounds_of(counts)[1:-1])):
             firsts = np.flatnonzero(np.isin(own, batch["buckets"][row].values.to_numpy()))
-            places = np.array([word.span() for word in WORD.finditer(texts[row])], int)
-            encoded = np.frombuffer(texts[row].encode() + b" ", np.uint8)
-            places = np.flatnonzero(encoded & 0xC0 != 0x80)[places.reshape(-1, 2)]
+            places = word_spans(texts[row])
             spans.append([places[firsts, 0], places[firsts + length - 1, 1]])
             runs = (words[row][first : first + length] for first in firsts.tolist())
             digests += [xxh3_128_digest(b" ".join(run)) for run in runs]

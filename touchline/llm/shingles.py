@@ -36,6 +36,13 @@ def words_of(text: str) -> list[bytes]:
     return spaced.decode().lower().encode().split()
 
 
+def word_spans(text: str) -> np.ndarray:
+    """The start and end of each of the ``words_of`` a text, as offsets into its UTF-8 bytes."""
+    spaced = _OTHER_GAP.sub(lambda gap: " " * len(gap[0].encode()), text)
+    in_word = np.frombuffer(spaced.encode().translate(_ASCII_GAPS), np.uint8) != 32
+    return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+
+
 def shingle_hashes(texts: list[list[bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``width`` words in text order, and the offsets of each text's.
 
