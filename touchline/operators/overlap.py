@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.ranking import keep_first
-from touchline.runtime import materialize
+from touchline.runtime import SKEW_SETTINGS, apply_defaults, materialize
 
 
 def best_overlap(seekers: DataFrame, candidates: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -19,13 +19,15 @@ def best_overlap(seekers: DataFrame, candidates: DataFrame, group: Sequence[str]
     meets only the holders of its rarest member. If the best of those shares all but k members,
     whoever is as good must hold one of the k + 1 rarest, so only those are followed up.
     """
+    # One large group makes its members hot keys. Joins of written tables can be split on them.
+    apply_defaults(seekers.sparkSession, SKEW_SETTINGS)
     seeker_key = [*group, "members"]
     holders = materialize(
         candidates.groupBy(*group, F.col("members").alias("held"))
         .agg(F.min("name").alias("best"))
         .withColumn("member", F.explode("held"))
     )
-    rarity = holders.groupBy(*group, "member").count()
+    rarity = materialize(holders.groupBy(*group, "member").count())
     own = Window.partitionBy(*seeker_key)
     probes = materialize(
         seekers.select(seeker_key)
