@@ -1,5 +1,7 @@
 """Repeated paragraphs and pasted passages go, and their first occurrences stay."""
 
+import random
+
 import pytest
 
 from tests.llm.corpus import classes, documents, edited, in_order, prose, shingles, stated
@@ -59,6 +61,32 @@ def test_passages_and_odd_rows(spark):
     assert in_order(found) == in_order(expected)
 
 
+def test_a_passage_of_long_and_short_lines_goes_whole(spark):
+    passage = "\n".join(prose(("line", n), size) for n, size in enumerate([8, 4, 22, 3, 21, 6]))
+    head, own, line = passage.rsplit("\n", 1)[0], prose("own", 6), prose("one line", 60)
+    rows = [(1, passage), (2, passage), (3, f"{own} {passage} after"), (4, f"my own {head}\nend")]
+    rows += [(5, line), (6, f"{line}\nend")]
+    found = remove_repeated_paragraphs(documents(spark, rows)).orderBy("doc_id").collect()
+    expected = [passage, "", f"{own}  after", "my own \nend", line, "end"]
+    assert [row.text for row in found] == expected
+    assert [row.n_removed_passages for row in found] == [0, 1, 1, 1, 0, 0]
+
+
+def test_overlapping_excerpts_equal_brute_force(spark):
+    source, draw = prose("source", 1500).split(), random.Random(0)
+    rows, expected, seen = [], [], set()
+    for doc_id in range(60):
+        start = draw.randrange(1400)
+        words = source[start : start + draw.randint(45, 160)]
+        runs = shingles(" ".join(words), 50)
+        gone = {n + step for n, run in enumerate(runs) if run in seen for step in range(50)}
+        seen.update(runs)
+        rows.append((doc_id, "\n".join(words)))
+        expected.append([word for n, word in enumerate(words) if n not in gone])
+    found = remove_repeated_paragraphs(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text.split() for row in found] == expected
+
+
 def test_no_documents(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).isEmpty()
 

@@ -1,17 +1,21 @@
 """Removing repeated text inside documents, by MinHash banding of their paragraphs."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.collisions import Likeness, similar_parts
-from touchline.llm.documents import cut_spans, texts
+from touchline.llm.documents import merge_spans, texts
 from touchline.llm.passages import repeated_runs
 from touchline.llm.shingles import multipliers, scramble
-from touchline.llm.steps import by_size, keep, scratch
+from touchline.llm.steps import bounds_of, by_size, join_few, keep, scratch, small_batches
+
+_COUNTS = ("n_removed_chars", "n_removed_paragraphs", "n_removed_passages")
 
 
 def tune_bands(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -54,25 +58,42 @@ class ParagraphMinHash(Likeness):
         return keys.T
 
 
-def _drop_later_paragraphs(rows: DataFrame, likeness: ParagraphMinHash) -> DataFrame:
-    """``texts`` without the lines that are not the first of their class, written out."""
-    with scratch(rows.sparkSession):
-        found = similar_parts(rows, likeness)
-        later = found.where(F.struct("doc", "part") != F.col("first"))
-        listed = keep(later.groupBy("doc").agg(F.collect_set("part").alias("dropped")))
-    joined = rows.join(listed.hint("merge"), "doc", "left")
-    joined = joined.withColumn("lines", F.split("text", "\n"))
-    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rest = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
-    trimmed = joined.select(
-        "doc",
-        "doc_id",
-        F.coalesce(rest, "text").alias("text"),
-        F.length("text").alias("n_chars"),
-        F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_paragraphs"),
-    )
-    with scratch(rows.sparkSession):
-        return keep(trimmed)
+def _line_spans(text: bytes, numbers: np.ndarray) -> list[tuple[int, int]]:
+    """The byte ranges of some lines, each with the break after it or, at the end, before it."""
+    bounds = bounds_of([len(line) + 1 for line in text.split(b"\n")])
+    spans = merge_spans(bounds[numbers], bounds[numbers + 1])
+    if spans[-1][1] > len(text):
+        spans[-1] = (max(spans[-1][0] - 1, 0), len(text))
+    return spans
+
+
+def _remainder(text: bytes, spans: list[tuple[int, int]]) -> str:
+    """A text without the union of the spans. A line that loses only its tail keeps a break."""
+    pieces, position = [], 0
+    for start, end in merge_spans(*np.array(spans).T):
+        pieces.append(text[position:start])
+        in_line = start > 0 and end < len(text) and not pieces[-1].endswith(b"\n")
+        position = end - 1 if in_line and text.endswith(b"\n", 0, end) else end
+    return b"".join([*pieces, text[position:]]).decode()
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        results = []
+        for text, dropped, runs in zip(batch["text"].to_pylist(), batch["dropped"], batch["runs"]):
+            data, numbers, lines, passages = text.encode(), [], [], []
+            if dropped.is_valid:
+                numbers = dropped.values.to_numpy()
+                lines = _line_spans(data, numbers)
+            if runs.is_valid:
+                passages = merge_spans(*(side.to_numpy() for side in runs.values.flatten()))
+            if lines and passages:
+                starts, ends = np.array([(0, 0), *lines]).T.copy()
+                passages = [(a, b) for a, b in passages if b > ends[starts.searchsorted(a + 1) - 1]]
+            rest = _remainder(data, lines + passages)
+            results.append((rest, len(text) - len(rest), len(numbers), len(passages)))
+        columns = [batch["doc_id"], *map(pa.array, zip(*results))]
+        yield pa.record_batch(columns, names=["doc_id", "text", *_COUNTS])
 
 
 def remove_repeated_paragraphs(
@@ -82,26 +103,25 @@ def remove_repeated_paragraphs(
 
     Paragraphs that collide in a band and pass the exact Jaccard test are clustered by connected
     components. Each cluster keeps its first paragraph, by ``doc_id`` and then line. A passage
-    pasted into the middle of a paragraph hardly moves that paragraph's similarity, so of what is
-    left every run of ``passage_words`` words that a lower ``doc_id`` has too is cut out as well.
-
-    The counts are ``n_removed_chars``, ``n_removed_paragraphs`` and ``n_removed_passages``. Null is
-    the empty text, and texts of any length are searched whole. Repeated rows get equal results and
-    do not count as each other's copies. A row without an id passes unchanged. Other columns are
-    ignored, and no rows give no rows.
+    pasted into the middle of a paragraph hardly moves that paragraph's similarity, so every run of
+    ``passage_words`` words that a lower ``doc_id`` has too is cut out as well. Both searches read
+    the whole texts, since a passage that has lost some of its lines would no longer be recognised.
+
+    The counts are ``n_removed_chars``, ``n_removed_paragraphs`` and ``n_removed_passages``; the
+    last leaves out passages that lie wholly in removed paragraphs. Null is the empty text, and
+    texts of any length are searched whole. Repeated rows get equal results and do not count as each
+    other's copies. A row without an id passes unchanged. Other columns are ignored, and no rows
+    give no rows.
     """
-    trimmed = _drop_later_paragraphs(texts(docs), likeness)
+    rows = texts(docs)
+    with scratch(docs.sparkSession):
+        later = similar_parts(rows, likeness).where(F.struct("doc", "part") != F.col("first"))
+        lines = keep(later.groupBy("doc").agg(F.collect_set("part").alias("dropped")))
     with scratch(docs.sparkSession):
-        runs = keep(repeated_runs(trimmed, passage_words))
-    touched = by_size(keep(runs.select("doc").distinct()))
-    cut = cut_spans(trimmed.join(touched, "doc", "left_semi"), runs)
-    cut = cut.withColumns({"text": F.col("kept").cast("string"), "n_passages": F.size("spans")})
-    untouched = trimmed.join(touched, "doc", "left_anti").withColumn("n_passages", F.lit(0))
-    result = [
-        "doc_id",
-        "text",
-        (F.col("n_chars") - F.length("text")).cast("long").alias("n_removed_chars"),
-        F.col("n_paragraphs").cast("long").alias("n_removed_paragraphs"),
-        F.col("n_passages").cast("long").alias("n_removed_passages"),
-    ]
-    return untouched.select(result).union(cut.select(result))
+        listed = F.collect_list(F.struct("start", "end")).alias("runs")
+        runs = repeated_runs(rows, passage_words).groupBy("doc").agg(listed)
+        cuts = keep(runs.join(lines.hint("merge"), "doc", "full"))
+    untouched = rows.join(by_size(cuts.select("doc")), "doc", "left_anti").drop("doc")
+    untouched = untouched.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("long")))
+    schema = ", ".join(["doc_id long", "text string", *(f"{name} long" for name in _COUNTS)])
+    return untouched.union(join_few(rows, cuts, "doc").drop("doc").mapInArrow(_cut, schema))

@@ -3,6 +3,9 @@
 Every run of ``length`` words is treated as a paragraph with a single band: the least hash of its
 half-length shingles. Neighbouring runs mostly agree on it, so a text has few distinct keys
 (Schleimer, Wilkerson and Aiken, 2003). Equal runs always collide; only those that do are compared.
+
+Neighbouring runs with one key form a *stretch*. Stretches are compared first, and a later copy of
+one goes whole. Its first copy holds the same runs, so only first copies are compared run by run.
 """
 
 from collections.abc import Iterator
@@ -38,23 +41,35 @@ def _post(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch({"doc": docs, "bucket": keys[new].view(np.int64)})
 
 
-def _spell_out(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The digest and the byte range of each run whose key is among its text's ``buckets``."""
+def _spell_out(
+    length: int, by_stretch: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Key, digest and byte range of each run or stretch whose key is in its text's ``buckets``."""
     for batch in small_batches(batches):
         texts = batch["text"].to_pylist()
         words = [*map(words_of, texts)]
         keys, counts = _run_keys(words, length)
         rows, digests, spans = [], [], []
         for row, own in enumerate(np.split(keys.view(np.int64), bounds_of(counts)[1:-1])):
-            firsts = np.flatnonzero(np.isin(own, batch["buckets"][row].values.to_numpy()))
+            firsts = lasts = np.flatnonzero(np.isin(own, batch["buckets"][row].values.to_numpy()))
+            if by_stretch:
+                edges = np.concatenate(([True], own[1:] != own[:-1], [True]))
+                firsts, lasts = firsts[edges[firsts]], lasts[edges[lasts + 1]]
             places = word_spans(texts[row])
-            spans.append([places[firsts, 0], places[firsts + length - 1, 1]])
-            runs = (words[row][first : first + length] for first in firsts.tolist())
+            spans.append([own[firsts], places[firsts, 0], places[lasts + length - 1, 1]])
+            runs = (words[row][a : b + length] for a, b in zip(firsts.tolist(), lasts.tolist()))
             digests += [xxh3_128_digest(b" ".join(run)) for run in runs]
             rows += [row] * len(firsts)
-        starts, ends = np.concatenate(spans, axis=1).astype(np.int32)
-        columns = [batch["doc"].take(pa.array(rows, pa.int64())), pa.array(digests, pa.binary())]
-        yield pa.record_batch([*columns, starts, ends], names=["doc", "run", "start", "end"])
+        buckets, starts, ends = np.concatenate(spans, axis=1)
+        yield pa.record_batch(
+            {
+                "doc": batch["doc"].take(pa.array(rows, pa.int64())),
+                "bucket": buckets,
+                "digest": pa.array(digests, pa.binary()),
+                "start": starts.astype(np.int32),
+                "end": ends.astype(np.int32),
+            }
+        )
 
 
 def later_occurrences(places: DataFrame, key: str) -> DataFrame:
@@ -66,17 +81,27 @@ def later_occurrences(places: DataFrame, key: str) -> DataFrame:
     return joined.where(doc_id > F.col("first")).select("doc", "start", "end")
 
 
+def _colliding(rows: DataFrame, postings: DataFrame, length: int, by_stretch: bool) -> DataFrame:
+    """The runs or stretches, written out, of the postings whose bucket holds several ids."""
+    postings = materialize(postings.select("doc", "bucket"))
+    in_several = (F.min("doc.doc_id") < F.max("doc.doc_id")).alias("shared")
+    buckets = postings.groupBy("bucket").agg(in_several, F.count("*").alias("n")).where("shared")
+    colliding = join_salted(postings, materialize(buckets), "bucket", ["doc"])
+    wanted = materialize(colliding.groupBy("doc").agg(F.collect_set("bucket").alias("buckets")))
+    schema = f"{DOC}, bucket long, digest binary, start int, end int"
+    spell_out = partial(_spell_out, length, by_stretch)
+    return materialize(join_few(rows, wanted, "doc").mapInArrow(spell_out, schema))
+
+
 def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
-    """The byte ranges of all runs of ``length`` words that a lower ``doc_id`` has too.
+    """Byte ranges that cover just the runs of ``length`` words that a lower ``doc_id`` has too.
 
     ``rows`` are ``texts``; those without an id take no part. To be called within ``scratch``.
     """
     rows = rows.where(F.col("doc_id").isNotNull()).select("doc", "text")
-    postings = materialize(rows.mapInArrow(partial(_post, length), f"{DOC}, bucket long"))
-    in_several = (F.min("doc.doc_id") < F.max("doc.doc_id")).alias("shared")
-    buckets = postings.groupBy("bucket").agg(in_several, F.count("*").alias("n")).where("shared")
-    colliding = join_salted(postings, materialize(buckets), "bucket", ["doc"])
-    wanted = materialize(colliding.groupBy("doc").agg(F.collect_set("bucket").alias("buckets")))
-    schema = f"{DOC}, run binary, start int, end int"
-    runs = join_few(rows, wanted, "doc").mapInArrow(partial(_spell_out, length), schema)
-    return later_occurrences(materialize(runs), "run")
+    postings = rows.mapInArrow(partial(_post, length), f"{DOC}, bucket long")
+    stretches = _colliding(rows, postings, length, by_stretch=True)
+    copies = materialize(later_occurrences(stretches, "digest"))
+    originals = stretches.join(copies.hint("merge"), ["doc", "start"], "left_anti")
+    runs = _colliding(rows, originals, length, by_stretch=False)
+    return copies.union(later_occurrences(runs, "digest"))
