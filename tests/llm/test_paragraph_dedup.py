@@ -1,6 +1,7 @@
 """Repeated paragraphs and pasted passages go, and their first occurrences stay."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -87,6 +88,15 @@ def test_overlapping_excerpts_equal_brute_force(spark):
     assert [row.text.split() for row in found] == expected
 
 
+def test_short_paragraphs_go_from_one_full_shingle_on(spark):
+    lines = [prose(("short", size), size) for size in range(4, 20)]
+    rows = [(0, "\n".join(lines)), (99, f"{lines[8]} more\nend")]
+    rows += [(n, f"start\n{line}\nend") for n, line in enumerate(lines, 1)]
+    expected = dict(rows) | dict.fromkeys(range(2, 17), "start\nend") | {99: "end"}
+    found = remove_repeated_paragraphs(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in found} == expected
+
+
 def test_no_documents(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).isEmpty()
 
@@ -95,11 +105,25 @@ def test_the_job_changes_the_documents_with_repeats_and_no_others(spark):
     folder = data_folder("sf0.01")
     found = {row.doc_id: row.text for row in jobs.repeated_paragraphs(spark, folder).collect()}
     passages, phrases, repeats, changed = set(), set(), set(), set()
+    lines_with = defaultdict(set)
     for row in stated(folder, "SELECT doc_id, text FROM documents ORDER BY doc_id").to_pylist():
         own_passages = {hash(run) for run in shingles(row["text"], 50) if len(run) == 50}
         own_phrases = shingles(row["text"])
+        others = []
+        for line in row["text"].split("\n"):
+            size, own = len(WORD.findall(line)), frozenset(shingles(line))
+            earlier = set().union(*(lines_with[phrase] for phrase in own))
+            alike = any(5 * len(own & other) >= 4 * len(own | other) for other in earlier)
+            if not (alike and 5 <= size < 20):
+                others.append(line)
+            if size >= 5 and own in earlier:
+                repeats.add(row["doc_id"])
+            for phrase in own:
+                lines_with[phrase].add(own)
         if found[row["doc_id"]] != row["text"]:
             changed.add(row["doc_id"])
+        # Losing anything but its repeated short lines takes a longer repeat.
+        if found[row["doc_id"]] not in (row["text"], "\n".join(others)):
             assert len(own_phrases) - len(set(own_phrases) - phrases) >= 12
         if not own_passages.isdisjoint(passages):
             repeats.add(row["doc_id"])

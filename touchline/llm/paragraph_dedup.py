@@ -35,9 +35,10 @@ class ParagraphMinHash(Likeness):
     """Lines of ``min_words`` or more, alike if their shingle sets reach the Jaccard threshold.
 
     ``recall`` holds for pairs right at the threshold; closer pairs are missed far more rarely.
+    By default a line needs one full shingle, as shorter ones agree by chance in unrelated texts.
     """
 
-    min_words: int = 20
+    min_words: int = 5
     recall: float = 0.99
     hashes: int = 64
 
