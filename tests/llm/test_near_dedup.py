@@ -99,6 +99,23 @@ def test_components_are_the_same_in_one_task_and_across_the_cluster(spark, monke
     assert len(set(labels.values())) == 2
 
 
+def test_few_links_are_contracted_in_their_partitions_and_joined_across_them(spark, monkeypatch):
+    ties, finish = [], clusters.connected_components
+
+    def counted(edges):
+        ties.append(edges.count())
+        return finish(edges)
+
+    monkeypatch.setattr(clusters, "connected_components", counted)
+    ends = ["binary(string(id)) AS a", "binary(string(id + 2)) AS b"]
+    links = spark.range(0, 400, numPartitions=4).selectExpr(*ends)
+    labels = {int(node): int(label) for node, label in clusters.components(links).collect()}
+    assert labels == {node: labels[node % 2] for node in range(402)}
+    assert (labels[0] % 2, labels[1] % 2) == (0, 1)
+    # Two chains cross three borders between partitions.
+    assert ties == [6]
+
+
 def test_words_are_the_matches_of_the_word_pattern_in_every_script():
     every_character = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
     for text in ("", "a".join(every_character), "ΟΔΟΣ.Α Σ'Σ İ_x—É"):

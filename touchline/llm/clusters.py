@@ -1,15 +1,17 @@
 """Connected components of verified links."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
 from touchline.runtime import materialize
 
-# The most links that one task is given; they take about 100 MB there.
+# A task contracts about this many links at a time; they take about 100 MB there.
 TASK_LINKS = 1_000_000
 
 
@@ -24,21 +26,35 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = list(batches)
-    if links:
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in links]).dictionary_encode()
-        nodes = ends.dictionary
-        root = _roots(len(nodes), *ends.indices.to_numpy().reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+def _label(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in links]).dictionary_encode()
+    nodes = ends.dictionary
+    root = _roots(len(nodes), *ends.indices.to_numpy().reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
+def _contract(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links, count = [], 0
+    for batch in batches:
+        links.append(batch)
+        count += len(batch)
+        if count > at_once:
+            yield _label(links)
+            links, count = [], 0
+    if count:
+        yield _label(links)
 
 
 def components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of written links ``(a, b)`` with a ``component``, one of its nodes.
 
-    Links that fit a task are settled there. More of them are contracted over the whole cluster,
-    which gives the same groups in a logarithmic number of shuffles.
+    Each partition contracts its own links. A node that gets several roots in this way ties them
+    together, and these ties are settled over the whole cluster.
     """
-    if links.count() > TASK_LINKS:
-        return materialize(connected_components(links))
-    return materialize(links.coalesce(1).mapInArrow(_label, "node binary, component binary"))
+    local = links.mapInArrow(partial(_contract, TASK_LINKS), "node binary, root binary")
+    roots = [F.min("root").alias("root"), F.collect_list("root").alias("roots")]
+    nodes = materialize(local.groupBy("node").agg(*roots))
+    ties = nodes.select(F.col("root").alias("a"), F.explode("roots").alias("b"))
+    merged = connected_components(ties.where(F.col("a") != F.col("b")))
+    labelled = nodes.join(merged.toDF("root", "component"), "root", "left")
+    return materialize(labelled.select("node", F.coalesce("component", "root").alias("component")))
