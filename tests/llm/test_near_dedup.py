@@ -47,6 +47,13 @@ def test_sketches_see_order_and_repeats():
     assert close > 0.7 and swapped < 0.25 and doubled < 0.25
 
 
+@pytest.mark.parametrize(("words", "added"), [(8, 1), (9, 1), (12, 2), (32, 7)])
+def test_short_texts_share_a_key_with_their_extensions(words, added):
+    texts = [prose(seed, size) for seed in range(2000) for size in (words, words + added)]
+    keys = OrderMinHash().band_keys(*shingle_hashes([*map(words_of, texts)], 5))
+    assert (keys[::2] == keys[1::2]).any(axis=1).all()
+
+
 @pytest.mark.parametrize("block_nodes", [512, 6])
 def test_classes_equal_brute_force_in_large_and_small_blocks(spark, monkeypatch, block_nodes):
     monkeypatch.setattr(collisions, "BLOCK_NODES", block_nodes)
@@ -57,6 +64,7 @@ def test_classes_equal_brute_force_in_large_and_small_blocks(spark, monkeypatch,
     for step in range(15):
         chain.append(edited(chain[-1], step, 2))
     texts += chain + [f"{prose(1, 90)} {prose(2, 90)}", f"{prose(2, 90)} {prose(1, 90)}"]
+    texts += [prose("tiny", 8), prose("tiny", 9)]
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
     expected = classes({n: np.array([*map(hash, shingles(text))]) for n, text in rows}, alike)
     found = near_duplicate_classes(documents(spark, rows)).collect()

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from touchline.llm.clusters import components
 from touchline.llm.documents import DOC
 from touchline.llm.shingles import shingle_hashes, words_of
-from touchline.llm.steps import join_few, join_salted, look_up, small_batches
+from touchline.llm.steps import bounds_of, join_few, join_salted, look_up, small_batches
 from touchline.runtime import materialize
 
 # A block holds about this many nodes or, if their texts are long, this many shingles.
@@ -53,7 +53,7 @@ class Likeness(ABC):
 
     @abstractmethod
     def band_keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """One row of 64-bit bucket keys for each non-empty run of shingles."""
+        """One row of 64-bit bucket keys for each non-empty run of shingles. Repeats count once."""
 
     @abstractmethod
     def elements(self, shingles: np.ndarray) -> np.ndarray:
@@ -76,15 +76,17 @@ def _sketch(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             continue
         rows, numbers, parts, words = zip(*units)
         shingles, bounds = shingle_hashes(words, likeness.width)
-        keys = likeness.band_keys(shingles, np.unique(bounds))
-        key_bounds = np.r_[0, np.cumsum(np.diff(bounds) > 0)] * keys.shape[1]
+        keys = np.sort(likeness.band_keys(shingles, np.unique(bounds)))
+        new = np.ones(keys.shape, bool)
+        new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+        key_bounds = bounds_of(new.sum(axis=1))[bounds_of(np.diff(bounds) > 0)]
         nodes = [xxh3_128_digest(b" ".join(w) or part.encode()) for part, w in zip(parts, words)]
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(pa.array(rows)),
                 "part": pa.array(numbers, pa.int32()),
                 "node": pa.array(nodes, pa.binary()),
-                "buckets": pa.ListArray.from_arrays(key_bounds, keys.ravel().view(np.int64)),
+                "buckets": pa.ListArray.from_arrays(key_bounds, keys[new].view(np.int64)),
             }
         )
 

@@ -36,11 +36,17 @@ class OrderMinHash(Likeness):
     """Each of ``sketches`` keys lists the ``sampled`` least labelled shingles in text order.
 
     Texts of similarity s agree on a key with probability s ** sampled or so. The defaults miss a
-    pair at 0.8 once in 300,000 times, and propose a pair at 0.1 once in 3,000 times.
+    long pair at 0.8 once in 300,000 times, and propose a pair at 0.1 once in 3,000 times.
+
+    A sample that takes most of a text can hardly avoid the shingles that differ. Texts of at most
+    ``short_shingles`` therefore get as many keys again, of ``short_sampled`` shingles, and are
+    missed more rarely than long ones. The worst case, just above that size, is once in 100,000.
     """
 
     sampled: int = 5
     sketches: int = 32
+    short_shingles: int = 32
+    short_sampled: int = 3
 
     def parts(self, text: str) -> list[str]:
         return [text]
@@ -52,23 +58,31 @@ class OrderMinHash(Likeness):
         return aligns(one, other, self.threshold)
 
     def band_keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        spans = np.column_stack([bounds[:-1], bounds[1:]])
+        keys = np.tile(self._keys(shingles, spans, self.sampled), 2)
+        short = np.diff(bounds) <= self.short_shingles
+        keys[short, self.sketches :] = self._keys(shingles, spans[short], self.short_sampled)
+        return keys
+
+    def _keys(self, shingles: np.ndarray, spans: np.ndarray, sampled: int) -> np.ndarray:
         orders = multipliers(self.sketches)[:, None]
-        samples = np.zeros((len(bounds) - 1, self.sketches, self.sampled), np.uint64)
-        for sample, start, end in zip(samples, bounds, bounds[1:]):
+        samples = np.zeros((len(spans), self.sketches, sampled), np.uint64)
+        for sample, (start, end) in zip(samples, spans.tolist()):
             labelled = label_occurrences(shingles[start:end])
             step = max(1, _SHINGLES_AT_ONCE // len(labelled))
             for first in range(0, self.sketches, step):
-                places = self._least(orders[first : first + step] * labelled.astype(np.uint32))
+                ranks = orders[first : first + step] * labelled.astype(np.uint32)
+                places = self._least(ranks, sampled)
                 sample[first : first + step, : places.shape[1]] = labelled[places]
         keys = np.broadcast_to(np.arange(self.sketches, dtype=np.uint64), samples.shape[:2])
-        for position in range(self.sampled):
+        for position in range(sampled):
             keys = scramble(keys ^ samples[:, :, position])
         return keys
 
-    def _least(self, ranks: np.ndarray) -> np.ndarray:
+    def _least(self, ranks: np.ndarray, sampled: int) -> np.ndarray:
         """The places of the least values in each row, ascending. The rows are used up."""
         rows = np.arange(len(ranks))
-        places = np.empty((len(ranks), min(self.sampled, ranks.shape[1])), np.int64)
+        places = np.empty((len(ranks), min(sampled, ranks.shape[1])), np.int64)
         for column in places.T:
             column[:] = ranks.argmin(axis=1)
             ranks[rows, column] = 0xFFFFFFFF
