@@ -1,12 +1,15 @@
 """Ready-made corpus jobs. Each applies one operator to the whole tables of a data folder."""
 
+import hashlib
 import logging
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, extraction, pii, secret_scan, warc
+from touchline.llm import bpe, extraction, fill_in_middle, merge_rounds, pii, secret_scan, warc
 from touchline.llm.decontamination import contained_items
 from touchline.llm.near_dedup import near_duplicate_classes
 from touchline.llm.paragraph_dedup import remove_repeated_paragraphs
@@ -15,6 +18,7 @@ from touchline.llm.suffix_dedup import remove_repeated_strings
 from touchline.runtime import new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # Spark hides the values of settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.touchline.pseudonym.secret"
 TRIAL_KEY = "public key for trial runs"
@@ -48,13 +52,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _tokenizer_path(name: str, folder: str | None) -> str:
+    return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, with digests of the ids and of the bytes that they decode to.
 
     The vocabulary lies in ``tokenizer_dir``, by default the local folder ``TOKENIZER_DIR``.
     """
-    folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-    vocabulary = bpe.read_vocabulary(docs.sparkSession, f"{folder}/{VOCABULARY_FILE}")
+    path = _tokenizer_path(VOCABULARY_FILE, tokenizer_dir)
+    vocabulary = bpe.read_vocabulary(docs.sparkSession, path)
     size = F.size("token_ids").cast("long").alias("n_tokens")
     digests = ["ids_sha256", "decoded_sha256"]
     return bpe.round_trip(docs, vocabulary).select("doc_id", size, *digests, "token_ids")
@@ -134,3 +142,37 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document by a merge list, with digests of the ids and the text.
+
+    The ids are digested as little-endian unsigned 32-bit integers, the form that training reads.
+    """
+
+    @F.arrow_udf("string")
+    def ids_sha256(lists: pa.Array) -> pa.Array:
+        packed = (np.asarray(ids.values, "<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    tokenizer = merge_rounds.read_tokenizer(spark, _tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+    encoded = merge_rounds.encode(read_table(spark, data_dir, "documents"), tokenizer, decoded=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        ids_sha256("token_ids").alias("ids_sha256"),
+        "decoded_sha256",
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle example, with digests of it and of the restored text."""
+    examples = fill_in_middle.transform(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return examples.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )

@@ -44,3 +44,34 @@ SELECT page_id,
        nullif(first_page, page_id) AS refers_to
 FROM payloads
 """
+
+FILL_IN_MIDDLE_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS words,
+           len(words) AS n,
+           list_transform(range(4), lambda i:
+               ('0x' || substr(sha256('42:' || doc_id), 8 * i + 1, 8))::BIGINT
+           ) AS draws
+    FROM documents
+), cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 50
+                THEN 'plain' WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(words[1 : low], ''), '') AS front,
+           coalesce(array_to_string(words[low + 1 : high], ''), '') AS middle,
+           coalesce(array_to_string(words[high + 1 : n], ''), '') AS back
+    FROM cut
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(front) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || front || '<S>' || back || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || back || '<P>' || front || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
