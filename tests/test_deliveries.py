@@ -1,12 +1,19 @@
 """Nothing that a provider delivers is lost on the way in, whatever its headers and magnitudes."""
 
+from decimal import Decimal
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, values, write_tables
+from tests.support import arrow_table, assert_same_rows, data_folder, stated, values, write_tables
 from touchline import cli
+from touchline.operators.headers import SYNONYMS, source_headers
 from touchline.plans import feeds, loads, streams
+from touchline.sources.dataset import Dataset
 from touchline.sources.deliveries import MissingColumnError, read_player_feed
+from touchline.streaming.monitors import player_totals
 
 ROW = {"time": "90", "kp": "3", "xg": 2.5e6, "xa": 1e-25}
 OTHER_HEADERS = {"time": "Minutes", "kp": "key_passes", "xg": "expected_goals"}
@@ -62,3 +69,73 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
     for job in (loads.load_player_stats, streams.stream_player_totals):
         with pytest.raises(MissingColumnError, match="key_passes"):
             job(spark, folder)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add a file to the player feed of the data folder ``tmp_path``."""
+    (tmp_path / "player_feed.parquet").mkdir()
+
+    def add(name, rows):
+        pq.write_table(rows, tmp_path / f"player_feed.parquet/{name}.parquet")
+        return Dataset(spark, str(tmp_path))
+
+    return add
+
+
+def retyped(rows, **columns):
+    for name, column in columns.items():
+        rows = rows.drop_columns(name).append_column(name, column)
+    return rows
+
+
+@pytest.mark.parametrize(("both", "one"), ["ab", "ba"])
+def test_a_header_that_one_file_overrules_counts_in_another(deliver, tmp_path, both, one):
+    rows = arrow_table("player_feed", [{"time": "45"}, {"time": None}])
+    deliver(both, rows.rename_columns({"time": "minutes"}).append_column("time", [["20", "20"]]))
+    data = deliver(one, arrow_table("player_feed", [{"src_order": 3}]))
+    assert values(data.read("player_feed"), "time") == [None, "45", "90"]
+
+    job = player_totals(data.stream("player_feed"), str(tmp_path / "job"))
+    assert values(job.catch_up(), "minutes") == [135]
+    deliver("c", arrow_table("player_feed", [{"time": "7"}]).rename_columns({"time": "Min"}))
+    assert values(job.catch_up(), "minutes") == [142]
+
+
+def test_one_file_without_a_column_is_an_error_among_complete_ones(deliver, tmp_path):
+    usual = arrow_table("player_feed", [ROW])
+    job = player_totals(deliver("a", usual).stream("player_feed"), str(tmp_path / "job"))
+    data = deliver("b", usual.drop_columns(["time", "xg"]))
+    for read in (data.read, data.stream):
+        with pytest.raises(MissingColumnError, match="b.parquet has no header for minutes, xg"):
+            read("player_feed")
+    with pytest.raises(StreamingQueryException, match="b.parquet has no header for"):
+        job.catch_up()
+
+
+def test_files_may_differ_in_the_types_of_their_columns(deliver):
+    usual = arrow_table("player_feed", [{"xg": 0.25}])
+    deliver("a", usual)
+    deliver("b", retyped(usual, time=pa.array([80], pa.int32()), xg=pa.array(["0.5"])))
+    deliver("c", retyped(usual, time=pa.array([70.5]), xg=pa.array([Decimal("0.75")])))
+    data = deliver("d", usual.rename_columns(OTHER_HEADERS))
+    expected = [("70.5", 0.75), ("80", 0.5), ("90", 0.25), ("90", 0.25)]
+    assert values(data.read("player_feed"), "time", "xg") == expected
+    with pytest.raises(TypeError, match="several types"):
+        data.stream("player_feed")
+
+
+def test_three_sets_of_headers_in_one_folder_load_as_one_feed(spark, deliver, tmp_path):
+    sample = data_folder("sf0.001")
+    for table in ("match_feed", "team_aliases"):
+        pq.write_table(pq.read_table(f"{sample}/{table}.parquet"), tmp_path / f"{table}.parquet")
+    feed = pq.read_table(f"{sample}/player_feed.parquet")
+    thirds = [feed.take(list(range(start, len(feed), 3))) for start in range(3)]
+    standard = {header: target for target, header in source_headers(feed.column_names).items()}
+    rarest = {header: (name, *SYNONYMS[name])[-1].title() for header, name in standard.items()}
+    deliver("usual", thirds[0])
+    deliver("rarest", thirds[1].rename_columns(rarest))
+    reordered = thirds[2].select(feed.column_names[::-1]).rename_columns(standard)
+    deliver("standard", reordered.append_column("time", [["20:00"] * len(reordered)]))
+    loaded = loads.load_player_stats(spark, str(tmp_path))
+    assert_same_rows(loaded, stated(sample, "load_player_stats"))

@@ -30,7 +30,7 @@ class Dataset:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """One table. The player feed is read by whichever accepted headers its files have."""
+        """One table. The player feed is read by whichever accepted headers each file has."""
         schema = INPUT_TABLES[table]
         if table == "player_feed":
             return read_player_feed(self.spark, self.path(table))
@@ -47,7 +47,8 @@ class Dataset:
         pattern = f"{self.folder}/{{{table}}}.parquet"
         if table == "player_feed":
             layout = stream_layout(self.spark, self.path(table))
-            return layout.conform(reader.schema(layout.schema).parquet(pattern))
+            rows = reader.schema(layout.schema).parquet(pattern)
+            return rows.select(layout.columns(checked=False))
         return reader.schema(INPUT_TABLES[table]).parquet(pattern)
 
     def feeds(self) -> Feeds:

@@ -1,103 +1,216 @@
-"""Reading the player feed by the headers that its files really have."""
+"""Reading the player feed by the headers that each of its files really has.
 
+A file that lacks a column normally reads as null there, which cannot be told from a column of
+nulls. So every header is declared with a marker as its default. The task that opens a file sees
+from the footer which headers are absent, and fills those with the marker. Each column then takes
+its first header that is present. That is one scan for any mix of files, and works in a stream too.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_, or_
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import types as T
 
-from touchline import schemas
 from touchline.functions.numbers import parse_number
 from touchline.operators.headers import accepted_headers, source_headers
-from touchline.schemas import DOUBLE, GAME_KEY, PLAYER_FEED, TEXT
+from touchline.schemas import DOUBLE, GAME_KEY, LONG, PLAYER_FEED, TEXT
+from touchline.sources.filesystem import exact_path
 
-# For each declared column of the feed whose name may vary, the headers that can fill it.
-ACCEPTED = {
+SOURCE_FILE = "source_file"
+# For each declared column that a load needs, the headers that can fill it, the preferred one first.
+ACCEPTED = {name: (name,) for name in ("src_order", *GAME_KEY)} | {
     declared: accepted_headers(target)
     for target, declared in source_headers(PLAYER_FEED.names).items()
 }
 
+Types = dict[str, T.DataType]
+
 
 class MissingColumnError(ValueError):
-    """Files of the player feed have no header for a column that a load needs."""
+    """A file of the player feed has no header for a column that a load needs."""
+
+
+def _marked(header: str, found: T.DataType) -> T.StructField:
+    """A header in the widest type of its kind, with a default that no provider sends."""
+    if isinstance(found, T.StringType):
+        read_as, marker = TEXT, "'\U0010ffff no such header'"
+    elif isinstance(found, T.IntegralType):
+        read_as, marker = LONG, "-9187345610294857713L"
+    elif isinstance(found, T.FloatType | T.DoubleType):
+        read_as, marker = DOUBLE, "-1.797693134862315E308D"
+    else:
+        return T.StructField(header, found)
+    return T.StructField(header, read_as, metadata={"EXISTS_DEFAULT": marker})
+
+
+def _is_absent(field: T.StructField) -> Column:
+    marker = field.metadata.get("EXISTS_DEFAULT")
+    return F.col(field.name).eqNullSafe(F.expr(marker)) if marker else F.lit(False)
+
+
+def _can_be_marked(types: Types) -> bool:
+    """Rare types, such as decimals, have no marker. Their files must agree in all headers."""
+    needed = [header for headers in ACCEPTED.values() for header in headers if header in types]
+    return all(_marked(header, types[header]).metadata for header in needed)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The lower-case headers that fill each varying column, and the types known for headers."""
-
-    sources: dict[str, list[str]]
-    types: dict[str, DataType]
+    """For each needed column, the lower-case headers that some of the files may have for it."""
+
+    sources: dict[str, list[T.StructField]]
+
+    @classmethod
+    def of(cls, types: Types, *, open_ended: bool = False) -> "Layout":
+        """The layout of these headers. An ``open_ended`` one expects any other accepted one too."""
+        return cls(
+            {
+                name: [
+                    _marked(header, types.get(header, PLAYER_FEED[name].dataType))
+                    for header in headers
+                    if open_ended or header in types
+                ]
+                for name, headers in ACCEPTED.items()
+            }
+        )
 
     @property
-    def schema(self) -> StructType:
+    def schema(self) -> T.StructType:
         """The schema to read the files with."""
-        fields = {}
-        for field in PLAYER_FEED:
-            own = {h: self.types.get(h, field.dataType) for h in self.sources.get(field.name, [])}
-            fields |= own or {field.name: field.dataType}
-        return schemas.columns(**fields)
+        return T.StructType([f for own in PLAYER_FEED for f in self.sources.get(own.name, [own])])
+
+    def require_columns(self, rows: DataFrame) -> None:
+        """Raise for a file that lacks a column. Parquet's statistics clear the others unread."""
+        lacking = {
+            ACCEPTED[name][0]: reduce(and_, map(_is_absent, fields), F.lit(True))
+            for name, fields in self.sources.items()
+        }
+        names = F.concat_ws(", ", *(F.when(lacks, name) for name, lacks in lacking.items()))
+        faulty = rows.where(reduce(or_, lacking.values())).select("_metadata.file_path", names)
+        if fault := faulty.agg(F.min(F.struct("*"))).first()[0]:
+            raise MissingColumnError("{} has no header for {}".format(*fault))
+
+    def columns(self, *, checked: bool) -> list[Column]:
+        """The feed's declared columns. Unless the files were ``checked``, a missing one raises."""
+
+        def typed(field: T.StructField, declared: T.DataType) -> Column:
+            is_text_metric = (field.dataType, declared) == (TEXT, DOUBLE)
+            value = F.col(field.name)
+            return parse_number(value) if is_text_metric else value.cast(declared)
+
+        def column(name: str, declared: T.DataType) -> Column:
+            *preferred, last = self.sources[name]
+            value = typed(last, declared)
+            if not checked:
+                fault = F.lit(f" has no header for {ACCEPTED[name][0]}")
+                error = F.raise_error(F.concat("_metadata.file_path", fault))
+                value = F.when(_is_absent(last), error).otherwise(value)
+            for field in reversed(preferred):
+                value = F.when(_is_absent(field), value).otherwise(typed(field, declared))
+            return value.alias(name, metadata={})
+
+        return [
+            column(field.name, field.dataType) if field.name in ACCEPTED else F.col(field.name)
+            for field in PLAYER_FEED
+        ]
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Rows of that schema under the feed's declared names and types."""
 
-        def column(name: str, declared: DataType) -> Column:
-            values = [
-                parse_number(F.col(header))
-                if (self.types.get(header), declared) == (TEXT, DOUBLE)
-                else F.col(header).cast(declared)
-                for header in self.sources.get(name, [name])
-            ]
-            return F.coalesce(*values).alias(name)
+@dataclass(frozen=True)
+class _FileSet:
+    """Files that one scan can read, with all of their headers."""
 
-        return rows.select([column(field.name, field.dataType) for field in PLAYER_FEED])
+    paths: Sequence[str]
+    types: Types
+    base: str | None = None
 
+    def agrees_with(self, other: "_FileSet") -> bool:
+        both = self.types | other.types
+        alike = both == other.types | self.types
+        return alike and (self.types == other.types or _can_be_marked(both))
 
-def _headers(spark: SparkSession, path: str, of_all_files: bool) -> dict[str, DataType]:
-    schema = spark.read.option("mergeSchema", of_all_files).parquet(path).schema
-    return {field.name.lower(): field.dataType for field in schema}
 
+def _reader(spark: SparkSession, base: str | None) -> DataFrameReader:
+    return spark.read.option("basePath", base) if base else spark.read
 
-def find_layout(spark: SparkSession, path: str) -> Layout:
-    """The layout of one set of Parquet files. Without any files it is the declared one.
 
-    Of two headers for one column the preferred one wins. But where the files of a set disagree,
-    each row takes the first that has a value, so that no file loses a column.
-    """
+def _types(spark: SparkSession, paths: Sequence[str], base: str | None = None) -> Types | None:
+    """All headers of some files, from footers that executors read; None if their types clash."""
     try:
-        types = _headers(spark, path, of_all_files=True)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return Layout({name: [name] for name in ACCEPTED}, {})
-    sources = {name: [h for h in headers if h in types] for name, headers in ACCEPTED.items()}
-    missing = [name for name in ("src_order", *GAME_KEY) if name not in types]
-    missing += [ACCEPTED[name][0] for name, headers in sources.items() if not headers]
-    if missing:
-        raise MissingColumnError(f"{path} has no header for {', '.join(missing)}")
-    contested = any(len(headers) > 1 for headers in sources.values())
-    if contested and _headers(spark, path, of_all_files=False) == types:
-        sources = {name: headers[:1] for name, headers in sources.items()}
-    return Layout(sources, types)
+        schema = _reader(spark, base).parquet(*paths, mergeSchema=True).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if isinstance(error, AnalysisException) and "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return {}
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            return None
+        raise
+    return {field.name.lower(): field.dataType for field in schema}
 
 
-def stream_layout(spark: SparkSession, path: str) -> Layout:
-    """The layout of the files so far, widened by the headers that later files may bring."""
-    found = find_layout(spark, path)
-    sources = {
-        name: [h for h in headers if h in found.sources[name] or h not in found.types]
-        for name, headers in ACCEPTED.items()
-    }
-    return Layout(sources, found.types)
+def _file_sets(spark: SparkSession, files: Sequence[str], base: str | None) -> list[_FileSet]:
+    """Group files by their types. Halving finds the clashes, and sets that agree are rejoined."""
+    types = _types(spark, files, base)
+    if types is not None and (len(files) == 1 or _can_be_marked(types)):
+        return [_FileSet(files, types, base)]
+    middle = len(files) // 2
+    sets = _file_sets(spark, files[:middle], base)
+    for new in _file_sets(spark, files[middle:], base):
+        for place, old in enumerate(sets):
+            if old.agrees_with(new):
+                sets[place] = _FileSet([*old.paths, *new.paths], old.types | new.types, base)
+                break
+        else:
+            sets.append(new)
+    return sets
+
+
+def _sets_under(spark: SparkSession, path: str) -> list[_FileSet]:
+    types = _types(spark, [path])
+    if types is not None and _can_be_marked(types):
+        return [_FileSet([path], types)]
+    files = sorted(map(exact_path, spark.read.schema(PLAYER_FEED).parquet(path).inputFiles()))
+    return _file_sets(spark, files, path) if len(files) > 1 else [_FileSet([path], types)]
+
+
+def _read(spark: SparkSession, files: _FileSet) -> DataFrame:
+    layout = Layout.of(files.types, open_ended=not files.types)
+    if missing := [ACCEPTED[name][0] for name, fields in layout.sources.items() if not fields]:
+        raise MissingColumnError(f"{files.paths[0]} has no header for {', '.join(missing)}")
+    rows = _reader(spark, files.base).schema(layout.schema).parquet(*files.paths)
+    if len(rows.inputFiles()) > 1:
+        layout.require_columns(rows)
+    source = F.col("_metadata.file_path").alias(SOURCE_FILE)
+    return rows.select(*layout.columns(checked=True), source)
+
+
+def read_player_files(spark: SparkSession, files: Sequence[str], base: str) -> DataFrame:
+    """Some Parquet files under a folder as one feed, with each row's ``source_file``."""
+    return reduce(DataFrame.union, (_read(spark, some) for some in _file_sets(spark, files, base)))
 
 
 def read_player_feed(spark: SparkSession, *paths: str) -> DataFrame:
-    """One feed in the declared schema from sets of Parquet files, each read by its own headers."""
+    """One feed in the declared schema from Parquet files or folders of them.
+
+    Every file is read by its own headers, in any case and order and as text or numbers. Of two
+    headers for one column the preferred one wins, even where it is null. A file with rows that has
+    no header for a column raises ``MissingColumnError`` here, before anything is loaded.
+    """
+    sets = [files for path in paths for files in _sets_under(spark, path)]
+    return reduce(DataFrame.union, (_read(spark, files) for files in sets)).drop(SOURCE_FILE)
 
-    def read(path: str) -> DataFrame:
-        layout = find_layout(spark, path)
-        return layout.conform(spark.read.schema(layout.schema).parquet(path))
 
-    return reduce(DataFrame.union, map(read, paths))
+def stream_layout(spark: SparkSession, path: str) -> Layout:
+    """The layout of the files so far, open to whichever accepted headers later files bring.
+
+    A stream has one schema, so a header must keep its type: the one it has now, else the declared.
+    """
+    files, *others = _sets_under(spark, path)
+    if others:
+        raise TypeError(f"the files of {path} give one header several types; load them as a batch")
+    _read(spark, files)
+    return Layout.of(files.types, open_ended=True)

@@ -1,9 +1,11 @@
 """Small-file access through Hadoop, so that any path Spark can write to works."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -13,12 +15,26 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(settings), hadoop_path
 
 
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``address`` of each data file under a path. No file is opened."""
+    return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS address")
+
+
+def exact_path(uri: str) -> str:
+    """A file's address as Spark reports it, turned into a pattern for just that file."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 class Directory:
     """One folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._files, self._path = locate(spark, path)
 
+    def address(self) -> str:
+        """The absolute path, encoded as in the addresses that Spark reports for files."""
+        return self._files.makeQualified(self._path).toUri().getRawPath()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
