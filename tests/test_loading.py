@@ -9,7 +9,7 @@ from tests.messy import messy_tables
 from tests.support import assert_same_rows, frame, stated, stopping_before, values, write_tables
 from touchline.bundles import Feeds, Rules
 from touchline.operators.constraints import dangling_children, warehouse_violations
-from touchline.operators.ids import LINEUP_COPIES, DuplicateIdError
+from touchline.operators.ids import BLOCK_SIZE, DuplicateIdError
 from touchline.operators.totals import season_totals
 from touchline.operators.validation import reject_list
 from touchline.plans import loads
@@ -20,6 +20,8 @@ from touchline.warehouse.loading import Mode, RejectedRowsError, load_seasons
 from touchline.warehouse.publishing import load_audited
 from touchline.warehouse.store import Warehouse
 
+FIRST_ID = 2023 * BLOCK_SIZE + 1
+
 
 @pytest.fixture(scope="module")
 def messy(spark, tmp_path_factory):
@@ -91,8 +93,8 @@ def test_loading_again_adds_nothing_unless_asked_to_append(warehouse, one_game,
     load_seasons(warehouse, one_game, no_rules)
     assert sizes(warehouse) == [1, 1, 1]
     load_seasons(warehouse, one_game, no_rules, mode=Mode.APPEND)
-    lineup_ids = [LINEUP_COPIES, 2 * LINEUP_COPIES]
-    assert [values(rows, "id") for rows in warehouse.read()] == [[1], [1, 2], lineup_ids]
+    two = [FIRST_ID, FIRST_ID + 1]
+    assert [values(rows, "id") for rows in warehouse.read()] == [[FIRST_ID], two, two]
     load_seasons(warehouse, one_game, no_rules, reset=True)
     assert sizes(warehouse) == [1, 1, 1]
 
@@ -139,22 +141,45 @@ def test_a_far_off_season_changes_no_id(spark, warehouse, no_rules):
     )
     load_seasons(warehouse, feeds, no_rules)
     ids = [values(rows, "id") for rows in warehouse.read(["2023"])]
-    assert ids == [[10], [100, 200], [7 * LINEUP_COPIES]]
+    assert ids == [[FIRST_ID], [FIRST_ID, FIRST_ID + 1], [FIRST_ID]]
+
+
+def test_any_positions_load_and_give_ids_without_gaps(spark, warehouse, no_rules):
+    microseconds = range(1_700_000_000_000_000, 1_700_000_000_000_050)
+    rows = [{"src_order": position} for position in (-(2**63), *microseconds, 2**62, 2**63 - 1)]
+    rows[5] |= {"player": None}
+    twice_a_day = [{"src_order": 2**63 - 1}, {"src_order": -1, "game_id": 2, "away_team": "C"}]
+    children = (frame(spark, name, *rows) for name in Feeds._fields[1:])
+    load_seasons(warehouse, Feeds(frame(spark, "match_feed", *twice_a_day), *children), no_rules)
+    for table, size in zip(warehouse.read(), (2, 52, 104), strict=True):
+        assert values(table, "id") == [*range(FIRST_ID, FIRST_ID + size)]
+    by_id = values(warehouse.player_stats.read(traced=True), "id", "src_order")
+    assert by_id == sorted(by_id, key=lambda row: row[1])
+
+
+def test_a_new_spelling_receives_the_rows_whatever_the_stored_ids(spark, warehouse, one_game):
+    stored = frame(spark, "stored_matches", {"id": 2**62, "home_team": "A FC"})
+    warehouse.create().matches.append(stored)
+    aliases = frame(spark, "team_aliases", {"spelling": "A FC", "canonical": "A"})
+    load_seasons(warehouse, one_game, Rules(aliases, frame(spark, "date_overrides")))
+    assert values(warehouse.lineups.read(), "id", "match_id") == [(FIRST_ID, 2**62 + 1)]
 
 
 def test_ids_in_use_are_read_once_and_files_are_sorted(spark, warehouse, monkeypatch):
     rows = [{"league": league, "match_id": 9 - number} for number, league in enumerate("MLML")]
     warehouse.create().lineups.append(frame(spark, "stored_lineups", *rows).coalesce(1))
     assert [row.match_id for row in warehouse.lineups.read().collect()] == [6, 8, 7, 9]
-    assert warehouse.highest_ids() == {"lineups": 4, "matches": 9}
+    in_use = {"matches": [9], "player_stats": [], "lineups": [4]}
+    assert warehouse.highest_ids() == in_use
     monkeypatch.delattr(Table, "scan")
-    assert Warehouse(spark, warehouse.root).highest_ids() == {"lineups": 4, "matches": 9}
+    assert Warehouse(spark, warehouse.root).highest_ids() == in_use
 
 
 def test_a_new_match_never_takes_the_id_of_a_ghost(spark, warehouse, one_game, no_rules):
-    warehouse.create().player_stats.append(frame(spark, "stored_player_stats", {"match_id": 1}))
+    ghost = frame(spark, "stored_player_stats", {"match_id": FIRST_ID})
+    warehouse.create().player_stats.append(ghost)
     load_seasons(warehouse, one_game, no_rules)
-    assert values(warehouse.player_stats.read(), "match_id") == [1, 2]
+    assert values(warehouse.player_stats.read(), "match_id") == [FIRST_ID, FIRST_ID + 1]
 
 
 def test_a_strict_load_stops_before_it_resets_or_writes(spark, warehouse, one_game, no_rules):
@@ -212,7 +237,8 @@ def test_a_backfill_takes_the_first_usable_file_once_and_explains_the_rest(
     inputs = (frame(spark, "player_files", *files), one_game.match_feed, no_rules.aliases)
     assert values(backfill_players(warehouse, *inputs)) == [(1, 4)]
     assert backfill_players(warehouse, *inputs).isEmpty()
-    assert values(warehouse.player_stats.read(), "id", "player_name") == [(1, "Vega"), (2, "Vega")]
+    added = values(warehouse.player_stats.read(), "id", "player_name")
+    assert added == [(FIRST_ID, "Vega"), (FIRST_ID + 1, "Vega")]
     rejected = warehouse.side_output("rejected_player_files").read()
     assert values(rejected, "file_id", "line_no", "reason") == [
         (1, 1, "empty_file"),

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import stopping_before, values, write_tables
+from tests.support import assert_same_rows, data_folder, stopping_before, values, write_tables
 from touchline.operators.constraints import dangling_children
 from touchline.schemas import INPUT_TABLES
 from touchline.sources.dataset import Dataset
+from touchline.sources.table import files_of
+from touchline.warehouse.loading import load_seasons
 from touchline.warehouse.maintenance import delete_matches, remove_double_loads
 
 CHILDREN = [{}, {}, {"match_id": 2}, {"match_id": None}, {"match_id": None}, {"match_id": 9}]
@@ -51,6 +53,22 @@ def test_a_delete_cascades_across_seasons_and_survives_stops(filled):
     assert [values(rows, "id") for rows in filled.read()] == [[1], [1, 2, 4, 5, 6], [1, 2, 4, 5, 6]]
 
 
+def test_deleting_one_match_leaves_all_files_without_its_rows_alone(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    data = Dataset(spark, data_folder("sf0.001"))
+    load_seasons(warehouse, data.feeds(), data.rules())
+    matches, players, lineups = warehouse.read()
+    doomed = players.join(lineups, "match_id", "left_semi").agg(F.min("match_id")).first()[0]
+    own = [F.col("id") == doomed, F.col("match_id") == doomed, F.col("match_id") == doomed]
+    before = [table.located() for table in warehouse.tables.values()]
+    delete_matches(warehouse, matches.where(own[0]))
+    for table, rows, is_own in zip(warehouse.tables.values(), before, own, strict=True):
+        hit = files_of(rows.where(is_own))
+        assert files_of(rows) - files_of(table.located()) == hit
+        assert len(hit) <= 2 and len(files_of(rows)) > 8
+        assert_same_rows(table.read(), rows.where(~is_own).select(table.schema.names))
+
+
 def test_copies_are_set_aside_once_even_if_the_repair_is_stopped(filled):
     with stopping_before("/lineups"):
         remove_double_loads(filled)

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, values
 from touchline.operators.ids import (
+    BLOCK_SIZE,
+    HIGHEST_ID,
+    SHARED_BLOCK,
     DuplicateIdError,
-    Span,
-    position_span,
+    IdBlocks,
+    home_block,
     require_unique_ids,
-    with_ids,
 )
 from touchline.operators.ranking import all_places
 
+START = 2023 * BLOCK_SIZE
+
 
 def test_places_equal_a_plain_window_when_one_group_spans_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -25,22 +29,51 @@ def test_places_equal_a_plain_window_when_one_group_spans_many_tasks(spark, conf
     assert_same_rows(all_places(rows, ["league"], order), rows.withColumn("place", place))
 
 
-@pytest.mark.parametrize("positions", [(-5, 0, 70), (-(2**59), 0, 2**59)])
-@pytest.mark.parametrize("after", [None, 1000, 2**62 + 5])
-def test_ids_are_unique_in_feed_order_and_above_those_in_use(spark, positions, after):
-    keys = [(position, copy_no) for position in positions for copy_no in range(2)]
-    rows = spark.createDataFrame(keys, "src_order bigint, copy_no int").coalesce(1)
-    ids = [row[-1] for row in values(with_ids(rows, position_span(rows), after, copies=2))]
-    assert ids == sorted(set(ids)) and len(ids) == len(keys)
-    assert after is None or ids[0] > after
+@pytest.mark.parametrize("positions", [(-5, 0, 70), (-(2**63), 1_700_000_000_000_000, 2**63 - 1)])
+@pytest.mark.parametrize(("in_use", "first"), [([], 1), ([1000, 2**62 + 5], 1), ([START + 7], 8)])
+def test_ids_are_dense_in_feed_order_and_follow_those_in_use(spark, positions, in_use, first):
+    keys = [("2023", position, copy_no) for position in positions for copy_no in range(2)]
+    rows = spark.createDataFrame(keys[::-1], "season string, src_order bigint, copy_no int")
+    numbered = IdBlocks(in_use).number(rows.coalesce(1), ["src_order", "copy_no"])
+    assert values(numbered) == [(*key, START + n) for n, key in enumerate(keys, first)]
+
+
+def test_lots_take_as_many_ids_as_they_have_rows_across_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = ["id AS n", "string(2023 + id % 2) AS season", "id % 5 AS size"]
+    lots = spark.range(900).selectExpr(*columns)
+    so_far = F.sum("size").over(Window.partitionBy("season").orderBy("n"))
+    first = F.col("season").cast("long") * BLOCK_SIZE + so_far - F.col("size") + 1
+    assert_same_rows(IdBlocks().number(lots, ["n"], "size"), lots.withColumn("id", first))
+
+
+def test_a_season_that_its_block_cannot_serve_moves_to_the_shared_one():
+    shared = SHARED_BLOCK * BLOCK_SIZE
+    nearly_full = IdBlocks([START + BLOCK_SIZE - 3])
+    assert [nearly_full.reserve("2023", 2) for _ in range(3)] == [
+        START + BLOCK_SIZE - 2,
+        shared + 1,
+        shared + 3,
+    ]
+    assert IdBlocks([2**62], above={"2023": 2**62}).reserve("2023", 1) == 2**62 + 1
+
+
+def test_seasons_that_share_a_block_share_no_id():
+    labels = {}
+    one, other = next(
+        (labels[home_block(label)], label)
+        for label in map("cup {}".format, range(9999))
+        if labels.setdefault(home_block(label), label) != label
+    )
+    ids = IdBlocks()
+    assert ids.reserve(one, 5) + 5 == ids.reserve(other, 5)
 
 
-@pytest.mark.parametrize(("after", "copies"), [(1000, 1), (None, 2)])
-def test_ids_beyond_64_bits_are_an_error(spark, after, copies):
-    rows, span = spark.range(0).toDF("src_order"), Span(-(2**63), 2**63 - 1)
-    assert with_ids(rows, span, None).columns == ["src_order", "id"]
+def test_ids_beyond_64_bits_are_an_error():
+    ids = IdBlocks([HIGHEST_ID - 1], above={"2023": HIGHEST_ID - 1})
+    assert ids.reserve("2023", 1) == HIGHEST_ID
     with pytest.raises(OverflowError):
-        with_ids(rows, span, after, copies)
+        ids.reserve("2023", 1)
 
 
 @pytest.mark.parametrize("ids", [[1, 2, 1], [1, None]])

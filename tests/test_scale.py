@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, data_folder
 from touchline import runtime
 from touchline.operators import audits, constraints, games, linking
+from touchline.operators.ids import IdBlocks
 from touchline.plans import feeds, quality, reports
 from touchline.sources.dataset import Dataset
 
@@ -52,14 +53,15 @@ def largest_share(rows):
 def test_lineups_are_shuffled_once_and_a_hot_game_is_split_in_any_session(data, configure, plan_of):
     aliases, overrides = data.rules()
     matches = games.receiving_matches(data.read("match_feed"), aliases)
-    routes = linking.with_copy_numbers(linking.sheet_routes(matches, overrides))
+    routes = linking.sheet_routes(matches, overrides).select(*linking.SHEET_KEY, "match_id")
     routes = runtime.materialize(linking.with_spellings(routes, aliases))
     feed = with_a_hot_third(data.read("lineup_feed"), "league", "season", "game", "team")
     configure(AS_IF_LARGE | runtime.SKEW_SETTINGS)
     for setting in runtime.SKEW_SETTINGS:
         data.spark.conf.unset(setting)
-    routed = linking.route_lineup_rows(feed, routes)
-    assert len(re.findall(r"\) Exchange", plan_of(routed))) == len([feed, routes])
+    routed = linking.route_lineup_rows(feed, routes, IdBlocks())
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(routed))
+    assert sum("src_order" in columns for columns in shuffled) == 1
     assert largest_share(routed.drop(linking.LEFTOVER)) < 0.15
 
 

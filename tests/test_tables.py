@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import values
@@ -54,6 +55,35 @@ def test_a_delete_rewrites_only_the_folders_it_hits(table, rows):
     assert len(before & {folder.path for folder in table.folders()}) == 2
 
 
+def test_a_delete_keeps_the_other_files_of_a_folder_and_lists_the_old_one(table, rows):
+    table.append(rows(*((number, "2023") for number in range(8))).repartitionByRange(4, "id"))
+    before = set(table.read().inputFiles())
+    table.delete(rows((2, "2023"), (None, "2023")))
+    [gone] = before - set(table.read().inputFiles())
+    assert [Path(path).name for path in table.unused_writes()] == [Path(gone).name]
+    table.delete(rows((3, "2023"), (7, "2023")))
+    assert len(before & set(table.read().inputFiles())) == 2
+    assert values(Table(table.spark, table.path, SCHEMA).read(), "id") == [0, 1, 4, 5, 6]
+
+
+def test_a_delete_within_a_season_spares_the_others_in_the_same_file(table, rows):
+    table.append(rows((1, ""), (1, "23/24"), (2, "23/24"), (3, "X")))
+    table.replace(rows(), ["X"])
+    table.delete(rows((1, None)).select("id"), ["23/24"])
+    assert values(table.read()) == [(1, ""), (2, "23/24")]
+
+
+def test_attached_files_of_any_name_are_rewritten_one_by_one(table, rows, tmp_path):
+    source = tmp_path / "source é"
+    source.mkdir()
+    for number, name in enumerate(["a b", "50%20", "[x]", "{y,z}", "*"]):
+        pq.write_table(rows((number, "2023")).toArrow(), source / f"{name}.parquet")
+    table.attach(str(source))
+    for number in range(4):
+        table.delete(rows((number, "2023")))
+        assert values(table.read(), "id") == [*range(number + 1, 5)]
+
+
 def test_attached_files_are_read_in_place_and_never_changed(table, rows, tmp_path):
     source = tmp_path / "source"
     rows((1, "2022"), (2, "2023"), (3, "2023")).write.partitionBy("season").parquet(str(source))

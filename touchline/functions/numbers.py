@@ -1,6 +1,6 @@
 """Reading the providers' untidy numbers."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +42,12 @@ def stored_metric(value: Column) -> Column:
 
 
 def stored_metrics(names: Iterable[str]) -> dict[str, Column]:
-    """Double columns as decimals, each with an ``outsized`` twin for what the decimal loses."""
+    """Numeric columns as decimals, each with an ``outsized`` twin for what the decimal loses."""
     columns = {}
     for name in names:
-        value = F.col(name)
+        value = F.col(name).cast("double")
         fits = (value == 0) | ((F.abs(value) >= EXACT_FROM) & (F.abs(value) < EXACT_BELOW))
-        columns |= {outsized(name): F.when(~fits, finite(value)), name: stored_metric(value)}
+        columns |= {outsized(name): F.when(~fits, finite(value)), name: stored_metric(F.col(name))}
     return columns
 
 
@@ -65,6 +65,17 @@ def total(value: Column | str) -> Column:
 def metric_total(rows: DataFrame, name: str) -> Column:
     """The ``total`` of ``metric_value``. The values that fit the decimal are summed exactly."""
     if outsized(name) not in rows.columns:
-        return total(name).cast("double")
+        return F.zeroifnull(of_sum(name, lambda value: value.cast("double")))
     fitting = F.when(F.isnull(outsized(name)), F.col(name))
     return total(fitting).cast("double") + total(outsized(name))
+
+
+def of_sum(name: str, figure: Callable[[Column], Column]) -> Column:
+    """A figure of a metric's sum, as an aggregate. The metric may have any numeric type.
+
+    The sum is an exact decimal, except in a group with a value that the decimal cannot hold. So
+    one absurd value neither gets lost nor blurs the thresholds for all other groups.
+    """
+    fitting = F.col(name).try_cast(METRIC)
+    exact, beyond = F.sum(fitting), F.sum(F.when(fitting.isNull(), F.col(name).cast("double")))
+    return F.when(beyond.isNull(), figure(exact)).otherwise(figure(F.zeroifnull(exact) + beyond))

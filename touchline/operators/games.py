@@ -14,6 +14,8 @@ from touchline.operators.ranking import keep_first, keep_last
 from touchline.schemas import CANONICAL_KEY, GAME_KEY, MATCH_KEY, MATCH_METRICS
 
 MAX_SEASON_LENGTH = 10
+# The order of the matches of a season, and so of their ids.
+LOAD_ORDER = ["league", "game_id"]
 
 
 def collapse_games(match_feed: DataFrame) -> DataFrame:
@@ -65,15 +67,15 @@ def first_writes(valid: DataFrame) -> DataFrame:
 
 
 def in_load_order(keyed_matches: DataFrame) -> DataFrame:
-    """Deal out the feed positions of one game's spellings in the order of their game ids.
+    """Deal out the ids of one game's spellings anew, in the order of their game ids.
 
-    Ids rise with the position, so the spelling that is loaded last gets the highest id. That lets
+    Whenever they arrived, the spelling that a load takes last then has the highest id. That lets
     any later job find the receiving match from the stored ids alone.
     """
     spellings = Window.partitionBy(*CANONICAL_KEY)
-    positions = F.sort_array(F.collect_list("src_order").over(spellings))
+    ids = F.sort_array(F.collect_list("id").over(spellings))
     turn = F.row_number().over(spellings.orderBy("game_id"))
-    return keyed_matches.withColumn("src_order", F.element_at(positions, turn))
+    return keyed_matches.withColumn("id", F.element_at(ids, turn))
 
 
 def receiving_matches(match_feed: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -1,68 +1,137 @@
-"""Surrogate keys that are unique by construction, repeatable, and above all ids in use.
+"""Surrogate keys: every season has a block of ids, in which its rows are numbered without gaps.
 
-A 64-bit hash would collide among billions of rows and a gapless sequence needs a global sort.
-A feed position is already unique, so shifting it past the stored ids costs no shuffle at all.
+The ids of season 2023 run from 2023000000000001 on. They depend neither on the size of the feed
+positions nor on any other season, and the same rows get the same ids however they are ordered.
+
+The large feeds are never sorted for this. Their rows are counted in *lots*, one for each join key
+and page of feed positions, and only the lots are numbered. A row then takes its id in the join
+that links it. No lot exceeds a page, so that join has no hot key either.
 """
 
-from typing import NamedTuple
+import re
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.ranking import number_rows
+from touchline.runtime import materialize
+
+BLOCK_SIZE = 10**12
+# The blocks below this one lie under 2^53, so their ids survive tools that read them as doubles.
+# This one has all higher ids, for any season that its own block cannot serve.
+SHARED_BLOCK = 9000
+HIGHEST_ID = 2**63 - 1
 
-BIGINTS = range(-(2**63), 2**63)
-# The ids that a lineup row owns, one for each match of its club on its day.
-LINEUP_COPIES = 2**14
+PAGE = "page"
+PAGE_BITS = 12
 
 
 class DuplicateIdError(ValueError):
     """Rows that are about to be stored share an id or lack one."""
 
 
-class Span(NamedTuple):
-    """Bounds on the feed positions of some rows."""
+def home_block(season: str) -> int:
+    """The block of a season: its year, or for any other label one that no year has."""
+    if re.fullmatch("[0-2][0-9]{3}", season):
+        return int(season)
+    return 3000 + zlib.crc32(season.encode()) % (SHARED_BLOCK - 3000)
+
+
+def block_of(name: str) -> Column:
+    """The block of the positive ids in a column."""
+    return F.least(F.expr(f"{name} div {BLOCK_SIZE}"), F.lit(SHARED_BLOCK))
+
 
-    low: int
-    high: int
+def _by_block(ids: Iterable[int]) -> dict[int, int]:
+    return {min(last // BLOCK_SIZE, SHARED_BLOCK): last for last in sorted(ids)}
 
 
-def position_span(rows: DataFrame) -> Span:
-    """The lowest and highest ``src_order``."""
-    low, high = rows.agg(F.min("src_order"), F.max("src_order")).first()
-    return Span(low or 0, high or 0)
+def highest_in_blocks(ids: Iterable[int]) -> list[int]:
+    """The highest of the ids in each block, which is all that ``IdBlocks`` needs to know."""
+    return list(_by_block(ids).values())
 
 
-def with_sequence_ids(rows: DataFrame, order: list[str], after: int | None) -> DataFrame:
-    """Add a gapless ``id`` that follows ``after``, in an order that leaves no ties."""
-    return number_rows(rows, [], order, "id").withColumn("id", F.col("id") + (after or 0))
+def with_page(rows: DataFrame) -> DataFrame:
+    """Add the page of ``src_order``. Positions are unique, so a page has a bounded size."""
+    return rows.withColumn(PAGE, F.zeroifnull(F.shiftright("src_order", PAGE_BITS)))
 
 
-def with_ids(rows: DataFrame, span: Span, after: int | None, copies: int = 1) -> DataFrame:
-    """Add an ``id`` above ``after`` that rises with ``src_order``.
+def lots_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``size`` of each lot, that is of the rows with one key and page."""
+    return with_page(rows).groupBy(*key, PAGE).agg(F.count("*").alias("size"))
 
-    Each position owns ``copies`` ids; where it gives several rows, their ``copy_no`` counts them
-    from 0. Unless stored ids are in the way, an id depends on its own row alone. Ids that do not
-    fit 64 bits are an error.
+
+def id_in_lot(key: Sequence[str], counted: Column) -> Column:
+    """The id of each row that was ``counted`` in a lot, given the ``id`` of the lot's first row."""
+    lot = Window.partitionBy(*key, PAGE).orderBy(~counted, "src_order")
+    return F.when(counted, F.col("id") + (F.rank().over(lot) - 1))
+
+
+class IdBlocks:
+    """Hands out the ids of one table, after the highest one ``in_use`` in each block.
+
+    Where the order of ids matters, ``above`` gives the id that a season's new ones must exceed.
     """
-    first = span.low if after is None else max(span.low, after // copies + 1)
-    last = first + span.high - span.low
-    if first * copies not in BIGINTS or (last + 1) * copies - 1 not in BIGINTS:
-        raise OverflowError(f"positions {span.low} to {span.high} need ids beyond 64 bits")
-    slot = F.col("src_order") if first == span.low else F.col("src_order") - span.low + first
-    if copies == 1:
-        return rows.withColumn("id", slot)
-    too_many = F.raise_error(f"a feed row belongs to more than {copies} matches")
-    copy_no = F.when(F.col("copy_no") >= copies, too_many).otherwise(F.col("copy_no"))
-    return rows.withColumn("id", slot * copies + copy_no)
+
+    def __init__(self, in_use: Iterable[int] = (), above: Mapping[str, int] | None = None):
+        self._last = _by_block(in_use)
+        self._above = above or {}
+
+    def reserve(self, season: str, count: int) -> int:
+        """The first of ``count`` consecutive ids that are free, and are taken from now on."""
+        for block in (home_block(season), SHARED_BLOCK):
+            last = self._last.get(block, block * BLOCK_SIZE)
+            end = HIGHEST_ID if block == SHARED_BLOCK else (block + 1) * BLOCK_SIZE - 1
+            if self._above.get(season, 0) <= last <= end - count:
+                self._last[block] = last + count
+                return last + 1
+        raise OverflowError(f"the stored ids leave no room for {count} rows of season {season!r}")
+
+    def number(self, rows: DataFrame, order: Sequence[str], size: str | None = None) -> DataFrame:
+        """Add an ``id`` that follows ``order`` within each season. The order must leave no ties.
+
+        A row takes as many ids as its column ``size`` says, or one. The rows are cut into sorted
+        slices of even length, and only the total of each slice reaches the driver.
+        """
+        order, run = ["season", *order], ["season", "_slice"]
+        place = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        sliced = materialize(in_order.withColumns(place))
+        if size is None:
+            before, measures = F.col("_row"), [F.count("*"), F.min("_row")]
+        else:
+            so_far = Window.partitionBy(run).orderBy("_row")
+            before, measures = F.sum(size).over(so_far) - F.col(size), [F.sum(size), F.lit(0)]
+        runs = sorted(map(tuple, sliced.groupBy(run).agg(*measures).collect()))
+        shifts = rows.sparkSession.createDataFrame(self._shifts(runs))
+        numbered = sliced.join(F.broadcast(shifts), run)
+        return numbered.select(*rows.columns, (F.col("_shift") + before).alias("id"))
+
+    def _shifts(self, runs: list[tuple[str, int, int, int]]) -> pa.Table:
+        """For each season and slice, what turns its own counting, from an origin, into ids."""
+        shifts = []
+        for season, own in groupby(runs, key=lambda run: run[0]):
+            _, slices, totals, origins = zip(*own)
+            firsts = accumulate(totals, initial=self.reserve(season, sum(totals)))
+            shifts += [
+                {"season": season, "_slice": number, "_shift": first - origin}
+                for number, first, origin in zip(slices, firsts, origins)
+            ]
+        schema = pa.schema({"season": pa.string(), "_slice": pa.int32(), "_shift": pa.int64()})
+        return pa.Table.from_pylist(shifts, schema)
 
 
 def require_unique_ids(rows: DataFrame, what: str) -> None:
-    """Raise unless every row has an ``id`` of its own."""
-    uses = rows.groupBy("id").count()
-    clash = uses.where(F.isnull("id") | (F.col("count") > 1)).first()
-    if clash:
+    """Raise unless every row has an ``id`` of its own. Dense ids are shuffled as a bit each."""
+    bit = F.expr("shiftleft(1L, int(id & 63))")
+    words = rows.groupBy(F.shiftright("id", 6)).agg(
+        F.min("id").alias("id"), (F.count("*") - F.bit_count(F.bit_or(bit))).alias("repeats")
+    )
+    if clash := words.where(F.isnull("id") | (F.col("repeats") > 0)).first():
         raise DuplicateIdError(
-            f"{clash['count']} rows of {what} have the id {clash['id']}; "
+            f"rows of {what} share an id, or lack one, from {clash['id']} on; "
             "src_order must be filled and unique within a feed"
         )

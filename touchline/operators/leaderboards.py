@@ -6,6 +6,7 @@ Thresholds apply to exact, unrounded sums. Places follow the rounded figure, and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.numbers import of_sum
 from touchline.operators.ranking import all_places, top_places
 
 PLAYER_KEY = ["league", "player_name", "team"]
@@ -23,17 +24,17 @@ def _rounded(figure: Column, digits: int) -> Column:
 def xg_underperformers(player_stats: DataFrame, xg_above: int = 5, places: int = 10) -> DataFrame:
     """The players who scored furthest below their expected goals."""
     # At full width the difference would not fit a decimal, and Spark would drop its last digits.
-    shortfall = F.col("goals").cast("decimal(16,0)") - F.col("xg")
+    scored = F.sum("goals").cast("decimal(16,0)")
     totals = (
         player_stats.groupBy(*PLAYER_KEY)
-        .agg(F.sum("goals").alias("goals"), F.sum("xg").alias("xg"))
-        .where(F.col("xg") > xg_above)
-        .select(
-            *PLAYER_KEY,
-            "goals",
-            _rounded(F.col("xg"), 2).alias("total_xg"),
-            _rounded(shortfall, 2).alias("performance_vs_xg"),
+        .agg(
+            F.sum("goals").alias("goals"),
+            of_sum("xg", lambda xg: _rounded(xg, 2)).alias("total_xg"),
+            of_sum("xg", lambda xg: _rounded(scored - xg, 2)).alias("performance_vs_xg"),
+            of_sum("xg", lambda xg: xg > xg_above).alias("qualifies"),
         )
+        .where("qualifies")
+        .drop("qualifies")
     )
     return _top_players(totals, F.asc_nulls_last("performance_vs_xg"), places)
 
@@ -46,7 +47,7 @@ def buildup_leaders(
         player_stats.groupBy(*PLAYER_KEY)
         .agg(
             F.sum("minutes").alias("minutes_played"),
-            _rounded(F.sum("xg_buildup"), 2).alias("total_buildup"),
+            of_sum("xg_buildup", lambda buildup: _rounded(buildup, 2)).alias("total_buildup"),
         )
         .where(F.col("minutes_played") > minutes_above)
     )

@@ -1,7 +1,8 @@
 """What the hand-kept rule tables do, and which entries they lack.
 
 These jobs work on ``linking.team_sheets`` and on the ``linking.sheet_routes`` of the receiving
-matches, so the lineup feed is reduced to counts before any join.
+matches, so the lineup feed is reduced to counts before any join. Suggestions also take the
+``filled_sides``. With those, the sheets that found no match are all that they need of the feed.
 """
 
 from pyspark.sql import DataFrame
@@ -13,20 +14,20 @@ from touchline.operators.overlap import best_overlap
 from touchline.schemas import CANONICAL_KEY, LEAGUE_SEASON, MATCH_KEY, SQUAD_KEY
 
 
-def _linked_rows(routes: DataFrame, sheets: DataFrame, by: list[str]) -> DataFrame:
-    """How many lineup rows come in through the routes of each group."""
-    counts = sheets.select(*SHEET_KEY, "lineup_rows")
-    linked = routes.join(counts, SHEET_KEY, "left")
-    return linked.groupBy(by).agg(total("lineup_rows").alias("lineup_rows"))
+def filled_sides(routes: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Each ``match_id`` and ``team`` that the sheets give a lineup row."""
+    return routes.join(sheets, SHEET_KEY, "left_semi").select("match_id", "team")
 
 
 def override_effects(routes: DataFrame, sheets: DataFrame) -> DataFrame:
     """For each match that has date overrides, the lineup rows that each allowed day gives it."""
-    effects = _linked_rows(routes.where("overridden"), sheets, [*MATCH_KEY, "game_date"])
+    counts = sheets.select(*SHEET_KEY, "lineup_rows")
+    linked = routes.where("overridden").join(counts, SHEET_KEY, "left")
+    effects = linked.groupBy(*MATCH_KEY, "game_date").agg(total("lineup_rows").alias("lineup_rows"))
     return effects.withColumnRenamed("game_date", "lineup_date")
 
 
-def alias_suggestions(routes: DataFrame, sheets: DataFrame) -> DataFrame:
+def alias_suggestions(routes: DataFrame, sheets: DataFrame, filled: DataFrame) -> DataFrame:
     """For each unknown club spelling, the club that lacks a lineup on most of its days.
 
     Likeness of names plays no part, so nicknames and other scripts are found as well.
@@ -38,8 +39,7 @@ def alias_suggestions(routes: DataFrame, sheets: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("game_date")).alias("members"))
     )
     gaps = (
-        _linked_rows(routes, sheets, [*SQUAD_KEY, "date", "match_id"])
-        .where(F.col("lineup_rows") == 0)
+        routes.join(filled, ["match_id", "team"], "left_anti")
         .groupBy(*LEAGUE_SEASON, F.col("team").alias("name"))
         .agg(F.sort_array(F.collect_set("date")).alias("members"))
     )
@@ -52,13 +52,13 @@ def alias_suggestions(routes: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
-def override_suggestions(routes: DataFrame, sheets: DataFrame) -> DataFrame:
+def override_suggestions(routes: DataFrame, sheets: DataFrame, filled: DataFrame) -> DataFrame:
     """Matches without lineups whose clubs both have unlinked rows one day earlier or later."""
-    bare = _linked_rows(routes, sheets, CANONICAL_KEY).where(F.col("lineup_rows") == 0)
+    bare = routes.join(filled, "match_id", "left_anti").select(CANONICAL_KEY)
     unlinked = sheets.join(routes, SHEET_KEY, "left_anti")
     clubs = F.array_distinct(F.array("home_key", "away_key"))
     return (
-        bare.drop("lineup_rows")
+        bare.distinct()
         .withColumn("game_date", F.explode(F.array(F.date_sub("date", 1), F.date_add("date", 1))))
         .withColumn("team", F.explode(clubs))
         .join(unlinked, SHEET_KEY)

@@ -1,10 +1,10 @@
 """Cleaning player and lineup rows and linking them to matches.
 
 Both links are equi-joins to a table of *routes*, which says where rows of a given key belong.
-A hot game therefore costs one split join partition, and nothing is compared pairwise.
+Nothing is compared pairwise. The same join numbers the rows, in lots that split any hot game.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import label_day, month_of
@@ -12,7 +12,8 @@ from touchline.functions.football import is_starter
 from touchline.functions.numbers import finite, lenient_count, stored_metrics
 from touchline.operators.clubs import with_canonical
 from touchline.operators.games import key_map
-from touchline.operators.headers import with_standard_headers
+from touchline.operators.headers import source_headers, with_standard_headers
+from touchline.operators.ids import PAGE, IdBlocks, id_in_lot, lots_of, with_page
 from touchline.runtime import SKEW_SETTINGS, apply_defaults, materialize
 from touchline.schemas import (
     CANONICAL_KEY,
@@ -58,11 +59,7 @@ def game_routes(keyed_games: DataFrame, receiving: DataFrame) -> DataFrame:
 
 def is_linked() -> Column:
     """Whether a routed row can be loaded."""
-    return F.isnotnull("match_id") & F.isnotnull("team") & F.isnotnull("player_name")
-
-
-def _sorted_out(routed: DataFrame) -> DataFrame:
-    return routed.withColumn(LEFTOVER, F.when(~is_linked(), F.col(LEFTOVER)))
+    return F.isnotnull("id")
 
 
 def linked_only(routed: DataFrame) -> DataFrame:
@@ -76,11 +73,31 @@ def _follow(feed: DataFrame, routes: DataFrame, key: list[str], how: str = "left
     return feed.join(routes, key, how)
 
 
-def route_player_rows(player_feed: DataFrame, routes: DataFrame) -> DataFrame:
-    """Every player row, typed and with the ``match_id`` of its game."""
-    routed = _follow(player_feed, routes, GAME_KEY)
-    typed = typed_players(routed.withColumn(LEFTOVER, F.struct(player_feed.columns)))
-    return _sorted_out(with_stored_metrics(typed))
+def _route(rows: DataFrame, routes: DataFrame, key: list[str], ids: IdBlocks) -> DataFrame:
+    """Join rows to their routes, and give the ``named`` ones an ``id``, in a single shuffle.
+
+    The named rows of a route that is ``covered`` are left out.
+    """
+    covered = F.isnotnull("covered") if "covered" in routes.columns else F.lit(False)
+    lots = lots_of(rows.where("named"), key).join(routes, key)
+    taken = F.when(covered, 0).otherwise(F.col("size"))
+    order = ["match_id", *(name for name in key if name not in LEAGUE_SEASON), PAGE]
+    numbered = ids.number(lots.withColumn("size", taken), order, "size").drop("size")
+    linked = F.col("named") & F.isnotnull("match_id")
+    routed = with_page(rows).join(numbered, [*key, PAGE], "left").where(~(linked & covered))
+    return routed.withColumn("id", id_in_lot([*key, "match_id"], linked)).drop("named", "covered")
+
+
+def _with_leftover(routed: DataFrame, raw: list[Column | str]) -> DataFrame:
+    return routed.withColumn(LEFTOVER, F.when(~is_linked(), F.struct(*raw))).drop(PAGE)
+
+
+def route_player_rows(player_feed: DataFrame, routes: DataFrame, ids: IdBlocks) -> DataFrame:
+    """Every player row, typed, with the ``match_id`` of its game and a new ``id``."""
+    headers = source_headers(player_feed.columns)
+    named = F.isnotnull(headers["team"]) & F.isnotnull(headers["player_name"])
+    routed = _route(player_feed.withColumn("named", named), routes, GAME_KEY, ids)
+    return with_stored_metrics(typed_players(_with_leftover(routed, player_feed.columns)))
 
 
 def with_game_date(lineup_feed: DataFrame) -> DataFrame:
@@ -146,12 +163,6 @@ def sheet_routes(keyed_matches: DataFrame, overrides: DataFrame) -> DataFrame:
     return per_club(lineup_days(keyed_matches, overrides))
 
 
-def with_copy_numbers(routes: DataFrame) -> DataFrame:
-    """Number, from 0, the matches that share a sheet because a club plays twice on its day."""
-    number = F.row_number().over(Window.partitionBy(*SHEET_KEY).orderBy("match_id"))
-    return routes.select(*SHEET_KEY, "match_id", (number - 1).alias("copy_no"))
-
-
 def with_spellings(routes: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each route once for every ``spelling`` of its club, so the feed needs no alias join."""
     listed = routes.join(aliases.select("spelling", F.col("canonical").alias("team")), "team")
@@ -159,14 +170,15 @@ def with_spellings(routes: DataFrame, aliases: DataFrame) -> DataFrame:
     return listed.unionByName(own)
 
 
-def route_lineup_rows(lineup_feed: DataFrame, spelled_routes: DataFrame) -> DataFrame:
-    """Every lineup row, typed and once for each ``match_id`` that its sheet belongs to."""
+def route_lineup_rows(feed: DataFrame, spelled_routes: DataFrame, ids: IdBlocks) -> DataFrame:
+    """Every lineup row, typed, and once with a new ``id`` for each ``match_id`` of its sheet."""
     # A row without a name gets no day, so that it meets no route and is left over just once.
-    game_date = F.when(F.isnotnull("player"), label_day(F.col("game")))
-    keyed = lineup_feed.withColumn("game_date", game_date).withColumnRenamed("team", "spelling")
-    raw = [F.col("spelling").alias(n) if n == "team" else n for n in lineup_feed.columns]
-    routed = _follow(keyed, spelled_routes, SPELLED_SHEET_KEY).withColumn(LEFTOVER, F.struct(*raw))
-    return _sorted_out(typed_lineups(routed).withColumnRenamed("player", "player_name"))
+    named = F.isnotnull("player")
+    keyed = feed.withColumns({"game_date": F.when(named, label_day(F.col("game"))), "named": named})
+    routes = spelled_routes.drop("date", "home_key", "away_key", "overridden")
+    routed = _route(keyed.withColumnRenamed("team", "spelling"), routes, SPELLED_SHEET_KEY, ids)
+    raw = [F.col("spelling").alias(name) if name == "team" else name for name in feed.columns]
+    return typed_lineups(_with_leftover(routed, raw)).withColumnRenamed("player", "player_name")
 
 
 def with_unlinked_reason(unlinked: DataFrame, routes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.bundles import Seasons, Tables, of_seasons
 from touchline.functions.numbers import metric_total, total
 from touchline.operators.stacking import stack
-from touchline.schemas import LEAGUE_SEASON, PLAYER_COUNTS, PLAYER_METRICS, SQUAD_KEY
+from touchline.schemas import LEAGUE_SEASON, MATCH_METRICS, PLAYER_COUNTS, PLAYER_METRICS, SQUAD_KEY
 
 
 def _rows_of(table: str) -> Column:
@@ -74,3 +74,23 @@ def with_child_counts(tables: Tables) -> DataFrame:
     children = {"player_rows": tables.player_stats, "lineup_rows": tables.lineups}
     counts = row_counts(children, ["match_id"]).withColumnRenamed("match_id", "id")
     return tables.matches.join(counts, "id", "left").fillna(0, list(children))
+
+
+def with_own_club_counts(tables: Tables) -> DataFrame:
+    """As ``with_child_counts``, but only rows that name one of the match's two clubs count."""
+    children = {"player_rows": tables.player_stats, "lineup_rows": tables.lineups}
+    counts = row_counts(children, ["match_id", "team"])
+    own = (F.col("match_id") == F.col("id")) & F.expr("team IN (home_team, away_team)")
+    by_match = tables.matches.join(counts, own, "left").groupBy(tables.matches.columns)
+    return by_match.agg(*(total(name).alias(name) for name in children))
+
+
+def value_totals(rows: DataFrame, column: str) -> DataFrame:
+    """The rows, goals and xG of each value in a column of matches or of player rows."""
+    of_matches = "home_score" in rows.columns
+    goals, xg = (["home_score", "away_score"], MATCH_METRICS) if of_matches else (["goals"], ["xg"])
+    return rows.groupBy(F.col(column).cast("string").alias("lookup_value")).agg(
+        F.count("*").alias("row_count"),
+        sum(map(total, goals)).alias("goals"),
+        sum(metric_total(rows, name) for name in xg).alias("xg"),
+    )

@@ -152,12 +152,15 @@ def link_rescheduled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aliases for unknown club spellings, from the days on which a known club has no lineup."""
-    return link_repair.alias_suggestions(*_routes_and_sheets(Dataset(spark, data_dir)))
+    routes, sheets = _routes_and_sheets(Dataset(spark, data_dir))
+    return link_repair.alias_suggestions(routes, sheets, link_repair.filled_sides(routes, sheets))
 
 
 def suggest_date_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date overrides for matches whose missing lineups sit one day earlier or later."""
-    return link_repair.override_suggestions(*_routes_and_sheets(Dataset(spark, data_dir)))
+    routes, sheets = _routes_and_sheets(Dataset(spark, data_dir))
+    filled = link_repair.filled_sides(routes, sheets)
+    return link_repair.override_suggestions(routes, sheets, filled)
 
 
 def link_news_to_matches(spark: SparkSession, data_dir: str) -> DataFrame:

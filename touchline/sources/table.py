@@ -8,21 +8,25 @@ numbered list of the table's current folders is published. No file is ever delet
 
 import dataclasses
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from touchline import schemas
 from touchline.bundles import Seasons, of_seasons
+from touchline.operators.ids import block_of, highest_in_blocks
 from touchline.operators.ranking import keep_last
-from touchline.sources.filesystem import Directory, locate
+from touchline.sources.filesystem import Directory, exact_path, locate
 
 VERSION = "table_version"
+FILE = "table_file"
 SEASON_FOLDER = "season_folder"
 OTHER_SEASONS = "_other"
 LEFTOVERS = "_leftover"
@@ -39,12 +43,27 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select().to(schema.toNullable())
 
 
+def file_key() -> Column:
+    """The last three steps of the ``FILE`` address, which name a file wherever its table lies."""
+    return F.substring_index(F.regexp_replace(FILE, "/+", "/"), "/", -3)
+
+
+def _file_key(address: str) -> str:
+    return "/".join(re.split("/+", address)[-3:])
+
+
+def files_of(located: DataFrame) -> set[str]:
+    """The keys of the files that some ``Table.located`` rows lie in."""
+    return {_file_key(address) for (address,) in located.select(FILE).distinct().collect()}
+
+
 @dataclasses.dataclass(frozen=True)
 class Folder:
     """Files of one write. They hold one ``season``, or else any season but the ``retired`` ones.
 
     The path is relative to the table, except for attached data, which has no ``version``. A folder
-    is ``measured`` once its ids are part of the listing's highest ones.
+    is ``measured`` once its ids are part of the listing's highest ones. When some of its files are
+    rewritten, the others are listed one by one, each as a ``part_of`` it with its file ``key``.
     """
 
     path: str
@@ -52,6 +71,8 @@ class Folder:
     season: str | None = None
     retired: Sequence[str] = ()
     measured: bool = False
+    part_of: str | None = None
+    key: str | None = None
 
     def without(self, seasons: Collection[str]) -> list["Folder"]:
         """What remains of the folder once these seasons are taken out."""
@@ -68,7 +89,7 @@ class Listing:
     exists: bool = False
     batch: int = -1
     folders: Sequence[Folder] = ()
-    highest: dict[str, int] = dataclasses.field(default_factory=dict)
+    highest: dict[str, list[int]] = dataclasses.field(default_factory=dict)
 
 
 def _new_path() -> str:
@@ -104,6 +125,10 @@ class Table:
         self._listings = Directory(spark, f"{path}/listings")
         self._known: Listing | None = None
 
+    def exists(self) -> bool:
+        """Whether the table has been created, and not dropped since."""
+        return self._latest().exists
+
     def create(self) -> "Table":
         """Create the table empty, unless it exists."""
         latest = self._latest()
@@ -126,8 +151,8 @@ class Table:
         """The folders that make up the table now."""
         return self._current().folders
 
-    def highest_ids(self) -> dict[str, int]:
-        """Upper bounds on ``id`` and ``match_id``, for those that have a value.
+    def highest_ids(self) -> dict[str, list[int]]:
+        """For ``id`` and ``match_id``, the highest value in each block of ids that has any.
 
         The listing remembers them, so only what was written since the last call is read.
         """
@@ -135,23 +160,39 @@ class Table:
         if all(folder.measured for folder in current.folders):
             return current.highest
         names = [name for name in ("id", "match_id") if name in self.schema.names]
-        known = {name: F.lit(current.highest.get(name)).cast("long") for name in names}
         new = self.scan([folder for folder in current.folders if not folder.measured])
-        found = new.agg(*(F.greatest(F.max(name), known[name]) for name in names)).first()
-        highest = {name: value for name, value in zip(names, found) if value is not None}
+        ids = new.unpivot([], names, "name", "value").where("value > 0")
+        found = ids.groupBy("name", block_of("value")).max("value").collect()
+        highest = {
+            name: highest_in_blocks(
+                [*current.highest.get(name, ()), *(top for own, _, top in found if own == name)]
+            )
+            for name in names
+        }
         folders = [dataclasses.replace(folder, measured=True) for folder in current.folders]
         self._save(Listing(current.version + 1, True, current.batch, folders, highest))
         return highest
 
     def unused_writes(self) -> list[str]:
-        """The folders of earlier or unpublished writes of which the table uses nothing now."""
-        used = {part for folder in self._latest().folders for part in folder.path.split("/")}
-        written = Directory(self.spark, f"{self.path}/data").names("*")
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
+        """The writes of which the table uses nothing now, and the rewritten files of the others."""
+        own = [folder for folder in self._latest().folders if folder.version is not None]
+        used = {folder.path for folder in own}
+        used |= {"/".join(path.split("/")[:2]) for path in used}
+        places = {"data": "*"} | {folder.part_of: "*.parquet" for folder in own if folder.part_of}
+        written = (
+            f"{place}/{name}"
+            for place, pattern in places.items()
+            for name in Directory(self.spark, f"{self.path}/{place}").names(pattern)
+        )
+        return [f"{self.path}/{path}" for path in written if path not in used]
+
+    def last_batch(self) -> int:
+        """The number of the last batch that was written; -1 if there was none."""
+        return self._current().batch
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether this stream batch has been written already. Only the last one can come again."""
-        last = self._current().batch
+        last = self.last_batch()
         if batch is not None and batch < last:
             raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
         return batch == last
@@ -173,25 +214,30 @@ class Table:
     def delete(self, keys: DataFrame, seasons: Seasons = None) -> None:
         """Take out the rows of some seasons, or of any, that agree with a row of ``keys``.
 
-        Every row is tagged with the write that it came from, so only the season folders that
-        hold such a row are written anew.
+        Only the files that hold such a row are written anew. To find them the key columns are
+        read, and only where Parquet's statistics allow for a key.
         """
-        folders = self.folders()
-        hits = self.scan(folders, seasons).join(keys, keys.columns, "left_semi")
-        seasons_hit = dict(hits.groupBy(VERSION).agg(F.collect_set("season")).collect())
-        if not seasons_hit:
+        names = keys.columns
+        bounds = keys.dropna().agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+        if bounds[0][0] is None:
             return
-        affected = (
-            self.scan([folder for folder in folders if folder.version == version], hit)
-            for version, hit in seasons_hit.items()
-        )
-        survivors = reduce(DataFrame.union, affected).join(keys, keys.columns, "left_anti")
-        untouched = [
-            rest
-            for folder in folders
-            for rest in folder.without(seasons_hit.get(folder.version, ()))
-        ]
-        self.publish([*untouched, *self.stage(survivors)], replacing=None)
+        ranges = [F.col(name).between(*ends) for name, ends in zip(names, bounds)]
+        in_seasons = F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
+        doomed = keys.toDF(*(f"doomed_{name}" for name in names))
+        same = reduce(and_, (F.col(n) == F.col(f"doomed_{n}") for n in names), in_seasons)
+        hits = self.located(seasons).where(reduce(and_, ranges)).join(doomed, same, "left_semi")
+        self.rewrite(files_of(hits), lambda rows: rows.join(doomed, same, "left_anti"))
+
+    def located(self, seasons: Seasons = None, files: Collection[str] | None = None) -> DataFrame:
+        """All stored columns and each row's ``FILE``. Given some ``files``, no other is opened."""
+        folders = self.folders() if files is None else self._divide(files)[0]
+        return self.scan(folders, seasons, located=True)
+
+    def rewrite(self, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace those of the files that the table still has by a ``change`` of their rows."""
+        chosen, others = self._divide(files)
+        if chosen:
+            self.publish([*others, *self.stage(change(self.scan(chosen)))], replacing=None)
 
     def stage(self, rows: DataFrame) -> list[Folder]:
         """Write rows to new folders, which readers do not see until they are published."""
@@ -228,25 +274,66 @@ class Table:
         folders = [*kept, *staged]
         self._save(Listing(current.version + 1, True, last_batch, folders, current.highest))
 
-    def scan(self, folders: Sequence[Folder], seasons: Seasons = None) -> DataFrame:
+    def scan(
+        self, folders: Sequence[Folder], seasons: Seasons = None, *, located: bool = False
+    ) -> DataFrame:
         """All stored columns of some folders. Folders of other seasons are not opened."""
         schema = schemas.columns(self._traced, **{VERSION: schemas.INT})
         alike = defaultdict(list)
         for folder in folders:
             if seasons is None or folder.season is None or folder.season in seasons:
                 attached = folder.version is None
-                path = folder.path if attached else f"{self.path}/{folder.path}"
-                alike[attached, tuple(folder.retired)].append(path)
+                # Attached files may owe columns to the names of the folders above them.
+                base = folder.part_of if attached else None
+                alike[attached, base, tuple(folder.retired)].append(self._location(folder))
         scans = []
-        for (attached, retired), paths in alike.items():
-            rows = self.spark.read.schema(schema).parquet(*paths)
+        for (attached, base, retired), paths in alike.items():
+            reader = self.spark.read.schema(schema)
+            rows = (reader.option("basePath", base) if base else reader).parquet(*paths)
+            if located:
+                rows = rows.withColumn(FILE, F.col("_metadata.file_path"))
             if attached:
                 rows = rows.withColumn(VERSION, F.lit(None).cast("int"))
             scans.append(rows.where(~F.col("season").isin(*retired)) if retired else rows)
         if not scans:
-            return no_rows(self.spark, schema)
+            nothing = no_rows(self.spark, schema)
+            return nothing.withColumn(FILE, F.lit("")) if located else nothing
         return of_seasons(reduce(DataFrame.unionByName, scans), seasons)
 
+    def _location(self, folder: Folder) -> str:
+        return folder.path if folder.version is None else f"{self.path}/{folder.path}"
+
+    def _divide(self, files: Collection[str]) -> tuple[list[Folder], list[Folder]]:
+        """The table as the files with these keys, and all the rest."""
+        files, chosen, others = set(files), [], []
+        parents = tuple({key.rpartition("/")[0] for key in files})
+        for folder in self.folders():
+            if folder.part_of:
+                parts = [folder]
+            elif files and (folder.version is None or folder.path.endswith(parents)):
+                parts = self._parts(folder)
+            else:
+                parts = []
+            hit = [part for part in parts if part.key in files]
+            if 0 < len(hit) < len(parts):
+                chosen += hit
+                others += [part for part in parts if part.key not in files]
+            else:
+                (chosen if hit else others).append(folder)
+        return chosen, others
+
+    def _parts(self, folder: Folder) -> list[Folder]:
+        """One entry for each file of a folder."""
+
+        def part(address: str) -> Folder:
+            name = address.rpartition("/")[2]
+            path = exact_path(address) if folder.version is None else f"{folder.path}/{name}"
+            changes = {"path": path, "part_of": folder.path, "key": _file_key(address)}
+            return dataclasses.replace(folder, **changes)
+
+        rows = self.spark.read.schema(self._traced).parquet(self._location(folder))
+        return [part(address) for address in sorted(rows.inputFiles())]
+
     def _next_version(self) -> int:
         return self._current().version + 1
 
@@ -290,7 +377,7 @@ class Table:
 
 def unused_writes(spark: SparkSession, root: str) -> list[str]:
     """The unused writes of all tables under a folder, side outputs and stream tables too."""
-    files, pattern = locate(spark, root + "/{*,*/*,*/*/*}/listings")
+    files, pattern = locate(spark, root + "/{*,*/*,*/*/*,*/*/*/*}/listings")
     paths = sorted(found.getPath().getParent().toString() for found in files.globStatus(pattern))
     return [write for path in paths for write in Table(spark, path, StructType()).unused_writes()]
 

@@ -3,22 +3,27 @@
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.bundles import Feeds, Rules, Seasons
+from touchline.bundles import Feeds, Rules
 from touchline.operators import linking
 from touchline.operators.clubs import with_club_keys
-from touchline.operators.games import collapse_games, first_writes, in_load_order, valid_games
-from touchline.operators.ids import LINEUP_COPIES, position_span, with_ids
+from touchline.operators.games import (
+    LOAD_ORDER,
+    collapse_games,
+    first_writes,
+    in_load_order,
+    valid_games,
+)
+from touchline.operators.ids import IdBlocks
 from touchline.operators.stacking import stack
 from touchline.operators.validation import rejected_rows
 from touchline.runtime import in_parallel, materialize, temporary_steps
-from touchline.schemas import DAY, LONG, TEXT
-from touchline.sources.table import Table
+from touchline.schemas import DAY, GAME_KEY, LONG, TEXT
+from touchline.sources.table import Table, files_of
 from touchline.streaming.job import StreamJob, seasons_in
-from touchline.warehouse.loading import quarantine
 from touchline.warehouse.store import Warehouse
 
 # The most leagues that are named in a filter.
@@ -42,22 +47,26 @@ class _Scope(NamedTuple):
         leagues = [row.league for row in rows.select("league").distinct().take(LISTED_LEAGUES + 1)]
         return cls(seasons_in(rows), leagues if len(leagues) <= LISTED_LEAGUES else None)
 
+    def holds(self) -> Column:
+        """Whether a row lies within the scope."""
+        seasons = F.col("season").isin(self.seasons)
+        return seasons if self.leagues is None else seasons & F.col("league").isin(self.leagues)
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows within the scope. Files are sorted by league, so the rest is skipped."""
-        rows = table.read(self.seasons, traced=True)
-        return rows if self.leagues is None else rows.where(F.col("league").isin(self.leagues))
+        return table.read(self.seasons, traced=True).where(self.holds())
 
-    def delete(self, table: Table, keys: DataFrame) -> None:
-        """Take out the rows with some written keys. Mostly there are none, and nothing is read."""
-        if not keys.isEmpty():
-            table.delete(keys, self.seasons)
+    def clear(self, table: Table) -> None:
+        """Take out the table's rows within the scope."""
+        files = files_of(table.located(self.seasons).where(self.holds()))
+        table.rewrite(files, lambda rows: rows.where(~self.holds()))
 
     def align(self, table: Table, wanted: DataFrame, key: list[str], batch: int) -> None:
         """Make the table hold the ``wanted`` rows within the scope, writing only the difference."""
         if table.folders() and not table.has_batch(batch):
             stored = self.read(table)
             wanted = materialize(wanted.select(stored.columns))
-            self.delete(table, materialize(stored.subtract(wanted).select(key)))
+            table.delete(materialize(stored.subtract(wanted).select(key)), self.seasons)
             wanted = wanted.subtract(stored)
         table.append(wanted, batch)
 
@@ -99,7 +108,7 @@ class FeedIngest(StreamJob):
         match_feed = _unpack(scope.read(self.received)).match_feed
         valid = valid_games(collapse_games(match_feed))
         games = materialize(with_club_keys(valid, self._rules.aliases))
-        matches = in_load_order(first_writes(games)).withColumn("id", F.col("src_order"))
+        matches = self._with_ids(first_writes(games), scope)
         receivers, _ = in_parallel(
             self.spark,
             lambda: linking.receivers(games, matches),
@@ -120,12 +129,35 @@ class FeedIngest(StreamJob):
         self.quarantine_invalid()
         return totals
 
-    def quarantine_invalid(self, seasons: Seasons = None) -> None:
-        """Set aside the rows that are invalid as of now. They still load if their game comes."""
-        feeds = _unpack(self.received.read(seasons))
+    def quarantine_invalid(self) -> None:
+        """Set aside the rows that are invalid as of now. They still load if their game comes.
+
+        Each side output notes how far it has followed the received rows, so only the leagues and
+        seasons that got rows since then are judged again.
+        """
+        outputs = {feed: self.warehouse.side_output(f"rejected_{feed}") for feed in Feeds._fields}
+        judged = min(output.last_batch() for output in outputs.values())
+        unjudged = [folder for folder in self.received.folders() if folder.version > judged]
+        if not unjudged:
+            return
+        scope = _Scope.of(self.received.scan(unjudged))
+        feeds = _unpack(scope.read(self.received))
+
+        def renew(feed: str, rows: DataFrame) -> None:
+            if not outputs[feed].has_batch(unjudged[-1].version):
+                scope.clear(outputs[feed])
+                outputs[feed].append(rows, unjudged[-1].version)
+
         with temporary_steps(self.spark):
-            games = materialize(collapse_games(feeds.match_feed))
-            quarantine(self.warehouse, rejected_rows(feeds, games), seasons)
+            rejects = rejected_rows(feeds, materialize(collapse_games(feeds.match_feed)))
+            in_parallel(self.spark, *(partial(renew, *feed) for feed in rejects.items()))
+
+    def _with_ids(self, matches: DataFrame, scope: _Scope) -> DataFrame:
+        """A game that is stored keeps its id, and the others get new ones."""
+        stored = scope.read(self.warehouse.matches).select(*GAME_KEY, "id")
+        ids = IdBlocks(self.warehouse.highest_ids()["matches"])
+        new = ids.number(matches.join(stored, GAME_KEY, "left_anti"), LOAD_ORDER)
+        return in_load_order(matches.join(stored, GAME_KEY).unionByName(new))
 
     def _arrived(self, batch: int) -> DataFrame:
         """The raw rows of the current batch, which can only be in the latest write."""
@@ -143,33 +175,21 @@ class FeedIngest(StreamJob):
                 fresh = self._release(table, scope, scope.read(followed), routes)
                 earlier = scope.read(self.received).where(F.col("batch") < batch)
                 work += [] if fresh.isEmpty() else [(_unpack(earlier), fresh)]
-            link = self._player_rows if child == "player_stats" else self._lineup_rows
-            table.append(link(work), batch)
+            ids = IdBlocks(table.highest_ids().get("id", ()))
+            routed = [self._route(child, *some, ids) for some in work]
+            table.append(linking.linked_only(reduce(DataFrame.unionByName, routed)), batch)
         scope.align(followed, routes, routes.columns, batch)
 
     @staticmethod
     def _release(table: Table, scope: _Scope, before: DataFrame, now: DataFrame) -> DataFrame:
         """Empty the matches that lost a route, and return the routes that no stored row took."""
         stale = materialize(before.subtract(now).select("season", "match_id"))
-        scope.delete(table, stale)
+        table.delete(stale, scope.seasons)
         intact = before.join(stale, stale.columns, "left_anti")
         return materialize(now.join(intact, now.columns, "left_anti"))
 
-    @staticmethod
-    def _player_rows(work: list[tuple[Feeds, DataFrame]]) -> DataFrame:
-        routed = (linking.route_player_rows(feeds.player_feed, routes) for feeds, routes in work)
-        linked = linking.linked_only(reduce(DataFrame.union, routed))
-        return linked.withColumn("id", F.col("src_order"))
-
-    def _lineup_rows(self, work: list[tuple[Feeds, DataFrame]]) -> DataFrame:
-        rows = [feeds.lineup_feed for feeds, _ in work]
-        numbered = (linking.with_copy_numbers(routes) for _, routes in work)
-        spelled = [linking.with_spellings(routes, self._rules.aliases) for routes in numbered]
-        span, highest_ids, *written = in_parallel(
-            self.spark,
-            lambda: position_span(reduce(DataFrame.union, rows)),
-            self.warehouse.lineups.highest_ids,
-            *(partial(materialize, routes) for routes in spelled),
-        )
-        routed = reduce(DataFrame.union, map(linking.route_lineup_rows, rows, written))
-        return with_ids(linking.linked_only(routed), span, highest_ids.get("id"), LINEUP_COPIES)
+    def _route(self, child: str, feeds: Feeds, routes: DataFrame, ids: IdBlocks) -> DataFrame:
+        if child == "player_stats":
+            return linking.route_player_rows(feeds.player_feed, routes, ids)
+        spelled = linking.with_spellings(routes, self._rules.aliases)
+        return linking.route_lineup_rows(feeds.lineup_feed, spelled, ids)

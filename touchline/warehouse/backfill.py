@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.clubs import with_club_keys
 from touchline.operators.games import collapse_games, valid_games
-from touchline.operators.ids import with_sequence_ids
+from touchline.operators.ids import IdBlocks
 from touchline.operators.linking import game_routes, receivers, with_stored_metrics
 from touchline.operators.player_files import LINE_COLUMNS, parse_files
 from touchline.operators.validation import rejected_player_rows
@@ -51,5 +51,5 @@ def backfill_players(
         spark, lambda: materialize(first_files), lambda: quarantine_lines(warehouse, judged)
     )
     rows = with_stored_metrics(named.drop("text").join(filled, "file_id"))
-    table.append(with_sequence_ids(rows, ["file_id", "line_no"], highest_ids.get("player_stats")))
+    table.append(IdBlocks(highest_ids["player_stats"]).number(rows, ["file_id", "line_no"]))
     return filled

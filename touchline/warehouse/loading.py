@@ -9,9 +9,9 @@ once; the few rows that find no match come out of that same write.
 """
 
 import enum
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from touchline.bundles import Feeds, Rules, Seasons
 from touchline.operators import linking
 from touchline.operators.clubs import with_club_keys
-from touchline.operators.games import collapse_games, first_writes, in_load_order, valid_games
-from touchline.operators.ids import LINEUP_COPIES, Span, require_unique_ids, with_ids
-from touchline.operators.stacking import stack
+from touchline.operators.games import LOAD_ORDER, collapse_games, first_writes, valid_games
+from touchline.operators.ids import IdBlocks, require_unique_ids
 from touchline.operators.validation import (
     reject_list,
     rejected_lineup_rows,
@@ -61,7 +60,7 @@ def load_seasons(
     reset: bool = False,
     mode: Mode = Mode.RESUME,
     strict: bool = False,
-    ids_after: Mapping[str, int] | None = None,
+    ids_after: Mapping[str, Sequence[int]] | None = None,
 ) -> None:
     """Clean, link and load some seasons of the feeds, by default all of them.
 
@@ -73,10 +72,10 @@ def load_seasons(
     if mode is Mode.REPLACE and seasons is None:
         raise ValueError("name the seasons to replace, so that a stray feed row cannot wipe one")
     with temporary_steps(spark):
-        games, (spans, seasons_found) = in_parallel(
+        games, seasons = in_parallel(
             spark,
             lambda: materialize(with_club_keys(collapse_games(feeds.match_feed), rules.aliases)),
-            lambda: _extent(feeds),
+            lambda: _seasons_in(feeds) if seasons is None else list(seasons),
         )
         if strict:
             _refuse_any(rejected_rows(feeds, games))
@@ -84,8 +83,7 @@ def load_seasons(
         warehouse.create()
         if ids_after is None:
             ids_after = {} if reset else warehouse.highest_ids()
-        seasons = seasons_found if seasons is None else list(seasons)
-        load = _Load(warehouse, rules, games, seasons, mode, reset, spans, ids_after)
+        load = _Load(warehouse, rules, games, seasons, mode, reset, ids_after)
         load.stage(feeds)
         load.publish()
 
@@ -101,17 +99,9 @@ def quarantine(
     in_parallel(warehouse.spark, *writes)
 
 
-def _extent(feeds: Feeds) -> tuple[dict[str, Span], list[str]]:
-    """The span of positions in each feed, and the seasons in any of them."""
-    parts = {name: feed.select("season", "src_order") for name, feed in feeds.delivered().items()}
-    found = (
-        stack(parts, "feed")
-        .groupBy("feed")
-        .agg(F.min("src_order"), F.max("src_order"), F.collect_set("season"))
-        .collect()
-    )
-    spans = dict.fromkeys(parts, Span(0, 0)) | {feed: Span(lo, hi) for feed, lo, hi, _ in found}
-    return spans, sorted({season for *_, seasons in found for season in seasons})
+def _seasons_in(feeds: Feeds) -> list[str]:
+    labels = reduce(DataFrame.union, (feed.select("season") for feed in feeds.delivered().values()))
+    return sorted(season for (season,) in labels.distinct().collect())
 
 
 def _refuse_any(rejects: dict[str, DataFrame]) -> None:
@@ -131,19 +121,16 @@ class _Load:
     seasons: list[str]
     mode: Mode
     reset: bool
-    spans: Mapping[str, Span]
-    ids_after: Mapping[str, int]
+    ids_after: Mapping[str, Sequence[int]]
     staged: dict[str, list[Folder]] = field(default_factory=dict)
 
     def stage(self, feeds: Feeds) -> None:
         """Write the matches whose key is new, and the child rows of the delivered feeds."""
         valid = valid_games(self.games)
         afresh = self.reset or self.mode is Mode.REPLACE
-        stored = self.warehouse.matches.read([] if afresh else self.seasons)
-        new = in_load_order(first_writes(valid).join(stored, MATCH_KEY, "left_anti"))
-        new = with_ids(new, self.spans["match_feed"], self.ids_after.get("matches"))
+        stored = self.warehouse.matches.read([] if afresh else self.seasons, traced=True)
         self._at_once(
-            lambda: self._stage_tables(feeds, valid, stored, new),
+            lambda: self._stage_tables(feeds, valid, stored),
             lambda: self._reject("match_feed", rejected_match_rows(feeds.match_feed, self.games)),
         )
 
@@ -158,11 +145,13 @@ class _Load:
         for name, table in self.warehouse.children.items():
             table.publish(self.staged.get(name, []))
 
-    def _stage_tables(
-        self, feeds: Feeds, valid: DataFrame, stored: DataFrame, new: DataFrame
-    ) -> None:
+    def _stage_tables(self, feeds: Feeds, valid: DataFrame, stored: DataFrame) -> None:
         table = self.warehouse.matches
-        self.staged["matches"] = table.stage(new)
+        new = first_writes(valid).join(stored, MATCH_KEY, "left_anti")
+        # The spelling with the highest id receives a game's rows, so new ids must be higher.
+        latest = dict(stored.groupBy("season").max("id").collect())
+        ids = IdBlocks(self.ids_after.get("matches", ()), above=latest)
+        self.staged["matches"] = table.stage(ids.number(new, LOAD_ORDER))
         matches = stored.union(table.scan(self.staged["matches"]).select(stored.columns))
         self._at_once(
             lambda: self._verify("matches"), lambda: self._stage_children(feeds, valid, matches)
@@ -180,8 +169,7 @@ class _Load:
 
     def _stage_player_stats(self, feed: DataFrame, valid: DataFrame, receivers: DataFrame) -> None:
         routes = self._settled("player_stats", linking.game_routes(valid, receivers), receivers)
-        routed = linking.route_player_rows(feed, routes)
-        leftovers = self._stage_routed("player_stats", routed, self.spans["player_feed"])
+        leftovers = self._stage_routed("player_stats", linking.route_player_rows, feed, routes)
         self._at_once(
             lambda: self._verify("player_stats"),
             lambda: self._reject("player_feed", rejected_player_rows(leftovers, self.games)),
@@ -189,10 +177,9 @@ class _Load:
 
     def _stage_lineups(self, feed: DataFrame, receivers: DataFrame) -> None:
         aliases, overrides = self.rules
-        routes = linking.with_copy_numbers(linking.sheet_routes(receivers, overrides))
+        routes = linking.sheet_routes(receivers, overrides)
         routes = self._settled("lineups", linking.with_spellings(routes, aliases), receivers)
-        routed = linking.route_lineup_rows(feed, routes)
-        leftovers = self._stage_routed("lineups", routed, self.spans["lineup_feed"], LINEUP_COPIES)
+        leftovers = self._stage_routed("lineups", linking.route_lineup_rows, feed, routes)
         self._at_once(
             lambda: self._verify("lineups"),
             lambda: self._reject("lineup_feed", rejected_lineup_rows(leftovers)),
@@ -203,18 +190,19 @@ class _Load:
         """The routes into a child table, ``covered`` where the match must get no more rows."""
         table = self.warehouse.children[name]
         if self.mode is not Mode.RESUME or self.reset or not table.folders():
-            return materialize(routes.withColumn("covered", F.lit(None).cast("boolean")))
-        # Rows may be filed under any season, but ids follow the loads, so the range skips files.
+            return routes
+        # Rows may be filed under any season, but ids follow the seasons, so the range skips files.
         low, high = receivers.agg(F.min("match_id"), F.max("match_id")).first()
-        rows = table.read().where(F.col("match_id").between(F.lit(low), F.lit(high)))
+        rows = table.read(traced=True).where(F.col("match_id").between(F.lit(low), F.lit(high)))
         covered = rows.select("match_id", F.lit(True).alias("covered")).distinct()
         return materialize(routes.join(covered, "match_id", "left"))
 
-    def _stage_routed(self, name: str, routed: DataFrame, span: Span, copies: int = 1) -> DataFrame:
+    def _stage_routed(
+        self, name: str, route: Callable[..., DataFrame], feed: DataFrame, routes: DataFrame
+    ) -> DataFrame:
         """Stage the linked rows of a child table, and return the feed rows that are left over."""
         table = self.warehouse.children[name]
-        wanted = routed.where(F.isnull("covered") | ~linking.is_linked())
-        rows = with_ids(wanted, span, self.ids_after.get(name), copies)
+        rows = route(feed, routes, IdBlocks(self.ids_after.get(name, ())))
         self.staged[name], leftovers = table.stage_except(rows, linking.LEFTOVER)
         return leftovers
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators.constraints import article_rules, with_reason
-from touchline.operators.ids import position_span, with_ids
+from touchline.operators.ids import IdBlocks
 from touchline.runtime import in_parallel, materialize
 from touchline.sources.table import Table
 from touchline.warehouse.store import Warehouse
 
+# Articles have no season, so they take the first block of ids.
+ID_SEASON = "0000"
+
 
 def news_table(warehouse: Warehouse) -> Table:
     """The warehouse's news table, created only if it is absent."""
@@ -26,11 +29,10 @@ def load_articles(warehouse: Warehouse, news_feed: DataFrame, load_time: datetim
     """
     table = news_table(warehouse)
     stored = table.read()
-    judged, span, highest_id = in_parallel(
+    judged, highest_ids = in_parallel(
         warehouse.spark,
         lambda: materialize(with_reason(news_feed.dropDuplicates(["src_order"]), article_rules())),
-        lambda: position_span(news_feed),
-        lambda: stored.agg(F.max("id")).first()[0],
+        table.highest_ids,
     )
     first_uses = (
         judged.where(F.isnull("reason")).groupBy("url").agg(F.min("src_order").alias("first_use"))
@@ -39,16 +41,18 @@ def load_articles(warehouse: Warehouse, news_feed: DataFrame, load_time: datetim
         first_uses.join(stored.select("url", F.col("src_order").alias("stored_use")), "url", "left")
     )
     new = owners.where(F.isnull("stored_use")).select(F.col("first_use").alias("src_order"))
+    ids = IdBlocks(highest_ids.get("id", ()))
+    new = ids.number(new.withColumn("season", F.lit(ID_SEASON)), ["src_order"])
     kept = owners.select(F.coalesce("stored_use", "first_use").alias("src_order"))
 
     default_date = F.lit(load_time.isoformat()).cast(schemas.WALL_CLOCK)
     published = F.when(F.col("date_omitted"), default_date).otherwise(F.col("published_date"))
-    articles = judged.join(new, "src_order", "left_semi").withColumns(
+    articles = judged.join(new, "src_order").withColumns(
         {"published_date": published, "content_json": F.try_parse_json("content_json")}
     )
     rejected = judged.join(kept, "src_order", "left_anti").fillna("url:unique", "reason")
     in_parallel(
         warehouse.spark,
         lambda: warehouse.add_aside("rejected_news_feed", rejected, ["src_order"]),
-        lambda: table.append(with_ids(articles, span, highest_id)),
+        lambda: table.append(articles),
     )

@@ -1,21 +1,28 @@
 """The tables of a warehouse under one root folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
 
 from touchline import schemas
 from touchline.bundles import Seasons, Tables
+from touchline.operators.ids import highest_in_blocks
 from touchline.operators.totals import season_totals
 from touchline.runtime import in_parallel
-from touchline.schemas import DAY, DOUBLE, INT, LONG, TEXT
+from touchline.schemas import DAY, INT, LONG, TEXT
 from touchline.sources.dataset import Dataset
 from touchline.sources.table import Table
+from touchline.warehouse.indexes import Lookup
+from touchline.warehouse.tables import IndexedTable, MetricTable
+
+# The usual lookups: a column, and the table whose rows it finds.
+LOOKUPS = {"season": "matches", "date": "matches", "player_name": "player_stats"}
 
 _REJECTED_LINES = schemas.columns(
     file_id=LONG, league=TEXT, season=TEXT, game_id=LONG, line_no=INT, text=TEXT, reason=TEXT
 )
 
-# Rows that a job took out or could not load, kept so that somebody can look into them.
+# What a job took out, could not load or decided, kept so that somebody can look into it.
 SIDE_OUTPUTS = {
     "rejected_match_feed": schemas.columns(schemas.MATCH_FEED, reason=TEXT),
     "rejected_player_feed": schemas.columns(schemas.PLAYER_FEED, reason=TEXT),
@@ -32,13 +39,22 @@ SIDE_OUTPUTS = {
     ),
     "removed_player_stats": schemas.PLAYER_STATS,
     "removed_lineups": schemas.LINEUPS,
+    "merged_matches": schemas.columns(schemas.MATCHES, survivor_id=LONG),
+    "rejected_deliveries": schemas.columns(
+        schemas.PLAYER_FEED, source_file=TEXT, run_no=INT, reason=TEXT
+    ),
+    "taken_deliveries": schemas.columns(
+        source_file=TEXT, run_no=INT, rows_loaded=LONG, rows_rejected=LONG
+    ),
+    "accepted_aliases": schemas.columns(
+        league=TEXT, season=TEXT, spelling=TEXT, suggestion=TEXT, days=LONG, shared_days=LONG
+    ),
+    "accepted_lineup_days": schemas.columns(
+        league=TEXT, season=TEXT, date=DAY, home_team=TEXT, away_team=TEXT, lineup_date=DAY
+    ),
 }
 
 
-def _outsized(metrics: list[str]) -> dict[str, DataType]:
-    return dict.fromkeys(map(schemas.outsized, metrics), DOUBLE)
-
-
 class Warehouse:
     """Matches, player rows and lineup rows, each partitioned by season, and the side outputs."""
 
@@ -47,13 +63,11 @@ class Warehouse:
         self.root = root
         by_day, by_match = ["league", "date"], ["league", "match_id"]
         row = {"src_order": LONG}
-        game = row | {"game_id": LONG} | _outsized(schemas.MATCH_METRICS)
-        stats = row | _outsized(schemas.PLAYER_METRICS)
-        self.matches = Table(spark, f"{root}/matches", schemas.MATCHES, game, by_day)
-        self.player_stats = Table(
-            spark, f"{root}/player_stats", schemas.PLAYER_STATS, stats, by_match
-        )
-        self.lineups = Table(spark, f"{root}/lineups", schemas.LINEUPS, row, by_match)
+        game, stats = row | {"game_id": LONG}, row | {"source_file": TEXT}
+        table = partial(IndexedTable, spark)
+        self.matches = table(f"{root}/matches", schemas.MATCHES, game, by_day)
+        self.player_stats = table(f"{root}/player_stats", schemas.PLAYER_STATS, stats, by_match)
+        self.lineups = table(f"{root}/lineups", schemas.LINEUPS, row, by_match)
         self.children = {"player_stats": self.player_stats, "lineups": self.lineups}
         self.tables = {"matches": self.matches, **self.children}
 
@@ -86,20 +100,24 @@ class Warehouse:
         """The control totals of each league season as of now."""
         return season_totals(self.read(seasons, traced=True))
 
-    def highest_ids(self) -> dict[str, int]:
-        """A bound on the ids in use, for each table that has any.
+    def create_lookups(self) -> dict[str, Lookup]:
+        """Set up the usual ``LOOKUPS``, unless they exist. All later changes keep them current."""
+        steps = (partial(self.tables[name].create_lookup, by) for by, name in LOOKUPS.items())
+        return dict(zip(LOOKUPS, in_parallel(self.spark, *steps), strict=True))
+
+    def highest_ids(self) -> dict[str, list[int]]:
+        """For each table, the highest id in use in each of its blocks.
 
         A match id is in use as long as a child row refers to it, even if the match is gone.
         """
         found = in_parallel(self.spark, *(table.highest_ids for table in self.tables.values()))
-        highest = {name: ids["id"] for name, ids in zip(self.tables, found) if "id" in ids}
-        for match_id in (ids["match_id"] for ids in found if "match_id" in ids):
-            highest["matches"] = max(match_id, highest.get("matches", match_id))
-        return highest
+        highest = {name: ids.get("id", []) for name, ids in zip(self.tables, found)}
+        referred = [match_id for ids in found for match_id in ids.get("match_id", [])]
+        return highest | {"matches": highest_in_blocks(highest["matches"] + referred)}
 
     def side_output(self, name: str) -> Table:
         """One of the ``SIDE_OUTPUTS``; empty until a job fills it."""
-        return Table(self.spark, f"{self.root}/{name}", SIDE_OUTPUTS[name]).create()
+        return MetricTable(self.spark, f"{self.root}/{name}", SIDE_OUTPUTS[name]).create()
 
     def set_aside(self, name: str, rows: DataFrame, seasons: Seasons) -> None:
         """Replace some seasons of a side output. The rows keep whatever columns they came with."""
