@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
+    frame,
     stated,
     stopping_before,
     values,
@@ -120,19 +122,48 @@ def test_files_whose_ages_oppose_the_feed_give_the_same_announcement(spark, arri
     assert values(unwarned.late.read(), "src_order") == [1]
 
 
+def test_a_restart_looks_ahead_only_over_files_that_were_not_taken(spark, arrivals):
+    live, stored = arrivals.live, frame(spark, "stored_matches")
+
+    def land(position, age, **changes):
+        path = Path(live.path("match_feed"), f"{position}.parquet")
+        pq.write_table(arrow_table("match_feed", [{"src_order": position, **changes}]), path)
+        os.utime(path, (age, age))
+        return path
+
+    def announced():
+        feed = live.stream("match_feed", files_per_batch=1)
+        job = NewMatches(feed, stored, arrivals.job_folder, live.path("match_feed"))
+        return values(job.catch_up(), "src_order")
+
+    taken = [land(1, 1), land(2, 2, home_goals=None)]
+    assert announced() == [1]
+    # The damage is made up for the test: a start that read these files again would fail.
+    for age, path in enumerate(taken, 1):
+        path.write_bytes(b"damaged")
+        os.utime(path, (age, age))
+    land(9, 3, home_team="C")
+    land(5, 4, home_team="C")
+    assert announced() == [1, 5]
+
+
 def test_a_batch_for_one_league_leaves_the_files_of_the_others_alone(arrivals):
     job = FeedIngest(arrivals.live.feed_streams(), arrivals.whole.rules(), arrivals.job_folder)
-    tables = [*job.warehouse.tables.values(), *job.routes.values()]
+    rejected = job.warehouse.side_output("rejected_player_feed")
+    tables = [*job.warehouse.tables.values(), *job.routes.values(), rejected]
 
     def files_after(position, league):
         for feed in FEEDS[:3]:
             rows = arrow_table(feed, [{"src_order": position, "league": league}])
             pq.write_table(rows, f"{arrivals.live.path(feed)}/{league}.parquet")
-        job.start().awaitTermination()
+        nameless = {"src_order": -position, "league": league, "player": None}
+        path = f"{arrivals.live.path('player_feed')}/{league}-nameless.parquet"
+        pq.write_table(arrow_table("player_feed", [nameless]), path)
+        job.catch_up()
         return [set(table.read().inputFiles()) for table in tables]
 
     assert all(old < new for old, new in zip(files_after(1, "L"), files_after(2, "M")))
-    assert [table.read().count() for table in tables] == [2, 2, 2, 2, 4]
+    assert [table.read().count() for table in tables] == [2, 2, 2, 2, 4, 2]
 
 
 def test_coverage_does_not_care_which_feed_is_ahead(arrivals):

@@ -22,8 +22,8 @@ def stream_new_matches(
 ) -> DataFrame:
     """Announce each finished match once, unless it is stored already."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, "new-matches")
-    feed, backlog = data.stream("match_feed", files_per_batch), data.read("match_feed")
-    return NewMatches(feed, data.read("stored_matches"), folder, backlog).catch_up()
+    feed, landing = data.stream("match_feed", files_per_batch), data.path("match_feed")
+    return NewMatches(feed, data.read("stored_matches"), folder, landing).catch_up()
 
 
 def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:

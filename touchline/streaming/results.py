@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.bundles import of_seasons
 from touchline.operators.games import game_fault
 from touchline.operators.ranking import keep_first
 from touchline.operators.standings import club_records, goal_difference
 from touchline.runtime import materialize
-from touchline.schemas import GAME_KEY, MATCH_KEY, SQUAD_KEY
+from touchline.schemas import GAME_KEY, MATCH_FEED, MATCH_KEY, SQUAD_KEY, TEXT
+from touchline.sources.filesystem import exact_path, listed_files
 from touchline.sources.table import KeyedTable, Table
 from touchline.streaming.job import StreamJob, seasons_in
 
@@ -28,9 +30,10 @@ def _complete_rows(match_feed: DataFrame) -> DataFrame:
 class NewMatches(StreamJob):
     """Appends each match that is not stored yet to a table, once, by its first complete row.
 
-    An announcement is never taken back. The files of a ``backlog`` may be taken in any order, as a
-    row waits for any earlier one that is known to be among them. A row that still turns up after a
-    later one was announced goes to the table ``late``.
+    An announcement is never taken back. Given the feed's ``landing`` folder, the files that wait
+    there at the start may be taken in any order, as a row gives way to any earlier one among them.
+    Files that were taken before are not read for this. A row that still turns up after a later one
+    was announced goes to the table ``late``.
     """
 
     def __init__(
@@ -38,22 +41,30 @@ class NewMatches(StreamJob):
         match_feed: DataFrame,
         stored_matches: DataFrame,
         folder: str,
-        backlog: DataFrame | None = None,
+        landing: str | None = None,
     ):
         complete = _complete_rows(match_feed)
-        super().__init__(complete, folder)
+        address = F.col("_metadata.file_path") if landing else F.lit("")
+        super().__init__(match_feed.withColumn("address", address), folder)
         self.announced = Table(self.spark, f"{folder}/announced", complete.schema).create()
         self.late = Table(self.spark, f"{folder}/late", complete.schema).create()
         self._stored = stored_matches
-        self._overtaken = None
-        if backlog is not None:
-            waiting = _complete_rows(backlog)
-            firsts = waiting.groupBy(MATCH_KEY).agg(F.min("src_order").alias("src_order"))
-            later = waiting.join(firsts, "src_order", "left_anti")
-            self._overtaken = materialize(later.select("src_order"))
+        self._taken = Table(self.spark, f"{folder}/taken", schemas.columns(address=TEXT)).create()
+        self._overtaken = self._look_ahead(landing) if landing else None
+
+    def _look_ahead(self, landing: str) -> DataFrame | None:
+        """The positions of the waiting rows whose match has an earlier waiting row."""
+        files = listed_files(self.spark, landing).join(self._taken.read(), "address", "left_anti")
+        paths = [exact_path(address) for (address,) in files.collect()]
+        if len(paths) < 2:
+            return None
+        reader = self.spark.read.schema(MATCH_FEED).option("basePath", landing)
+        waiting = _complete_rows(reader.parquet(*paths))
+        firsts = waiting.groupBy(MATCH_KEY).agg(F.min("src_order").alias("src_order"))
+        return materialize(waiting.join(firsts, "src_order", "left_anti").select("src_order"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        new = self.as_table(keep_first(rows, MATCH_KEY, ["src_order"]))
+        new = self.as_table(keep_first(_complete_rows(rows), MATCH_KEY, ["src_order"]))
         seasons = seasons_in(new)
         if self._overtaken is not None:
             new = new.join(self._overtaken, "src_order", "left_anti")
@@ -64,6 +75,7 @@ class NewMatches(StreamJob):
         for known in (of_seasons(self._stored, seasons), announced):
             new = new.join(known, MATCH_KEY, "left_anti")
         self.announced.append(new, batch)
+        self._taken.append(rows.select("address").distinct(), batch)
 
     def result(self) -> DataFrame:
         return self.announced.read()
