@@ -1,8 +1,9 @@
 """The command line, from an empty folder to an audited warehouse and back."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import values, write_tables
+from tests.support import arrow_table, values, write_tables
 from touchline import cli
 
 
@@ -48,6 +49,24 @@ def test_the_life_of_a_warehouse(spark, run, data, warehouse, tmp_path, capsys):
     assert warehouse.matches.read().isEmpty()
 
 
+def test_the_upkeep_of_a_warehouse(spark, run, data, warehouse, tmp_path, capsys):
+    root, inputs = ("--warehouse", warehouse.root), ("--data", data)
+    (tmp_path / "landing").mkdir()
+    pq.write_table(arrow_table("player_feed", [{"player": "Vega"}]), tmp_path / "landing/a.parquet")
+    run("take", *inputs, *root, "--landing", tmp_path / "landing")
+    run("index", *root)
+    run("relink", *inputs, *root, "--accept")
+    run("unify", *inputs, *root)
+    run("delete", "home_team = 'B'", *root, "--yes")
+    run("find", "date", "2023-08-12", *root, "--output", tmp_path / "found")
+    assert values(spark.read.parquet(str(tmp_path / "found")), "home_team") == ["A", "A"]
+
+    run("reset", "--warehouse", tmp_path / "other", "--yes")
+    capsys.readouterr()
+    run("compare", *root, "--other", tmp_path / "other", "--output", tmp_path / "findings")
+    assert "player_stats" in capsys.readouterr().out
+
+
 def test_a_ready_made_job_runs_by_name(spark, run, data, tmp_path):
     run("run", "dedupe_games", "--data", data, "--output", tmp_path / "games")
     assert spark.read.parquet(str(tmp_path / "games")).count() == 3

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from touchline.operators import audits
 from touchline.plans import feeds, loads, modelling, players, quality, reports, streams, upkeep
 from touchline.runtime import build_session, materialize
-from touchline.schemas import LEAGUE_SEASON
+from touchline.schemas import LEAGUE_SEASON, MATCH_KEY
 from touchline.sources.dataset import Dataset
 from touchline.sources.table import unused_writes
-from touchline.warehouse import reporting
+from touchline.warehouse import maintenance, relinking, reporting
+from touchline.warehouse.comparing import compare
+from touchline.warehouse.inbox import Inbox
 from touchline.warehouse.loading import Mode
 from touchline.warehouse.requests import LoadRequest, serve
-from touchline.warehouse.store import Warehouse
+from touchline.warehouse.store import LOOKUPS, Warehouse
+from touchline.warehouse.unifying import unify_club_names
 
 ROWS_SHOWN = 100
 
@@ -56,6 +59,56 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(warehouse.totals(options.seasons), *LEAGUE_SEASON)
 
 
+def _take(spark: SparkSession, options: argparse.Namespace) -> None:
+    """load the player files that are new in a landing folder"""
+    data = Dataset(spark, options.data, options.built_in_rules)
+    inbox = Inbox(Warehouse(spark, options.warehouse), options.landing)
+    run_no = inbox.load(data.read("match_feed"), data.read("team_aliases"))
+    _show(inbox.taken().where(F.col("run_no") == run_no), "source_file")
+
+
+def _relink(spark: SparkSession, options: argparse.Namespace) -> None:
+    """link the unlinked lineup rows again, and show the matches that gain rows"""
+    rules = Dataset(spark, options.data, options.built_in_rules).rules()
+    warehouse = Warehouse(spark, options.warehouse)
+    before = warehouse.lineups.read()
+    if options.accept:
+        relinking.accept_suggestions(warehouse, rules)
+    relinking.replay_unlinked(warehouse, rules)
+    _show(relinking.gains(warehouse, rules.aliases, before).where("rows_added > 0"), *MATCH_KEY)
+
+
+def _unify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """give each club one name, and merge the games that were stored under two"""
+    aliases = Dataset(spark, options.data, options.built_in_rules).read("team_aliases")
+    unify_club_names(Warehouse(spark, options.warehouse), aliases)
+
+
+def _delete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """delete the matches that meet a condition, with their player and lineup rows"""
+    warehouse = Warehouse(spark, options.warehouse)
+    maintenance.delete_matches(warehouse, warehouse.matches.read().where(options.condition))
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """compare two warehouses game by game, and show where they differ"""
+    roots = {"warehouse": options.warehouse, "other": options.other}
+    copies = {name: Warehouse(spark, root).read() for name, root in roots.items()}
+    summary = compare(copies, options.output).summary
+    _show(summary.where("only_warehouse + only_other > 0"), *MATCH_KEY, "table_name")
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """set up the lookups by season, date and player name"""
+    Warehouse(spark, options.warehouse).create_lookups()
+
+
+def _find(spark: SparkSession, options: argparse.Namespace) -> None:
+    """look up the matches of a season or date, or the rows of a player"""
+    table = Warehouse(spark, options.warehouse).tables[LOOKUPS[options.column]]
+    _deliver(table.lookup(options.column).find(options.value), options.output)
+
+
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     """empty a warehouse"""
     Warehouse(spark, options.warehouse).reset(confirm=options.yes)
@@ -104,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "--data": "folder of the input tables",
         "--warehouse": "root folder of the warehouse",
+        "--other": "root folder of the warehouse to compare with",
+        "--landing": "folder in which the player files land",
         "--output": "new folder for the whole result, as Parquet",
     }
 
@@ -121,6 +176,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="write nothing if a row is rejected")
     reset = command("reset", _reset, "--warehouse")
     reset.add_argument("--yes", action="store_true", required=True, help="confirm the reset")
+    take = command("take", _take, "--data", "--warehouse", "--landing")
+    relink = command("relink", _relink, "--data", "--warehouse")
+    relink.add_argument("--accept", action="store_true", help="accept suggested rules first")
+    unify = command("unify", _unify, "--data", "--warehouse")
+    delete = command("delete", _delete, "--warehouse")
+    delete.add_argument("condition", help="an SQL condition on the columns of matches")
+    delete.add_argument("--yes", action="store_true", required=True, help="confirm the delete")
+    command("compare", _compare, "--warehouse", "--other", "--output")
+    command("index", _index, "--warehouse")
+    find = command("find", _find, "--warehouse")
+    find.add_argument("column", choices=list(LOOKUPS))
+    find.add_argument("value")
     audit = command("audit", _audit, "--data", "--warehouse")
     command("report", _report, "--warehouse", "--output")
     sql = command("sql", _sql, "--warehouse")
@@ -131,10 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(ready_made_jobs()), metavar="JOB", help="%(choices)s")
     for options in (load, audit):
         options.add_argument("--seasons", nargs="+", help="season labels; all if left out")
+    for options in (load, audit, take, relink, unify):
         options.add_argument(
             "--built-in-rules", action="store_true", help="use Spanish rows for absent rule tables"
         )
-    for options in (sql, run):
+    for options in (sql, find, run):
         options.add_argument("--output", help=folders["--output"])
     return parser
 

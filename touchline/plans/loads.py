@@ -16,7 +16,7 @@ from touchline.plans.workspace import adopted_warehouse, empty_warehouse
 from touchline.schemas import LEAGUE_SEASON, MATCH_KEY
 from touchline.sources.dataset import Dataset
 from touchline.sources.table import Table, no_rows
-from touchline.warehouse import fixtures, news
+from touchline.warehouse import fixtures, news, relinking
 from touchline.warehouse.backfill import backfill_players
 from touchline.warehouse.loading import Mode, load_seasons
 from touchline.warehouse.publishing import load_audited
@@ -47,7 +47,7 @@ def _with_match(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 def _loaded_rows(warehouse: Warehouse, child: Table) -> DataFrame:
     """A child table's rows under their feed position and their match."""
-    rows = _with_match(warehouse, child.read(traced=True))
+    rows = _with_match(warehouse, child.read(traced=True).drop("source_file"))
     return _metrics_as_doubles(rows.select("src_order", *rows.drop("src_order").columns))
 
 
@@ -65,6 +65,13 @@ def _player_warehouse(data: Dataset) -> Warehouse:
     return warehouse
 
 
+def _lineup_warehouse(data: Dataset) -> Warehouse:
+    warehouse = empty_warehouse(data.spark)
+    feeds = Feeds(data.read("match_feed"), lineup_feed=data.read("lineup_feed"))
+    load_seasons(warehouse, feeds, data.rules())
+    return warehouse
+
+
 def ingest_seasons(
     spark: SparkSession,
     data_dir: str,
@@ -135,12 +142,20 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the lineup feed to matches by day and club, and return each loaded row."""
-    data, warehouse = Dataset(spark, data_dir), empty_warehouse(spark)
-    feeds = Feeds(data.read("match_feed"), lineup_feed=data.read("lineup_feed"))
-    load_seasons(warehouse, feeds, data.rules())
+    warehouse = _lineup_warehouse(Dataset(spark, data_dir))
     return _loaded_rows(warehouse, warehouse.lineups).drop("id", "match_id")
 
 
+def repair_lineup_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lineups, close gaps by the suggested rules, and show what each match gained."""
+    data = Dataset(spark, data_dir)
+    warehouse, rules = _lineup_warehouse(data), data.rules()
+    before = warehouse.lineups.read()
+    relinking.accept_suggestions(warehouse, rules)
+    relinking.replay_unlinked(warehouse, rules)
+    return relinking.gains(warehouse, rules.aliases, before)
+
+
 def backfill_player_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the player feed, fill the matches it missed from files, and sum up what each got."""
     data = Dataset(spark, data_dir)

@@ -11,7 +11,8 @@ WITH children AS (
     UNION ALL BY NAME
     SELECT table_name, src_order, id, match_id,
            CASE WHEN id IS NULL OR list_count([league, season, team, player_name]) < 4
-                THEN 'required' END AS broken
+                THEN 'required'
+                WHEN length(season) > 10 THEN 'length' END AS broken
     FROM children
 ), by_id AS (
     SELECT *, coalesce(broken, CASE

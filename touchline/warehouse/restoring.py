@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.bundles import Tables
-from touchline.operators.constraints import warehouse_rules, with_reason
+from touchline.operators.constraints import at_most, warehouse_rules, with_reason
+from touchline.operators.games import MAX_SEASON_LENGTH
 from touchline.runtime import (
     SKEW_SETTINGS,
     apply_defaults,
@@ -33,7 +34,7 @@ def _refuse_repeats(rows: DataFrame, key: list[str], reason: str) -> DataFrame:
 
 def _judged(name: str, rows: DataFrame) -> DataFrame:
     """Apply the tests that all tables share: ``required``, ``length`` and ``repeated_id``."""
-    ruled = with_reason(rows, warehouse_rules()[name])
+    ruled = with_reason(rows, [*warehouse_rules()[name], at_most("season", MAX_SEASON_LENGTH)])
     ruled = ruled.withColumn("reason", F.substring_index("reason", ":", -1))
     return _refuse_repeats(ruled, ["id"], "repeated_id")
 
