@@ -3,9 +3,11 @@
 All personal data and keys in this file are made up for the tests.
 """
 
+import random
 import re
 from datetime import date
 from ipaddress import ip_address
+from itertools import combinations
 
 import pytest
 
@@ -28,6 +30,9 @@ VALUES = {
     "31.12.1999": "date",
     "07/04/2001": "date",
     "25/12/2001": "date",
+    "7/4/2001": "date",
+    "2001/07/04": "date",
+    "202 555 0199": "phone",
     "+1 (017) 555-0142": "phone",
     "202-555-0199": "phone",
     "+44 20 7946 0958": "phone",
@@ -75,6 +80,70 @@ def test_equal_values_stay_linked_across_spellings():
     assert pseudonym("ANN@example.com").lower() == pseudonym("ann@example.com")
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("", "BE68 5390 0754 7034", " 100 EUR"),
+        ("ref 2024 ", "4111 1111 1111 1111", ""),
+        ("2024-", "4111-1111-1111-1111", "-12"),
+        ("", "1984-02-29", "T10:00:00Z"),
+        ("", "+44 20 7946 0958", " 24 hours"),
+        ("to ", "Иван.7@example.com", "."),
+    ],
+)
+def test_what_stands_beside_a_value_neither_hides_it_nor_changes(before, value, after):
+    assert pseudonym(before + value + after) == before + pseudonym(value) + after
+    assert pseudonym(value) != value == pseudonym(pseudonym(value), inverse=True)
+
+
+def test_a_number_of_unknown_length_keeps_its_pseudonym_before_a_figure():
+    assert pseudonym("+49 30 1234 567 24 hours").startswith(pseudonym("+49 30 1234 567"))
+
+
+def test_a_day_has_one_pseudonym_in_all_spellings():
+    spellings = ["{2:02}/{1:02}/{0}", "{1}/{2}/{0}", "{2}.{1}.{0}", "{0}/{1:02}/{2:02}"]
+    for day in map(date.fromordinal, range(730_120, 730_120 + 731)):
+        image = date.fromisoformat(pseudonym(day.isoformat()))
+        for spelling in spellings:
+            spelled = (spelling.format(*one.timetuple()) for one in (day, image))
+            assert pseudonym(next(spelled)) == next(spelled)
+
+
+def test_every_mailbox_that_is_reported_changes_and_comes_back():
+    cipher = Feistel(KEY)
+    for character in filter(str.isalnum, map(chr, [*range(0x600), *range(0x4E00, 0x4E40)])):
+        text = f"{character}@example.com"
+        changed, spans = pii.rewrite_text(text, cipher)
+        assert (changed != text) == bool(spans) and pseudonym(changed, inverse=True) == text
+        assert spans or not character.isascii()
+
+
+def is_card(text):
+    digits = [int(c) for c in reversed(text) if c.isdigit()]
+    doubled = sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
+    return re.fullmatch(r"\d{4}( \d{4}){3}", text) and (sum(digits[::2]) + doubled) % 10 == 0
+
+
+def is_belgian_account(text):
+    digits = text[2:].replace(" ", "")
+    number = f"{digits[2:]}1114{digits[:2]}"
+    return re.fullmatch(r"BE\d\d( \d{4}){3}", text) and int(number) % 97 == 1
+
+
+def test_no_valid_run_of_digit_groups_stays_in_clear(spark):
+    draw, rows = random.Random(0), []
+    for number in range(400):
+        groups = [str(draw.randrange(10**4)).zfill(draw.choice([4, 4, 1])) for _ in range(7)]
+        groups.insert(draw.randrange(8), ["BE68 5390 0754 7034", "4111 1111 1111 1111"][number % 2])
+        rows.append((number, " ".join(groups)))
+    changed = pii.pseudonymize(documents(spark, rows), KEY)
+    for (_, text), row in zip(rows, sorted(changed.collect()), strict=True):
+        runs = [slice(a.start(), b.end()) for a, b in combinations(re.finditer(r"\w+", text), 2)]
+        valid = [run for run in runs if is_card(text[run]) or is_belgian_account(text[run])]
+        assert valid and all(row.text[run] != text[run] for run in valid)
+    assert sorted(pii.restore(changed, KEY, "spans").select("doc_id", "text").collect()) == rows
+
+
 def test_invalid_values_are_left_alone():
     text = "4111111111111112 2023-02-29 256.1.1.1 1.2.3.4.5 666-12-3456 2.0 a@b"
     text += " DE00370400440532013000"

@@ -39,14 +39,19 @@ class Feistel:
             if (value := left * side + right) < size:
                 return value
 
+    def derange(self, value: int, size: int, tweak: str, inverse: bool = False) -> int:
+        """The next value in the order that ``permute`` gives, so that none is its own image."""
+        place = self.permute(value, size, tweak) + (-1 if inverse else 1)
+        return self.permute(place % size, size, tweak, inverse=True)
+
     def permute_fields(
-        self, values: Sequence[int], domains: Sequence[range], tweak: str, inverse: bool = False
-    ) -> list[int]:
-        """Permute several values as one number, so that each stays within its own domain."""
+        self, values: Sequence, domains: Sequence[Sequence], tweak: str, inverse: bool = False
+    ) -> list:
+        """Derange several values as one number, so that each stays within its own domain."""
         number = 0
         for value, domain in zip(values, domains, strict=True):
             number = number * len(domain) + domain.index(value)
-        number = self.permute(number, math.prod(map(len, domains)), tweak, inverse)
+        number = self.derange(number, math.prod(map(len, domains)), tweak, inverse)
         fields = []
         for domain in reversed(domains):
             number, place = divmod(number, len(domain))
