@@ -10,9 +10,10 @@ import pytest
 
 from tests.llm.corpus import in_order, pages, prose, stated
 from tests.support import data_folder
-from touchline.llm import extraction, jobs
+from touchline.llm import dom, extraction, jobs
 from touchline.llm.content_model import ContentModel, Forest, sum_product
 from touchline.llm.dom import parse
+from touchline.llm.layouts import Composer
 
 LONG, OTHER = prose("article", 40), prose("other", 60)
 BODY = f"""<h1>Fish &amp; chips</h1><p>{LONG}<p>Yes,\n  <b>real</b>ly<br>so.</p>
@@ -37,7 +38,7 @@ LAYOUTS = [
 @pytest.fixture(scope="module")
 def model(spark):
     given = jobs.read_table(spark, data_folder("sf0.01"), "pages")
-    return extraction.fit_content_model(extraction.label_by_markup(given))
+    return extraction.fit_content_model(extraction.in_known_layouts(given))
 
 
 def test_sum_product_equals_enumeration():
@@ -60,6 +61,62 @@ def test_layouts_that_training_never_saw(model, number):
         assert extraction.main_texts([LAYOUTS[number]], used)[0].split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    ("part", "blocks"),
+    [
+        (f"<section id=side-effects><h2>Risks</h2><p>{OTHER}</section>", ["Risks", OTHER]),
+        (f"<section id=related-work><p>{OTHER}</section>", [OTHER]),
+        (f"<div class=elementor-widget><p>{OTHER}</div>", [OTHER]),
+        (f"<section>{COMMENTS}</section>", []),
+        (f"<article><p>{OTHER} {OTHER}</article>", []),
+        (f"<div class=related-work><h3>More</h3>{LINKS}</div>", []),
+        ("<div class=social-links>Follow us</div>", []),
+    ],
+    ids=range(7),
+)
+def test_within_an_article_text_and_links_count_more_than_names(model, part, blocks):
+    page = f"<nav>{LINKS}</nav><article><h1>Title</h1><p>{LONG}</p>{part}</article>"
+    assert extraction.main_texts([page], model)[0].split("\n\n") == ["Title", LONG, *blocks]
+
+
+@pytest.mark.parametrize("headline", ["", "<h1>Title</h1>"])
+def test_a_tag_in_the_class_of_an_article_does_not_hide_it(model, headline):
+    page = f"<article class='post tag-social'>{headline}<p>{LONG}</article><p>Powered by X"
+    expected = ["Title"] * bool(headline) + [LONG]
+    assert extraction.main_texts([page], model)[0].split("\n\n") == expected
+
+
+@pytest.mark.parametrize("depth", [10, 70, 5000])
+def test_wrappers_change_nothing(model, depth):
+    page = f"{'<div>' * depth}<div>{LINKS}</div><div>{BODY}</div>{'</div>' * depth}"
+    assert extraction.main_texts([page], model)[0].split("\n\n") == BLOCKS
+    unclosed = extraction.main_texts([f"<article>{'<div>a line' * depth}"], model)[0]
+    assert unclosed.split("\n\n") == ["a line"] * depth
+
+
+def by_rule(page):
+    """The text in declared articles, without any element that is marked or named as clutter."""
+    nodes, states = parse(page), [None]
+    for node in nodes[1:]:
+        clutter = node.clutter_markup or node.insert_name or node.names & dom.FURNITURE_NAMES
+        inside = states[node.parent] or node.article_markup or None
+        states.append(False if clutter or states[node.parent] is False else inside)
+    return "\n\n".join(node.text for node, state in zip(nodes, states) if state and node.text)
+
+
+def test_on_held_out_pages_training_beats_the_prior_and_a_plain_rule(model):
+    stock = [prose(number, 30) for number in range(50)]
+    held_out, blocks = zip(*(Composer(stock, 10**9 + seed).page() for seed in range(300)))
+
+    def right(found):
+        return np.mean([text.split("\n\n") == own for text, own in zip(found, blocks)])
+
+    trained = right(extraction.main_texts(held_out, model))
+    assert trained >= 0.9
+    assert trained > right(extraction.main_texts(held_out, ContentModel.prior())) + 0.1
+    assert trained > right(map(by_rule, held_out)) + 0.1
+
+
 def test_training_learns_the_names_of_a_site(spark):
     def page(number):
         blocks = [prose((number, block), 20) for block in range(4)]

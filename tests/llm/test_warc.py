@@ -1,8 +1,11 @@
 """Archives hold what was written, and damage is noticed."""
 
+import base64
 import gzip
+import hashlib
 import io
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import in_order, pages, stated
 from tests.support import assert_same_rows, data_folder
 from touchline.llm import jobs, statements, steps
-from touchline.llm.warc import page_id_in, read_warc, write_warc
+from touchline.llm.warc import ARCHIVE_BYTES, page_id_in, read_warc, write_warc
 from touchline.llm.warc_records import digest, gzip_member, read_records, write_record
 
 URL = "https://pages.example/"
@@ -18,16 +21,17 @@ LOOKALIKE = "é\0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
 HUGE = "long " * (7 << 19)
 
 
-def read_back(spark, folder, **options):
+def read_back(spark, folder):
     ids = [page_id_in(F.col("headers")[name]) for name in ("warc-record-id", "warc-refers-to")]
-    rows = read_warc(spark, str(folder), **options).select(*ids, "record_type", "url", "payload")
+    records = read_warc(spark, str(folder)).where("record_type != 'metadata'")
+    rows = records.select(*ids, "record_type", "url", "payload")
     return in_order((*row[:4], bytes(row.payload).decode()) for row in rows.collect())
 
 
-def test_pages_come_back_whole_whether_fetched_or_streamed(spark, tmp_path):
+def test_pages_come_back_whole_with_one_member_each(spark, tmp_path):
     rows = [(3, URL, "same"), (1, URL, "same"), (1, URL, "same"), (None, URL, "same")]
     rows += [(4, None, None), (5, "a b\r\nX: 1", ""), (6, URL, LOOKALIKE), (-7, URL, HUGE)]
-    write_warc(pages(spark, rows), str(tmp_path / "out"), records_per_file=2)
+    write_warc(pages(spark, rows), str(tmp_path / "out"), archive_bytes=600)
     expected = [(1, None, "response", URL, "same")] * 2 + [
         (3, 1, "revisit", URL, ""),
         (None, None, "response", URL, "same"),
@@ -37,9 +41,28 @@ def test_pages_come_back_whole_whether_fetched_or_streamed(spark, tmp_path):
         (-7, None, "response", URL, HUGE),
     ]
     assert read_back(spark, tmp_path) == in_order(expected)
-    assert read_back(spark, tmp_path, stream_above=0) == in_order(expected)
-    for archive in tmp_path.glob("out/*.warc.gz"):
-        assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\n")
+    archives = [archive.read_bytes() for archive in tmp_path.glob("out/part-*")]
+    assert len(archives) >= 4
+    for rest in archives:
+        while rest:
+            inflater = zlib.decompressobj(31)
+            assert inflater.decompress(rest).count(b"WARC/1.1\r\nWARC-Type: ") == 1
+            rest = inflater.unused_data
+
+
+def test_large_archives_come_back_on_a_file_system_that_only_spark_knows(
+    spark, tmp_path, configure
+):
+    configure({"fs.viewfs.mounttable.archives.link./all": tmp_path.as_uri()})
+    noise = "transform(sequence(1, 1300), n -> sha2(concat_ws(':', id, n), 256))"
+    columns = ["id AS page_id", "'' AS url", f"array_join({noise}, '') AS html"]
+    given = spark.range(0, 2000, numPartitions=2).selectExpr(*columns)
+    write_warc(given, "viewfs://archives/all/ours")
+    archives = [archive.read_bytes() for archive in tmp_path.glob("ours/part-*")]
+    assert sum(map(len, archives)) > 84e6 and max(map(len, archives)) < ARCHIVE_BYTES + 1e5
+    (tmp_path / "theirs.warc.gz").write_bytes(b"".join(archives))
+    found = read_warc(spark, "viewfs://archives/all").groupBy(F.md5("payload")).count()
+    assert dict(found.collect()) == dict(given.select(F.md5("html"), F.lit(2)).collect())
 
 
 def test_small_payloads_are_stored_again_and_a_hot_payload_once(spark, tmp_path, monkeypatch):
@@ -86,7 +109,14 @@ def test_a_strict_read_fails_on_damage(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
-def test_the_job_equals_its_statement(spark):
-    folder = data_folder("sf0.01")
-    expected = stated(folder, statements.WARC_ROUND_TRIP)
-    assert_same_rows(jobs.warc_round_trip(spark, folder), expected)
+def test_the_job_equals_its_statement_and_plain_hashing(spark):
+    folder, first, expected = data_folder("sf0.01"), {}, []
+    found = jobs.warc_round_trip(spark, folder).toArrow()
+    assert_same_rows(found, stated(folder, statements.WARC_ROUND_TRIP))
+    for page in stated(folder, "SELECT page_id, html FROM pages ORDER BY page_id").to_pylist():
+        page_id, payload = page["page_id"], (page["html"] or "").encode()
+        kind = ("revisit", first[payload]) if payload in first else ("response", None)
+        first.setdefault(payload, page_id)
+        sha1 = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), sha1, *kind))
+    assert in_order(map(dict.values, found.to_pylist())) == in_order(expected)

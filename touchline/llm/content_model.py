@@ -22,16 +22,23 @@ PRIOR_VOTES = {
     "article_markup": (0, 4, 0),
     "content_name": (0, 2, 0),
     "clutter_markup": (0, 0, 20),
-    "clutter_name": (0, 0, 16),
+    "insert_name": (0, 0, 12),
+    "furniture_name": (0, 0, 4),
+    "furniture_word": (0, 0, 4),
+    "titled_section": (0, 0, -1),
     "core": (0, 12, -8),
     "around_core": (0, -10, -20),
     "outside_article": (0, -4, 0),
-    "link_list": (0, 0, 12),
+    "other_article": (0, 0, 1),
+    "link_list": (0, 0, 8),
     "headline": (0, 5, 0),
     "prose": (-1, 0, 0),
+    "bulk": (0, 0, -0.5),
 }
 PRIOR_TRANSITIONS = ((0, -3, -4), (-30, 0, -6), (-30, -30, 0))
-PRIOR_VARIANCE = 4.0
+PRIOR_VARIANCE = 16.0
+# For the transitions, which give the states their meaning, and for the single words of names.
+NARROW_VARIANCE = 0.5
 
 
 class Forest:
@@ -116,15 +123,24 @@ class ContentModel:
         return sum_product(forest.parent, forest.levels, evidence, self.transitions)
 
 
-def train(forest: Forest, is_content: np.ndarray, iterations: int = 30) -> ContentModel:
-    """The most probable model given the leaves' labels, by resilient gradient ascent (Rprop)."""
+def train(forest: Forest, is_content: np.ndarray, iterations: int = 60) -> ContentModel:
+    """The most probable model given the leaves' labels, by resilient gradient ascent (Rprop).
+
+    A feature's votes may grow or vanish, but keep their direction. The slightest vote against prose
+    would otherwise add up, and lose articles that are longer than any in the sample.
+    """
     model = prior = ContentModel.prior()
     step, previous = np.full(prior.weights.shape, 0.1), 0
+    variance = np.full(prior.weights.shape, PRIOR_VARIANCE)
+    variance[:3] = variance[-NAME_FEATURES:] = NARROW_VARIANCE
+    signs = np.sign(prior.weights[3:-NAME_FEATURES])
     for _ in range(iterations):
-        pull = (prior.weights - model.weights) / PRIOR_VARIANCE
+        pull = (prior.weights - model.weights) / variance
         direction = np.sign(np.round(model.gradient(forest, is_content) + pull, 6))
         turn = direction * previous
         step = np.minimum(step * np.select([turn > 0, turn < 0], [1.3, 0.5], 1), 1)
         previous = np.where(turn < 0, 0, direction)
-        model = ContentModel(model.weights + step * previous)
+        weights = model.weights + step * previous
+        weights[3:-NAME_FEATURES] = signs * np.maximum(signs * weights[3:-NAME_FEATURES], 0)
+        model = ContentModel(weights)
     return model

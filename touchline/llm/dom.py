@@ -2,14 +2,15 @@
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by the part that they play.
-PARAGRAPHS = frozenset(
-    "address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary td th".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset(
+    "address caption dd dt figcaption legend li p pre summary td th".split()
 )
 CLUTTER_TAGS = frozenset("aside dialog footer header menu nav search".split())
 BLOCKS = PARAGRAPHS | CLUTTER_TAGS | frozenset(
@@ -39,32 +40,40 @@ CLUTTER_ROLES = frozenset(
     " search".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
-CLUTTER_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb"
-    " breadcrumbs comment comments consent cookie cookies copyright discussion disqus foot footer"
-    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo related replies reply share sharing side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar widget".split()
+# These name a kind of text that is not the article.
+INSERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts comment comments consent cookie"
+    " cookies disqus gdpr newsletter promo replies reply signup sponsor sponsored subscribe".split()
+)
+# These name parts of a page's furniture, but are ordinary words too, as in "side-effects".
+FURNITURE_NAMES = frozenset(
+    "alert aside banner breadcrumb breadcrumbs copyright discussion foot footer header login"
+    " masthead menu modal nav navbar navigation notice pager pagination popup related share sharing"
+    " side sidebar social toolbar topbar widget".split()
 )
 
 FEATURES = (
     "article_markup",
     "content_name",
     "clutter_markup",
-    "clutter_name",
+    "insert_name",
+    "furniture_name",
+    "furniture_word",
+    "titled_section",
     "core",
     "around_core",
     "outside_article",
+    "other_article",
     "link_list",
     "headline",
     "prose",
+    "bulk",
 )
 # The words in classes and ids are features too, hashed to this many further numbers.
 NAME_FEATURES = 1024
+# A word that more elements of a page have sets none of them apart.
+NAME_REPEATS = 12
 PROSE_CHARS = 60
-# Below this depth only marked elements get a node, and other text joins the element above.
-# Otherwise thousands of unclosed tags would add up each level's small chance of being clutter.
-PLAIN_DEPTH = 64
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -81,12 +90,23 @@ class Node:
     names: frozenset[str] = frozenset()
     article_markup: bool = False
     clutter_markup: bool = False
-    clutter_name: bool = False
+    insert_name: bool = False
+    furniture_name: bool = False
     text: str | None = None
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-    holds_article: bool = False
+    holds_headline: bool = False
+    # The characters in the ``article`` elements at or below this one.
+    article_chars: int = 0
+
+    def absorb(self, child: "Node") -> None:
+        """Become one element with an only child. The inner tag counts, and the marks of both."""
+        self.tag, self.names = child.tag, self.names | child.names
+        self.article_markup |= child.article_markup
+        self.clutter_markup |= child.clutter_markup
+        self.insert_name |= child.insert_name
+        self.furniture_name |= child.furniture_name
 
 
 class _Open(NamedTuple):
@@ -97,6 +117,12 @@ class _Open(NamedTuple):
     linked: bool
 
 
+def _names_furniture(label: str) -> bool:
+    """Whether a class or id says nothing but that, as "social-share" does and "tag-social" not."""
+    parts = ({*map(str.lower, _NAME.findall(name))} for name in label.split())
+    return any(words and words <= FURNITURE_NAMES for words in parts)
+
+
 class _TreeBuilder(HTMLParser):
     """Builds nodes in document order, and closes what sloppy markup leaves open."""
 
@@ -125,17 +151,17 @@ class _TreeBuilder(HTMLParser):
             label = f"{given.get('class') or ''} {given.get('id') or ''}"
             names = frozenset(map(str.lower, _NAME.findall(label)))
         parent, role = self.nodes[above.node], given.get("role")
-        clutter_name = tag == "form" or not names.isdisjoint(CLUTTER_NAMES)
-        is_block = not hidden and (tag in BLOCKS or clutter_name and parent.tag not in PARAGRAPHS)
+        insert = tag == "form" or not names.isdisjoint(INSERT_NAMES)
+        named = insert or not names.isdisjoint(FURNITURE_NAMES)
+        is_block = not hidden and (tag in BLOCKS or named and parent.tag not in PARAGRAPHS)
         node = above.node
         if is_block:
             self._end_block()
             article = tag in ARTICLE_ROLES or role in ARTICLE_ROLES
             clutter = tag in CLUTTER_TAGS or role in CLUTTER_ROLES
-            marks = (article, clutter, clutter_name)
-            if parent.depth < PLAIN_DEPTH or any(marks):
-                node = len(self.nodes)
-                self.nodes.append(Node(above.node, parent.depth + 1, tag, names, *marks))
+            marks = (article, clutter, insert, bool(names) and _names_furniture(label))
+            node = len(self.nodes)
+            self.nodes.append(Node(above.node, parent.depth + 1, tag, names, *marks))
         self._links += tag == "a"
         self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, is_block, hidden, above.linked or tag == "a"))
@@ -186,6 +212,25 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars, self._links = [], 0, 0
 
 
+def _without_chains(nodes: list[Node]) -> list[Node]:
+    """Leave out elements without text, and merge each only child into its parent.
+
+    How deep a page wraps its parts then has no bearing on the result.
+    """
+    kept, places = nodes[:1], {0: 0}
+    for number, node in enumerate(nodes[1:], 1):
+        if not node.chars:
+            continue
+        above = places[node.parent]
+        if above and node.text is None and node.chars == kept[above].chars:
+            kept[above].absorb(node)
+            places[number] = above
+        else:
+            node.parent, node.depth, places[number] = above, kept[above].depth + 1, len(kept)
+            kept.append(node)
+    return kept
+
+
 def parse(html: str) -> list[Node]:
     """The nodes of any markup, however broken. Parents come before their children."""
     builder = _TreeBuilder()
@@ -197,22 +242,28 @@ def parse(html: str) -> list[Node]:
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.links += node.links
-        node.holds_article |= node.article_markup or node.tag in ("h1", "body")
-        parent.holds_article |= node.holds_article and not node.clutter_markup
-    return nodes
+        node.article_chars = node.chars if node.tag == "article" else node.article_chars
+        parent.article_chars += node.article_chars
+        node.holds_headline |= node.tag == "h1"
+        parent.holds_headline |= node.holds_headline and not node.clutter_markup
+    return _without_chains(nodes)
 
 
 def _surroundings(nodes: list[Node]) -> tuple[list[float], list[int]]:
-    """Per node: how far its text is trusted to be the article's, and the nearest declared article.
+    """Per node: how far its text is trusted to be the article's, and its declared article.
 
-    A name such as ``has-sidebar`` may be on a wrapper of the whole page, so it only lowers the
-    trust if there is a headline or an article inside.
+    A name such as ``has-sidebar`` may be on a wrapper of the whole page, so names never rule a text
+    out. An article within an ``article`` element comments on it, unless it has the headline.
     """
     trust, article = [1.0] * len(nodes), [0] * len(nodes)
     for number, node in enumerate(nodes[1:], 1):
-        doubt = 0.001 * node.holds_article if node.clutter_name else 1
+        doubt = 0.001 if node.insert_name else 0.1 if node.names & FURNITURE_NAMES else 1
+        doubt = 1 if node.holds_headline else doubt
         trust[number] = 0 if node.clutter_markup else trust[node.parent] * doubt
-        article[number] = number if node.article_markup and trust[number] else article[node.parent]
+        outer = nodes[article[node.parent]]
+        nested = outer.article_markup and outer.article_chars == outer.chars
+        declares = node.article_markup and trust[number] and (node.holds_headline or not nested)
+        article[number] = number if declares else article[node.parent]
     return trust, article
 
 
@@ -223,15 +274,24 @@ def _core(nodes: list[Node], trust: list[float], article: list[int]) -> int | No
     for number, node in enumerate(nodes):
         if node.text and trust[number] and node.chars > node.link_chars:
             block = nodes[node.parent]
-            container = block.parent if block.tag in PARAGRAPHS else node.parent
+            container = block.parent if block.chars == node.chars and node.parent else node.parent
             weight = trust[number] * (node.chars - node.link_chars)
             if article[number]:
                 scores[article[number]] += weight
             else:
                 weight *= 0.01 if declares else 1
                 scores[container] += weight
-                scores[max(nodes[container].parent, 0)] += weight / 2
-    return max(scores, key=scores.get, default=None)
+                scores[max(nodes[container].parent, 0)] += weight / 2 * bool(container)
+    boosted = {n: score * (20 if nodes[n].holds_headline else 1) for n, score in scores.items()}
+    return max(boosted, key=boosted.get, default=None)
+
+
+def _is_titled(nodes: list[Node], number: int) -> bool:
+    """Whether an element opens with a heading of several words that its name repeats."""
+    names, first = nodes[number].names, nodes[number + 1 : number + 3]
+    if len(names) < 2 or first[0].tag not in HEADINGS:
+        return False
+    return len(names.intersection(map(str.lower, _NAME.findall(first[1].text or "")))) > 1
 
 
 def observe(nodes: list[Node]) -> list[tuple[int, int]]:
@@ -242,31 +302,36 @@ def observe(nodes: list[Node]) -> list[tuple[int, int]]:
     while above:
         around.add(above := nodes[above].parent)
     declared = core is not None and article[core] > 0
-    pairs = []
+    repeats = Counter(name for node in nodes for name in node.names)
+    foreign, pairs = [False] * len(nodes), []
     for number, node in enumerate(nodes):
         undeclared = not article[number] and number not in around
+        off_path = number != core and number not in around
+        other_article = off_path and 2 * node.article_chars > node.chars
         # Comments look like articles too, and their sheer number must not outvote their section.
-        trusted = trust[number] >= trust[core or 0]
+        foreign[number] = other_article or foreign[node.parent]
+        trusted = trust[number] >= trust[core or 0] and not foreign[number]
+        wordy = node.chars - node.link_chars >= max(PROSE_CHARS, 0.7 * node.chars)
+        furniture = not node.names.isdisjoint(FURNITURE_NAMES)
         shown = (
             trusted and node.article_markup,
             trusted and not node.names.isdisjoint(CONTENT_NAMES),
             node.clutter_markup,
-            node.clutter_name,
+            node.insert_name and not node.holds_headline,
+            furniture and not node.holds_headline and (node.furniture_name or not wordy),
+            furniture,
+            wordy and _is_titled(nodes, number),
             number == core,
             number in around,
             undeclared and declared,
-            undeclared and number != core and node.links > 2 and node.link_chars > 0.6 * node.chars,
+            other_article,
+            off_path and node.links > 2 and node.link_chars > 0.6 * node.chars,
             trusted and node.tag == "h1",
             trusted and node.text is not None and node.chars - node.link_chars >= PROSE_CHARS,
+            trusted and node.text is None and node.chars > 0.95 * nodes[max(node.parent, 0)].chars,
         )
         if True in shown:
             pairs += [(number, feature) for feature, present in enumerate(shown) if present]
-        for name in node.names:
+        for name in (name for name in node.names if repeats[name] <= NAME_REPEATS):
             pairs.append((number, len(FEATURES) + zlib.crc32(name.encode()) % NAME_FEATURES))
     return pairs
-
-
-def declared_blocks(nodes: list[Node]) -> list[str]:
-    """The blocks that a page's own markup puts inside an article and outside of any clutter."""
-    trust, article = _surroundings(nodes)
-    return [node.text for node, t, a in zip(nodes, trust, article) if node.text and a and t == 1]

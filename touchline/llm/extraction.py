@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.content_model import ContentModel, Forest, train
 from touchline.llm.documents import whole_text
-from touchline.llm.dom import declared_blocks, parse
-from touchline.llm.steps import small_batches
+from touchline.llm.dom import parse
+from touchline.llm.layouts import Composer
+from touchline.llm.steps import keep, small_batches
 
 BLOCK_BREAK = "\n\n"
 TRAINING_PAGES = 256
@@ -23,20 +24,26 @@ def _drawn(pages: DataFrame, count: int) -> DataFrame:
     return pages.join(F.broadcast(ids), "page_id", "left_semi")
 
 
-def label_by_markup(pages: DataFrame, count: int = TRAINING_PAGES) -> DataFrame:
+def in_known_layouts(pages: DataFrame, count: int = TRAINING_PAGES) -> DataFrame:
     """Labelled pages for a corpus that has none: ``page_id``, ``html`` and ``main_text``.
 
-    Of ``count`` pages drawn by hash, those that declare their article in their markup label
-    themselves.
+    The words of at most ``count`` pages, drawn by hash, are set anew in ``count`` varied layouts.
+    A page without any text gives no row.
     """
-
-    @F.arrow_udf("string")
-    def declared(html: pa.Array) -> pa.Array:
-        blocks = (declared_blocks(parse(page)) for page in html.to_pylist())
-        return pa.array([BLOCK_BREAK.join(own) or None for own in blocks], pa.string())
-
-    drawn = _drawn(pages, count).select("page_id", whole_text("html").alias("html"))
-    return drawn.withColumn("main_text", declared.asNondeterministic()("html"))
+    page_id = F.col("page_id").cast("long")
+    drawn = keep(_drawn(pages, count).select(page_id, whole_text("html").alias("html")))
+    ids = sorted(number for (number,) in drawn.select("page_id").distinct().collect())
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            stock = [node.text for node in parse(page["html"]) if node.text]
+            for seed in range(ids.index(page["page_id"]), count if stock else 0, len(ids)):
+                html, blocks = Composer(stock, seed).page()
+                labelled = {"page_id": seed, "html": html, "main_text": BLOCK_BREAK.join(blocks)}
+                yield pa.RecordBatch.from_pylist([labelled])
+
+    schema = "page_id long, html string, main_text string"
+    return keep(drawn.dropDuplicates(["page_id"]).mapInArrow(compose, schema))
 
 
 def fit_content_model(

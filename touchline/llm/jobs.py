@@ -43,7 +43,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     headers, revisit = F.col("headers"), F.col("record_type") == "revisit"
     declared = F.col("http_headers")["content-length"].cast("long")
-    return warc.read_warc(spark, folder).select(
+    records = warc.read_warc(spark, folder).where(F.col("record_type") != "metadata")
+    return records.select(
         warc.page_id_in(headers["warc-record-id"]).alias("page_id"),
         F.when(revisit, declared).otherwise(F.length("payload")).alias("payload_bytes"),
         F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
@@ -118,9 +119,9 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page, by a model trained on pages that declare their article."""
+    """The main text of every page, by a model trained on their words in known layouts."""
     pages = read_table(spark, data_dir, "pages")
-    model = extraction.fit_content_model(extraction.label_by_markup(pages))
+    model = extraction.fit_content_model(extraction.in_known_layouts(pages))
     extracted = extraction.extract_main_text(pages, model)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -1,27 +1,37 @@
 """Writing pages to web archives, with repeated payloads stored once, and reading archives."""
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from touchline.llm.documents import whole_text
+from touchline.llm.documents import TEXT_SETTINGS, whole_text
 from touchline.llm.steps import BATCH_BYTES, look_up, scratch, small_batches
-from touchline.llm.warc_records import digest, gzip_member, head, read_records, write_record
-from touchline.runtime import materialize
-from touchline.sources.filesystem import locate
+from touchline.llm.warc_records import digest, head, read_records, write_record
+from touchline.runtime import apply_defaults, materialize
 
-SUFFIX = ".warc.gz"
+# The usual names of archives, and those that Spark's writer gives ours.
+ARCHIVE_NAMES = ("*.warc.gz", "part-*.txt")
+ARCHIVE_BYTES = 32 << 20
 PAGE_URN = "urn:touchline:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
+# Two bytes of every gzip header, and of compressed data about once in 64 kB.
+_CHUNK_END = b"\x08\x00"
+# The setting for the files that the codec applies to, in plain and in shaded builds of Hadoop.
+_CODEC_SUFFIX = [
+    "io.compress.passthrough.extension",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension",
+]
 _HEADERS = pa.map_(pa.string(), pa.string())
 _RECORDS = pa.schema(
     {
@@ -54,31 +64,45 @@ def _record(date: str, page_id: int | None, url: str, payload: bytes, first: int
     return write_record(fields | refers, http_head)
 
 
-def _as_line(member: bytes) -> bytes:
-    """A member without its last byte, which the text writer puts back as the line separator.
+def _as_line(date: str, members: list[bytes]) -> pa.RecordBatch:
+    """An archive without its last byte, which the text writer puts back as the line separator.
 
-    That byte is the top of the member's size, so it is zero below 16 MiB. A longer member is
-    followed by an empty one. Going through Spark's own writer makes any of its file systems work,
-    and keeps the files of failed or repeated tasks out of the folder.
+    That byte is the top of the last member's size, so it is zero below 16 MiB. After a longer
+    record, a metadata record ends the archive. Going through Spark's own writer makes any of its
+    file systems work, and keeps the files of failed or repeated tasks out of the folder.
     """
-    return (member + gzip_member(b"") if member[-1] else member)[:-1]
+    if members[-1][-1]:
+        name = f"<urn:{digest(members[-1])}>"
+        fields = {"WARC-Type": "metadata", "WARC-Record-ID": name, "WARC-Date": date}
+        members.append(write_record(fields, b""))
+    members[-1] = members[-1][:-1]
+    return pa.record_batch({"line": pa.array([b"".join(members)], pa.binary())})
 
 
-def _lines(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _archives(date: str, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    members, size = [], 0
     for batch in small_batches(batches, "payload"):
-        lines = [_as_line(_record(date, **page)) for page in batch.to_pylist()]
-        yield pa.record_batch({"line": pa.array(lines, pa.binary())})
+        for page in batch.to_pylist():
+            members.append(_record(date, **page))
+            if (size := size + len(members[-1])) >= limit:
+                yield _as_line(date, members)
+                members, size = [], 0
+    if members:
+        yield _as_line(date, members)
 
 
 def write_warc(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 0,
-    records_per_file: int = 2000,
+    archive_bytes: int = ARCHIVE_BYTES,
     fetched_at: datetime | None = None,
 ) -> None:
     """Write one record per row to archives in a ``folder`` that does not exist yet.
 
+    An archive ends with the record that takes it to ``archive_bytes``, and keeps the name that
+    Spark gives it, since renaming means copying on an object store.
+
     The payload is the whole html in UTF-8, however long, and null is empty. Of the pages with equal
     payloads of at least ``min_revisit_bytes``, that with the least ``page_id`` is a response and
     the others are revisits of it. Repeated rows give equal records. A page without an id is always
@@ -86,6 +110,7 @@ def write_warc(
     no records.
     """
     spark = pages.sparkSession
+    apply_defaults(spark, TEXT_SETTINGS)
     date = f"{(fetched_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload, page_id = whole_text("html").cast("binary").alias("payload"), F.col("page_id")
     rows = pages.select(page_id.cast("long"), whole_text("url").alias("url"), payload)
@@ -98,64 +123,70 @@ def write_warc(
         rows = look_up(rows, repeated, "content", ["page_id", "url"], "left")
         first = F.when(F.col("first") < page_id, F.col("first")).alias("first")
         rows = rows.select(page_id, "url", "payload", first)
-        lines = rows.mapInArrow(partial(_lines, date), "line binary")
+        lines = rows.mapInArrow(partial(_archives, date, archive_bytes), "line binary")
         writer = lines.select(F.col("line").cast("string")).write
-        writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", "\0")
+        writer.option("maxRecordsPerFile", 1).text(folder, "none", "\0")
+
+
+def _chunks(spark: SparkSession, path: str, names: str) -> DataFrame:
+    """The bytes of files in order, as short lines. The codec leaves them compressed and unsplit."""
+    options = {
+        "pathGlobFilter": names,
+        "recursiveFileLookup": "true",
+        "lineSep": _CHUNK_END.decode(),
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        **dict.fromkeys(_CODEC_SUFFIX, names.rpartition("*")[2]),
+    }
+    lines = spark.read.options(**options).text(path)
+    return lines.select("_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary"))
+
 
-    files, parts = locate(spark, f"{folder}/part-*.txt")
-    for part in files.globStatus(parts):
-        path = part.getPath()
-        archive = path.getParent().suffix("/" + path.getName().removesuffix(".txt") + SUFFIX)
-        if not files.rename(path, archive):
-            raise OSError(f"cannot rename {path.toString()}")
+class _Rejoined(io.RawIOBase):
+    """The ``size`` bytes of a file as a stream, from its chunks."""
 
+    def __init__(self, chunks: Iterable[bytes], size: int):
+        self._chunks, self._left, self._current = iter(chunks), size, io.BytesIO()
 
-def _open(path: str, content: pa.Scalar) -> pa.NativeFile:
-    if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
-    files, name = FileSystem.from_uri(path)
-    return files.open_input_stream(name, compression=None, buffer_size=BATCH_BYTES)
+    def read(self, size: int = -1) -> bytes:
+        if not (data := self._current.read(size)) and self._left:
+            chunk = (next(self._chunks) + _CHUNK_END)[: self._left]
+            self._left -= len(chunk)
+            self._current = io.BytesIO(chunk)
+            data = self._current.read(size)
+        return data
 
 
 def _read(strict: bool, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = (chunk for batch in batches for chunk in zip(*batch.to_pydict().values()))
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            with _open(path, content) as stream:
-                for record in read_records(stream, limit):
-                    if strict and record.problem:
-                        raise ValueError(f"{path} at byte {record.offset}: {record.problem}")
-                    rows.append({"archive": path} | record._asdict())
-                    size += 1000 + len(record.payload or b"")
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows, size = [], 0
+    for (path, length), own in groupby(chunks, itemgetter(0, 1)):
+        for record in read_records(_Rejoined(map(itemgetter(2), own), length), limit):
+            if strict and record.problem:
+                raise ValueError(f"{path} at byte {record.offset}: {record.problem}")
+            rows.append({"archive": path} | record._asdict())
+            size += 1000 + len(record.payload or b"")
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
 def read_warc(
-    spark: SparkSession,
-    path: str,
-    strict: bool = True,
-    stream_above: int = 64 << 20,
-    max_member_bytes: int = 1 << 30,
+    spark: SparkSession, path: str, strict: bool = True, max_member_bytes: int = 1 << 30
 ) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files at a path, each file read in order by one task.
+    """One row per record of the archives at a path, each file read in order by one task.
 
     Columns: ``archive``, ``offset`` (of the gzip member), ``record_type``, ``url``, ``headers`` and
     ``http_headers`` (by lower-case name), ``payload`` and ``problem``. Lengths and digests are
     verified. A problem is an error, or without ``strict`` is reported in its column.
 
-    Spark fetches files of up to ``stream_above`` bytes. Larger ones are streamed by the task
-    through PyArrow, which must then know their file system, so that no archive has to fit in
-    memory.
+    Archives end in ``.warc.gz`` or have the names of ``write_warc``. They are streamed through
+    Spark's own reader, so they may have any size and lie on any of its file systems.
     """
-    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": "true"}
-    files = spark.read.format("binaryFile").options(**options).load(path)
-    small = files.where(F.col("length") <= stream_above).select("path", "content")
-    large = files.where(F.col("length") > stream_above).select("path", F.lit(None).cast("binary"))
+    apply_defaults(spark, TEXT_SETTINGS)
+    chunks = reduce(DataFrame.union, (_chunks(spark, path, names) for names in ARCHIVE_NAMES))
     read = partial(_read, strict, max_member_bytes)
-    records = small.union(large).mapInArrow(read, from_arrow_schema(_RECORDS))
+    records = chunks.mapInArrow(read, from_arrow_schema(_RECORDS))
     headers = F.col("headers")
     named = [headers["warc-type"].alias("record_type"), headers["warc-target-uri"].alias("url")]
     return records.select(*_RECORDS.names[:2], *named, *_RECORDS.names[2:])
