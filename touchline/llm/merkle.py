@@ -8,6 +8,7 @@ take every leaf to the root.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,31 +16,33 @@ from pyspark.sql import functions as F
 from touchline.llm.documents import TEXT_SETTINGS
 from touchline.llm.steps import join_salted, keep, scratch
 from touchline.operators.ranking import number_rows
-from touchline.runtime import apply_defaults, materialize
+from touchline.runtime import apply_defaults, in_parallel, materialize
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 3
 # Every leaf passes the root. A node gets one copy per so many leaves, so that no join key is hot.
 LEAVES_PER_COPY = 64
 COPIES_PER_PARTITION = 16
-
-# A step appends one row of siblings to its leaf's trail. Were the trail carried along instead, the
-# bytes shuffled would grow with the square of the height. LIMIT ALL lifts Spark's cap on the rows.
-_CLIMB = """
-WITH RECURSIVE climb MAX RECURSION LEVEL 200 AS (
-    SELECT leaf_no, 0 AS step, parent, parent_copies, before, after, subroot, root,
-           IF(parent IS NULL, claimed,
-              unhex(sha2(lower(hex(before || claimed || after)), 256))) AS folded
-    FROM {leaves}
+# A task builds all the levels over at most this many consecutive nodes, so few shuffles are needed.
+BLOCK_NODES = 1000
+# Spark shuffles all rows twice for each step of a recursion, so a step follows several links.
+LINKS_PER_STEP = 7
+
+_FOLD = "(below, run) -> unhex(sha2(lower(hex(run.before || below || run.after)), 256))"
+# LIMIT ALL lifts Spark's cap on the rows of a recursive query.
+_CLIMB = f"""
+WITH RECURSIVE climb AS (
+    SELECT doc_id, node.source, digest AS leaf, hash(node) AS salt, parent, parent_copies,
+           subroot, root, siblings AS proof, aggregate(siblings, claimed, {_FOLD}) AS folded
+    FROM {{leaves}}
     UNION ALL
-    SELECT climb.leaf_no, climb.step + 1, above.parent, above.parent_copies,
-           above.before, above.after, above.subroot, above.root,
-           IF(above.parent IS NULL, climb.folded,
-              unhex(sha2(lower(hex(above.before || climb.folded || above.after)), 256)))
-    FROM climb JOIN {inner} AS above
-      ON pmod(hash(climb.leaf_no), climb.parent_copies) = above.copy AND climb.parent = above.node
+    SELECT doc_id, source, leaf, salt, above.parent, above.parent_copies,
+           coalesce(climb.subroot, above.subroot), above.root,
+           proof || above.siblings, aggregate(above.siblings, folded, {_FOLD})
+    FROM climb JOIN {{steps}} AS above
+      ON pmod(salt, climb.parent_copies) = above.copy AND climb.parent = above.node
 )
-SELECT leaf_no, step, before, after, subroot, root, folded FROM climb LIMIT ALL
+SELECT * FROM climb WHERE parent IS NULL LIMIT ALL
 """
 
 
@@ -60,45 +63,71 @@ def leaf_digest(fields: tuple[str, ...] = LEAF_FIELDS) -> Column:
 
 
 def _digests(docs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """The only pass over the texts. A tree is named by a struct, as those join even with nulls."""
+    """All that is needed of the texts. A tree's name is a struct, so a null source joins too."""
     apply_defaults(docs.sparkSession, TEXT_SETTINGS)
     tree = F.struct(F.lit(False).alias("crown"), F.col("source").cast("string").alias("source"))
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return materialize(docs.select(tree.alias("tree"), doc_id, leaf_digest(fields).alias("digest")))
+    return docs.select(tree.alias("tree"), doc_id, leaf_digest(fields).alias("digest"))
 
 
-def _address(level: int) -> Column:
-    return F.struct("tree.crown", "tree.source", F.lit(level).alias("level"), "position")
+def _address(level: int, position: Column) -> Column:
+    place = F.lit(level).alias("level"), position.alias("position")
+    return F.struct("tree.crown", "tree.source", *place)
 
 
 def _joined(children: Column) -> Column:
     return F.unhex(F.array_join(F.transform(children, lambda child: F.hex(child["digest"])), ""))
 
 
-def _grow(nodes: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
+def _is_top(run: Column) -> Column:
+    """A first run of one node is all that is left of its tree."""
+    return (run["node"]["position"] == 0) & (F.size(run["children"]) == 1)
+
+
+def _runs(nodes: Column, level: int, arity: int) -> Column:
+    """An array of consecutive nodes as runs of ``children``, each with its parent's ``node``."""
+
+    def run(first: Column, place: Column) -> Column:
+        children = F.slice(nodes, place * arity + 1, arity)
+        leaves = F.aggregate(children["leaves"], F.lit(0).cast("long"), lambda a, b: a + b)
+        position = F.call_function("div", first["position"], F.lit(arity))
+        node = _address(level, position)
+        return F.struct(node.alias("node"), children.alias("children"), leaves.alias("leaves"))
+
+    return F.transform(F.filter(nodes, lambda _, place: place % arity == 0), run)
+
+
+def _parent(run: Column) -> Column:
+    digest = _sha256(as_hex(_joined(run["children"]))).alias("digest")
+    no_id = F.lit(None).cast("long").alias("doc_id")
+    place = run["node"]["position"].alias("position"), run["node"].alias("node")
+    return F.struct(*place, no_id, digest, run["leaves"].alias("leaves"))
+
+
+def _grow(nodes: DataFrame, width: int, arity: int) -> tuple[DataFrame, DataFrame]:
     """Build all trees over their nodes by ``position``: the rows of the children, and the tops.
 
-    A level is one aggregate over runs of ``arity`` nodes, so a hot source makes no large group.
+    No tree has more than ``width`` nodes. They are grouped in blocks of bounded size, so a hot
+    source makes no large group.
     """
-    width = (nodes.agg(F.max("position")).first()[0] or 0) + 1
-    # A first run of one node is all that is left of its tree.
-    alone = (F.col("position") == 0) & (F.size("children") == 1)
-    levels = []
-    while True:
-        child = F.struct("position", "node", "doc_id", "digest", "leaves")
-        run = F.expr(f"position div {arity}").alias("position")
-        runs = nodes.groupBy("tree", run).agg(
-            F.sort_array(F.collect_list(child)).alias("children"), F.sum("leaves").alias("leaves")
-        )
-        levels.append(materialize(runs.withColumn("node", _address(len(levels) + 1))))
-        if width == 1:
-            break
-        width = -(-width // arity)
-        digest = _sha256(as_hex(_joined(F.col("children"))))
-        parents = levels[-1].where(~alone)
-        nodes = parents.withColumns({"doc_id": F.lit(None).cast("long"), "digest": digest})
-
-    runs = reduce(DataFrame.union, levels)
+    height = next(level for level in count(1) if arity ** (level - 1) >= width)
+    stride = next(levels for levels in count(1) if arity ** (levels + 1) > BLOCK_NODES)
+    built = []
+    for base in range(0, height, stride):
+        levels = range(base + 1, min(base + stride, height) + 1)
+        block = F.expr(f"position div {arity ** len(levels)}")
+        members = F.collect_list(F.struct("position", "node", "doc_id", "digest", "leaves"))
+        blocks = nodes.groupBy("tree", block).agg(F.sort_array(members).alias("nodes"))
+        for level in levels:
+            blocks = blocks.withColumn(f"runs_{level}", _runs(F.col("nodes"), level, arity))
+            growing = F.filter(f"runs_{level}", lambda run: ~_is_top(run))
+            blocks = blocks.withColumn("nodes", F.transform(growing, _parent))
+        run = F.explode_outer(F.concat(*(f"runs_{level}" for level in levels))).alias("run")
+        built.append(materialize(blocks.select("tree", run)))
+        highest = built[-1].where((F.col("run.node.level") == levels[-1]) & ~_is_top(F.col("run")))
+        nodes = highest.select("tree", F.inline(F.array(_parent(F.col("run")))))
+
+    runs, alone = reduce(DataFrame.union, built).select("run", "run.*"), _is_top(F.col("run"))
     place = F.col("place")
     children = runs.where(~alone).select("*", F.posexplode("children").alias("place", "child"))
     linked = children.select(
@@ -133,12 +162,15 @@ def build_manifest(
     if arity < 2:
         raise ValueError("a parent needs room for two children at least")
     with scratch(docs.sparkSession):
-        leaves = _in_order(_digests(docs, fields), ["doc_id", "digest"]).withColumns(
-            {"node": _address(0), "leaves": F.lit(1).cast("long")}
+        digests = materialize(_digests(docs, fields))
+        sources, largest = digests.groupBy("tree").count().agg(F.count("*"), F.max("count")).first()
+        leaves = _in_order(digests, ["doc_id", "digest"]).withColumns(
+            {"node": _address(0, F.col("position")), "leaves": F.lit(1).cast("long")}
         )
-        in_sources, subroots = _grow(leaves, arity)
+        in_sources, subroots = _grow(leaves, largest or 0, arity)
         crown = F.struct(F.lit(True).alias("crown"), F.lit(None).cast("string").alias("source"))
-        in_crown, root = _grow(_in_order(subroots.withColumn("tree", crown), ["node"]), arity)
+        subroots = _in_order(subroots.withColumn("tree", crown), ["node"])
+        in_crown, root = _grow(subroots, sources, arity)
         return keep(in_sources.union(in_crown).unionByName(root, allowMissingColumns=True))
 
 
@@ -155,36 +187,56 @@ def _claims(leaves: DataFrame, presented: DataFrame) -> DataFrame:
         groups = presented.groupBy(F.struct(*key).alias("key"))
         return materialize(groups.agg(F.min("digest").alias("claimed"), F.count("*").alias("n")))
 
-    def meeting(rows: DataFrame, table: DataFrame, *key: str) -> DataFrame:
-        keyed = rows.withColumn("key", F.struct(*key))
-        return join_salted(keyed, table, "key", ["node"], "left").drop("key", "n")
-
-    by_id = counted("doc_id")
+    by_id, keyed = counted("doc_id"), leaves.withColumn("key", F.struct("doc_id"))
+    if by_id.where("n > 1").isEmpty():
+        claims = keyed.join(by_id.hint("merge"), "key", "full")
+        claimed = F.when(F.isnotnull("node"), F.col("claimed"))
+        claims = claims.withColumns({"doc_id": F.col("key.doc_id"), "claimed": claimed})
+        return claims.drop("key", "n")
+
+    # A repeated id may be hot, and its leaves look for their unchanged rows first.
+    strangers = by_id.join(keyed.select("key").distinct().hint("merge"), "key", "left_anti")
+    claims = join_salted(keyed, by_id, "key", ["node"], "left")
+    claims = claims.withColumn("key", F.struct("doc_id", "digest")).drop("n")
     unchanged = counted("doc_id", "digest").withColumnRenamed("claimed", "same")
-    met = meeting(meeting(leaves, unchanged, "doc_id", "digest"), by_id, "doc_id")
-    claims = met.withColumn("claimed", F.coalesce("same", "claimed")).drop("same")
-    listed = leaves.select(F.struct("doc_id").alias("key")).distinct()
-    strangers = by_id.join(listed.hint("merge"), "key", "left_anti").select("key.doc_id")
-    return claims.unionByName(strangers, allowMissingColumns=True)
+    claims = join_salted(claims, unchanged, "key", ["node"], "left")
+    claims = claims.withColumn("claimed", F.coalesce("same", "claimed")).drop("key", "n", "same")
+    return claims.unionByName(strangers.select("key.doc_id"), allowMissingColumns=True)
 
 
 def _for_climbing(manifest: DataFrame) -> DataFrame:
-    """Add the numbers of copies, and a node's digest as ``subroot`` or ``root`` if it is one."""
-    partitions = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Add a list of a node's ``siblings``, and its digest if it is a ``subroot`` or ``root``."""
+    ends_source = ~F.col("node.crown") & (F.isnull("parent") | F.col("parent.crown"))
+    siblings = F.when(F.isnotnull("parent"), F.struct("before", "after"))
+    added = {
+        "siblings": F.array_compact(F.array(siblings)),
+        "subroot": F.when(ends_source, F.col("digest")),
+        "root": F.when(F.isnull("parent"), F.col("digest")),
+    }
+    return manifest.withColumns(added)
 
-    def copies(leaves: str) -> Column:
-        most = F.lit(partitions * COPIES_PER_PARTITION)
-        return F.least(F.ceil(F.col(leaves) / LEAVES_PER_COPY), most).cast("int")
 
-    ends_source = ~F.col("node.crown") & (F.isnull("parent") | F.col("parent.crown"))
-    return manifest.withColumns(
-        {
-            "copies": copies("leaves"),
-            "parent_copies": copies("parent_leaves"),
-            "subroot": F.when(ends_source, F.col("digest")),
-            "root": F.when(F.isnull("parent"), F.col("digest")),
-        }
+def _steps(manifest: DataFrame) -> DataFrame:
+    """The nodes at which a step can start, each with what lies along its next parent links.
+
+    The lists are handed down from parents to children, so only the last join is a large one. Since
+    sources differ in height, a step can start anywhere in the crown.
+    """
+    inner = _for_climbing(manifest).where("node.level > 0")
+    *lower, steps = (
+        inner.where(f"node.crown OR (node.level - 1) % {LINKS_PER_STEP} = {link}")
+        for link in range(LINKS_PER_STEP)
     )
+    for nodes in reversed(lower):
+        above = steps.hint("merge").alias("above")
+        linked = nodes.alias("below").join(above, F.expr("below.parent = above.node"), "left")
+        steps = linked.selectExpr(
+            *("below.node", "below.leaves", "above.parent", "above.parent_leaves"),
+            "coalesce(below.siblings || above.siblings, below.siblings) AS siblings",
+            "coalesce(below.subroot, above.subroot) AS subroot",
+            "coalesce(below.root, above.root) AS root",
+        )
+    return steps
 
 
 def verify(
@@ -201,29 +253,30 @@ def verify(
     ``folded_root``, and an id that only the copy has is listed once without any digest; neither is
     verified. Rows are read as by ``build_manifest``, and two empty tables give no rows.
     """
-    spark, nodes = manifest.sparkSession, _for_climbing(manifest)
+    spark = manifest.sparkSession
+    most_copies = F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")) * COPIES_PER_PARTITION)
+
+    def copies(leaves: str) -> Column:
+        return F.least(F.ceil(F.col(leaves) / LEAVES_PER_COPY), most_copies).cast("int")
+
     with scratch(spark):
-        claims = _claims(nodes.where("node.level = 0"), _digests(copy, fields))
-        leaves = keep(claims.withColumn("leaf_no", F.monotonically_increasing_id()))
-    copy_no = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    inner = nodes.where("node.level > 0").withColumn("copy", copy_no)
-    trails = spark.sql(_CLIMB, leaves=leaves, inner=inner.hint("merge"))
-
-    siblings = F.when(F.isnotnull("before"), F.struct("step", "before", "after"))
-    climbed = trails.groupBy("leaf_no").agg(
-        F.max("subroot").alias("subroot"),
-        F.max("root").alias("root"),
-        F.sort_array(F.collect_list(siblings)).alias("trail"),
-        F.max_by("folded", "step").alias("folded"),
+        leaves, steps = in_parallel(
+            spark,
+            lambda: keep(_claims(manifest.where("node.level = 0"), _digests(copy, fields))),
+            lambda: keep(_steps(manifest)),
+        )
+    copied = steps.withColumn("copy", F.explode(F.sequence(F.lit(0), copies("leaves") - 1)))
+    leaves, steps = (
+        rows.withColumn("parent_copies", copies("parent_leaves"))
+        for rows in (_for_climbing(leaves), copied)
     )
     proof = F.transform(
-        "trail", lambda step: F.struct(*(as_hex(step[n]).alias(n) for n in ("before", "after")))
+        "proof", lambda run: F.struct(*(as_hex(run[n]).alias(n) for n in ("before", "after")))
     )
-    named = leaves.select("leaf_no", "doc_id", "node.source", "digest")
-    return climbed.join(named.hint("merge"), "leaf_no").select(
+    return spark.sql(_CLIMB, leaves=leaves, steps=steps.hint("merge")).select(
         "doc_id",
         "source",
-        as_hex("digest").alias("leaf"),
+        as_hex("leaf").alias("leaf"),
         as_hex("subroot").alias("subroot"),
         as_hex("root").alias("root"),
         proof.alias("proof"),
