@@ -1,14 +1,18 @@
 """Classes of near copies equal those from aligning every pair."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import classes, documents, edited, in_order, prose, shingles
-from touchline.llm import clusters, collisions, steps
+from tests.llm.corpus import classes, documents, edited, in_order, prose, shingles, stated
+from tests.support import data_folder
+from touchline.llm import clusters, collisions, jobs, steps
 from touchline.llm.alignment import aligns, matches_in_band
 from touchline.llm.near_dedup import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from touchline.llm.paragraph_dedup import remove_repeated_paragraphs
 from touchline.llm.shingles import WORD, shingle_hashes, words_of
 
 
@@ -19,11 +23,20 @@ def common_subsequence(one, other):
     return row[-1]
 
 
+def edit_similarity(one, other):
+    words = [np.array([*map(hash, shingles(text, 1))]) for text in (one, other)]
+    return common_subsequence(*words) / max(map(len, words))
+
+
 def alike(one, other):
-    if not len(one) or np.isin(one, other).mean() < 0.8:
-        return False
-    matches = common_subsequence(one, other)
-    return 5 * matches >= 4 * (len(one) + len(other) - matches)
+    longer = max(len(shingles(text, 1)) for text in (one, other))
+    common = set(shingles(one)) & set(shingles(other))
+    for text in (one, other):
+        places = [(start, run) for start, run in enumerate(shingles(text)) if run in common]
+        covered = {start + step for start, run in places for step in range(len(run))}
+        if 5 * len(covered) < 4 * longer:
+            return False
+    return edit_similarity(one, other) >= 0.8
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -35,19 +48,19 @@ def test_the_band_decides_as_the_full_table_does(seed):
     other[draw.integers(0, len(other), 40)] = 1
     matches = common_subsequence(one, other)
     assert matches_in_band(one, other, min(len(one), len(other)) - int(matches)) == matches
-    identity = matches / (len(one) + len(other) - matches)
+    identity = matches / max(len(one), len(other))
     assert aligns(one, other, identity) and not aligns(one, other, identity + 1e-4)
 
 
 def test_sketches_see_order_and_repeats():
     a, b = prose("a", 300), prose("b", 300)
     texts = [f"{a} {b}", edited(f"{a} {b}", 0, 1), f"{b} {a}", f"{a} {b} {a} {b}"]
-    keys = OrderMinHash().band_keys(*shingle_hashes([*map(words_of, texts)], 5))
+    keys = OrderMinHash(sampled=5).band_keys(*shingle_hashes([*map(words_of, texts)], 5))
     close, swapped, doubled = (keys[1:] == keys[0]).mean(axis=1)
     assert close > 0.7 and swapped < 0.25 and doubled < 0.25
 
 
-@pytest.mark.parametrize(("words", "added"), [(8, 1), (9, 1), (12, 2), (32, 7)])
+@pytest.mark.parametrize(("words", "added"), [(5, 1), (8, 1), (9, 1), (12, 2), (32, 7)])
 def test_short_texts_share_a_key_with_their_extensions(words, added):
     texts = [prose(seed, size) for seed in range(2000) for size in (words, words + added)]
     keys = OrderMinHash().band_keys(*shingle_hashes([*map(words_of, texts)], 5))
@@ -58,21 +71,55 @@ def test_short_texts_share_a_key_with_their_extensions(words, added):
 def test_classes_equal_brute_force_in_large_and_small_blocks(spark, monkeypatch, block_nodes):
     monkeypatch.setattr(collisions, "BLOCK_NODES", block_nodes)
     monkeypatch.setattr(steps, "HOT_ROWS", block_nodes)
-    texts = [edited(prose("crowd", 150), n, 1 + n % 5) for n in range(50)]
-    texts += [edited(prose(n // 2, 120), n, n % 2 * (n // 8)) for n in range(40)]
+    texts = [edited(prose("crowd", 150), n, [1, 3, 5, 7, 32][n % 5]) for n in range(50)]
+    texts += [edited(prose(n // 2, 120), n, n % 2 * [0, 3, 6, 8, 30][n // 8]) for n in range(40)]
     chain = [prose("chain", 100)]
     for step in range(15):
-        chain.append(edited(chain[-1], step, 2))
+        chain.append(edited(chain[-1], step, 6))
     texts += chain + [f"{prose(1, 90)} {prose(2, 90)}", f"{prose(2, 90)} {prose(1, 90)}"]
     texts += [prose("tiny", 8), prose("tiny", 9)]
     rows = list(zip(random.Random(0).sample(range(1000), len(texts)), texts))
-    expected = classes({n: np.array([*map(hash, shingles(text))]) for n, text in rows}, alike)
+    expected = classes(dict(rows), alike)
     found = near_duplicate_classes(documents(spark, rows)).collect()
     assert {row.doc_id: row.class_id for row in found} == expected
     assert 30 < len(set(expected.values())) < 70
     assert all(row.class_size == [*expected.values()].count(row.class_id) for row in found)
 
 
+@pytest.mark.parametrize("search", [near_duplicate_classes, remove_repeated_paragraphs])
+def test_texts_from_one_template_are_not_compared_with_each_other(spark, monkeypatch, search):
+    monkeypatch.setattr(collisions, "BLOCK_NODES", 20)
+    seats, verify = [], collisions._links
+
+    def counted(tiles, *rest):
+        seats.append(tiles.count())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(collisions, "_links", counted)
+    rows = [(n, f"{prose('template', 78)} {prose(n, 22)}") for n in range(600)]
+    rows += [(600 + n, f"{text} too") for n, text in rows[:5]]
+    found = search(documents(spark, rows))
+    copies = "NOT kept" if "kept" in found.columns else "n_removed_paragraphs > 0"
+    assert sorted(row.doc_id for row in found.where(copies).collect()) == [*range(600, 605)]
+    assert seats[0] <= OrderMinHash().sketches * len(rows) and sum(seats[1:]) <= 100
+
+
+def test_the_job_finds_the_pairs_that_aligning_all_overlapping_texts_finds(spark):
+    folder, holders = data_folder("sf0.01"), defaultdict(list)
+    distinct = stated(folder, "SELECT min(doc_id), text FROM documents GROUP BY text ORDER BY 1")
+    texts = dict(zip(*distinct.to_pydict().values()))
+    sets = {doc_id: set(shingles(text)) for doc_id, text in texts.items()}
+    for doc_id, own in sets.items():
+        for shingle in own:
+            holders[shingle].append(doc_id)
+    shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    overlapping = [pair for pair, n in shared.items() if 10 * n >= max(len(sets[d]) for d in pair)]
+    near = [pair for pair in overlapping if edit_similarity(*map(texts.get, pair)) >= 0.8]
+    found = dict(jobs.near_duplicates(spark, folder).select("doc_id", "class_id").collect())
+    assert len(near) > 30 and np.mean([found[a] == found[b] for a, b in near]) >= 0.9
+    assert {n for n in texts if found[n] != n} <= {n for pair in near for n in pair}
+
+
 LONG = prose("long", 60_000)
 ODD = [(1, None), (2, ""), (3, "?"), (4, "!"), (5, "Two words"), (6, "two, WORDS!"), (7, "two")]
 ODD += [(8, LONG), (9, edited(LONG, 0, 500)), (10, "again"), (10, "again"), (None, "again")]

@@ -1,7 +1,7 @@
 """Repeated paragraphs and pasted passages go, and their first occurrences stay."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -75,12 +75,16 @@ def test_a_passage_of_long_and_short_lines_goes_whole(spark):
 
 def test_overlapping_excerpts_equal_brute_force(spark):
     source, draw = prose("source", 1500).split(), random.Random(0)
+    excerpts = [source[draw.randrange(1400) :][: draw.randint(45, 160)] for _ in range(60)]
+    copies = Counter(word for words in excerpts for word in words)
     rows, expected, seen = [], [], set()
-    for doc_id in range(60):
-        start = draw.randrange(1400)
-        words = source[start : start + draw.randint(45, 160)]
+    for doc_id, words in enumerate(excerpts):
         runs = shingles(" ".join(words), 50)
         gone = {n + step for n, run in enumerate(runs) if run in seen for step in range(50)}
+        for place, line in enumerate(words):
+            if line in seen and copies[line] >= ParagraphMinHash().short_copies:
+                gone.add(place)
+            seen.add(line)
         seen.update(runs)
         rows.append((doc_id, "\n".join(words)))
         expected.append([word for n, word in enumerate(words) if n not in gone])
@@ -91,12 +95,19 @@ def test_overlapping_excerpts_equal_brute_force(spark):
 def test_short_paragraphs_go_from_one_full_shingle_on(spark):
     lines = [prose(("short", size), size) for size in range(4, 20)]
     rows = [(0, "\n".join(lines)), (99, f"{lines[8]} more\nend")]
-    rows += [(n, f"start\n{line}\nend") for n, line in enumerate(lines, 1)]
-    expected = dict(rows) | dict.fromkeys(range(2, 17), "start\nend") | {99: "end"}
+    rows += [(n, f"start {n}\n{line}\nend {n}") for n, line in enumerate(lines, 1)]
+    expected = dict(rows) | {n: f"start {n}\nend {n}" for n in range(2, 17)} | {99: "end"}
     found = remove_repeated_paragraphs(documents(spark, rows)).collect()
     assert {row.doc_id: row.text for row in found} == expected
 
 
+def test_a_shorter_line_goes_once_it_is_frequent(spark):
+    rows = [(n, f"{prose(n, 9)}\nRead more!\n\n---" + "\nYes." * (n > 0)) for n in range(10)]
+    found = remove_repeated_paragraphs(documents(spark, rows)).orderBy("doc_id").collect()
+    expected = [text.replace("Read more!\n", "", n) for n, text in rows]
+    assert [row.text for row in found] == expected
+
+
 def test_no_documents(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).isEmpty()
 
@@ -106,7 +117,9 @@ def test_the_job_changes_the_documents_with_repeats_and_no_others(spark):
     found = {row.doc_id: row.text for row in jobs.repeated_paragraphs(spark, folder).collect()}
     passages, phrases, repeats, changed = set(), set(), set(), set()
     lines_with = defaultdict(set)
-    for row in stated(folder, "SELECT doc_id, text FROM documents ORDER BY doc_id").to_pylist():
+    rows = stated(folder, "SELECT doc_id, text FROM documents ORDER BY doc_id").to_pylist()
+    copies = Counter(frozenset(shingles(line)) for row in rows for line in row["text"].split("\n"))
+    for row in rows:
         own_passages = {hash(run) for run in shingles(row["text"], 50) if len(run) == 50}
         own_phrases = shingles(row["text"])
         others = []
@@ -114,9 +127,10 @@ def test_the_job_changes_the_documents_with_repeats_and_no_others(spark):
             size, own = len(WORD.findall(line)), frozenset(shingles(line))
             earlier = set().union(*(lines_with[phrase] for phrase in own))
             alike = any(5 * len(own & other) >= 4 * len(own | other) for other in earlier)
-            if not (alike and 5 <= size < 20):
+            counts = size >= 5 or copies[own] >= ParagraphMinHash().short_copies
+            if not (alike and counts and size < 20):
                 others.append(line)
-            if size >= 5 and own in earlier:
+            if counts and own in earlier:
                 repeats.add(row["doc_id"])
             for phrase in own:
                 lines_with[phrase].add(own)

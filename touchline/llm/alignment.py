@@ -38,12 +38,12 @@ def matches_in_band(one: np.ndarray, other: np.ndarray, slack: int) -> int:
     return matched + steps.bit_count()
 
 
-def aligns(one: np.ndarray, other: np.ndarray, identity: float) -> bool:
-    """Whether matches make up ``identity`` of the columns in the best alignment with gaps.
+def aligns(one: np.ndarray, other: np.ndarray, similarity: float) -> bool:
+    """Whether the best alignment with gaps matches that share of the longer sequence.
 
     The band starts narrow and widens only as far as an alignment that good could stray.
     """
-    needed = math.ceil(identity * (len(one) + len(other)) / (1 + identity) - 1e-9)
+    needed = math.ceil(similarity * max(len(one), len(other)) - 1e-9)
     widest = min(len(one), len(other)) - needed
     slack = min(_FIRST_BAND, widest)
     while slack >= 0:

@@ -5,16 +5,19 @@
    buckets, so two nodes that collide in many bands still meet only once or twice.
 3. A neighbourhood is dealt into blocks of bounded size, and its home joins each of them. A task
    verifies one block and emits only links that join something new.
-4. That leaves most of a crowded neighbourhood in one component. Only the nodes outside of it are
-   then held against all the blocks, so no link is lost and a group of near copies stays linear.
+4. That leaves a crowd of near copies in one component. What remains open in crowded neighbourhoods
+   is settled by a prefix filter (Xiao et al., 2008): similar texts share one of their rarest
+   shingles, while texts that merely fill in one template do not. So no link between two blocks is
+   lost, and both kinds of crowd stay linear.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +27,34 @@ from xxhash import xxh3_128_digest
 
 from touchline.llm.clusters import components
 from touchline.llm.documents import DOC
-from touchline.llm.shingles import shingle_hashes, words_of
+from touchline.llm.shingles import run_hashes, word_hashes, words_of
 from touchline.llm.steps import bounds_of, join_few, join_salted, look_up, small_batches
 from touchline.runtime import materialize
 
-# A block holds about this many nodes or, if their texts are long, this many shingles.
+# A block holds about this many nodes or, if their texts are long, this many words.
 BLOCK_NODES = 512
-BLOCK_SHINGLES = 500_000
-_COLUMNS_AT_ONCE = 4096
+BLOCK_WORDS = 500_000
+SKETCHES = f"{DOC}, part int, node binary, buckets array<long>"
 _LINKS_AT_ONCE = 10_000
 
 
+class Text(NamedTuple):
+    """The hashes of a text's words and of its shingles, both in order."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+
 @dataclass(frozen=True)
 class Likeness(ABC):
-    """What is compared, how it is sketched, and when two sequences of shingles are alike."""
+    """What is compared, how it is sketched, and when two texts are alike.
+
+    Parts of under ``min_words`` words are not sketched, so they match only their exact copies.
+    """
 
     threshold: float = 0.8
     width: int = 5
-    min_words: int = 0
+    min_words: int = 1
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.width < 1:
@@ -49,123 +62,149 @@ class Likeness(ABC):
 
     @abstractmethod
     def parts(self, text: str) -> list[str]:
-        """The units of a text."""
+        """The units of a text. Together they have all of its words."""
+
+    def takes(self, words: list[bytes]) -> bool:
+        """Whether a part with these words is compared at all."""
+        return True
 
     @abstractmethod
     def band_keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row of 64-bit bucket keys for each non-empty run of shingles. Repeats count once."""
 
     @abstractmethod
-    def elements(self, shingles: np.ndarray) -> np.ndarray:
-        """The set whose exact Jaccard similarity must reach the threshold."""
+    def candidates(self, tile: Sequence[Text]) -> np.ndarray:
+        """For any two texts of a tile, whether they have enough shingles in common."""
 
-    def confirms(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """A further test for two sequences whose sets are similar enough."""
+    def confirms(self, one: Text, other: Text) -> bool:
+        """A further test for two ``candidates``."""
         return True
 
-
-def _sketch(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        units = [
-            (row, number, part, words)
-            for row, text in enumerate(batch["text"].to_pylist())
-            for number, part in enumerate(likeness.parts(text))
-            if len(words := words_of(part)) >= likeness.min_words
-        ]
-        if not units:
-            continue
-        rows, numbers, parts, words = zip(*units)
-        shingles, bounds = shingle_hashes(words, likeness.width)
-        keys = np.sort(likeness.band_keys(shingles, np.unique(bounds)))
-        new = np.ones(keys.shape, bool)
-        new[:, 1:] = keys[:, 1:] != keys[:, :-1]
-        key_bounds = bounds_of(new.sum(axis=1))[bounds_of(np.diff(bounds) > 0)]
-        nodes = [xxh3_128_digest(b" ".join(w) or part.encode()) for part, w in zip(parts, words)]
-        yield pa.record_batch(
-            {
-                "doc": batch["doc"].take(pa.array(rows)),
-                "part": pa.array(numbers, pa.int32()),
-                "node": pa.array(nodes, pa.binary()),
-                "buckets": pa.ListArray.from_arrays(key_bounds, keys[new].view(np.int64)),
-            }
-        )
-
-
-def _shingle(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @abstractmethod
+    def prefix(self, text: Text, ranks: np.ndarray) -> tuple[int, int]:
+        """Two numbers of rarest shingles, given the rank of the shingle at each place.
+
+        Of two ``candidates``, the first number's shingles of one meet the second's of the other.
+        """
+
+
+def sketch(
+    likeness: Likeness, batch: pa.RecordBatch
+) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The ``SKETCHES`` of a batch's parts, and all its word hashes with the offsets of each row."""
+    units = [
+        (row, number, part, words)
+        for row, text in enumerate(batch["text"].to_pylist())
+        for number, part in enumerate(likeness.parts(text))
+        if likeness.takes(words := words_of(part))
+    ]
+    rows, numbers, parts, words = zip(*units) if units else [()] * 4
+    hashes, word_bounds = word_hashes(words)
+    shingles, bounds = run_hashes(hashes, word_bounds, likeness.width)
+    keys = np.sort(likeness.band_keys(shingles, np.unique(bounds)))
+    sizes = np.diff(word_bounds)
+    new = np.ones(keys.shape, bool)
+    new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+    new[sizes[sizes > 0] < likeness.min_words] = False
+    key_bounds = bounds_of(new.sum(axis=1))[bounds_of(sizes > 0)]
+    nodes = [xxh3_128_digest(b" ".join(own) or part.encode()) for part, own in zip(parts, words)]
+    sketches = {
+        "doc": batch["doc"].take(pa.array(rows, pa.int64())),
+        "part": pa.array(numbers, pa.int32()),
+        "node": pa.array(nodes, pa.binary()),
+        "buckets": pa.ListArray.from_arrays(key_bounds, keys[new].view(np.int64)),
+    }
+    row_bounds = word_bounds[np.searchsorted(rows, np.arange(len(batch) + 1))]
+    return pa.record_batch(sketches), hashes, row_bounds
+
+
+def _spell(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         wanted = batch["wanted"].flatten()
         parts = [likeness.parts(text) for text in batch["text"].to_pylist()]
         rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
         words = [words_of(parts[r][p]) for r, p in zip(rows, wanted.field("part").to_pylist())]
-        shingles, bounds = shingle_hashes(words, likeness.width)
+        hashes, bounds = word_hashes(words)
         yield pa.record_batch(
             {
                 "tag": wanted.field("tag"),
                 "node": wanted.field("node"),
                 "size": np.diff(bounds),
-                "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),
+                "words": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
             }
         )
 
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """How many elements any two different sets share, as a product of incidence matrices."""
-    values = np.concatenate(sets)
-    order = np.argsort(values)
-    values, owners = values[order], np.repeat(np.arange(len(sets)), [*map(len, sets)])[order]
-    same = np.zeros(len(values) + 1, bool)
-    same[1:-1] = values[1:] == values[:-1]
-    shared = same[:-1] | same[1:]
-    owners, columns = owners[shared], np.cumsum(~same[:-1][shared]) - 1
-    total = int(columns[-1]) + 1 if len(columns) else 0
-    counts = np.zeros((len(sets), len(sets)))
-    for first in range(0, total, _COLUMNS_AT_ONCE):
-        low, high = np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE])
-        incidence = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, total - first)), np.float32)
-        incidence[owners[low:high], columns[low:high] - first] = 1
-        counts += incidence @ incidence.T
-    return counts
+def _texts(likeness: Likeness, batch: pa.RecordBatch) -> Iterator[Text]:
+    words = batch["words"].flatten().to_numpy().view(np.uint64)
+    word_bounds = bounds_of(batch["words"].value_lengths().to_numpy())
+    shingles, bounds = run_hashes(words, word_bounds, likeness.width)
+    return map(Text, np.split(words, word_bounds[1:-1]), np.split(shingles, bounds[1:-1]))
+
+
+def _prefixes(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node's rarest shingles, by their ``counts`` among the crowded nodes, unless unique."""
+    for batch in batches:
+        buckets, leading = [np.empty(0, np.int64)], [np.empty(0, bool)]
+        for text, counts in zip(_texts(likeness, batch), batch["counts"]):
+            own, places = np.unique(text.shingles.view(np.int64), return_inverse=True)
+            shared, holders = (field.to_numpy() for field in counts.values.flatten())
+            frequency = np.ones(len(own), np.int64)
+            frequency[np.searchsorted(own, shared)] = holders
+            order = np.argsort(frequency, kind="stable")
+            short, long = likeness.prefix(text, np.argsort(order)[places])
+            chosen = np.flatnonzero(frequency[order[:long]] > 1)
+            buckets.append(own[order[chosen]])
+            leading.append(chosen < short)
+        rows = np.repeat(np.arange(len(batch)), [*map(len, buckets[1:])])
+        found = batch.select(["tag", "label"]).take(rows)
+        found = found.append_column("bucket", pa.array(np.concatenate(buckets)))
+        yield found.append_column("leads", pa.array(np.concatenate(leading)))
+
+
+def _shingle_sets(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.unique(text.shingles.view(np.int64)) for text in _texts(likeness, batch)]
+        yield pa.record_batch({"node": batch["node"], "own": pa.array(sets, pa.list_(pa.int64()))})
 
 
 def _spanning_links(
-    likeness: Likeness, labels: tuple[bytes, ...], shingles: tuple[np.ndarray, ...]
+    likeness: Likeness, labels: tuple[bytes, ...], texts: tuple[Text, ...]
 ) -> Iterator[tuple[bytes, bytes]]:
     """Enough links between the labels of one tile to connect all that its similar nodes connect."""
     numbers: dict[bytes, int] = {}
     group = np.array([numbers.setdefault(label, len(numbers)) for label in labels])
     if len(numbers) < 2:
         return
-    sets = [likeness.elements(sequence) for sequence in shingles]
-    sizes, common = np.array([*map(len, sets)]), overlaps(sets)
-    similar = np.triu(common / (sizes[:, None] + sizes - common) >= likeness.threshold, 1)
+    similar = np.triu(likeness.candidates(texts), 1)
     for one in np.flatnonzero(similar.any(axis=1)):
         for other in np.flatnonzero(similar[one] & (group != group[one])):
-            if group[one] != group[other] and likeness.confirms(shingles[one], shingles[other]):
+            if group[one] != group[other] and likeness.confirms(texts[one], texts[other]):
                 group[group == group[other]] = group[one]
                 yield labels[one], labels[other]
 
 
 def _verify(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def members() -> Iterator[tuple[int, bytes, np.ndarray]]:
+    def members() -> Iterator[tuple[int, bytes, Text]]:
         for batch in batches:
-            values = batch["shingles"].values.to_numpy().view(np.uint64)
-            bounds = batch["shingles"].offsets.to_pylist()
-            shingles = (values[start:end] for start, end in zip(bounds, bounds[1:]))
-            yield from zip(batch["tile"].to_pylist(), batch["label"].to_pylist(), shingles)
+            places = (batch[name].to_pylist() for name in ("tile", "label"))
+            yield from zip(*places, _texts(likeness, batch))
 
     def links() -> Iterator[tuple[bytes, bytes]]:
         for _, tile in groupby(members(), itemgetter(0)):
-            _, labels, shingles = zip(*tile)
-            yield from _spanning_links(likeness, labels, shingles)
+            _, labels, texts = zip(*tile)
+            yield from _spanning_links(likeness, labels, texts)
 
     found = links()
     while some := list(islice(found, _LINKS_AT_ONCE)):
         yield pa.record_batch([pa.array(end) for end in zip(*some)], names=["a", "b"])
 
 
-def _links(seats: DataFrame, shingled: DataFrame, likeness: Likeness) -> DataFrame:
+def _links(seats: DataFrame, spelled: DataFrame, likeness: Likeness) -> DataFrame:
     """Verify the tiles that ``seats`` (``tile``, ``node``, ``label``) lay out."""
-    filled = seats.join(shingled.select("node", "shingles").hint("merge"), "node").drop("node")
+    filled = seats.join(spelled.select("node", "words").hint("merge"), "node").drop("node")
     tiles = filled.repartition("tile").sortWithinPartitions("tile")
     return materialize(tiles.mapInArrow(partial(_verify, likeness), "a binary, b binary"))
 
@@ -180,7 +219,7 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
 
 
 def _blocks(load: Column) -> Column:
-    return F.ceil(load / BLOCK_SHINGLES).cast("int")
+    return F.ceil(load / BLOCK_WORDS).cast("int")
 
 
 def _block(blocks: str) -> Column:
@@ -197,20 +236,45 @@ def _first_seats(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return seated.select(tile, "node", F.col("node").alias("label"))
 
 
-def _second_seats(members: DataFrame, crowded: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tiles that set the nodes outside a neighbourhood's main component against all its nodes."""
-    crowd = look_up(members, crowded, "home", ["node"]).join(labels.hint("merge"), "node", "left")
-    label = F.coalesce("component", "node").alias("label")
-    crowd = materialize(crowd.select("home", "node", "load", label))
-    totals = [F.sum("load").alias("load"), F.count("*").alias("n")]
-    plans = crowd.groupBy("home", "label").agg(*totals).groupBy("home").agg(
-        F.max(F.struct("load", "label"))["label"].alias("main"),
-        _blocks(F.max("load")).alias("inner"),
-        _blocks(F.sum("load") - F.max("load")).alias("outer"),
+def _open_neighbourhoods(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """The crowded nodes, by ``home``, whose prefixes meet those of another component.
+
+    A node ``leads`` if its shorter prefix is involved. Two nodes that both do not cannot be alike.
+    """
+    sets = crowd.mapInArrow(partial(_shingle_sets, likeness), "node binary, own array<long>")
+    postings = materialize(sets).select("node", F.explode("own").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    counted = join_salted(postings, materialize(shared), "shingle", ["node"]).groupBy("node")
+    counts = counted.agg(F.collect_list(F.struct("shingle", "n")).alias("counts"))
+    schema = "tag long, label binary, bucket long, leads boolean"
+    ranked = crowd.join(counts.hint("merge"), "node")
+    prefixes = materialize(ranked.mapInArrow(partial(_prefixes, likeness), schema))
+
+    is_open = ((F.min("label") < F.max("label")) & F.bool_or("leads")).alias("open")
+    totals = [F.min("tag").alias("home"), F.count("*").alias("n"), is_open]
+    buckets = materialize(prefixes.groupBy("bucket").agg(*totals).where("open"))
+    found = join_salted(prefixes, buckets, "bucket", ["tag"]).groupBy("home", "tag")
+    members = found.agg(F.bool_or("leads").alias("leads"))
+    return materialize(members.join(crowd.drop("words").hint("merge"), "tag"))
+
+
+def _second_seats(members: DataFrame) -> DataFrame:
+    """Tiles that hold a neighbourhood's outer nodes against all its nodes.
+
+    The inner ones need not meet each other. They are its main component or, if that is more, the
+    nodes that do not lead.
+    """
+    passive = F.sum(F.when(F.col("leads"), 0).otherwise(F.col("load"))).alias("passive")
+    totals = [F.sum("load").alias("load"), passive, F.count("*").alias("n")]
+    inner = F.greatest(F.max("load"), F.sum("passive"))
+    plans = members.groupBy("home", "label").agg(*totals).groupBy("home").agg(
+        F.when(F.max("load") == inner, F.max(F.struct("load", "label"))["label"]).alias("main"),
+        _blocks(inner).alias("inner"),
+        _blocks(F.sum("load") - inner).alias("outer"),
         F.sum("n").alias("n"),
     )
-    planned = look_up(crowd, materialize(plans.where(F.col("outer") > 0)), "home", ["node"])
-    inside = F.col("label") == F.col("main")
+    planned = look_up(members, materialize(plans.where(F.col("outer") > 0)), "home", ["node"])
+    inside = F.coalesce(F.col("label") == F.col("main"), ~F.col("leads"))
     block = F.when(inside, F.col("outer") + _block("inner")).otherwise(_block("outer"))
     partners = F.col("outer") + F.when(inside, 0).otherwise(F.col("inner"))
     partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
@@ -225,33 +289,36 @@ def _components(rows: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     colliding = nodes.join(neighbours.select("tag").hint("merge"), "tag", "left_semi")
     listed = F.collect_list(F.struct("first.part", "node", "tag")).alias("wanted")
     wanted = materialize(colliding.groupBy(F.col("first.doc").alias("doc")).agg(listed))
-    schema = "tag long, node binary, size long, shingles array<long>"
-    shingled = join_few(rows, wanted, "doc").mapInArrow(partial(_shingle, likeness), schema)
-    shingled = materialize(shingled)
+    schema = "tag long, node binary, size long, words array<long>"
+    spelled = join_few(rows, wanted, "doc").mapInArrow(partial(_spell, likeness), schema)
+    load = F.greatest("size", F.lit(BLOCK_WORDS // BLOCK_NODES))
+    spelled = materialize(spelled.withColumn("load", load))
 
-    load = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_NODES)).alias("load")
-    sized = shingled.select("tag", "node", load).hint("merge")
-    members = materialize(neighbours.join(sized, "tag"))
+    members = materialize(neighbours.join(spelled.drop("words", "size").hint("merge"), "tag"))
     blocks = _blocks(F.sum("load")).alias("blocks")
     sizes = members.groupBy("home").agg(blocks, F.count("*").alias("n"))
     crowded = materialize(sizes.where(F.col("blocks") > 1))
-    links = _links(_first_seats(members, crowded), shingled, likeness)
+    links = _links(_first_seats(members, crowded), spelled, likeness)
     labels = components(links)
     if crowded.isEmpty():
         return labels
-    more = _links(_second_seats(members, crowded, labels), shingled, likeness)
+
+    in_crowds = look_up(members, crowded, "home", ["node"]).select("node").distinct()
+    labelled = in_crowds.join(labels.hint("merge"), "node", "left")
+    labelled = labelled.select("node", F.coalesce("component", "node").alias("label"))
+    crowd = materialize(spelled.join(labelled.hint("merge"), "node"))
+    if (unsettled := _open_neighbourhoods(crowd, likeness)).isEmpty():
+        return labels
+    more = _links(_second_seats(unsettled), crowd, likeness)
     return labels if more.isEmpty() else components(links.union(more))
 
 
-def similar_parts(rows: DataFrame, likeness: Likeness) -> DataFrame:
-    """The parts of ``texts`` that are equal or linked to others. To be called within ``scratch``.
+def similar_parts(rows: DataFrame, units: DataFrame, likeness: Likeness) -> DataFrame:
+    """The parts of ``texts`` that are equal or linked to others, given their written ``sketch``.
 
     Columns: ``doc``, ``part`` (its number in the text), ``first`` (the least ``doc`` and ``part``
-    of its class) and ``class_size``. Rows without an id take no part.
+    of its class), ``class_size`` and whether it was ``sketched``. To be called within ``scratch``.
     """
-    rows = rows.where(F.col("doc_id").isNotNull()).select("doc", "text")
-    schema = f"{DOC}, part int, node binary, buckets array<long>"
-    units = materialize(rows.mapInArrow(partial(_sketch, likeness), schema))
     nodes = units.groupBy("node").agg(
         F.count("*").alias("n"),
         F.min(F.struct("doc", "part")).alias("first"),
@@ -260,18 +327,19 @@ def similar_parts(rows: DataFrame, likeness: Likeness) -> DataFrame:
     # Tags stand in for nodes in the large shuffles; a clash only adds a candidate. Nodes with more
     # copies get lower tags, as they tend to be the originals that the others were edited from.
     rank = F.log2("n").cast("long") * (1 << 57)
-    nodes = materialize(nodes.withColumn("tag", F.shiftrightunsigned(F.xxhash64("node"), 7) - rank))
+    tag = F.shiftrightunsigned(F.xxhash64("node"), 7) - rank
+    nodes = materialize(nodes.withColumns({"tag": tag, "sketched": F.size("buckets") > 0}))
 
     labels = _components(rows, nodes, likeness)
     linked = nodes.join(labels.hint("merge"), "node", "left")
     repeated = linked.where(F.col("component").isNotNull() | (F.col("n") > 1))
     component = F.coalesce("component", "node").alias("component")
-    repeated = materialize(repeated.select("node", "n", "first", component))
+    repeated = materialize(repeated.select("node", "n", "first", component, "sketched"))
     classes = repeated.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("n").alias("class_size"), F.count("*").alias("n")
     )
-    members = repeated.select("node", "component", F.col("n").alias("copies"))
+    members = repeated.select("node", "component", "sketched", F.col("n").alias("copies"))
     classed = join_salted(members, materialize(classes), "component", ["node"])
-    classed = materialize(classed.select("node", "first", "class_size", F.col("copies").alias("n")))
+    classed = materialize(classed.drop("component", "n").withColumnRenamed("copies", "n"))
     found = join_salted(units.drop("buckets"), classed, "node", ["doc", "part"])
-    return found.select("doc", "part", "first", "class_size")
+    return found.select("doc", "part", "first", "class_size", "sketched")

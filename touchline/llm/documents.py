@@ -43,6 +43,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(identity().alias("doc"), doc_id, whole_text().alias("text"))
 
 
+def with_ids(rows: DataFrame) -> DataFrame:
+    """``doc`` and ``text`` of the ``texts`` that have an id; no others are compared."""
+    return rows.where(F.col("doc_id").isNotNull()).select("doc", "text")
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """``doc`` and the whole ``row`` as one struct, so that its names clash with nothing."""
     return docs.select(identity().alias("doc"), F.struct("*").alias("row"))

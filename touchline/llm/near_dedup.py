@@ -1,23 +1,29 @@
 """Near-duplicate documents by Order MinHash (Marçais et al., 2019) and banded alignment.
 
-A text is a sequence of five-word shingles. Two texts are *linked* if matches make up 0.8 of the
-best alignment of their sequences. As long as edits keep the order, that is the Jaccard similarity
-of the shingles, repeats counted; texts made of the same pieces in another order score lower.
+Sketches sample five-word shingles. Two texts are *linked* if their edit similarity is 0.8, that is
+if an alignment of their words matches that share of the longer text, and if as many words of each
+lie in shingles that both have. A changed word thus costs one word and not five shingles. Texts made
+of the same pieces in another order fail the first test, and chance agreements the second.
 """
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.alignment import aligns
-from touchline.llm.collisions import Likeness, similar_parts
-from touchline.llm.documents import boxed, texts
-from touchline.llm.shingles import multipliers, scramble
-from touchline.llm.steps import by_size, keep, scratch
+from touchline.llm.collisions import SKETCHES, Likeness, Text, similar_parts, sketch
+from touchline.llm.documents import boxed, texts, with_ids
+from touchline.llm.shingles import multipliers, scramble, sliding_minimum
+from touchline.llm.steps import bounds_of, by_size, keep, scratch, small_batches
+from touchline.runtime import materialize
 
 _SHINGLES_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 14
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
@@ -35,27 +41,51 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
 class OrderMinHash(Likeness):
     """Each of ``sketches`` keys lists the ``sampled`` least labelled shingles in text order.
 
-    Texts of similarity s agree on a key with probability s ** sampled or so. The defaults miss a
-    long pair at 0.8 once in 300,000 times, and propose a pair at 0.1 once in 3,000 times.
+    Texts whose shingles have a Jaccard similarity of j agree on a key with probability j ** sampled
+    or so. With 6% of the words changed the defaults miss a pair once in 30,000 times, and with 10%
+    once in 40 times. They propose texts that share a tenth of their shingles once in 140 times.
 
     A sample that takes most of a text can hardly avoid the shingles that differ. Texts of at most
-    ``short_shingles`` therefore get as many keys again, of ``short_sampled`` shingles, and are
-    missed more rarely than long ones. The worst case, just above that size, is once in 100,000.
+    ``short_shingles`` therefore get as many keys again, of ``short_sampled`` shingles.
     """
 
-    sampled: int = 5
-    sketches: int = 32
-    short_shingles: int = 32
-    short_sampled: int = 3
+    sampled: int = 3
+    sketches: int = 48
+    short_shingles: int = 8
+    short_sampled: int = 1
 
     def parts(self, text: str) -> list[str]:
         return [text]
 
-    def elements(self, shingles: np.ndarray) -> np.ndarray:
-        return label_occurrences(shingles)
-
-    def confirms(self, one: np.ndarray, other: np.ndarray) -> bool:
-        return aligns(one, other, self.threshold)
+    def candidates(self, tile: Sequence[Text]) -> np.ndarray:
+        """Each shingle has a bit per text that holds it, and a word the union of those over it."""
+        counts = [len(text.shingles) for text in tile]
+        _, columns = np.unique(np.concatenate([t.shingles for t in tile]), return_inverse=True)
+        columns = np.split(columns, bounds_of(counts)[1:-1])
+        holders = np.zeros((sum(counts), -(-len(tile) // 8)), np.uint8)
+        for number, own in enumerate(columns):
+            holders[own, number // 8] |= 0x80 >> number % 8
+        covered = np.zeros((len(tile), len(tile)), np.int64)
+        for text, own, by_others in zip(tile, columns, covered):
+            over = np.zeros((len(text.words), holders.shape[1]), np.uint8)
+            for shift in range(len(text.words) - len(own) + 1):
+                over[shift : shift + len(own)] |= holders[own]
+            for some in np.split(over, range(_WORDS_AT_ONCE, len(over), _WORDS_AT_ONCE)):
+                by_others += np.unpackbits(some, axis=1, count=len(tile)).sum(0, np.uint16)
+        sizes = np.array([len(text.words) for text in tile])
+        needed = self.threshold * np.maximum.outer(sizes, sizes) - 1e-9
+        return np.minimum(covered, covered.T) >= needed
+
+    def confirms(self, one: Text, other: Text) -> bool:
+        return aligns(one.words, other.words, self.threshold)
+
+    def prefix(self, text: Text, ranks: np.ndarray) -> tuple[int, int]:
+        """The fewest rarest shingles without which too many words would lie in no shingle."""
+        width = len(text.words) - len(ranks) + 1
+        last_cover = -sliding_minimum(-np.pad(ranks, width - 1), width)
+        spare = len(text.words) - math.ceil(self.threshold * len(text.words) - 1e-9)
+        size = int(np.partition(last_cover, spare)[spare]) + 1
+        return size, size
 
     def band_keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         spans = np.column_stack([bounds[:-1], bounds[1:]])
@@ -92,8 +122,13 @@ class OrderMinHash(Likeness):
 
 def _grouped(docs: DataFrame, likeness: OrderMinHash) -> DataFrame:
     """One row per ``doc`` in a class of several rows; ``n`` counts the rows that repeat it."""
+
+    def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (sketch(likeness, batch)[0] for batch in small_batches(batches))
+
+    rows = with_ids(texts(docs))
     with scratch(docs.sparkSession):
-        found = similar_parts(texts(docs), likeness)
+        found = similar_parts(rows, materialize(rows.mapInArrow(sketch_all, SKETCHES)), likeness)
         first = F.col("first.doc").alias("first")
         return keep(found.groupBy("doc", first, "class_size").agg(F.count("*").alias("n")))
 

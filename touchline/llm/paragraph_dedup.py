@@ -1,21 +1,24 @@
 """Removing repeated text inside documents, by MinHash banding of their paragraphs."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.collisions import Likeness, similar_parts
-from touchline.llm.documents import merge_spans, texts
-from touchline.llm.passages import repeated_runs
+from touchline.llm.collisions import SKETCHES, Likeness, Text, similar_parts, sketch
+from touchline.llm.documents import merge_spans, texts, with_ids
+from touchline.llm.passages import repeated_runs, stretch_keys
 from touchline.llm.shingles import multipliers, scramble
 from touchline.llm.steps import bounds_of, by_size, join_few, keep, scratch, small_batches
+from touchline.runtime import materialize
 
 _COUNTS = ("n_removed_chars", "n_removed_paragraphs", "n_removed_passages")
+_COLUMNS_AT_ONCE = 4096
 
 
 def tune_bands(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
@@ -30,24 +33,61 @@ def tune_bands(threshold: float, recall: float, hashes: int) -> tuple[int, int]:
     raise ValueError(f"{hashes} hashes cannot reach a recall of {recall} at {threshold}")
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements any two different sets share, as a product of incidence matrices."""
+    values = np.concatenate(sets)
+    order = np.argsort(values)
+    values, owners = values[order], np.repeat(np.arange(len(sets)), [*map(len, sets)])[order]
+    same = np.zeros(len(values) + 1, bool)
+    same[1:-1] = values[1:] == values[:-1]
+    shared = same[:-1] | same[1:]
+    owners, columns = owners[shared], np.cumsum(~same[:-1][shared]) - 1
+    total = int(columns[-1]) + 1 if len(columns) else 0
+    counts = np.zeros((len(sets), len(sets)))
+    for first in range(0, total, _COLUMNS_AT_ONCE):
+        low, high = np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE])
+        incidence = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, total - first)), np.float32)
+        incidence[owners[low:high], columns[low:high] - first] = 1
+        counts += incidence @ incidence.T
+    return counts
+
+
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    ordered = np.sort(shingles)
+    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
+
+
 @dataclass(frozen=True)
 class ParagraphMinHash(Likeness):
-    """Lines of ``min_words`` or more, alike if their shingle sets reach the Jaccard threshold.
+    """Lines with words, alike if their shingle sets reach the Jaccard threshold.
 
     ``recall`` holds for pairs right at the threshold; closer pairs are missed far more rarely.
-    By default a line needs one full shingle, as shorter ones agree by chance in unrelated texts.
+    Lines of under ``min_words`` match only exactly. Unrelated texts have such lines in common by
+    chance, so they count as boilerplate only from ``short_copies`` occurrences on.
     """
 
     min_words: int = 5
+    short_copies: int = 10
     recall: float = 0.99
     hashes: int = 64
 
     def parts(self, text: str) -> list[str]:
         return text.split("\n")
 
-    def elements(self, shingles: np.ndarray) -> np.ndarray:
-        ordered = np.sort(shingles)
-        return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
+    def takes(self, words: list[bytes]) -> bool:
+        return bool(words)
+
+    def candidates(self, tile: Sequence[Text]) -> np.ndarray:
+        sets = [_distinct(text.shingles) for text in tile]
+        sizes, common = np.array([*map(len, sets)]), overlaps(sets)
+        return common / (sizes[:, None] + sizes - common) >= self.threshold
+
+    def prefix(self, text: Text, ranks: np.ndarray) -> tuple[int, int]:
+        """A set must share more with a larger one than with a smaller one."""
+        size = int(ranks.max()) + 1
+        shares = 2 * self.threshold / (1 + self.threshold), self.threshold
+        short, long = (size - math.ceil(share * size - 1e-9) + 1 for share in shares)
+        return short, long
 
     def band_keys(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         bands, rows = tune_bands(self.threshold, self.recall, self.hashes)
@@ -59,6 +99,18 @@ class ParagraphMinHash(Likeness):
         return keys.T
 
 
+def _sketch_both(
+    likeness: Likeness, passage_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One pass over the words gives the lines' sketches and, without a ``part``, the passages'."""
+    for batch in small_batches(batches):
+        lines, words, bounds = sketch(likeness, batch)
+        yield lines
+        nulls = [pa.nulls(len(batch), lines[name].type) for name in ("part", "node")]
+        passages = [batch["doc"], *nulls, stretch_keys(words, bounds, passage_words)]
+        yield pa.record_batch(passages, schema=lines.schema)
+
+
 def _line_spans(text: bytes, numbers: np.ndarray) -> list[tuple[int, int]]:
     """The byte ranges of some lines, each with the break after it or, at the end, before it."""
     bounds = bounds_of([len(line) + 1 for line in text.split(b"\n")])
@@ -115,12 +167,17 @@ def remove_repeated_paragraphs(
     give no rows.
     """
     rows = texts(docs)
-    with scratch(docs.sparkSession):
-        later = similar_parts(rows, likeness).where(F.struct("doc", "part") != F.col("first"))
-        lines = keep(later.groupBy("doc").agg(F.collect_set("part").alias("dropped")))
-    with scratch(docs.sparkSession):
-        listed = F.collect_list(F.struct("start", "end")).alias("runs")
-        runs = repeated_runs(rows, passage_words).groupBy("doc").agg(listed)
+    spark, known = rows.sparkSession, with_ids(rows)
+    with scratch(spark):
+        sketch_both = partial(_sketch_both, likeness, passage_words)
+        both = materialize(known.mapInArrow(sketch_both, SKETCHES))
+        with scratch(spark):
+            found = similar_parts(known, both.where(F.isnotnull("part")), likeness)
+            repeated = F.col("sketched") | (F.col("class_size") >= likeness.short_copies)
+            later = found.where(repeated & (F.struct("doc", "part") != F.col("first")))
+            lines = keep(later.groupBy("doc").agg(F.collect_set("part").alias("dropped")))
+        runs = repeated_runs(known, both.where(F.isnull("part")), passage_words).groupBy("doc")
+        runs = runs.agg(F.collect_list(F.struct("start", "end")).alias("runs"))
         cuts = keep(runs.join(lines.hint("merge"), "doc", "full"))
     untouched = rows.join(by_size(cuts.select("doc")), "doc", "left_anti").drop("doc")
     untouched = untouched.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("long")))

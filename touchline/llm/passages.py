@@ -18,27 +18,28 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from touchline.llm.documents import DOC
-from touchline.llm.shingles import shingle_hashes, sliding_minimum, word_spans, words_of
+from touchline.llm.shingles import run_hashes, sliding_minimum, word_hashes, word_spans, words_of
 from touchline.llm.steps import bounds_of, join_few, join_salted, ranges, small_batches
 from touchline.runtime import materialize
 
 
-def _run_keys(words: list[list[bytes]], length: int) -> tuple[np.ndarray, np.ndarray]:
+def _run_keys(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The key of every run of ``length`` words, and how many runs each text has."""
     width = (length + 1) // 2
-    shingles, bounds = shingle_hashes(words, width)
-    counts = np.maximum(np.array([*map(len, words)]) - length + 1, 0)
-    return sliding_minimum(shingles, length - width + 1)[ranges(bounds[:-1], counts)], counts
+    shingles, starts = run_hashes(words, bounds, width)
+    counts = np.maximum(np.diff(bounds) - length + 1, 0)
+    return sliding_minimum(shingles, length - width + 1)[ranges(starts[:-1], counts)], counts
 
 
-def _post(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        keys, counts = _run_keys([*map(words_of, batch["text"].to_pylist())], length)
-        rows = np.repeat(np.arange(len(batch)), counts)
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
-        docs = batch["doc"].take(pa.array(rows[new]))
-        yield pa.record_batch({"doc": docs, "bucket": keys[new].view(np.int64)})
+def stretch_keys(words: np.ndarray, bounds: np.ndarray, length: int) -> pa.ListArray:
+    """For each text, given by its ``word_hashes``, the keys of its stretches."""
+    keys, counts = _run_keys(words, bounds, length)
+    starts = bounds_of(counts)
+    new = np.ones(len(keys) + 1, bool)
+    new[1:-1] = keys[1:] != keys[:-1]
+    new[starts] = True
+    places = np.flatnonzero(new[:-1])
+    return pa.ListArray.from_arrays(np.searchsorted(places, starts), keys[places].view(np.int64))
 
 
 def _spell_out(
@@ -48,7 +49,7 @@ def _spell_out(
     for batch in small_batches(batches):
         texts = batch["text"].to_pylist()
         words = [*map(words_of, texts)]
-        keys, counts = _run_keys(words, length)
+        keys, counts = _run_keys(*word_hashes(words), length)
         rows, digests, spans = [], [], []
         for row, own in enumerate(np.split(keys.view(np.int64), bounds_of(counts)[1:-1])):
             firsts = lasts = np.flatnonzero(np.isin(own, batch["buckets"][row].values.to_numpy()))
@@ -83,7 +84,6 @@ def later_occurrences(places: DataFrame, key: str) -> DataFrame:
 
 def _colliding(rows: DataFrame, postings: DataFrame, length: int, by_stretch: bool) -> DataFrame:
     """The runs or stretches, written out, of the postings whose bucket holds several ids."""
-    postings = materialize(postings.select("doc", "bucket"))
     in_several = (F.min("doc.doc_id") < F.max("doc.doc_id")).alias("shared")
     buckets = postings.groupBy("bucket").agg(in_several, F.count("*").alias("n")).where("shared")
     colliding = join_salted(postings, materialize(buckets), "bucket", ["doc"])
@@ -93,15 +93,16 @@ def _colliding(rows: DataFrame, postings: DataFrame, length: int, by_stretch: bo
     return materialize(join_few(rows, wanted, "doc").mapInArrow(spell_out, schema))
 
 
-def repeated_runs(rows: DataFrame, length: int) -> DataFrame:
+def repeated_runs(rows: DataFrame, keyed: DataFrame, length: int) -> DataFrame:
     """Byte ranges that cover just the runs of ``length`` words that a lower ``doc_id`` has too.
 
-    ``rows`` are ``texts``; those without an id take no part. To be called within ``scratch``.
+    ``keyed`` is written, and has each ``doc`` with its ``stretch_keys`` as ``buckets``. To be
+    called within ``scratch``.
     """
-    rows = rows.where(F.col("doc_id").isNotNull()).select("doc", "text")
-    postings = rows.mapInArrow(partial(_post, length), f"{DOC}, bucket long")
+    postings = keyed.select("doc", F.explode("buckets").alias("bucket"))
     stretches = _colliding(rows, postings, length, by_stretch=True)
     copies = materialize(later_occurrences(stretches, "digest"))
     originals = stretches.join(copies.hint("merge"), ["doc", "start"], "left_anti")
+    originals = materialize(originals.select("doc", "bucket"))
     runs = _colliding(rows, originals, length, by_stretch=False)
     return copies.union(later_occurrences(runs, "digest"))

@@ -4,6 +4,8 @@ A word is a run of letters and digits, in lower case. Punctuation and spacing pl
 """
 
 import re
+from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -43,16 +45,24 @@ def word_spans(text: str) -> np.ndarray:
     return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
 
 
-def shingle_hashes(texts: list[list[bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words end to end, and the offsets of each text's."""
+    bounds = bounds_of(np.fromiter(map(len, texts), np.int64, len(texts)))
+    hashes = map(xxh3_64_intdigest, chain.from_iterable(texts))
+    return np.fromiter(hashes, np.uint64, bounds[-1]), bounds
+
+
+def shingle_hashes(texts: Sequence[list[bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``run_hashes`` of texts that are given as words."""
+    return run_hashes(*word_hashes(texts), width)
+
+
+def run_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``width`` words in text order, and the offsets of each text's.
 
     A shorter text has one shingle, of all its words; a text without words has none.
     """
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    bounds = bounds_of(sizes)
-    words = np.empty(bounds[-1], np.uint64)
-    for text, start in zip(texts, bounds.tolist()):
-        words[start : start + len(text)] = np.fromiter(map(xxh3_64_intdigest, text), np.uint64)
+    sizes = np.diff(bounds)
     counts = np.minimum(sizes, np.maximum(sizes - width + 1, 1))
     starts = ranges(bounds[:-1], counts)
     ends = np.minimum(starts + width, np.repeat(bounds[1:], counts))
