@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, in_order, prose, stated
 from tests.support import data_folder
-from touchline.llm import jobs
+from touchline.llm import jobs, suffix_dedup
 from touchline.llm.multikey import sort_ranks
 from touchline.llm.suffix_dedup import remove_repeated_strings
 
@@ -58,6 +58,20 @@ def test_odd_rows_and_a_passage_that_fills_many_buckets(spark, bucket_size):
     assert removed(spark, rows, bucket_size=bucket_size, passes=3) == in_order(brute_force(rows))
 
 
+def test_many_buckets_are_reached_in_levels_of_bounded_fan_out(spark, monkeypatch):
+    pack = suffix_dedup._parcels
+
+    def bounded(windows, cuts, *rest):
+        if len(cuts) >= 4:
+            raise ValueError("a task deals into too many ranges")
+        return pack(windows, cuts, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "FAN_OUT", 4)
+    monkeypatch.setattr(suffix_dedup, "_parcels", bounded)
+    rows = [(n, f"{prose(n, 20)} {edited(prose(n % 2, 30), n, n % 3)}") for n in range(200)]
+    assert removed(spark, rows, bucket_size=64) == in_order(brute_force(rows))
+
+
 @pytest.mark.parametrize("length", [9, 24])
 def test_texts_that_overlap_in_every_way(spark, length):
     draw = random.Random(length)

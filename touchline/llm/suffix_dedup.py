@@ -8,6 +8,9 @@ Sampled splitters range-partition the suffixes by their *lead*, the leading byte
 place, so a lead that a third of the corpus shares spreads over a third of the buckets. Each bucket
 is sorted by multikey quicksort and finds its own repeats. Windows whose lead lies on a splitter may
 have equals in other buckets; those that are first in their own are compared across the boundaries.
+
+Suffixes travel in compressed parcels. A task deals into at most ``FAN_OUT`` ranges, which further
+tasks deal again until they are buckets. So parcels stay large, and no task needs many splitters.
 """
 
 import math
@@ -18,21 +21,22 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import DOC, cut_spans, texts
+from touchline.llm.documents import DOC, cut_spans, texts, with_ids
 from touchline.llm.multikey import sort_ranks, words_at
 from touchline.llm.passages import later_occurrences
 from touchline.llm.shingles import scramble, sliding_minimum
 from touchline.llm.steps import flat_bytes, keep, scratch
+from touchline.operators.ranking import number_rows
 from touchline.runtime import materialize
 
 LEAD_BYTES = 20
 SAMPLES_PER_BUCKET = 32
-# Bounds the broadcast at 32 MB. Beyond some terabytes the buckets grow instead.
-MAX_SPLITTERS = 1 << 20
+FAN_OUT = 1024
+BUCKETS_PER_TASK = 4
+_PARCELS = "bucket long, size long, parcel binary"
 _BYTES_AT_ONCE = 4 << 20
 # Positions within a stretch fit 16 bits, and its arrays a processor's cache.
 _STRETCH = 1 << 15
@@ -119,41 +123,85 @@ def _sample(
             yield pa.record_batch({"key": _binary(_as_bytes(keys))})
 
 
-def _splitters(rows: DataFrame, windows: Windows, bucket_size: int) -> np.ndarray:
-    """Evenly spaced keys of a sorted random sample of all suffixes."""
+def _splitters(rows: DataFrame, windows: Windows, bucket_size: int) -> DataFrame:
+    """Evenly spaced keys of a sorted random sample of all suffixes. Each starts a ``bucket``."""
     stride = max(1, bucket_size // SAMPLES_PER_BUCKET)
     sample = materialize(rows.mapInArrow(partial(_sample, windows, stride), "key binary"))
-    step = max(bucket_size // stride, math.ceil(sample.count() / MAX_SPLITTERS))
-    spaced = sample.orderBy("key").where(F.monotonically_increasing_id() % step == step - 1)
-    keys = sorted(set(spaced.toArrow()["key"].to_pylist()))
-    return np.array(keys, f"S{windows.lead + _TIE_BREAK_BYTES}")
+    step = bucket_size // stride
+    spaced = number_rows(sample, [], ["key"], "place").where(F.col("place") % step == 0)
+    return materialize(spaced.select(F.expr(f"place div {step}").alias("bucket"), "key"))
 
 
-def _deal(
-    windows: Windows, splitters: Broadcast, buckets: range, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One compressed parcel of suffixes for each of the ``buckets`` and portion of text."""
+def _as_keys(windows: Windows, keys: list[bytes]) -> np.ndarray:
+    return np.array(sorted(keys), f"S{windows.lead + _TIE_BREAK_BYTES}")
+
+
+def _parcels(
+    windows: Windows, cuts: np.ndarray, first: int, wanted: range, suffixes: tuple[np.ndarray, ...]
+) -> pa.RecordBatch:
+    """One parcel for each ``wanted`` range between the ``cuts``, which count from ``first``."""
+    places, position, contexts = suffixes
     codec = pa.Codec("zstd", 1)
     from_column = np.triu(np.full((windows.width + 1, windows.width), 0xFF, np.uint8))
 
-    def pack(places: np.ndarray, contexts: np.ndarray) -> bytes:
-        contexts &= from_column[places["first"]] ^ from_column[places["last"] + windows.length]
-        return codec.compress(contexts.tobytes() + _as_bytes(places).T.tobytes(), asbytes=True)
+    def pack(own: np.ndarray, spelled: np.ndarray) -> bytes:
+        spelled &= from_column[own["first"]] ^ from_column[own["last"] + windows.length]
+        return codec.compress(spelled.tobytes() + _as_bytes(own).T.tobytes(), asbytes=True)
 
+    target = first + np.searchsorted(cuts, windows.keys(*suffixes))
+    due = np.flatnonzero((target >= wanted.start) & (target < wanted.stop))
+    due = due[np.argsort(target[due], kind="stable")]
+    numbers, starts, sizes = np.unique(target[due], return_index=True, return_counts=True)
+    shares = np.split(due, starts)[1:]
+    parcels = [pack(places[share], contexts[position[share]]) for share in shares]
+    columns = [numbers, sizes, pa.array(parcels, pa.binary())]
+    return pa.record_batch(columns, names=["bucket", "size", "parcel"])
+
+
+def _deal(
+    windows: Windows, cuts: np.ndarray, wanted: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for places, position, contexts in windows.suffixes(batch):
-            bucket = np.searchsorted(splitters.value, windows.keys(places, position, contexts))
-            due = np.flatnonzero((bucket >= buckets.start) & (bucket < buckets.stop))
-            due = due[np.argsort(bucket[due], kind="stable")]
-            numbers, starts, sizes = np.unique(bucket[due], return_index=True, return_counts=True)
-            shares = np.split(due, starts)[1:]
-            parcels = [pack(places[share], contexts[position[share]]) for share in shares]
-            columns = [numbers, sizes, pa.array(parcels, pa.binary())]
-            yield pa.record_batch(columns, names=["bucket", "size", "parcel"])
+        for suffixes in windows.suffixes(batch):
+            yield _parcels(windows, cuts, 0, wanted, suffixes)
+
+
+def _grouped(rows: DataFrame, buckets: int, *key: str) -> GroupedData:
+    """Groups of about a bucket's size each, in enough partitions for a few of them per task."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, buckets // BUCKETS_PER_TASK), *key).groupBy(*key)
+
+
+def _deal_again(
+    parcels: DataFrame, splitters: DataFrame, windows: Windows, span: int, fan: int, buckets: int
+) -> DataFrame:
+    """Deal parcels for ranges of ``span`` buckets into ``fan`` narrower ranges each.
+
+    A range is worked on in ``span`` shares, and each share gets the splitters inside its range.
+    """
+    starts = splitters.where(f"bucket % {span // fan} = 0 AND bucket % {span} != 0")
+    cuts = starts.groupBy(F.expr(f"bucket div {span}").alias("bucket")).agg(
+        F.collect_list("key").alias("keys")
+    )
+    cuts = cuts.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
+    shares = parcels.withColumn("share", F.pmod(F.hash("parcel"), F.lit(span)))
+
+    def deal(some: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(some):
+            return some.drop_columns("share")
+        contexts, places = _unpack(some, windows.width)
+        first = some["bucket"][0].as_py() * fan
+        keys = _as_keys(windows, sum(own["keys"].to_pylist(), []))
+        suffixes = places, np.arange(len(places)), contexts
+        return pa.table(_parcels(windows, keys, first, range(first, first + fan), suffixes))
+
+    left, right = (_grouped(rows, buckets, "bucket", "share") for rows in (shares, cuts))
+    return left.cogroup(right).applyInArrow(deal, _PARCELS)
 
 
 def _unpack(parcels: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    codec, contexts, places = pa.Codec("zstd"), [], []
+    codec = pa.Codec("zstd")
+    contexts, places = ([np.empty((0, size), np.uint8)] for size in (width, _PLACE.itemsize))
     for size, parcel in zip(parcels["size"].to_pylist(), parcels["parcel"]):
         raw = codec.decompress(parcel.as_buffer(), size * (width + _PLACE.itemsize))
         context, place = np.split(np.frombuffer(raw, np.uint8), [size * width])
@@ -208,7 +256,7 @@ def _elected_by(places: np.ndarray, windows: Windows) -> np.ndarray:
     return (places["first"][:, None] <= columns) & (columns <= places["last"][:, None])
 
 
-def _sort_bucket(windows: Windows, splitters: np.ndarray, parcels: pa.Table) -> pa.Table:
+def _sort_bucket(windows: Windows, parcels: pa.Table, edges: pa.Table) -> pa.Table:
     """The spans that repeat within a bucket, and with their bytes the windows at its boundaries."""
     contexts, places = _unpack(parcels, windows.width)
     repeated = _repeated_windows(windows, contexts, places)
@@ -226,9 +274,9 @@ def _sort_bucket(windows: Windows, splitters: np.ndarray, parcels: pa.Table) ->
     first, last = repeated[rows].argmax(axis=1), windows.reach - repeated[rows, ::-1].argmax(axis=1)
     inside = spans(rows, first, last, pa.nulls(len(rows), pa.binary()))
 
-    bucket, as_lead = parcels["bucket"][0].as_py(), f"S{windows.lead}"
+    as_lead = f"S{windows.lead}"
     leads = contexts[:, windows.reach : windows.length].copy().view(as_lead).ravel()
-    boundaries = splitters[max(bucket - 1, 0) : bucket + 1].astype(as_lead)
+    boundaries = _as_keys(windows, edges["key"].to_pylist()).astype(as_lead)
     edge = np.flatnonzero(np.isin(leads, boundaries))
     rows, columns = np.nonzero(_elected_by(places[edge], windows) & ~repeated[edge])
     spelled = sliding_window_view(contexts, windows.length, axis=1)[edge[rows], columns]
@@ -236,20 +284,29 @@ def _sort_bucket(windows: Windows, splitters: np.ndarray, parcels: pa.Table) ->
 
 
 def _repeated_spans(rows: DataFrame, windows: Windows, bucket_size: int, passes: int) -> DataFrame:
-    splitters = rows.sparkSession.sparkContext.broadcast(_splitters(rows, windows, bucket_size))
-
-    def sort(buckets: range) -> DataFrame:
-        deal = partial(_deal, windows, splitters, buckets)
-        parcels = rows.mapInArrow(deal, "bucket long, size long, parcel binary").groupBy("bucket")
-        found = parcels.applyInArrow(
-            lambda bucket: _sort_bucket(windows, splitters.value, bucket),
+    splitters = _splitters(rows, windows, bucket_size)
+    count = splitters.count() + 1
+    levels = max(1, math.ceil(math.log(count, FAN_OUT)))
+    fan = math.ceil(count ** (1 / levels))
+    widest = fan ** (levels - 1)
+    keys = splitters.where(F.col("bucket") % widest == 0).toArrow()["key"].to_pylist()
+    cuts = _as_keys(windows, keys)
+    edges = splitters.withColumn("bucket", F.explode(F.array(F.col("bucket") - 1, "bucket")))
+
+    def sort(wanted: range) -> DataFrame:
+        buckets = len(wanted) * widest
+        parcels = rows.mapInArrow(partial(_deal, windows, cuts, wanted), _PARCELS)
+        for level in range(levels - 1, 0, -1):
+            parcels = _deal_again(parcels, splitters, windows, fan**level, fan, buckets)
+        left, right = (_grouped(side, buckets, "bucket") for side in (parcels, edges))
+        found = left.cogroup(right).applyInArrow(
+            lambda bucket, own: _sort_bucket(windows, bucket, own),
             f"{DOC}, start int, end int, window binary",
         )
         return materialize(found)
 
-    count = len(splitters.value) + 1
-    step = math.ceil(count / passes)
-    parts = [sort(range(low, low + step)) for low in range(0, count, step)]
+    step = math.ceil((len(cuts) + 1) / passes)
+    parts = [sort(range(low, low + step)) for low in range(0, len(cuts) + 1, step)]
     found, at_boundary = reduce(DataFrame.union, parts), F.col("window").isNotNull()
     across = later_occurrences(materialize(found.where(at_boundary)), "window")
     return found.where(~at_boundary).drop("window").union(across)
@@ -273,6 +330,5 @@ def remove_repeated_strings(
         raise ValueError("length must lie between 8 and 1000 bytes")
     rows = texts(docs)
     with scratch(docs.sparkSession):
-        known = rows.where(F.col("doc_id").isNotNull()).select("doc", "text")
-        spans = keep(_repeated_spans(known, Windows(length), bucket_size, passes))
+        spans = keep(_repeated_spans(with_ids(rows), Windows(length), bucket_size, passes))
     return cut_spans(rows.withColumn("n_bytes", F.octet_length("text").cast("long")), spans)
