@@ -65,6 +65,7 @@ def test_layouts_that_training_never_saw(model, number):
     ("part", "blocks"),
     [
         (f"<section id=side-effects><h2>Risks</h2><p>{OTHER}</section>", ["Risks", OTHER]),
+        ("<section id=side-effects><h2>Risks</h2><p>None.</section>", ["Risks", "None."]),
         (f"<section id=related-work><p>{OTHER}</section>", [OTHER]),
         (f"<div class=elementor-widget><p>{OTHER}</div>", [OTHER]),
         (f"<section>{COMMENTS}</section>", []),
@@ -72,7 +73,7 @@ def test_layouts_that_training_never_saw(model, number):
         (f"<div class=related-work><h3>More</h3>{LINKS}</div>", []),
         ("<div class=social-links>Follow us</div>", []),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_within_an_article_text_and_links_count_more_than_names(model, part, blocks):
     page = f"<nav>{LINKS}</nav><article><h1>Title</h1><p>{LONG}</p>{part}</article>"
@@ -86,6 +87,11 @@ def test_a_tag_in_the_class_of_an_article_does_not_hide_it(model, headline):
     assert extraction.main_texts([page], model)[0].split("\n\n") == expected
 
 
+def test_comments_beside_the_article_go_without_any_name(model):
+    page = f"<main><article>{BODY}</article><section>{COMMENTS}</section></main>"
+    assert extraction.main_texts([page], model)[0].split("\n\n") == BLOCKS
+
+
 @pytest.mark.parametrize("depth", [10, 70, 5000])
 def test_wrappers_change_nothing(model, depth):
     page = f"{'<div>' * depth}<div>{LINKS}</div><div>{BODY}</div>{'</div>' * depth}"

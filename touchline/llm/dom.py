@@ -92,6 +92,7 @@ class Node:
     clutter_markup: bool = False
     insert_name: bool = False
     furniture_name: bool = False
+    article_tag: bool = False
     text: str | None = None
     chars: int = 0
     link_chars: int = 0
@@ -107,6 +108,7 @@ class Node:
         self.clutter_markup |= child.clutter_markup
         self.insert_name |= child.insert_name
         self.furniture_name |= child.furniture_name
+        self.article_tag |= child.article_tag
 
 
 class _Open(NamedTuple):
@@ -159,7 +161,8 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
             article = tag in ARTICLE_ROLES or role in ARTICLE_ROLES
             clutter = tag in CLUTTER_TAGS or role in CLUTTER_ROLES
-            marks = (article, clutter, insert, bool(names) and _names_furniture(label))
+            furniture = bool(names) and _names_furniture(label)
+            marks = (article, clutter, insert, furniture, tag == "article")
             node = len(self.nodes)
             self.nodes.append(Node(above.node, parent.depth + 1, tag, names, *marks))
         self._links += tag == "a"
@@ -242,7 +245,7 @@ def parse(html: str) -> list[Node]:
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.links += node.links
-        node.article_chars = node.chars if node.tag == "article" else node.article_chars
+        node.article_chars = node.chars if node.article_tag else node.article_chars
         parent.article_chars += node.article_chars
         node.holds_headline |= node.tag == "h1"
         parent.holds_headline |= node.holds_headline and not node.clutter_markup
@@ -260,8 +263,7 @@ def _surroundings(nodes: list[Node]) -> tuple[list[float], list[int]]:
         doubt = 0.001 if node.insert_name else 0.1 if node.names & FURNITURE_NAMES else 1
         doubt = 1 if node.holds_headline else doubt
         trust[number] = 0 if node.clutter_markup else trust[node.parent] * doubt
-        outer = nodes[article[node.parent]]
-        nested = outer.article_markup and outer.article_chars == outer.chars
+        nested = nodes[article[node.parent]].article_tag
         declares = node.article_markup and trust[number] and (node.holds_headline or not nested)
         article[number] = number if declares else article[node.parent]
     return trust, article
@@ -286,12 +288,12 @@ def _core(nodes: list[Node], trust: list[float], article: list[int]) -> int | No
     return max(boosted, key=boosted.get, default=None)
 
 
-def _is_titled(nodes: list[Node], number: int) -> bool:
-    """Whether an element opens with a heading of several words that its name repeats."""
-    names, first = nodes[number].names, nodes[number + 1 : number + 3]
-    if len(names) < 2 or first[0].tag not in HEADINGS:
-        return False
-    return len(names.intersection(map(str.lower, _NAME.findall(first[1].text or "")))) > 1
+def _heading(nodes: list[Node], number: int) -> set[str]:
+    """The words of the heading that an element is, or opens with."""
+    for place in range(number, min(number + 2, len(nodes) - 1)):
+        if nodes[place].tag in HEADINGS:
+            return {*map(str.lower, _NAME.findall(nodes[place + 1].text or ""))}
+    return set()
 
 
 def observe(nodes: list[Node]) -> list[tuple[int, int]]:
@@ -311,7 +313,8 @@ def observe(nodes: list[Node]) -> list[tuple[int, int]]:
         # Comments look like articles too, and their sheer number must not outvote their section.
         foreign[number] = other_article or foreign[node.parent]
         trusted = trust[number] >= trust[core or 0] and not foreign[number]
-        wordy = node.chars - node.link_chars >= max(PROSE_CHARS, 0.7 * node.chars)
+        heading = _heading(nodes, number) if node.names else set()
+        wordy = node.link_chars <= 0.3 * node.chars and (node.chars >= PROSE_CHARS or bool(heading))
         furniture = not node.names.isdisjoint(FURNITURE_NAMES)
         shown = (
             trusted and node.article_markup,
@@ -320,7 +323,7 @@ def observe(nodes: list[Node]) -> list[tuple[int, int]]:
             node.insert_name and not node.holds_headline,
             furniture and not node.holds_headline and (node.furniture_name or not wordy),
             furniture,
-            wordy and _is_titled(nodes, number),
+            wordy and len(node.names & heading) > 1,
             number == core,
             number in around,
             undeclared and declared,
