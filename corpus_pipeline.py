@@ -2,7 +2,10 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with ``documents``,
 ``labels`` and ``benchmark``. All but the last return the columns that they were given. Null, empty
-and short texts leave in the first stage, and repeated rows in the second. No rows give no rows.
+and short texts leave in the first stage, and repeated rows in the second, where the least id wins
+a tie. A row without an id is judged by its text, but is nobody's copy. Texts of any length are read
+whole. Further columns pass through whatever their names, until the last stage leaves them out. No
+rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +36,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by markers, and count the characters anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by markers. Where the documents have ``n_chars``, it is counted anew."""
+    redacted = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
