@@ -5,7 +5,9 @@ import hashlib
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, in_order, prose
+from tests.llm.corpus import documents, edited, in_order, prose, stated
+from tests.support import data_folder as sample_folder
+from touchline.llm import statements
 from touchline.runtime import materialize
 
 ITEM = prose("item", 20)
@@ -49,3 +51,18 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path):
 def test_empty_tables_run_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], []))
     assert result.collect() == [] and "token_ids" in result.columns
+
+
+def test_redacting_adds_no_column(spark):
+    docs = documents(spark, SECRET)
+    assert corpus_pipeline.redact(spark, docs, "").dtypes == docs.dtypes
+
+
+def test_a_run_keeps_most_of_a_corpus_but_no_copy_and_no_leak(spark):
+    folder = sample_folder("sf0.001")
+    kept = dict(corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256").collect())
+    given = stated(folder, "SELECT doc_id, sha256(text) FROM documents").to_pydict().values()
+    given = dict(zip(*given))
+    assert len(given) / 2 < len(kept) == len({given[doc_id] for doc_id in kept})
+    assert sum(digest == given[doc_id] for doc_id, digest in kept.items()) > 0.9 * len(kept)
+    assert kept.keys().isdisjoint(stated(folder, statements.BENCHMARK_LEAKS)["doc_id"].to_pylist())
