@@ -1,5 +1,7 @@
 """Lookups follow every change of their table, and open only the files that hold a value."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,12 @@ def test_only_files_with_the_value_are_opened_also_after_merging(spark, warehous
     wanted = players(spark, "Vega", "Vega", "Nobody").select("player_name")
     assert values(lookup.find_all(wanted), "player_name") == ["Vega"]
 
+    # The damage is made up for the test: a lookup that so much as opened these files would fail.
+    for address in set(table.read().inputFiles()) - set(lookup.find("Kern").inputFiles()):
+        Path(address.removeprefix("file:")).write_bytes(b"damaged")
+    reopened = Warehouse(spark, warehouse.root).player_stats.lookup("player_name")
+    assert values(reopened.find("Kern"), "player_name") == ["Kern"]
+
 
 def test_a_lookup_that_was_not_set_up_to_the_end_gives_no_answers(spark, warehouse):
     table = warehouse.create().player_stats

@@ -165,6 +165,14 @@ def test_a_new_spelling_receives_the_rows_whatever_the_stored_ids(spark, warehou
     assert values(warehouse.lineups.read(), "id", "match_id") == [(FIRST_ID, 2**62 + 1)]
 
 
+def test_the_highest_possible_stored_id_stops_no_load(spark, warehouse, one_game, no_rules):
+    last = {"id": 2**63 - 1}
+    warehouse.create().matches.append(frame(spark, "stored_matches", last | {"home_team": "C"}))
+    warehouse.lineups.append(frame(spark, "stored_lineups", last))
+    load_seasons(warehouse, one_game, no_rules)
+    assert [values(rows, "id")[0] for rows in warehouse.read()] == [FIRST_ID] * 3
+
+
 def test_ids_in_use_are_read_once_and_files_are_sorted(spark, warehouse, monkeypatch):
     rows = [{"league": league, "match_id": 9 - number} for number, league in enumerate("MLML")]
     warehouse.create().lineups.append(frame(spark, "stored_lineups", *rows).coalesce(1))

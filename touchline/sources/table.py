@@ -31,6 +31,9 @@ SEASON_FOLDER = "season_folder"
 OTHER_SEASONS = "_other"
 LEFTOVERS = "_leftover"
 
+# Files of a table by their ``file_key``. None stands for all files.
+Files = Collection[str] | None
+
 
 def with_season_folder(rows: DataFrame) -> DataFrame:
     """Add the partition column. Labels that are unsafe as folder names share one folder."""
@@ -74,6 +77,10 @@ class Folder:
     part_of: str | None = None
     key: str | None = None
 
+    def may_hold(self, seasons: Seasons) -> bool:
+        """Whether the folder can have rows of these seasons."""
+        return seasons is None or self.season is None or self.season in seasons
+
     def without(self, seasons: Collection[str]) -> list["Folder"]:
         """What remains of the folder once these seasons are taken out."""
         if self.season is None:
@@ -142,14 +149,17 @@ class Table:
         if latest.exists:
             self._save(Listing(latest.version + 1))
 
-    def read(self, seasons: Seasons = None, *, traced: bool = False) -> DataFrame:
+    def read(
+        self, seasons: Seasons = None, *, traced: bool = False, files: Files = None
+    ) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        rows = self.scan(self.folders(), seasons)
+        rows = self.scan(self.folders(seasons, files), seasons)
         return rows.select((self._traced if traced else self.schema).names)
 
-    def folders(self) -> Sequence[Folder]:
-        """The folders that make up the table now."""
-        return self._current().folders
+    def folders(self, seasons: Seasons = None, files: Files = None) -> Sequence[Folder]:
+        """The folders that make up the table now, or just those for some seasons and files."""
+        folders = self._current().folders if files is None else self._divide(files)[0]
+        return [folder for folder in folders if folder.may_hold(seasons)]
 
     def highest_ids(self) -> dict[str, list[int]]:
         """For ``id`` and ``match_id``, the highest value in each block of ids that has any.
@@ -218,20 +228,22 @@ class Table:
         read, and only where Parquet's statistics allow for a key.
         """
         names = keys.columns
-        bounds = keys.dropna().agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
-        if bounds[0][0] is None:
+        ordered = [name for name, kind in keys.dtypes if kind in ("int", "bigint", "string")]
+        ends = (F.array(F.min(name), F.max(name)) for name in ordered)
+        count, *bounds = keys.dropna().agg(F.count("*"), *ends).first()
+        if not count:
             return
-        ranges = [F.col(name).between(*ends) for name, ends in zip(names, bounds)]
+        ranges = [F.col(name).between(*bound) for name, bound in zip(ordered, bounds)]
         in_seasons = F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
         doomed = keys.toDF(*(f"doomed_{name}" for name in names))
         same = reduce(and_, (F.col(n) == F.col(f"doomed_{n}") for n in names), in_seasons)
-        hits = self.located(seasons).where(reduce(and_, ranges)).join(doomed, same, "left_semi")
+        possible = self.located(seasons).where(reduce(and_, ranges, in_seasons))
+        hits = possible.join(doomed, same, "left_semi")
         self.rewrite(files_of(hits), lambda rows: rows.join(doomed, same, "left_anti"))
 
-    def located(self, seasons: Seasons = None, files: Collection[str] | None = None) -> DataFrame:
-        """All stored columns and each row's ``FILE``. Given some ``files``, no other is opened."""
-        folders = self.folders() if files is None else self._divide(files)[0]
-        return self.scan(folders, seasons, located=True)
+    def located(self, seasons: Seasons = None) -> DataFrame:
+        """All stored columns, and the address of each row's ``FILE``."""
+        return self.scan(self.folders(), seasons, located=True)
 
     def rewrite(self, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace those of the files that the table still has by a ``change`` of their rows."""
@@ -281,7 +293,7 @@ class Table:
         schema = schemas.columns(self._traced, **{VERSION: schemas.INT})
         alike = defaultdict(list)
         for folder in folders:
-            if seasons is None or folder.season is None or folder.season in seasons:
+            if folder.may_hold(seasons):
                 attached = folder.version is None
                 # Attached files may owe columns to the names of the folders above them.
                 base = folder.part_of if attached else None

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.bundles import Seasons
+from touchline.runtime import materialize
 from touchline.sources.table import FILE, Folder, Table, file_key
 
 # After so many writes the entries are merged into one, without those of files that are gone.
@@ -19,13 +20,12 @@ MERGE_AFTER = 16
 
 
 class Lookup:
-    """Finds a table's rows by one column, and shows them as ``view`` does. Null is no value."""
+    """Finds a table's rows by one column. Null is no value."""
 
-    def __init__(self, table: Table, column: str, view: Callable[[DataFrame], DataFrame]):
+    def __init__(self, table: Table, column: str):
         schema = schemas.columns(value=table.schema[column].dataType, file=schemas.TEXT)
         self.column = column
         self._table = table
-        self._view = view
         path = f"{table.path}/lookups/{column}"
         self._entries = Table(table.spark, path, schema, sorted_by=["value"])
 
@@ -60,16 +60,17 @@ class Lookup:
         entries = self._read_entries()
         if values is not None:
             entries = entries.join(values.toDF("value"), "value", "left_semi")
-        entered = (F.col(self.column) == F.col("value")) & (file_key() == F.col("file"))
-        return self._view(self._open(entries).join(entries, entered, "left_semi"))
+        found = materialize(entries.select(F.col("value").alias(self.column)).distinct())
+        rows = self._open(entries)
+        return rows.join(found, self.column, "left_semi").select(rows.columns)
 
     def _where(self, wanted: Callable[[Column], Column], seasons: Seasons) -> DataFrame:
         entries = self._read_entries().where(wanted(F.col("value")))
-        return self._view(self._open(entries, seasons).where(wanted(F.col(self.column))))
+        return self._open(entries, seasons).where(wanted(F.col(self.column)))
 
     def _open(self, entries: DataFrame, seasons: Seasons = None) -> DataFrame:
         files = [file for (file,) in entries.select("file").distinct().collect()]
-        return self._table.located(seasons, files)
+        return self._table.read(seasons, files=files)
 
     def _read_entries(self) -> DataFrame:
         if not self.exists():

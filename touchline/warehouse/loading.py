@@ -20,7 +20,7 @@ from touchline.bundles import Feeds, Rules, Seasons
 from touchline.operators import linking
 from touchline.operators.clubs import with_club_keys
 from touchline.operators.games import LOAD_ORDER, collapse_games, first_writes, valid_games
-from touchline.operators.ids import IdBlocks, require_unique_ids
+from touchline.operators.ids import BLOCK_SIZE, IdBlocks, home_block, require_unique_ids
 from touchline.operators.validation import (
     reject_list,
     rejected_lineup_rows,
@@ -29,7 +29,7 @@ from touchline.operators.validation import (
     rejected_rows,
 )
 from touchline.runtime import in_parallel, materialize, temporary_steps
-from touchline.schemas import MATCH_KEY
+from touchline.schemas import CANONICAL_KEY, MATCH_KEY
 from touchline.sources.table import Folder, Table
 from touchline.warehouse.store import Warehouse
 
@@ -148,15 +148,25 @@ class _Load:
     def _stage_tables(self, feeds: Feeds, valid: DataFrame, stored: DataFrame) -> None:
         table = self.warehouse.matches
         new = first_writes(valid).join(stored, MATCH_KEY, "left_anti")
-        # The spelling with the highest id receives a game's rows, so new ids must be higher.
-        latest = dict(stored.groupBy("season").max("id").collect())
-        ids = IdBlocks(self.ids_after.get("matches", ()), above=latest)
+        ids = IdBlocks(self.ids_after.get("matches", ()), above=self._rival_ids(stored, new))
         self.staged["matches"] = table.stage(ids.number(new, LOAD_ORDER))
         matches = stored.union(table.scan(self.staged["matches"]).select(stored.columns))
         self._at_once(
             lambda: self._verify("matches"), lambda: self._stage_children(feeds, valid, matches)
         )
 
+    def _rival_ids(self, stored: DataFrame, new: DataFrame) -> dict[str, int]:
+        """By season, the highest stored id that a new spelling of its game must exceed.
+
+        The highest id receives a game's rows. Only ids beyond a season's block can be in the way.
+        """
+        first_block = min(map(home_block, self.seasons), default=0)
+        high = stored.where(F.col("id") >= (first_block + 1) * BLOCK_SIZE)
+        if high.isEmpty():
+            return {}
+        rivals = with_club_keys(high, self.rules.aliases).join(new, CANONICAL_KEY, "left_semi")
+        return dict(rivals.groupBy("season").max("id").collect())
+
     def _stage_children(self, feeds: Feeds, valid: DataFrame, matches: DataFrame) -> None:
         steps = []
         if feeds.player_feed is not None:

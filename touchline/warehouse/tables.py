@@ -13,7 +13,7 @@ from touchline.functions.numbers import EXACT_BELOW, stored_metrics
 from touchline.runtime import in_parallel
 from touchline.schemas import DOUBLE, METRIC, outsized
 from touchline.sources.filesystem import Directory
-from touchline.sources.table import Folder, Table
+from touchline.sources.table import Files, Folder, Table
 from touchline.warehouse.indexes import Lookup
 
 WIDE_METRIC = DecimalType(38, METRIC.scale)
@@ -25,7 +25,7 @@ class MetricTable(Table):
     """A table that gives every reader the metrics as they were loaded, however large they are.
 
     A metric is stored as an exact decimal, and beside it as a double where the decimal cannot hold
-    it. Reading merges the two, in the narrowest type that holds all of the column: the declared
+    it. Reading merges the two, in the narrowest type that holds all that is read: the declared
     decimal, a wide one once a value reaches a million, or a double. Decimals have 20 places.
     """
 
@@ -42,26 +42,23 @@ class MetricTable(Table):
         super().__init__(spark, path, schema, {**(trace or {}), **twins}, sorted_by)
         self._ordinary: set[str] = set()
 
-    def read(self, seasons: Seasons = None, *, traced: bool = False) -> DataFrame:
+    def read(
+        self, seasons: Seasons = None, *, traced: bool = False, files: Files = None
+    ) -> DataFrame:
         """The rows as of now. The ``traced`` ones are as stored, with each metric's two parts."""
-        rows = super().read(seasons, traced=True)
-        return rows if traced else self.as_loaded(rows)
-
-    def as_loaded(self, stored: DataFrame) -> DataFrame:
-        """Stored rows of this table in its declared columns, with each metric in one of them."""
+        if traced:
+            return super().read(seasons, traced=True, files=files)
+        folders = self.folders(seasons, files)
         merged = {
             name: F.coalesce(F.col(outsized(name)).cast(wider), F.col(name).cast(wider)).alias(name)
-            for name, wider in self._wider_types().items()
+            for name, wider in self._wider_types(folders).items()
         }
-        return stored.select([merged.get(name, name) for name in self.schema.names])
+        rows = self.scan(folders, seasons)
+        return rows.select([merged.get(name, name) for name in self.schema.names])
 
-    def _wider_types(self) -> dict[str, DataType]:
+    def _wider_types(self, folders: Sequence[Folder]) -> dict[str, DataType]:
         """Large values are rare, so Parquet's statistics answer this without reading any rows."""
-        unknown = [
-            folder
-            for folder in self.folders()
-            if folder.version is not None and (folder.part_of or folder.path) not in self._ordinary
-        ]
+        unknown = [f for f in folders if f.version is not None and f.path not in self._ordinary]
         if not unknown or not self._metrics:
             return {}
         twins = [F.col(outsized(name)) for name in self._metrics]
@@ -69,7 +66,7 @@ class MetricTable(Table):
         sums = (F.sum(F.when(is_large, F.abs(twin))) for is_large, twin in zip(large, twins))
         totals = self.scan(unknown).where(reduce(or_, large)).agg(*sums).first()
         if not any(totals):
-            self._ordinary |= {folder.part_of or folder.path for folder in unknown}
+            self._ordinary |= {folder.path for folder in unknown}
         return {
             name: WIDE_METRIC if total < WIDE_BELOW else DOUBLE
             for name, total in zip(self._metrics, totals)
@@ -91,7 +88,7 @@ class IndexedTable(MetricTable):
 
     def lookup(self, column: str) -> Lookup:
         """A lookup that has been set up."""
-        return Lookup(self, column, self.as_loaded)
+        return Lookup(self, column)
 
     def lookups(self) -> list[Lookup]:
         """All lookups that have been set up."""
