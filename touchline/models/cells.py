@@ -15,6 +15,7 @@ from touchline.runtime import runs_in_tasks
 FEWEST_CELLS = 16
 MOST_DIRECTIONS = 1024
 TRIAL_PAIRS = 20_000
+_SIGNS = np.float32([-1, 1])
 
 
 def _best_direction(products: np.ndarray) -> np.ndarray:
@@ -31,14 +32,21 @@ class Cells:
     directions: int
     copies: int
 
-    def of(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's cell in every division. The seeded axes are the same in every task."""
-        random = np.random.default_rng(0)
-        shape = (vectors.shape[1], self.directions // 2)
+    def axes(self, size: int) -> np.ndarray:
+        """Seeded axes, which are the same in every task. Each task draws them once."""
+        return np.random.default_rng(0).standard_normal((size, self.directions // 2), np.float32)
+
+    def of(self, vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        """Each vector's cell in every division.
+
+        All sets share the ``axes``, and each sees the vectors with other signs, in another order.
+        """
+        random, size = np.random.default_rng(3), len(axes)
         cells = np.tile(np.arange(self.copies), (len(vectors), 1))
         for copy in range(self.copies):
             for _ in range(self.sets):
-                products = vectors @ random.standard_normal(shape, dtype=np.float32)
+                turned = vectors[:, random.permutation(size)] * random.choice(_SIGNS, size)
+                products = turned @ axes
                 cells[:, copy] = cells[:, copy] * self.directions + _best_direction(products)
         return cells
 

@@ -35,8 +35,9 @@ _PAIRS = "src_order bigint, related_src_order bigint, similarity double"
 
 @runs_in_tasks
 def _place(
-    cells: Cells, signatures: Signatures, batches: Iterator[pa.RecordBatch]
+    cells: Cells, signatures: Signatures, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    axes = cells.axes(size)
     for batch in batches:
         vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
         directions = _unit(vectors).astype(np.float32)
@@ -45,7 +46,7 @@ def _place(
                 "src_order": batch["src_order"],
                 "vector": [vector.tobytes() for vector in vectors],
                 "signature": signatures.of(directions),
-                "cells": list(cells.of(directions)),
+                "cells": list(cells.of(directions, axes)),
             }
         )
 
@@ -138,7 +139,7 @@ def related_articles(
     signatures = plan_signatures(least, 1 - screened_out)
     cells = plan_cells(leading.count(), per_tile // 2, least, recall + screened_out)
     searched = articles.join(leading, "src_order", "left_semi").drop("digest")
-    placed = materialize(searched.mapInArrow(partial(_place, cells, signatures), _PLACED))
+    placed = materialize(searched.mapInArrow(partial(_place, cells, signatures, size), _PLACED))
     found = (
         _tiles(clump_members(placed, signatures, per_tile), per_tile)
         .join(placed.select("src_order", "vector"), "src_order")
