@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from touchline.llm.clusters import components
 from touchline.llm.documents import DOC
 from touchline.llm.shingles import run_hashes, word_hashes, words_of
-from touchline.llm.steps import bounds_of, join_few, join_salted, look_up, small_batches
+from touchline.llm.steps import bounds_of, join_few, join_salted, look_up, sifted, small_batches
 from touchline.runtime import materialize
 
 # A block holds about this many nodes or, if their texts are long, this many words.
@@ -214,7 +214,7 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
     postings = nodes.select("tag", F.explode("buckets").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(F.min("tag").alias("home"), F.count("*").alias("n"))
     shared = materialize(buckets.where(F.col("n") > 1))
-    found = join_salted(postings, shared, "bucket", ["tag"])
+    found = join_salted(sifted(postings, shared, "bucket"), shared, "bucket", ["tag"])
     return materialize(found.select("home", "tag").distinct())
 
 

@@ -10,16 +10,18 @@ one goes whole. Its first copy holds the same runs, so only first copies are com
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from touchline.llm.documents import DOC
 from touchline.llm.shingles import run_hashes, sliding_minimum, word_hashes, word_spans, words_of
-from touchline.llm.steps import bounds_of, join_few, join_salted, ranges, small_batches
+from touchline.llm.steps import bounds_of, join_few, join_salted, ranges, sifted, small_batches
 from touchline.runtime import materialize
 
 
@@ -47,28 +49,30 @@ def _spell_out(
 ) -> Iterator[pa.RecordBatch]:
     """Key, digest and byte range of each run or stretch whose key is in its text's ``buckets``."""
     for batch in small_batches(batches):
-        texts = batch["text"].to_pylist()
+        texts, wanted = batch["text"].to_pylist(), batch["buckets"]
         words = [*map(words_of, texts)]
-        keys, counts = _run_keys(*word_hashes(words), length)
-        rows, digests, spans = [], [], []
-        for row, own in enumerate(np.split(keys.view(np.int64), bounds_of(counts)[1:-1])):
-            firsts = lasts = np.flatnonzero(np.isin(own, batch["buckets"][row].values.to_numpy()))
-            if by_stretch:
-                edges = np.concatenate(([True], own[1:] != own[:-1], [True]))
-                firsts, lasts = firsts[edges[firsts]], lasts[edges[lasts + 1]]
-            places = word_spans(texts[row])
-            spans.append([own[firsts], places[firsts, 0], places[lasts + length - 1, 1]])
-            runs = (words[row][a : b + length] for a, b in zip(firsts.tolist(), lasts.tolist()))
-            digests += [xxh3_128_digest(b" ".join(run)) for run in runs]
-            rows += [row] * len(firsts)
-        buckets, starts, ends = np.concatenate(spans, axis=1)
+        hashes, bounds = word_hashes(words)
+        keys, counts = _run_keys(hashes, bounds, length)
+        keys, rows = keys.view(np.int64), np.repeat(np.arange(len(batch)), counts)
+        # Adding the row keeps the keys of different texts apart.
+        own, asked = keys + rows, pc.add(wanted.flatten(), wanted.value_parent_indices())
+        firsts = lasts = np.flatnonzero(pc.is_in(pa.array(own), asked))
+        if by_stretch:
+            edges = np.concatenate(([True], own[1:] != own[:-1], [True]))
+            firsts, lasts = firsts[edges[firsts]], lasts[edges[lasts + 1]]
+        starts = ranges(bounds[:-1], counts)
+        first_words, last_words = starts[firsts], starts[lasts] + length - 1
+        places = np.concatenate([*map(word_spans, texts)]).astype(np.int32)
+        joined = b" ".join(chain([b""], *words, [b""]))
+        gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+        runs = zip((gaps[first_words] + 1).tolist(), gaps[last_words + 1].tolist())
         yield pa.record_batch(
             {
-                "doc": batch["doc"].take(pa.array(rows, pa.int64())),
-                "bucket": buckets,
-                "digest": pa.array(digests, pa.binary()),
-                "start": starts.astype(np.int32),
-                "end": ends.astype(np.int32),
+                "doc": batch["doc"].take(rows[firsts]),
+                "bucket": keys[firsts],
+                "digest": pa.array([xxh3_128_digest(joined[a:b]) for a, b in runs], pa.binary()),
+                "start": places[first_words, 0],
+                "end": places[last_words, 1],
             }
         )
 
@@ -86,7 +90,8 @@ def _colliding(rows: DataFrame, postings: DataFrame, length: int, by_stretch: bo
     """The runs or stretches, written out, of the postings whose bucket holds several ids."""
     in_several = (F.min("doc.doc_id") < F.max("doc.doc_id")).alias("shared")
     buckets = postings.groupBy("bucket").agg(in_several, F.count("*").alias("n")).where("shared")
-    colliding = join_salted(postings, materialize(buckets), "bucket", ["doc"])
+    buckets = materialize(buckets)
+    colliding = join_salted(sifted(postings, buckets, "bucket"), buckets, "bucket", ["doc"])
     wanted = materialize(colliding.groupBy("doc").agg(F.collect_set("bucket").alias("buckets")))
     schema = f"{DOC}, bucket long, digest binary, start int, end int"
     spell_out = partial(_spell_out, length, by_stretch)

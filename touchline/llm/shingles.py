@@ -34,14 +34,17 @@ def multipliers(count: int) -> np.ndarray:
 
 def words_of(text: str) -> list[bytes]:
     """One word for each match of ``WORD``. Blanking the gaps is faster than matching the words."""
+    if text.isascii():
+        return text.lower().encode().translate(_ASCII_GAPS).split()
     spaced = _OTHER_GAP.sub(" ", text).encode().translate(_ASCII_GAPS)
     return spaced.decode().lower().encode().split()
 
 
 def word_spans(text: str) -> np.ndarray:
     """The start and end of each of the ``words_of`` a text, as offsets into its UTF-8 bytes."""
-    spaced = _OTHER_GAP.sub(lambda gap: " " * len(gap[0].encode()), text)
-    in_word = np.frombuffer(spaced.encode().translate(_ASCII_GAPS), np.uint8) != 32
+    if not text.isascii():
+        text = _OTHER_GAP.sub(lambda gap: " " * len(gap[0].encode()), text)
+    in_word = np.frombuffer(text.encode().translate(_ASCII_GAPS), np.uint8) != 32
     return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
 
 
