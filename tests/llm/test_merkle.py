@@ -69,8 +69,10 @@ def shouting(row):
     return (*row[:4], row[4].upper()) if row[4] and (row[0] or 0) % 2 else row
 
 
-@pytest.mark.parametrize("arity", [2, 3])
-def test_sources_of_every_shape_with_odd_rows(spark, arity):
+@pytest.mark.parametrize(("arity", "block_nodes", "links"), [(2, 1000, 7), (3, 9, 2)])
+def test_sources_of_every_shape_with_odd_rows(spark, monkeypatch, arity, block_nodes, links):
+    monkeypatch.setattr(merkle, "BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(merkle, "LINKS_PER_STEP", links)
     sizes = {None: 1, "": 2, "b": 3, "￿": 4, "🙂": 10, "hot": 200, "z": 27}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rows = [(n * 37 % 1009 - 500, name, "en", n, prose(n, 3)) for n, name in enumerate(sources)]

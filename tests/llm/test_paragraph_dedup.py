@@ -9,7 +9,7 @@ from tests.llm.corpus import classes, documents, edited, in_order, prose, shingl
 from tests.support import data_folder
 from touchline.llm import jobs
 from touchline.llm.paragraph_dedup import ParagraphMinHash, remove_repeated_paragraphs, tune_bands
-from touchline.llm.shingles import WORD, word_spans
+from touchline.llm.shingles import WORD, shingle_hashes, word_spans, words_of
 
 
 def test_bands_are_as_long_as_the_recall_allows():
@@ -19,6 +19,12 @@ def test_bands_are_as_long_as_the_recall_allows():
         tune_bands(0.1, 0.99, 8)
 
 
+def test_the_default_bands_reach_their_recall_right_at_the_threshold():
+    lines = [prose(seed, size) for seed in range(3000) for size in (44, 54)]
+    keys = ParagraphMinHash().band_keys(*shingle_hashes([*map(words_of, lines)], 5))
+    assert (keys[::2] == keys[1::2]).any(axis=1).mean() > 0.985
+
+
 @pytest.mark.parametrize("text", ["", " _ ", "a", "İs é🙂x_y—٣ 字\u00a0e\u0301 end"])
 def test_word_spans_are_the_bytes_of_the_words(text):
     found = [text.encode()[start:end].decode() for start, end in word_spans(text)]

@@ -170,3 +170,21 @@ def test_the_job_uses_the_key_of_the_session(spark, configure):
     assert {row.doc_id: pseudonym(row.text, inverse=True) for row in found} == texts
     assert all((row.text != texts[row.doc_id]) == (row.n_replaced > 0) for row in found)
     assert all(row.n_replaced for row in found if "@" in row.text)
+
+
+def test_the_job_changes_just_the_values_that_a_plain_search_finds(spark):
+    def is_personal(value):
+        if not re.fullmatch(r"[\d -]{16,19}", value):
+            return True
+        return is_card(" ".join(re.findall(r"\d{4}", value)))
+
+    patterns = [r"\S+@\S+", r"\(?\b\d{3}\)?[ .-]\d{3}[.-]\d{4}\b", r"(?:\d+\.){3}\d+"]
+    patterns += [r"\b\d{4}(?:[ -]?\d{4}){3}\b"]
+    folder = data_folder("sf0.01")
+    texts = dict(zip(*stated(folder, "SELECT doc_id, text FROM documents").to_pydict().values()))
+    for doc_id, changed, *_ in jobs.pseudonymized_texts(spark, folder).collect():
+        for found in re.finditer("|".join(patterns), texts[doc_id]):
+            start, end = found.span()
+            assert (changed[start:end] != found[0]) == bool(is_personal(found[0]))
+            changed = changed[:start] + found[0] + changed[end:]
+        assert changed == texts[doc_id]
