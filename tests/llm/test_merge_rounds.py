@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import struct
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -43,6 +44,19 @@ def test_every_character_is_split_as_by_the_library(tokenizer):
         assert tokenizer.split(text) == expected
 
 
+def test_all_short_texts_in_one_batch_keep_to_themselves(tokenizer):
+    parts = ["'", "s", "l", "re", "7", "!", " ", "\n", "\u2003", "é", "<|endoftext|>"]
+    texts = ["".join(chosen) for size in range(5) for chosen in product(parts, repeat=size)]
+    texts += ["<|endof", "text|>", "'", "ll", "'l"]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == [*map(ids_of, texts)]
+
+
+def test_the_leftmost_and_longest_added_token_wins():
+    vocabulary = {token: number for number, token in enumerate(merge_rounds.BYTE_OF)}
+    own = merge_rounds.Tokenizer(vocabulary, [], {"é b": 300, "é b's": 301, "s c": 302})
+    assert own.split("x  é b's c é bs c") == ["x", "  ", "é b's", " c", " ", "é b", "s c"]
+
+
 def test_random_texts(tokenizer):
     draw = random.Random(0)
     alphabet = [*map(chr, range(0x900)), *" \n'stell" * 200, *["<|endoftext|>"] * 9]

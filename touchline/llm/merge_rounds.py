@@ -12,30 +12,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm.documents import texts
 from touchline.llm.steps import bounds_of, flat_bytes, small_batches
+from touchline.llm.word_splitter import WordSplitter
 from touchline.sources.filesystem import Directory
 
-# The letters and numbers that came after Unicode 16, which such tokenizers split as symbols.
-LATER_CHARACTERS = """
-    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
-    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
-    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
-    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
-    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
-    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
-_LATER = regex.sub(r"\s*(\w+)\s*", lambda found: rf"\U{found[1]:0>8}", LATER_CHARACTERS)
-_LETTER, _NUMBER = (rf"[\p{{{kind}}}--[{_LATER}]]" for kind in "LN")
-# The words of the byte-level pre-tokenizer. Naming a to z first spares them the other tests.
-WORD_PATTERN = (
-    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?(?:[a-zA-Z]++|{_LETTER})++| ?{_NUMBER}++"
-    rf"| ?[^\s{_LETTER}{_NUMBER}]++|\s+(?!\S)|\s+"
-)
-
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
@@ -44,7 +27,6 @@ BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 
 _NONE = np.iinfo(np.int32).max
-_BYTES_SPLIT_AT_ONCE = 1 << 17
 _ROWS_AT_ONCE = 256
 
 
@@ -71,43 +53,44 @@ class MergeTable:
         )
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair of ids."""
-        keys = left << 32 | right
+        """The rank of each pair of ids. Each distinct pair is searched for once."""
+        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+        keys = pairs.dictionary.to_numpy()
         found = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[found] == keys, self._ranks[found], _NONE)
+        ranks = np.where(self._keys[found] == keys, self._ranks[found], _NONE)
+        return ranks.take(pairs.indices.to_numpy())
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """The token ids of non-empty words, whose symbols lie end to end between the ``bounds``."""
-        tokens = np.full(len(symbols), _NONE, np.int32)
-        places = np.arange(len(symbols))
-        words = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        ranks, stale = np.empty_like(symbols), np.ones(len(symbols), bool)
+        symbols = symbols.astype(np.int32)
+        tokens = np.full_like(symbols, _NONE)
+        places = np.arange(len(symbols), dtype=np.int32)
+        words = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+        sizes, ranks, stale = np.diff(bounds), np.empty_like(symbols), np.arange(len(symbols))
         while len(symbols):
-            self._refresh(ranks, np.flatnonzero(stale), symbols, words)
-            starts = np.flatnonzero(np.diff(words, prepend=-1))
-            sizes = np.diff(starts, append=len(words))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
-            live = lowest != _NONE
-            tokens[places[~live]] = symbols[~live]
-            merging = self._without_clashes(np.flatnonzero(live & (ranks == lowest)), ranks, words)
+            ends = np.cumsum(sizes)
+            ranks[stale] = self.rank(symbols.take(stale), symbols.take(stale + 1, mode="clip"))
+            # A word's last symbol starts no pair.
+            ranks[ends - 1] = _NONE
+            lowest = np.minimum.reduceat(ranks, ends - sizes)
+            unfinished = lowest != _NONE
+            live = np.repeat(unfinished, sizes)
+            finished = np.flatnonzero(~live)
+            tokens[places.take(finished)] = symbols.take(finished)
+
+            merging = np.flatnonzero(live & (ranks == np.repeat(lowest, sizes)))
+            merging = self._without_clashes(merging, ranks, words)
             symbols[merging] = self._merged[ranks[merging]]
             live[merging + 1] = False
-            stale[:] = False
-            stale[merging] = stale[merging - 1] = True
-            symbols, words, places = symbols[live], words[live], places[live]
-            ranks, stale = ranks[live], stale[live]
+            left = np.flatnonzero(live)
+            symbols, words, places, ranks = (a.take(left) for a in (symbols, words, places, ranks))
+            up_to = np.cumsum(live, dtype=np.int32)
+            sizes = np.diff(up_to[ends[unfinished] - 1], prepend=0)
+            # Only the pairs on either side of a merged symbol have changed.
+            stale = np.concatenate([up_to[merging] - 1, up_to[merging] - 2])
         kept = tokens != _NONE
         return pa.ListArray.from_arrays(bounds_of(kept)[bounds], tokens[kept])
 
-    def _refresh(
-        self, ranks: np.ndarray, at: np.ndarray, symbols: np.ndarray, words: np.ndarray
-    ) -> None:
-        """Look up the pairs that start ``at`` some places. A word's last symbol starts none."""
-        ranks[at] = _NONE
-        at = at[at + 1 < len(words)]
-        at = at[words[at] == words[at + 1]]
-        ranks[at] = self.rank(symbols[at], symbols[at + 1])
-
     def _without_clashes(self, at: np.ndarray, ranks: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The pairs that merge now. Of overlapping ones, as in "aaa", every second is left out."""
         steps = np.arange(len(at))
@@ -127,12 +110,11 @@ class Tokenizer:
     ):
         if not vocabulary.keys() >= BYTE_OF.keys():
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        added = dict(sorted((added or {}).items(), key=lambda token: -len(token[0])))
+        added = added or {}
         ids = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
         self._merges = MergeTable(ids)
         self._byte_ids = np.array([vocabulary[c] for c in sorted(BYTE_OF, key=BYTE_OF.get)])
-        self._words = regex.compile(WORD_PATTERN)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, added)) or '(?!)'})")
+        self._splitter = WordSplitter(added)
         self._added = pa.array(added, pa.string())
         self._added_ids = pa.array([[token] for token in added.values()], pa.list_(pa.int32()))
         tokens = chain(vocabulary.items(), added.items())
@@ -142,24 +124,23 @@ class Tokenizer:
 
     def split(self, text: str) -> list[str]:
         """The added tokens of a text, leftmost and longest first, and the words between them."""
-        pieces = []
-        for place, part in enumerate(self._added_pattern.split(text)):
-            pieces += [part] if place % 2 else self._words.findall(part, concurrent=False)
-        return pieces
+        return self._pieces(pa.array([text])).values.to_pylist()
+
+    def _pieces(self, batch: pa.Array) -> pa.ListArray:
+        data, bounds = flat_bytes(batch)
+        edges = self._splitter.edges(data, bounds)
+        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
+        return pa.ListArray.from_arrays(np.searchsorted(edges, bounds), pieces.cast(pa.string()))
 
     def encode(self, batch: pa.Array) -> pa.ListArray:
         """The token ids of one or more non-null texts. Each distinct word is merged once."""
-        counts, chunks = [], []
-        for part in small_batches([pa.record_batch({"text": batch})], size=_BYTES_SPLIT_AT_ONCE):
-            found = [self.split(text) for text in part["text"].to_pylist()]
-            counts += map(len, found)
-            chunks.append(pa.array(list(chain.from_iterable(found)), pa.string()))
-        pieces = pa.concat_arrays(chunks).dictionary_encode()
+        split = self._pieces(batch)
+        pieces = split.values.dictionary_encode()
         data, bounds = flat_bytes(pieces.dictionary)
         merged = self._merges.apply(self._byte_ids[data], bounds)
         added = self._added_ids.take(pc.index_in(pieces.dictionary, self._added))
         encoded = pc.coalesce(added, merged).take(pieces.indices)
-        return pa.ListArray.from_arrays(encoded.offsets.take(bounds_of(counts)), encoded.values)
+        return pa.ListArray.from_arrays(encoded.offsets.take(split.offsets), encoded.values)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Unknown ids are skipped; broken characters are U+FFFD."""
