@@ -2,19 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.bundles import Feeds
 from touchline.plans.workspace import output_folder
 from touchline.sources.dataset import FILES_PER_BATCH, Dataset
+from touchline.sources.deliveries import MixedTypesError
 from touchline.streaming import monitors
 from touchline.streaming.coverage import LineupCoverage
 from touchline.streaming.fixtures import FixtureUpserts
 from touchline.streaming.ingest import FeedIngest
+from touchline.streaming.relay import PlayerFeedRelay
 from touchline.streaming.results import LiveStandings, NewMatches
 
 
+def _player_stream(data: Dataset) -> DataFrame:
+    """The player files so far as a stream. Only files of several types need the relay's copy."""
+    try:
+        return data.stream("player_feed")
+    except MixedTypesError:
+        folder = output_folder(data.spark, "relay")
+    relay = PlayerFeedRelay(data.spark, data.path("player_feed"), folder)
+    relay.catch_up()
+    return relay.stream()
+
+
 def stream_ingest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three feeds into an empty warehouse, and return its control totals."""
     data = Dataset(spark, data_dir)
-    return FeedIngest(data.feed_streams(), data.rules(), output_folder(spark, "ingest")).catch_up()
+    feeds = Feeds(data.stream("match_feed"), _player_stream(data), data.stream("lineup_feed"))
+    return FeedIngest(feeds, data.rules(), output_folder(spark, "ingest")).catch_up()
 
 
 def stream_new_matches(
@@ -41,7 +56,7 @@ def stream_lineup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals behind the finishing and build-up leaderboards."""
-    feed = Dataset(spark, data_dir).stream("player_feed")
+    feed = _player_stream(Dataset(spark, data_dir))
     return monitors.player_totals(feed, output_folder(spark, "player-totals")).catch_up()
 
 

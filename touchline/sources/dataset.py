@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from touchline import defaults
 from touchline.bundles import Feeds, Rules, Tables
@@ -12,6 +13,13 @@ from touchline.sources.filesystem import Directory
 
 # A backlog is worked off in batches of this many files, so a restart repeats only one batch.
 FILES_PER_BATCH = 5000
+# By default Spark skips a file that is a week older than the newest, as a late copy may well be.
+ANY_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file that is added to a folder, however old it is."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
 
 
 @dataclass(frozen=True)
@@ -42,7 +50,7 @@ class Dataset:
         """One table as a stream of the files that are added to it."""
         if not self._has(table):
             raise FileNotFoundError(self.path(table))
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern for it.
         pattern = f"{self.folder}/{{{table}}}.parquet"
         if table == "player_feed":

@@ -36,6 +36,10 @@ class MissingColumnError(ValueError):
     """A file of the player feed has no header for a column that a load needs."""
 
 
+class MixedTypesError(TypeError):
+    """The files of the player feed give one header several types, so no one scan reads them."""
+
+
 def _marked(header: str, found: T.DataType) -> T.StructField:
     """A header in the widest type of its kind, with a default that no provider sends."""
     if isinstance(found, T.StringType):
@@ -85,15 +89,18 @@ class Layout:
         """The schema to read the files with."""
         return T.StructType([f for own in PLAYER_FEED for f in self.sources.get(own.name, [own])])
 
-    def require_columns(self, rows: DataFrame) -> None:
-        """Raise for a file that lacks a column. Parquet's statistics clear the others unread."""
+    def faults(self, rows: DataFrame) -> DataFrame:
+        """The file and the missing columns of each row that lacks any. Statistics skip the rest."""
         lacking = {
             ACCEPTED[name][0]: reduce(and_, map(_is_absent, fields), F.lit(True))
             for name, fields in self.sources.items()
         }
         names = F.concat_ws(", ", *(F.when(lacks, name) for name, lacks in lacking.items()))
-        faulty = rows.where(reduce(or_, lacking.values())).select("_metadata.file_path", names)
-        if fault := faulty.agg(F.min(F.struct("*"))).first()[0]:
+        return rows.where(reduce(or_, lacking.values())).select("_metadata.file_path", names)
+
+    def require_columns(self, rows: DataFrame) -> None:
+        """Raise for the first file that lacks a column."""
+        if fault := self.faults(rows).agg(F.min(F.struct("*"))).first()[0]:
             raise MissingColumnError("{} has no header for {}".format(*fault))
 
     def columns(self, *, checked: bool) -> list[Column]:
@@ -193,6 +200,17 @@ def read_player_files(spark: SparkSession, files: Sequence[str], base: str) -> D
     return reduce(DataFrame.union, (_read(spark, some) for some in _file_sets(spark, files, base)))
 
 
+def incomplete_files(spark: SparkSession, files: Sequence[str], base: str) -> dict[str, str]:
+    """The addresses of those files whose rows lack a column, each with the missing names."""
+
+    def faults(some: _FileSet) -> DataFrame:
+        layout = Layout.of(some.types)
+        return layout.faults(_reader(spark, base).schema(layout.schema).parquet(*some.paths))
+
+    found = reduce(DataFrame.union, map(faults, _file_sets(spark, files, base)))
+    return dict(found.distinct().collect())
+
+
 def read_player_feed(spark: SparkSession, *paths: str) -> DataFrame:
     """One feed in the declared schema from Parquet files or folders of them.
 
@@ -208,9 +226,10 @@ def stream_layout(spark: SparkSession, path: str) -> Layout:
     """The layout of the files so far, open to whichever accepted headers later files bring.
 
     A stream has one schema, so a header must keep its type: the one it has now, else the declared.
+    A feed that does not promise this goes through ``streaming.relay`` instead.
     """
     files, *others = _sets_under(spark, path)
     if others:
-        raise TypeError(f"the files of {path} give one header several types; load them as a batch")
+        raise MixedTypesError(f"the files of {path} give one header several types; use a relay")
     _read(spark, files)
     return Layout.of(files.types, open_ended=True)

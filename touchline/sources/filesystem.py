@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -65,6 +66,15 @@ class Directory:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._name_draft(draft, name)
+
+    def create_folder(self, name: str, write: Callable[[str], None]) -> None:
+        """Add a folder that appears once ``write`` has filled it. None is ever replaced."""
+        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        write(draft.toString())
+        self._name_draft(draft, name)
+
+    def _name_draft(self, draft: JavaObject, name: str) -> None:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(self._child(name).toString())
 
