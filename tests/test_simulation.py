@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from tests.support import values, write_tables
+from tests.support import data_folder, values, write_tables
 from touchline.models.simulation import expected_points
 from touchline.plans.modelling import simulate_season
 
@@ -42,3 +42,10 @@ def test_chances_follow_points_goal_difference_and_lot(spark, tmp_path):
     assert b[2:] == pytest.approx((1, 0, 1, mean_points(return_game), upset, 1), abs=0.01)
     for club in level:
         assert club[2:] == pytest.approx((1, 1, 0, 1, 1 / 6, 5 / 6), abs=0.02)
+
+
+def test_the_size_of_the_blocks_changes_no_chance(spark, monkeypatch):
+    whole = values(simulate_season(spark, data_folder("sf0.001")))
+    monkeypatch.setattr("touchline.models.simulation.BLOCK_SIZE", 2)
+    assert values(simulate_season(spark, data_folder("sf0.001"))) == whole
+    assert sum(club[6] for club in whole) == pytest.approx(len({club[0] for club in whole}))

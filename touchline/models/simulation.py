@@ -2,7 +2,7 @@
 
 A fixture's goals are drawn from a generator seeded by its id, so both clubs see the same results
 although each plays its seasons in a task of its own. A league's places then need only the five best
-finishes of every run, which are merged in two levels. No task ever holds a whole league.
+finishes of every run, which are merged block by block. No task ever holds a whole league.
 """
 
 import math
@@ -20,8 +20,10 @@ RUNS = 10_000
 TOP_PLACES = 5
 # A club's record is padded with this many games at the league's mean.
 PRIOR_GAMES = 5
-BLOCKS_PER_LEAGUE = 64
+# A task holds the finishes of about this many clubs, or the best ones of this many blocks.
+BLOCK_SIZE = 64
 CLUB = ["league", "team"]
+BLOCK = ["league", "block"]
 
 
 def _poisson(mean: float) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +59,8 @@ def _play(games: pd.DataFrame) -> pd.DataFrame:
         own, other = np.random.default_rng(int(game.seed, 16)).poisson(means, (2, RUNS))[sides]
         finishes += 3 * (own > other) + (own == other) + 1j * (own - other)
         expected += expected_points(game.scoring, game.conceding)
-    return games[CLUB].head(1).assign(expected_points=expected, finishes=[finishes.tobytes()])
+    names = games[[*CLUB, "block"]].head(1)
+    return names.assign(expected_points=expected, finishes=[finishes.tobytes()])
 
 
 def _best(rows: pd.DataFrame) -> pd.DataFrame:
@@ -66,15 +69,31 @@ def _best(rows: pd.DataFrame) -> pd.DataFrame:
     for finishes in rows["finishes"]:
         more = np.frombuffer(finishes, complex).reshape(-1, RUNS)
         best = np.sort(np.concatenate([best, more]), axis=0)[-TOP_PLACES:]
-    return rows[["league"]].head(1).assign(finishes=[best.tobytes()])
+    return rows[BLOCK].head(1).assign(finishes=[best.tobytes()])
 
 
-def _chances(finishes: pd.Series, best: pd.Series) -> pd.DataFrame:
-    def shares(own: bytes, leading: bytes) -> np.ndarray:
-        marks = np.frombuffer(leading, complex).reshape(-1, RUNS)[[-1, 0]]
-        return (np.frombuffer(own, complex) >= marks).mean(axis=1)
+def _chances(clubs: pd.DataFrame, league: pd.DataFrame) -> pd.DataFrame:
+    """How often each club of a block reaches its league's two marks."""
+    marks = np.frombuffer(league["marks"].iloc[0], complex).reshape(2, RUNS)
+    finishes = np.frombuffer(b"".join(clubs["finishes"]), complex).reshape(-1, 1, RUNS)
+    title, top_five = (finishes >= marks).mean(axis=2).T
+    return clubs[[*CLUB, "expected_points"]].assign(p_title=title, p_top_five=top_five)
 
-    return pd.DataFrame(map(shares, finishes, best), columns=["p_title", "p_top_five"])
+
+def _marks(played: DataFrame, leagues: DataFrame) -> DataFrame:
+    """For every block, the finishes of its league's first and last top place in each run."""
+    schema = "league string, block long, finishes binary"
+    best = played.groupBy(BLOCK).applyInPandas(_best, schema)
+    blocks = leagues.agg(F.max("blocks")).first()[0] or 1
+    while blocks > 1:
+        merged = best.withColumn("block", F.expr(f"block div {BLOCK_SIZE}"))
+        best = merged.groupBy(BLOCK).applyInPandas(_best, schema)
+        blocks = math.ceil(blocks / BLOCK_SIZE)
+    width = RUNS * np.dtype(complex).itemsize
+    marks = F.concat(F.substring("finishes", -width, width), F.substring("finishes", 1, width))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    marked = best.select("league", marks.alias("marks")).join(leagues, "league")
+    return materialize(marked.select("league", every_block, "marks"))
 
 
 def _sides(fixtures: DataFrame) -> DataFrame:
@@ -127,23 +146,23 @@ def season_outlook(fixtures: DataFrame) -> DataFrame:
         strengths = F.struct("attack", "defence").alias("other")
         opponents = clubs.select("league", F.col("team").alias("opponent"), strengths)
         to_play = sides.where(~F.col("is_played")).join(opponents, ["league", "opponent"])
-        games = clubs.join(to_play, CLUB, "left").select(
+        blocks = F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks")
+        leagues = materialize(clubs.groupBy("league").agg(blocks))
+        dealt = clubs.join(leagues, "league").withColumn("block", F.pmod(F.hash("team"), "blocks"))
+        games = dealt.join(to_play, CLUB, "left").select(
             *CLUB,
-            *("points", "gd", "seed", "at_home"),
+            *("block", "points", "gd", "seed", "at_home"),
             F.hash(*CLUB).alias("lot"),
             (F.col("attack") * F.col("other.defence") / F.col("mean")).alias("scoring"),
             (F.col("other.attack") * F.col("defence") / F.col("mean")).alias("conceding"),
         )
         # The games are few bytes but much work, so their size must not decide the number of tasks.
         games = games.repartition(fixtures.sparkSession.sparkContext.defaultParallelism, *CLUB)
-        schema = "league string, team string, expected_points double, finishes binary"
+        outlook = "league string, team string, expected_points double"
+        schema = f"{outlook}, block long, finishes binary"
         played = materialize(games.groupBy(CLUB).applyInPandas(_play, schema))
 
-        block, schema = F.pmod(F.hash("team"), BLOCKS_PER_LEAGUE), "league string, finishes binary"
-        blocks = played.groupBy("league", block).applyInPandas(_best, schema)
-        best = blocks.groupBy("league").applyInPandas(_best, schema).toDF("league", "best")
-        chances = F.pandas_udf(_chances, "p_title double, p_top_five double")("finishes", "best")
-        judged = played.join(materialize(best), "league")
-        judged = judged.select(*CLUB, "expected_points", chances.alias("chances"))
-        shown = ["played", "points", "open_games", "expected_points", "chances.*"]
+        with_marks = played.groupBy(BLOCK).cogroup(_marks(played, leagues).groupBy(BLOCK))
+        judged = with_marks.applyInPandas(_chances, f"{outlook}, p_title double, p_top_five double")
+        shown = ["played", "points", "open_games", "expected_points", "p_title", "p_top_five"]
         return materialize(clubs.join(judged, CLUB).select(*CLUB, *shown), lasting=True)
