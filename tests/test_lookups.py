@@ -4,6 +4,7 @@ from collections import Counter
 
 from tests.support import data_folder, day, frame, values
 from touchline import schemas
+from touchline.operators.ranking import sum_before
 from touchline.plans.upkeep import arrange_for_lookups
 from touchline.warehouse.lookups import LookupTable
 
@@ -18,6 +19,13 @@ def test_files_are_few_even_and_in_value_order(spark):
         assert sizes.max() <= sizes.sum() / 8 + season.row_count.max()
 
 
+def test_earlier_rows_are_summed_across_slices(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(200).selectExpr("id % 2 AS season", "id", "id % 7 AS n")
+    expected = [(row, sum(n % 7 for n in range(row % 2, row, 2))) for row in range(200)]
+    assert values(sum_before(rows, ["season"], ["id"], "n", "before"), "id", "before") == expected
+
+
 def test_a_lookup_opens_only_the_files_that_can_hold_its_rows(spark, tmp_path):
     days = [*range(40), *[7] * 20]
     rows = [{"date": day(number), "season": "a/b"} for number in days]

@@ -58,6 +58,20 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str)
     return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, number.alias(name))
 
 
+def sum_before(
+    rows: DataFrame, group: Sequence[str], order: Order, weight: str, name: str
+) -> DataFrame:
+    """Add the ``weight`` of each group's earlier rows, summed in slices as by ``number_rows``."""
+    in_slices = rows.repartitionByRange(*group, *order)
+    sliced = materialize(in_slices.withColumn("_slice", F.spark_partition_id()))
+    runs = sliced.groupBy(*group, "_slice").agg(F.sum(weight).alias("size"))
+    up_to_slice = F.sum("size").over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = runs.select(*group, "_slice", (up_to_slice - F.col("size")).alias("_shift"))
+    up_to_row = F.sum(weight).over(Window.partitionBy(*group, "_slice").orderBy(*order))
+    before = F.col("_shift") + up_to_row - F.col(weight)
+    return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, before.alias(name))
+
+
 def all_places(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Add every row's ``place`` in its group."""
     return number_rows(rows, group, order, "place").withColumn("place", F.col("place").cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from touchline import schemas
 from touchline.bundles import Seasons, of_seasons
-from touchline.operators.ranking import number_rows
+from touchline.operators.ranking import sum_before
 from touchline.runtime import materialize, temporary_steps
 from touchline.schemas import INT, TEXT
 
@@ -65,12 +65,11 @@ class LookupTable:
         return counts.select("season", "lookup_value", F.col("count").alias("row_count"), file_no)
 
     def _plan(self, rows: DataFrame, files: int) -> DataFrame:
-        keys = rows.select("season", self._value().alias("value"), "id")
-        numbered = number_rows(keys, ["season"], ["value", "id"], "number")
-        values = numbered.groupBy("season", "value").agg((F.min("number") - 1).alias("before"))
-        share = F.floor(F.col("before") * files / F.col("count"))
+        counts = materialize(rows.groupBy("season", self._value().alias("value")).count())
+        values = sum_before(counts, ["season"], ["value"], "count", "before")
+        share = F.floor(F.col("before") * files / F.col("total"))
         return (
-            values.join(rows.groupBy("season").count(), "season")
+            values.join(counts.groupBy("season").agg(F.sum("count").alias("total")), "season")
             .groupBy("season", share)
             .agg(F.min("value").alias("low"), F.max("value").alias("high"))
             .withColumn("file_no", F.row_number().over(Window.partitionBy("season").orderBy("low")))
