@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, frame, values
+from touchline.models import neighbours
 from touchline.models.cells import plan_cells
 from touchline.models.neighbours import clump_members, related_articles
 from touchline.models.signatures import plan_signatures
@@ -118,6 +119,35 @@ def test_related_articles_in_the_hardest_cases(spark, kind):
     assert_finds_the_true_neighbours(related_articles(news, size=64, per_tile=64), vectors)
 
 
+def test_a_crowded_story_is_searched_by_its_threads_and_loses_no_loner(spark, monkeypatch):
+    def noise(count):
+        return draw.standard_normal((count, 256))
+
+    def recording(members, per_tile):
+        dealt = deal(members, per_tile)
+        tile_rows["signature" in dealt.columns].append(dealt.count())
+        return dealt
+
+    draw, deal, tile_rows = np.random.default_rng(5), neighbours._tiles, defaultdict(list)
+    monkeypatch.setattr(neighbours, "_tiles", recording)
+    story = noise(1)
+    threads = story + 0.3 * noise(150).repeat(8, axis=0) + 0.08 * noise(1200)
+    loners, fringe = story + 0.3 * noise(10), story + 1.1 * noise(10)
+    vectors = np.concatenate([loners, fringe, threads, noise(100)]).astype(np.float32)
+    listed = dict(enumerate(vectors.tolist()))
+    rows = ({"src_order": key, "embedding": vector} for key, vector in listed.items())
+    found = related_articles(frame(spark, "news_feed", *rows), size=256, per_tile=64).cache()
+    assert_finds_the_true_neighbours(found, listed)
+
+    pairs = values(found, "src_order", "related_src_order")
+    directions = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    for loner in range(len(loners)):
+        nearest = np.argsort(directions @ directions[loner])[-6:-1]
+        assert {other for key, other in pairs if key == loner} == set(nearest)
+    # Comparing the story in full would send each vector to 19 tiles.
+    assert sum(tile_rows[False]) < 10 * len(vectors), tile_rows
+
+
 def test_a_hundred_times_the_articles_cost_each_a_few_times_the_copies():
     small, large = (plan_cells(count, 1024, 0.6, 0.95) for count in (10_000, 1_000_000))
     assert large.copies < 7 * small.copies

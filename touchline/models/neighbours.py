@@ -7,68 +7,55 @@
 3. Whole vectors are fetched once for each clump and compared exactly. How often a vector travels
    thus depends on the size of its story, not on that of the table.
 
+The articles of one *crowd* do not meet in these steps. They take them a second time, by their
+directions from the crowd's centre. That settles each article whose neighbours are much nearer to it
+than the centre is. Only the others are compared with their whole crowd.
+
 An overfull cell or clump is cut into tiles, and a tile passes on only a few rows for each article.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.payloads import EMBEDDING_SIZE, is_embedding
 from touchline.models.cells import Cells, plan_cells
+from touchline.models.crowds import find_crowds, with_centres
 from touchline.models.signatures import Signatures, plan_signatures
+from touchline.models.vectors import unit, unpacked
 from touchline.operators.ranking import top_places
 from touchline.runtime import materialize, runs_in_tasks
 
 # The share of the allowed misses that signatures may cause. The rest is left to the cells.
 SIGNATURE_MISSES = 0.02
 
-_PLACED = "src_order bigint, vector binary, signature binary, cells array<bigint>"
-_CLUMPS = "clump struct<first: bigint, strips: bigint, low: bigint, high: bigint>, src_order bigint"
+_HASHED = "src_order bigint, signature binary, cells array<bigint>"
+_CLUMPS = (
+    "src_order bigint, crowd bigint,"
+    " clump struct<first: bigint, strips: bigint, low: bigint, high: bigint>"
+)
 _TILE = ["group", "strips", "low", "high"]
 _PAIRS = "src_order bigint, related_src_order bigint, similarity double"
 
 
-@runs_in_tasks
-def _place(
-    cells: Cells, signatures: Signatures, size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    axes = cells.axes(size)
-    for batch in batches:
-        vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
-        directions = _unit(vectors).astype(np.float32)
-        yield pa.record_batch(
-            {
-                "src_order": batch["src_order"],
-                "vector": [vector.tobytes() for vector in vectors],
-                "signature": signatures.of(directions),
-                "cells": list(cells.of(directions, axes)),
-            }
-        )
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors.astype(np.float64)
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
-
-
 def _clumps_in_tile(tile: pa.Table, signatures: Signatures) -> pa.Table:
     tile = tile.sort_by("src_order")
-    first = signatures.clumps(tile["signature"].to_pylist())
+    parties = pc.coalesce(tile["crowd"], tile["src_order"]).to_numpy()
+    first = signatures.clumps(tile["signature"].to_pylist(), parties)
     members = tile.append_column("first", [tile["src_order"].to_numpy()[first]])
     names = members.select(["first", "strips", "low", "high"]).to_struct_array()
-    return pa.table({"clump": names, "src_order": members["src_order"]}).filter(first >= 0)
+    return tile.select(["src_order", "crowd"]).append_column("clump", names).filter(first >= 0)
 
 
 def _closest_in_tile(tile: pa.Table, count: int, least: float) -> pa.Table:
     tile = tile.sort_by("src_order")
-    ids = tile["src_order"].to_numpy()
-    packed = b"".join(tile["vector"].to_pylist())
-    vectors = _unit(np.frombuffer(packed, np.float32).reshape(len(ids), -1))
+    ids, vectors = tile["src_order"].to_numpy(), unit(unpacked(tile["vector"]))
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -np.inf)
     rows = np.arange(len(ids))
@@ -82,30 +69,147 @@ def _closest_in_tile(tile: pa.Table, count: int, least: float) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _overfull(members: DataFrame, per_tile: int) -> DataFrame:
+    """The ``strips`` of each overfull group: first the ``loose`` ones, then its ``main`` crowd."""
+    main = F.max(F.when(F.isnotnull("crowd"), F.struct("count", "crowd")))
+    size, crowded = F.sum("count"), F.coalesce(main["count"], F.lit(0))
+    loose = F.ceil((size - crowded) / per_tile)
+    strips = loose + F.ceil(crowded / per_tile)
+    plan = {"size": size, "main": main["crowd"], "loose": loose, "strips": strips}
+    parts = members.groupBy("group", "crowd").count()
+    groups = parts.groupBy("group").agg(*(value.alias(name) for name, value in plan.items()))
+    return materialize(groups.where(F.col("size") > per_tile).drop("size"))
+
+
 def _tiles(members: DataFrame, per_tile: int) -> DataFrame:
-    """Deal each ``group`` to tiles. Any two strips of an overfull group form a tile."""
-    strips = F.ceil(F.count("*") / per_tile).alias("strips")
-    overfull = materialize(members.groupBy("group").agg(strips).where(F.col("strips") > 1))
+    """Deal each ``group`` to tiles. Any two strips form one, unless both are of the main crowd."""
+    in_main, draw = F.col("crowd") == F.col("main"), F.xxhash64("strips", "src_order")
+    loose, strips = F.col("loose"), F.col("strips")
+    own = F.when(in_main, loose + F.pmod(draw, strips - loose)).otherwise(F.pmod(draw, loose))
+    partners = F.when(in_main, loose).otherwise(strips)
     return (
-        members.join(overfull, "group", "left")
-        .fillna(1, "strips")
-        .withColumn("own", F.pmod(F.xxhash64("strips", "src_order"), "strips"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-        .where((F.col("strips") == 1) | (F.col("own") != F.col("other")))
+        members.join(_overfull(members, per_tile), "group", "left")
+        .fillna(1, ["loose", "strips"])
+        .where(loose > 0)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where((strips == 1) | (F.col("own") != F.col("other")))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .drop("own", "other")
+        .drop("own", "other", "main", "loose")
     )
 
 
+def _in_no_crowd(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("crowd", F.lit(None).cast("long"))
+
+
 def clump_members(placed: DataFrame, signatures: Signatures, per_tile: int) -> DataFrame:
-    """``src_order`` and ``group`` of each article, once for every distinct clump that it is in."""
-    in_cells = placed.select("src_order", "signature", F.explode("cells").alias("group"))
+    """``src_order``, ``crowd`` and ``group`` of each article, once for each of its clumps."""
+    in_cells = placed.select("src_order", "crowd", "signature", F.explode("cells").alias("group"))
     clumps = (
         _tiles(in_cells, per_tile)
         .groupBy(_TILE)
         .applyInArrow(lambda tile: _clumps_in_tile(tile, signatures), _CLUMPS)
     )
-    return materialize(clumps.select("src_order", F.xxhash64("clump").alias("group")).distinct())
+    named = clumps.select("src_order", "crowd", F.xxhash64("clump").alias("group"))
+    return materialize(named.distinct())
+
+
+@runs_in_tasks
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one search, with the parameters of ``related_articles``."""
+
+    count: int
+    least: float
+    recall: float
+    size: int
+    per_tile: int
+
+    @cached_property
+    def signatures(self) -> Signatures:
+        return plan_signatures(self.least, 1 - SIGNATURE_MISSES * (1 - self.recall))
+
+    def place(self, articles: DataFrame, number: int) -> DataFrame:
+        """The ``signature``, ``cells`` and packed ``vector`` of a number of articles."""
+        place = partial(self._place, self._cells(number))
+        return materialize(articles.mapInArrow(place, f"{_HASHED}, vector binary"))
+
+    def closest(self, placed: DataFrame) -> DataFrame:
+        """The best pairs of each article, numbered by ``place``."""
+        vectors = placed.select("src_order", "vector")
+        crowds = find_crowds(placed, self.signatures, self.per_tile)
+        if crowds is None:
+            return self._best(self._compare(self._clumps(_in_no_crowd(placed)), vectors))
+
+        centred = self._centred(crowds, vectors)
+        across = self._clumps(placed.join(crowds, "src_order", "left"))
+        within = self._clumps(_in_no_crowd(centred)).withColumn("group", F.xxhash64("group"))
+        found = materialize(self._best(self._compare(across.union(within), vectors)))
+        rest = self._compare(self._unsettled(centred, found), vectors)
+        return self._best(found.drop("place").union(rest))
+
+    def _cells(self, articles: int) -> Cells:
+        recall = self.recall + SIGNATURE_MISSES * (1 - self.recall)
+        return plan_cells(articles, self.per_tile // 2, self.least, recall)
+
+    def _hashed(self, ids: pa.Array, vectors: np.ndarray, cells: Cells, axes: np.ndarray) -> dict:
+        directions = vectors.astype(np.float32)
+        signatures, in_cells = self.signatures.of(directions), list(cells.of(directions, axes))
+        return {"src_order": ids, "signature": signatures, "cells": in_cells}
+
+    def _place(self, cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        axes = cells.axes(self.size)
+        for batch in batches:
+            vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+            hashed = self._hashed(batch["src_order"], unit(vectors), cells, axes)
+            yield pa.record_batch(hashed | {"vector": [vector.tobytes() for vector in vectors]})
+
+    def _place_by_offset(
+        self, cells: Cells, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        axes = cells.axes(self.size)
+        for batch in batches:
+            offsets = unit(unpacked(batch["vector"])) - unpacked(batch["centre"])
+            hashed = self._hashed(batch["src_order"], offsets, cells, axes)
+            distance = np.linalg.norm(offsets, axis=1)
+            yield pa.record_batch(hashed | {"crowd": batch["crowd"], "distance": distance})
+
+    def _centred(self, crowds: DataFrame, vectors: DataFrame) -> DataFrame:
+        """The members in cells of their crowd alone, with their ``distance`` from its centre."""
+        [largest] = crowds.groupBy("crowd").count().agg(F.max("count")).first()
+        place = partial(self._place_by_offset, self._cells(largest))
+        members = with_centres(crowds, vectors, self.per_tile)
+        placed = members.mapInArrow(place, f"{_HASHED}, crowd bigint, distance double")
+        own_cells = F.transform("cells", lambda cell: F.xxhash64("crowd", cell))
+        return materialize(placed.withColumn("cells", own_cells))
+
+    def _unsettled(self, centred: DataFrame, found: DataFrame) -> DataFrame:
+        """Each crowd as one group, in which only the settled articles need not meet again.
+
+        Whatever lies within ``distance * sin(angle)`` of an article is within that angle of it as
+        seen from the centre. Cells cover the angle of ``least``, so an article is settled if only
+        a neighbour that near could still displace one that it has.
+        """
+        last = found.where(F.col("place") == self.count).select("src_order", "similarity")
+        covered = 1 - (1 - self.least**2) * F.col("distance") ** 2 / 2
+        is_settled = F.coalesce("similarity", F.lit(self.least)) >= covered
+        parts = F.when(is_settled, F.col("crowd")).alias("crowd"), F.col("crowd").alias("group")
+        return materialize(centred.join(last, "src_order", "left").select("src_order", *parts))
+
+    def _clumps(self, placed: DataFrame) -> DataFrame:
+        return clump_members(placed, self.signatures, self.per_tile)
+
+    def _compare(self, members: DataFrame, vectors: DataFrame) -> DataFrame:
+        tiles = _tiles(members, self.per_tile).join(vectors, "src_order").groupBy(_TILE)
+        count, least = self.count, self.least
+        return tiles.applyInArrow(lambda tile: _closest_in_tile(tile, count, least), _PAIRS)
+
+    def _best(self, pairs: DataFrame) -> DataFrame:
+        similarity = F.least(F.max("similarity"), F.lit(1.0)).alias("similarity")
+        distinct = pairs.groupBy("src_order", "related_src_order").agg(similarity)
+        order = [F.desc("similarity"), "related_src_order"]
+        return top_places(distinct, ["src_order"], order, self.count)
 
 
 def related_articles(
@@ -135,18 +239,7 @@ def related_articles(
     firsts = leading.where(F.col("place") <= count).withColumnRenamed("src_order", "related")
     surplus = copies.join(leading, "src_order", "left_anti").join(firsts, "digest")
 
-    screened_out = SIGNATURE_MISSES * (1 - recall)
-    signatures = plan_signatures(least, 1 - screened_out)
-    cells = plan_cells(leading.count(), per_tile // 2, least, recall + screened_out)
+    search = _Search(count, least, recall, size, per_tile)
     searched = articles.join(leading, "src_order", "left_semi").drop("digest")
-    placed = materialize(searched.mapInArrow(partial(_place, cells, signatures, size), _PLACED))
-    found = (
-        _tiles(clump_members(placed, signatures, per_tile), per_tile)
-        .join(placed.select("src_order", "vector"), "src_order")
-        .groupBy(_TILE)
-        .applyInArrow(lambda tile: _closest_in_tile(tile, count, least), _PAIRS)
-        .groupBy("src_order", "related_src_order")
-        .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))
-    )
-    closest = top_places(found, ["src_order"], [F.desc("similarity"), "related_src_order"], count)
+    closest = search.closest(search.place(searched, leading.count()))
     return closest.drop("place").union(surplus.select("src_order", "related", F.lit(1.0)))

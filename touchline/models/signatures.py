@@ -27,11 +27,17 @@ class Signatures:
         normals = np.random.default_rng(2).standard_normal((vectors.shape[1], BITS), np.float32)
         return [bits.tobytes() for bits in np.packbits(vectors @ normals > 0, axis=1)]
 
-    def clumps(self, signatures: list[bytes]) -> np.ndarray:
-        """For each signature, the first one that a chain of close ones joins it to; -1 if alone."""
+    def clumps(self, signatures: list[bytes], parties: np.ndarray | None = None) -> np.ndarray:
+        """For each signature, the first one that a chain of close ones joins it to; -1 if alone.
+
+        Two signatures with the same entry in ``parties`` do not count as close.
+        """
         bits = np.unpackbits(np.frombuffer(b"".join(signatures), np.uint8)).reshape(-1, BITS)
         signs = 2 * bits.astype(np.float32) - 1
         close = signs @ signs.T >= BITS - 2 * self.tolerance
+        if parties is not None:
+            close &= parties[:, None] != parties
+            np.fill_diagonal(close, True)
         first = np.full(len(close), -1)
         for start in np.flatnonzero(close.sum(axis=1) > 1):
             reached = [start] if first[start] < 0 else []
