@@ -22,7 +22,7 @@ BASE = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[
 
 def scanned(doc_id, text):
     spans = sorted(
-        (match.start(group), number, kind, match.end())
+        (match.start(), number, kind, match.end())
         for number, (kind, (pattern, group, shortest)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -47,6 +47,12 @@ def test_base_spans_equal_a_plain_scan(spark, tmp_path):
         assert set(dict(expected)[row[:5]].split(",")) <= {"", *row.spans.split(",")}
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    docs = documents(spark, [(1, f'🙂 token = "{HEX}"')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert jobs.secret_findings(spark, str(tmp_path)).first().spans == "assign:2:43,hex:11:43"
+
+
 @pytest.fixture(scope="module")
 def owned(spark):
     rows = [(n, f"{ACCESS} and {COPIED_TOKEN}", f"owner{n % 4}") for n in range(300)]

@@ -95,6 +95,7 @@ def _matches(docs: DataFrame, ownership: Ownership) -> DataFrame:
         F.when(valid, F.unhex(F.sha2(value, 256))).alias("digest"),
         value.rlike(PLACEHOLDER).alias("placeholder"),
         F.length(passed).alias("passed"),
+        F.length(match).alias("match_size"),
         F.length(value).alias("size"),
         F.octet_length(passed).alias("byte_passed"),
         F.octet_length(value).alias("byte_size"),
@@ -117,6 +118,7 @@ def _located(matches: DataFrame) -> DataFrame:
     for unit in ("", "byte_"):
         end = F.sum(f"{unit}passed").over(scan).cast("int")
         rows = rows.withColumns({f"{unit}start": end - F.col(f"{unit}size"), f"{unit}end": end})
+    rows = rows.withColumn("match_start", F.col("end") - F.col("match_size"))
     return rows.where(F.col("digest").isNotNull())
 
 
@@ -146,7 +148,7 @@ def _secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
         rows = rows.withColumns({"verdict": verdict.otherwise("live"), "reach": base_reach})
         added = (F.col("verdict") == "live") & (F.col("end") > F.col("reach"))
         facts = ["end", "verdict", "n_owners", "n_repositories", "byte_start", "byte_end"]
-        listed = F.sort_array(F.collect_list(F.struct("start", "kind", *facts)))
+        listed = F.sort_array(F.collect_list(F.struct("start", "kind", *facts, "match_start")))
         named = F.transform(listed, lambda span: span.withField("kind", _name(span["kind"])))
         return keep(rows.where(is_base | added).groupBy("doc").agg(named.alias("secrets")))
 
@@ -155,7 +157,8 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     """For every row: ``doc_id`` and its ``secrets``, by start and then by the order of ``KINDS``.
 
     A secret has ``start``, ``kind``, ``end`` (code points, end exclusive; of an assignment, the
-    value), ``verdict``, ``n_owners``, ``n_repositories``, ``byte_start`` and ``byte_end``. Each
+    value), ``verdict``, ``n_owners``, ``n_repositories``, ``byte_start``, ``byte_end`` and
+    ``match_start``, where the whole match begins: of an assignment, at the name assigned to. Each
     kind is matched on its own, leftmost and without overlaps. Null is the empty text, and texts of
     any length are scanned whole. Repeated rows get equal results and add no holders. Rows without
     an id are scanned like any other. Other columns are ignored, and no rows give no rows.
