@@ -1,9 +1,11 @@
 """Building small input tables, and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
@@ -14,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.plans import sql
@@ -126,6 +128,31 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert one == other or all(map(_agree, one, other)), f"{one} is not {other}"
 
 
+@contextmanager
+def before_each_write(observe: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show an observer all rows that a job writes, its intermediate steps too."""
+    write = DataFrameWriter.parquet
+
+    def observed(self, *arguments, **options):
+        observe(self._df)
+        write(self, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", observed):
+        yield
+
+
+def shuffles(job: Callable[[], object], *columns: str) -> list[str]:
+    """The partitioning of each shuffle, in a job's writes, that carries all of these columns."""
+    plans = []
+    with before_each_write(plans.append):
+        job()
+    with redirect_stdout(io.StringIO()) as text:
+        for rows in plans:
+            rows.explain("formatted")
+    found = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", text.getvalue())
+    return [by for carried, by in found if {*columns} <= {*re.findall(r"(\w+)#", carried)}]
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

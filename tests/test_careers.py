@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import day, frame, values
+from tests.support import day, frame, shuffles, values
 from touchline.bundles import Tables
 from touchline.operators.careers import resolve_careers
 
@@ -95,3 +95,9 @@ def test_ids_stay_when_an_unrelated_league_with_namesakes_is_loaded(spark, caree
     ]
     larger = world_tables(spark, WORLD + strangers)
     assert set(values(resolve_careers(larger, frame(spark, "team_aliases")))) > set(careers)
+
+
+def test_the_rows_of_single_matches_are_shuffled_by_match_only_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables, aliases = world_tables(spark, WORLD[:2]), frame(spark, "team_aliases")
+    assert len(shuffles(lambda: resolve_careers(tables, aliases), "player_name", "match_id")) == 1

@@ -132,3 +132,13 @@ def test_temporary_steps_remove_their_own_files_and_no_others(spark):
         [passing] = runtime.in_parallel(spark, lambda: files(runtime.materialize(spark.range(3))))
     assert all(path.exists() for path in lasting)
     assert passing and not any(path.exists() for path in passing)
+
+
+def test_shuffle_partitions_grow_with_the_rows_and_chosen_sizes_stay(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 10)
+    session, first = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    for rows, partitions in [(50, None), (500, "50"), (200, "50")]:
+        runtime.size_tasks(session.range(3), session.range(rows))
+        assert session.conf.get(first, None) == partitions
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"

@@ -25,7 +25,7 @@ from touchline.operators.overlap import best_overlap
 from touchline.operators.players import LINEUPS, SQUAD_NAME, STATS, name_links
 from touchline.operators.ranking import keep_first, keep_last
 from touchline.operators.stacking import stack
-from touchline.runtime import materialize, temporary_steps
+from touchline.runtime import materialize, size_tasks, temporary_steps
 from touchline.schemas import SQUAD_KEY
 
 SPELL = [*SQUAD_NAME, "source"]
@@ -52,6 +52,8 @@ def _listings(tables: Tables, aliases: DataFrame) -> DataFrame:
     """One row per spell and match, with how many ``bearers`` of the name the side lists.
 
     A double load repeats every name of a side, so a name's rows count relative to the rarest one.
+    ``listed`` has a bit for each role. The join that dates the rows also gathers them by side, so
+    they are shuffled only once.
     """
     position = F.col("position")
     role = F.coalesce(
@@ -59,75 +61,102 @@ def _listings(tables: Tables, aliases: DataFrame) -> DataFrame:
     )
     stats = tables.player_stats.withColumn("is_starter", F.col("minutes") > HALF_MINUTES)
     lineups = tables.lineups.withColumn("role", role)
-    parts = {STATS: with_canonical(stats, aliases), LINEUPS: lineups}
-    listings = materialize(
-        stack(parts, "source")
-        .groupBy(*SPELL, "match_id")
+    rows = stack({STATS: with_canonical(stats, aliases), LINEUPS: lineups}, "source")
+    side, in_stats = ["match_id", *SQUAD_KEY], F.col("source") == STATS
+    sides = materialize(
+        rows.groupBy(side)
+        .agg((F.bool_or(in_stats) & F.bool_or(~in_stats)).alias("seen_by_both"))
+        .join(tables.matches.select(F.col("id").alias("match_id"), "date"), "match_id")
+    )
+    loads = F.min("rows").over(Window.partitionBy(*side, "source"))
+    return materialize(
+        rows.join(sides.hint("shuffle_hash"), side, "left")
+        .groupBy(*sides.columns, "source", "player_name")
         .agg(
             F.count("*").alias("rows"),
             F.bool_or("is_starter").alias("started"),
-            F.collect_set("role").alias("listed"),
+            F.zeroifnull(F.bit_or(F.expr("shiftleft(1, role)"))).alias("listed"),
+        )
+        .select(
+            *SPELL,
+            "date",
+            "listed",
+            (F.col("started") & F.col("seen_by_both")).alias("started"),
+            F.when(F.isnotnull("seen_by_both"), F.floor(F.col("rows") / loads)).alias("bearers"),
         )
     )
-    side = [*SQUAD_KEY, "match_id"]
-    loads = (
-        listings.groupBy(*side, "source")
-        .agg(F.min("rows").alias("loads"))
-        .join(tables.matches.select(F.col("id").alias("match_id"), "date"), "match_id")
-        .withColumn("seen_by_both", F.count("*").over(Window.partitionBy(side)) == 2)
-    )
-    dated = listings.join(materialize(loads), [*side, "source"], "left")
-    return dated.withColumn("bearers", F.floor(F.col("rows") / F.col("loads")))
+
+
+def _listed_as(role: Column) -> Column:
+    return F.getbit("listed", role) == 1
+
+
+def _period() -> list[Column]:
+    return [
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.count("date").alias("matches"),
+    ]
 
 
 def _names(listings: DataFrame) -> DataFrame:
-    """Each squad name's days of starting, number of ``namesakes``, and ``roles`` by frequency."""
+    """Each squad name's period, days of starting, ``namesakes``, and ``roles`` by frequency."""
     several = F.when(F.col("bearers") > 1, F.col("bearers"))
     needed = F.greatest(F.lit(LEAST_DOUBLE_LISTINGS), LEAST_SHARE_OF_MATCHES * F.count("date"))
     namesakes = F.when(F.count(several) >= needed, F.min(several)).otherwise(1)
-    start = F.when(F.col("started") & F.col("seen_by_both"), F.col("date"))
+    start = F.when(F.col("started"), F.col("date"))
     tallies = (
-        F.struct(F.count_if(F.array_contains("listed", code)).alias("n"), F.lit(code).alias("role"))
-        for code in range(len(ROLES))
+        F.struct(F.count_if(_listed_as(code)).alias("n"), code.alias("role"))
+        for code in map(F.lit, range(len(ROLES)))
     )
     roles = F.filter(F.sort_array(F.array(*tallies), asc=False), lambda tally: tally["n"] > 0)
+    # A name's matches lie in different files, so reducing them before the shuffle would gain
+    # nothing. Collecting sets sorts the rows, which is far cheaper by a number than by text.
     return (
-        listings.groupBy(SPELL)
+        listings.repartition(*SPELL)
+        .groupBy(F.xxhash64(*SPELL).alias("digest"), *SPELL)
         .agg(
             F.sort_array(F.collect_set(start)).alias("members"),
             namesakes.cast("int").alias("namesakes"),
             roles["role"].alias("roles"),
+            *_period(),
         )
+        .drop("digest")
         .withColumn("folded", in_latin(fold(F.col("player_name"))))
     )
 
 
-def _spells(listings: DataFrame, names: DataFrame) -> DataFrame:
-    """Each spell's period, matches and role.
+def _divided(listings: DataFrame, names: DataFrame) -> DataFrame:
+    """The spells of names that several players bear.
 
     The namesakes take a name's roles in order. A listing goes to the one with its role, and failing
     that to the first who is not listed yet, which makes the spell ``ambiguous`` if there is a
     choice.
     """
     everyone = F.sequence(F.lit(1), "namesakes")
-    by_role = F.filter(everyone, lambda no: F.array_contains("listed", F.get("roles", no - 1)))
+    by_role = F.filter(everyone, lambda no: _listed_as(F.get("roles", no - 1)))
     present = F.least(F.coalesce("bearers", F.lit(1)), "namesakes").cast("int")
     bearer = F.explode(F.slice(F.array_union(by_role, everyone), 1, present))
     number = F.col("namesake_no")
     guessed = (present < F.col("namesakes")) & ~F.array_contains(by_role, number)
     return (
-        listings.join(names.drop("members"), SPELL)
+        listings.join(materialize(names.select(*SPELL, "namesakes", "roles", "folded")), SPELL)
         .withColumn("namesake_no", bearer)
         .groupBy(*SPELL, "namesake_no", "folded", F.get("roles", number - 1).alias("role"))
-        .agg(
-            F.min("date").alias("first_day"),
-            F.max("date").alias("last_day"),
-            F.count("date").alias("matches"),
-            F.bool_or(guessed).alias("guessed"),
-        )
+        .agg(*_period(), F.bool_or(guessed).alias("guessed"))
         .withColumn("ambiguous", F.bool_or("guessed").over(Window.partitionBy(SPELL)))
-        .withColumn("node", _spell("player_name", F.col("source")))
+        .drop("guessed")
+    )
+
+
+def _spells(listings: DataFrame, names: DataFrame) -> DataFrame:
+    """Each spell's period, matches and role. A name with one bearer is a spell as it is."""
+    divided = _divided(listings, names.where(F.col("namesakes") > 1))
+    whole = names.where(F.col("namesakes") == 1).withColumns(
+        {"namesake_no": F.lit(1), "role": F.get("roles", 0), "ambiguous": F.lit(False)}
     )
+    spells = divided.union(whole.select(divided.columns))
+    return spells.withColumn("node", _spell("player_name", F.col("source")))
 
 
 def _links_by_starts(spells: DataFrame, by_name: DataFrame) -> DataFrame:
@@ -271,6 +300,7 @@ def resolve_careers(tables: Tables, aliases: DataFrame) -> DataFrame:
     spell, so it stays when later seasons are loaded.
     """
     spark = aliases.sparkSession
+    size_tasks(stack(tables.children(), "source"))
     with temporary_steps(spark):
         listings = _listings(tables, aliases)
         names = materialize(_names(listings))

@@ -24,6 +24,14 @@ SKEW_SETTINGS = {
     # Skew is judged by compressed size, and the copies of a hot game compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+# A player or lineup row takes some 5 bytes in Parquet, 50 in a shuffle and 200 in a sort. At
+# Spark's default sizes a task would get millions of them, and spill them at their full width.
+TASK_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+ROWS_PER_PARTITION = 250_000
 SETTINGS = SKEW_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +43,7 @@ SETTINGS = SKEW_SETTINGS | {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
@@ -52,6 +61,20 @@ def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
         spark.conf.set(key, spark.conf.get(key, value))
 
 
+def size_tasks(*tables: DataFrame) -> None:
+    """Prepare the session to shuffle the largest of these tables in tasks of bounded size.
+
+    Adaptive execution merges small partitions but never adds any, so their first number is raised
+    to suit the rows.
+    """
+    spark = tables[0].sparkSession
+    apply_defaults(spark, SKEW_SETTINGS | TASK_SETTINGS)
+    needed = max(rows.count() for rows in tables) // ROWS_PER_PARTITION
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(spark.conf.get(_FIRST_PARTITIONS, usual)):
+        spark.conf.set(_FIRST_PARTITIONS, needed)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"
