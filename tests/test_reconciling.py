@@ -4,7 +4,7 @@ from datetime import datetime, time
 
 import pytest
 
-from tests.support import day, frame, stopping_before, values, write_tables
+from tests.support import day, frame, shuffles, stopping_before, values, write_tables
 from touchline.bundles import Feeds, Rules
 from touchline.operators.constraints import dangling_children
 from touchline.plans.upkeep import restore_warehouse
@@ -43,6 +43,26 @@ def test_equal_rows_pair_off_one_to_one_and_the_others_are_written(spark, tmp_pa
     assert [values(rows, "copy") for rows in found.without_game] == [["old"], ["old"], ["new"]]
 
 
+def test_child_rows_find_their_games_without_carrying_them_along(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = write_tables(
+        tmp_path / "data",
+        dump_matches=[{"id": 5}, {"id": 1, "away_team": "D"}],
+        dump_lineups=[{"match_id": 5}, {"match_id": 1}],
+        stored_matches=[{"id": 1}, {"id": 2}, {"id": 3}, {"id": 3, "away_team": "C"}],
+        stored_lineups=[{"match_id": match_id} for match_id in (0, 1, 2, 3, 5, None)],
+    )
+    data, found = Dataset(spark, folder), []
+    copies, findings = {"old": data.dump(), "new": data.stored()}, str(tmp_path / "findings")
+    assert not shuffles(lambda: found.append(compare(copies, findings)), "game", "player_name")
+    lineups = found[0].summary.where("table_name = 'lineups'")
+    assert values(lineups, "away_team", "shared", "only_old", "only_new") == [
+        ("B", 1, 0, 2),
+        ("C", 0, 0, 1),
+        ("D", 0, 1, 0),
+    ]
+
+
 def test_a_restore_refuses_an_overlong_season_in_any_table(spark, tmp_path):
     rows = [{"id": 1, "season": "x" * 11}, {"id": 1, "season": "é" * 10}]
     folder = write_tables(tmp_path, dump_matches=rows, dump_player_stats=rows, dump_lineups=rows)

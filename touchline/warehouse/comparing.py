@@ -2,29 +2,25 @@
 
 A *game* is a complete natural key of a match, as spelled. Its rows are the matches with that key
 and the child rows that refer to any of them. Rows are equal if all but their ids agree, null with
-null, and equal rows of the two copies pair off one to one. Pairing is done by counting, so a row
-with a million repeats is a single row long before it reaches one task.
+null, and equal rows of the two copies pair off one to one. Child rows travel under a short key of
+their game, and are paired by counting in the task where they meet it. Adaptive execution splits a
+hot game, so a row with a million repeats is a single row long before it reaches one task.
 """
 
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.bundles import Tables
 from touchline.operators.stacking import stack
-from touchline.runtime import (
-    SKEW_SETTINGS,
-    apply_defaults,
-    in_parallel,
-    materialize,
-    temporary_steps,
-)
+from touchline.runtime import in_parallel, materialize, size_tasks, temporary_steps
 from touchline.schemas import MATCH_KEY
 
 NOT_COMPARED = ("src_order", "id", "match_id")
+PLACE = ["place", "hosted"]
 
 
 class Comparison(NamedTuple):
@@ -41,20 +37,53 @@ class Comparison(NamedTuple):
     without_game: Tables
 
 
+def _with_game(matches: DataFrame) -> DataFrame:
+    return matches.dropna(subset=MATCH_KEY).withColumn("game", F.struct(MATCH_KEY))
+
+
+def _links(matches: DataFrame) -> DataFrame:
+    links = _with_game(matches).select(F.col("id").alias("match_id"), "game")
+    return materialize(links.dropna().distinct())
+
+
+def _places(guest: DataFrame, host: DataFrame) -> DataFrame:
+    """A short, unique ``PLACE`` for every ``game`` in the links of two copies.
+
+    A game is ``hosted`` at an id that the host uses for it alone. Any other gets a new number.
+    """
+    alone = F.count("*").over(Window.partitionBy("match_id")) == 1
+    own = host.select("game", F.when(alone, F.col("match_id")).alias("id"))
+    games = own.unionByName(guest.select("game"), allowMissingColumns=True)
+    games = games.groupBy("game").agg(F.min("id").alias("id"))
+    place = F.coalesce("id", F.monotonically_increasing_id()).alias("place")
+    return materialize(games.select("game", place, F.isnotnull("id").alias("hosted")))
+
+
 class _Copy:
     """One copy's rows, with and without a game."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, links: DataFrame, places: DataFrame, is_host: bool):
         self._tables = tables._asdict()
-        complete = tables.matches.dropna(subset=MATCH_KEY)
-        self._games = complete.withColumn("game", F.struct(MATCH_KEY))
-        links = self._games.select(F.col("id").alias("match_id"), "game")
-        self._links = materialize(links.dropna().distinct())
-
-    def with_game(self, name: str) -> DataFrame:
-        """Each row once for every game that it belongs to."""
+        self._links = links
+        self._is_host = is_host
+        moves = links.join(places, "game").drop("game")
+        stays = F.lit(is_host) & F.col("hosted") & (F.col("place") == F.col("match_id"))
+        self._moves = materialize(moves.where(~stays))
+
+    def placed(self, name: str) -> DataFrame:
+        """Each match with its ``game``, or each child row at the ``PLACE`` of each of its games.
+
+        Nearly all of the host's rows have their place as ``match_id``, so its join is a small one.
+        Its rows without a game get a place that no game has.
+        """
         rows = self._tables[name]
-        return self._games if name == "matches" else rows.join(self._links, "match_id")
+        if name == "matches":
+            return _with_game(rows)
+        if not self._is_host:
+            return rows.join(self._moves, "match_id")
+        return rows.join(self._moves, "match_id", "left").withColumns(
+            {"place": F.coalesce("place", "match_id"), "hosted": F.coalesce("hosted", F.lit(True))}
+        )
 
     def without_game(self, name: str) -> DataFrame:
         """Unknown ids are few, so finding them first spares the rows a second shuffle."""
@@ -66,10 +95,12 @@ class _Copy:
         return rows.join(unknown, F.equal_null("match_id", "unknown_id"), "left_semi")
 
 
-def _pair_off(rows: Mapping[str, DataFrame]) -> DataFrame:
+def _pair_off(rows: Mapping[str, DataFrame], places: DataFrame) -> DataFrame:
     """One row per game and distinct content. The content is kept only where rows are left over."""
-    both = stack(rows, "copy")
-    content = both.drop("copy", "game", *NOT_COMPARED).columns
+    both, key = stack(rows, "copy"), ["game"]
+    if "game" not in both.columns:
+        both, key = both.join(places.hint("shuffle_hash"), PLACE), [*PLACE, "game"]
+    content = both.drop("copy", *key, *NOT_COMPARED).columns
 
     def tally(copy: str) -> tuple[Column, Column]:
         own = F.col("copy") == copy
@@ -78,13 +109,13 @@ def _pair_off(rows: Mapping[str, DataFrame]) -> DataFrame:
 
     (first, first_row), (second, second_row) = map(tally, rows)
     return (
-        both.groupBy("game", *content)
+        both.groupBy(*key, *content)
         .agg(
             F.least(first, second).alias("shared"),
             F.abs(first - second).alias("times"),
             F.when(first > second, first_row).when(first < second, second_row).alias("leftover"),
         )
-        .drop(*content)
+        .drop(*PLACE, *content)
     )
 
 
@@ -93,15 +124,16 @@ def compare(copies: Mapping[str, Tables], folder: str) -> Comparison:
     if len(copies) != 2:
         raise ValueError(f"a comparison takes two copies, not {len(copies)}")
     spark = next(iter(copies.values())).matches.sparkSession
-    apply_defaults(spark, SKEW_SETTINGS)
+    both = (dict(zip(copies, rows)) for rows in zip(*copies.values()))
+    size_tasks(*(stack(rows, "copy") for rows in both))
 
     def written(rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{path}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{path}")
 
     def pair(name: str) -> tuple[DataFrame, DataFrame]:
-        rows = {copy: side.with_game(name) for copy, side in sides.items()}
-        paired = materialize(_pair_off(rows))
+        rows = {copy: side.placed(name) for copy, side in sides.items()}
+        paired = materialize(_pair_off(rows, places))
         leftovers = paired.where("times > 0").select("game", "times", "leftover.*")
         counts = paired.select("game.*", "shared", "times", "leftover.copy")
         return counts.withColumn("table_name", F.lit(name)), written(leftovers, f"leftovers/{name}")
@@ -114,8 +146,13 @@ def compare(copies: Mapping[str, Tables], folder: str) -> Comparison:
         return in_parallel(spark, *(partial(step, name) for name in Tables._fields))
 
     with temporary_steps(spark):
-        linked = in_parallel(spark, *(partial(_Copy, tables) for tables in copies.values()))
-        sides = dict(zip(copies, linked, strict=True))
+        links = in_parallel(spark, *(partial(_links, tables.matches) for tables in copies.values()))
+        places = _places(*links)
+        steps = (
+            partial(_Copy, tables, own, places, is_host)
+            for tables, own, is_host in zip(copies.values(), links, (False, True))
+        )
+        sides = dict(zip(copies, in_parallel(spark, *steps), strict=True))
         pairs, strays = in_parallel(spark, *(partial(for_all_tables, s) for s in (pair, set_aside)))
         counts, leftovers = zip(*pairs)
         only = (
