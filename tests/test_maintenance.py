@@ -9,7 +9,7 @@ from touchline.schemas import INPUT_TABLES
 from touchline.sources.dataset import Dataset
 from touchline.sources.table import files_of
 from touchline.warehouse.loading import load_seasons
-from touchline.warehouse.maintenance import delete_matches, remove_double_loads
+from touchline.warehouse.maintenance import delete_matches, later_copies, remove_double_loads
 
 CHILDREN = [{}, {}, {"match_id": 2}, {"match_id": None}, {"match_id": None}, {"match_id": 9}]
 
@@ -77,3 +77,10 @@ def test_copies_are_set_aside_once_even_if_the_repair_is_stopped(filled):
         assert values(table.read(), "id") == [1, 3, 4, 5, 6]
         assert values(filled.side_output(f"removed_{name}").read(), "id") == [2]
     assert all(rows.isEmpty() for rows in remove_double_loads(filled).values())
+
+
+def test_rows_that_only_share_a_hash_are_no_copies(spark, tmp_path):
+    # Spark's hash skips nulls, so these three rows have the same one.
+    rows = [{"saves": 1}, {"offsides": 1}, {"offsides": 1}]
+    lineups = Dataset(spark, write_tables(tmp_path, stored_lineups=rows)).stored().lineups
+    assert values(later_copies(lineups), "id") == [3]

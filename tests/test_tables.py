@@ -8,7 +8,7 @@ import pytest
 from tests.support import values
 from touchline import schemas
 from touchline.sources.filesystem import Directory
-from touchline.sources.table import KeyedTable, Table
+from touchline.sources.table import KeyedTable, Table, files_of
 
 SCHEMA = schemas.columns(id=schemas.LONG, season=schemas.TEXT)
 ODD_SEASONS = ["007", "", "23/24 é", "_leftover", "x" * 300]
@@ -145,3 +145,13 @@ def test_a_keyed_table_shows_the_newest_rows_before_and_after_folding(spark, row
         table.upsert(rows((number, "2023")))
         assert values(table.read()) == [(1, "2022"), (number, "2023")]
     assert len(table.read().inputFiles()) == 2
+
+
+def test_a_delete_by_id_is_exact_and_keeps_neighbouring_rows_together(table, rows, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids, doomed = [-(2**63), *range(-70, 130), 2**63 - 1], [-(2**63), -64, -1, 0, 63, 64, 64]
+    table.append(rows(*((number, "2023") for number in [None, *ids])))
+    table.delete(rows(*((number, "2023") for number in [None, *doomed])).select("id"))
+    assert values(table.read(), "id") == [None, *(n for n in ids if n not in doomed)]
+    assert len(files_of(table.located().where("id BETWEEN 0 AND 63"))) == 1

@@ -23,6 +23,7 @@ from touchline import schemas
 from touchline.bundles import Seasons, of_seasons
 from touchline.operators.ids import block_of, highest_in_blocks
 from touchline.operators.ranking import keep_last
+from touchline.runtime import materialize, temporary_steps
 from touchline.sources.filesystem import Directory, exact_path, locate
 
 VERSION = "table_version"
@@ -60,6 +61,21 @@ def files_of(located: DataFrame) -> set[str]:
     return {_file_key(address) for (address,) in located.select(FILE).distinct().collect()}
 
 
+def _doomed(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A table that stands for the keys, and the condition on which a row with a key joins it.
+
+    Row ids are packed as a bit each. That makes the table up to 64 times shorter, and if the rows
+    must be shuffled all the same, neighbours stay together and still compress.
+    """
+    if keys.dtypes != [("id", "bigint")]:
+        same = (F.col(name) == F.col(f"doomed_{name}") for name in keys.columns)
+        return keys.toDF(*(f"doomed_{name}" for name in keys.columns)), reduce(and_, same)
+    word, bit = F.shiftright("id", 6), F.expr("shiftleft(1L, int(id & 63))")
+    words = keys.groupBy(word.alias("doomed_word")).agg(F.bit_or(bit).alias("doomed_bits"))
+    is_set = F.col("doomed_bits").bitwiseAND(bit) != 0
+    return materialize(words), (word == F.col("doomed_word")) & is_set
+
+
 @dataclasses.dataclass(frozen=True)
 class Folder:
     """Files of one write. They hold one ``season``, or else any season but the ``retired`` ones.
@@ -227,7 +243,6 @@ class Table:
         Only the files that hold such a row are written anew. To find them the key columns are
         read, and only where Parquet's statistics allow for a key.
         """
-        names = keys.columns
         ordered = [name for name, kind in keys.dtypes if kind in ("int", "bigint", "string")]
         ends = (F.array(F.min(name), F.max(name)) for name in ordered)
         count, *bounds = keys.dropna().agg(F.count("*"), *ends).first()
@@ -235,11 +250,12 @@ class Table:
             return
         ranges = [F.col(name).between(*bound) for name, bound in zip(ordered, bounds)]
         in_seasons = F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
-        doomed = keys.toDF(*(f"doomed_{name}" for name in names))
-        same = reduce(and_, (F.col(n) == F.col(f"doomed_{n}") for n in names), in_seasons)
         possible = self.located(seasons).where(reduce(and_, ranges, in_seasons))
-        hits = possible.join(doomed, same, "left_semi")
-        self.rewrite(files_of(hits), lambda rows: rows.join(doomed, same, "left_anti"))
+        with temporary_steps(self.spark):
+            doomed, agrees = _doomed(keys)
+            same = agrees & in_seasons
+            hits = possible.join(doomed, same, "left_semi")
+            self.rewrite(files_of(hits), lambda rows: rows.join(doomed, same, "left_anti"))
 
     def located(self, seasons: Seasons = None) -> DataFrame:
         """All stored columns, and the address of each row's ``FILE``."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.bundles import Seasons, Tables
 from touchline.operators.totals import season_extract
-from touchline.runtime import in_parallel, materialize
+from touchline.runtime import in_parallel, materialize, size_tasks
 from touchline.warehouse.store import Warehouse
 
 
@@ -26,13 +26,18 @@ def delete_matches(warehouse: Warehouse, doomed: DataFrame) -> None:
 def later_copies(child: DataFrame) -> DataFrame:
     """The rows of a match that equal a row with a lower id in every other column.
 
+    Equal rows have equal hashes, so whole rows are compared only in the matches that repeat a hash.
     The lowest ids come from an aggregate and are joined back by id, so even a row with millions
     of copies never gathers them in one task.
     """
+    size_tasks(child)
     linked = child.where(F.isnotnull("match_id"))
     content = [name for name in child.columns if name != "id"]
-    originals = linked.groupBy(content).agg(F.min("id").alias("id")).select("id")
-    return linked.join(originals, "id", "left_anti")
+    hashes = linked.groupBy("match_id", F.hash(*content)).count()
+    repeating = materialize(hashes.where(F.col("count") > 1).select("match_id").distinct())
+    suspects = linked.join(repeating, "match_id", "left_semi").select(child.columns)
+    originals = suspects.groupBy(content).agg(F.min("id").alias("id")).select("id")
+    return suspects.join(originals, "id", "left_anti")
 
 
 def remove_double_loads(warehouse: Warehouse) -> dict[str, DataFrame]:
