@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +184,12 @@ def test_a_vector_travels_once_to_its_partner_and_not_at_all_without_one(spark,
 
 def test_no_articles_have_no_related_ones(spark):
     assert related_articles(frame(spark, "news_feed")).count() == 0
+
+
+def test_a_large_batch_is_hashed_in_short_slices_and_loses_no_article():
+    vectors = np.random.default_rng(6).standard_normal((1500, 16), np.float32)
+    batch = pa.record_batch({"src_order": range(1500), "embedding": list(vectors)})
+    search = neighbours._Search(5, 0.6, 0.95, 16, 2048)
+    placed = list(search._place(search._cells(1500), iter([batch])))
+    assert max(map(len, placed)) <= 512
+    assert b"".join(pa.Table.from_batches(placed)["vector"].to_pylist()) == vectors.tobytes()

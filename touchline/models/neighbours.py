@@ -30,10 +30,13 @@ from touchline.models.crowds import find_crowds, with_centres
 from touchline.models.signatures import Signatures, plan_signatures
 from touchline.models.vectors import unit, unpacked
 from touchline.operators.ranking import top_places
-from touchline.runtime import materialize, runs_in_tasks
+from touchline.runtime import apply_defaults, materialize, runs_in_tasks
 
 # The share of the allowed misses that signatures may cause. The rest is left to the cells.
 SIGNATURE_MISSES = 0.02
+# Hashing holds a vector some ten times over, so a worker gets few at once and hashes fewer still.
+VECTOR_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+VECTORS_AT_ONCE = 512
 
 _HASHED = "src_order bigint, signature binary, cells array<bigint>"
 _CLUMPS = (
@@ -44,6 +47,12 @@ _TILE = ["group", "strips", "low", "high"]
 _PAIRS = "src_order bigint, related_src_order bigint, similarity double"
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), VECTORS_AT_ONCE):
+            yield batch.slice(start, VECTORS_AT_ONCE)
+
+
 def _clumps_in_tile(tile: pa.Table, signatures: Signatures) -> pa.Table:
     tile = tile.sort_by("src_order")
     parties = pc.coalesce(tile["crowd"], tile["src_order"]).to_numpy()
@@ -160,7 +169,7 @@ class _Search:
 
     def _place(self, cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         axes = cells.axes(self.size)
-        for batch in batches:
+        for batch in _slices(batches):
             vectors = batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
             hashed = self._hashed(batch["src_order"], unit(vectors), cells, axes)
             yield pa.record_batch(hashed | {"vector": [vector.tobytes() for vector in vectors]})
@@ -169,7 +178,7 @@ class _Search:
         self, cells: Cells, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         axes = cells.axes(self.size)
-        for batch in batches:
+        for batch in _slices(batches):
             offsets = unit(unpacked(batch["vector"])) - unpacked(batch["centre"])
             hashed = self._hashed(batch["src_order"], offsets, cells, axes)
             distance = np.linalg.norm(offsets, axis=1)
@@ -225,6 +234,7 @@ def related_articles(
     A pair right at that bound is found with probability ``recall``, a closer one more surely.
     Of many equal embeddings only the first few are searched: they are the answer for the rest.
     """
+    apply_defaults(news.sparkSession, VECTOR_SETTINGS)
     embedding = F.col("embedding")
     has_direction = (F.array_max(embedding) != 0) | (F.array_min(embedding) != 0)
     digest = F.struct(F.xxhash64(embedding).alias("high"), F.hash(embedding).alias("low"))
