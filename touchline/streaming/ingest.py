@@ -19,7 +19,7 @@ from touchline.operators.games import (
 )
 from touchline.operators.ids import IdBlocks
 from touchline.operators.stacking import stack
-from touchline.operators.validation import rejected_rows
+from touchline.operators.validation import doubtful_player_rows, rejected_rows
 from touchline.runtime import in_parallel, materialize, temporary_steps
 from touchline.schemas import DAY, GAME_KEY, LONG, TEXT
 from touchline.sources.table import Table, files_of
@@ -149,7 +149,9 @@ class FeedIngest(StreamJob):
                 outputs[feed].append(rows, unjudged[-1].version)
 
         with temporary_steps(self.spark):
-            rejects = rejected_rows(feeds, materialize(collapse_games(feeds.match_feed)))
+            games = materialize(collapse_games(feeds.match_feed))
+            doubtful = doubtful_player_rows(feeds.player_feed, games)
+            rejects = rejected_rows(feeds._replace(player_feed=doubtful), games)
             in_parallel(self.spark, *(partial(renew, *feed) for feed in rejects.items()))
 
     def _with_ids(self, matches: DataFrame, scope: _Scope) -> DataFrame:
