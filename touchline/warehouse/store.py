@@ -8,7 +8,7 @@ from touchline import schemas
 from touchline.bundles import Seasons, Tables
 from touchline.operators.ids import highest_in_blocks
 from touchline.operators.totals import season_totals
-from touchline.runtime import in_parallel
+from touchline.runtime import TASK_SETTINGS, apply_defaults, in_parallel
 from touchline.schemas import DAY, INT, LONG, TEXT
 from touchline.sources.dataset import Dataset
 from touchline.sources.table import Table
@@ -59,6 +59,7 @@ class Warehouse:
     """Matches, player rows and lineup rows, each partitioned by season, and the side outputs."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_defaults(spark, TASK_SETTINGS)
         self.spark = spark
         self.root = root
         by_day, by_match = ["league", "date"], ["league", "match_id"]
