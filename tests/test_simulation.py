@@ -5,8 +5,8 @@ from itertools import product
 
 import pytest
 
-from tests.support import data_folder, values, write_tables
-from touchline.models.simulation import expected_points
+from tests.support import before_each_write, data_folder, values, write_tables
+from touchline.models.simulation import RUNS, expected_points
 from touchline.plans.modelling import simulate_season
 
 
@@ -49,3 +49,17 @@ def test_the_size_of_the_blocks_changes_no_chance(spark, monkeypatch):
     monkeypatch.setattr("touchline.models.simulation.BLOCK_SIZE", 2)
     assert values(simulate_season(spark, data_folder("sf0.001"))) == whole
     assert sum(club[6] for club in whole) == pytest.approx(len({club[0] for club in whole}))
+
+
+@pytest.mark.parametrize("goals, width", [(2, 1), (900, 2)])
+def test_a_run_is_stored_in_as_few_bytes_as_its_scores_need(spark, tmp_path, goals, width):
+    def weigh(rows):
+        sizes.extend(len(v) for row in rows.collect() for v in row if isinstance(v, bytes))
+
+    game = {"home_team": "A", "away_team": "B", "raw_json": '{"league": "L"}'}
+    played = game | {"fixture_id": 2, "status": "Finished", "home_score": goals, "away_score": 0}
+    folder, sizes = write_tables(tmp_path, fixture_feed=[game, played]), []
+    with before_each_write(weigh):
+        title = values(simulate_season(spark, folder), "p_title")
+    assert sizes == [2 * RUNS * width] * 2
+    assert sum(title) == pytest.approx(1)

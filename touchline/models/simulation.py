@@ -2,7 +2,7 @@
 
 A fixture's goals are drawn from a generator seeded by its id, so both clubs see the same results
 although each plays its seasons in a task of its own. A league's places then need only the five best
-finishes of every run, which are merged block by block. No task ever holds a whole league.
+finishes of every run, which are merged block by block. No task holds more than a block.
 """
 
 import math
@@ -45,49 +45,72 @@ def expected_points(scoring: float, conceding: float) -> float:
 
 @runs_in_tasks
 def _play(games: pd.DataFrame) -> pd.DataFrame:
-    """One club's expected points, and its finish in every run.
+    """One club's expected points, and the points and goal difference that it gains in every run.
 
-    A finish is a complex number, as NumPy orders those by their real part, here the points, and
-    then by their imaginary part, here the goal difference plus a lot.
+    The ``gains`` are packed in the narrowest integers that hold them, usually a byte each.
     """
-    club = games.iloc[0]
-    lots = np.random.default_rng([int(club.lot) % 2**64, 1]).random(RUNS)
-    finishes, expected = club.points + 1j * (club.gd + lots), float(club.points)
+    gains, expected = np.zeros((2, RUNS), np.int64), float(games["points"].iloc[0])
     for game in games.dropna().sort_values("seed").itertuples():
         sides = slice(None, None, 1 if game.at_home else -1)
         means = np.array([[game.scoring], [game.conceding]])[sides]
         own, other = np.random.default_rng(int(game.seed, 16)).poisson(means, (2, RUNS))[sides]
-        finishes += 3 * (own > other) + (own == other) + 1j * (own - other)
+        gains[0] += 3 * (own > other) + (own == other)
+        gains[1] += own - other
         expected += expected_points(game.scoring, game.conceding)
-    names = games[[*CLUB, "block"]].head(1)
-    return names.assign(expected_points=expected, finishes=[finishes.tobytes()])
+    packed = gains.astype(np.min_scalar_type(-np.abs(gains).max() - 1)).tobytes()
+    club = games[[*CLUB, "block", "blocks", "points", "gd", "lot"]].head(1)
+    return club.assign(expected_points=expected, gains=[packed])
+
+
+def _finishes(clubs: pd.DataFrame) -> np.ndarray:
+    """Each club's finish in every run. The lots are seeded, so they are drawn and never stored.
+
+    A finish is a complex number, as NumPy orders those by their real part, here the points, and
+    then by their imaginary part, here the goal difference plus a lot.
+    """
+    finishes = []
+    for club in clubs.itertuples():
+        points, gd = np.frombuffer(club.gains, f"i{len(club.gains) // (2 * RUNS)}").reshape(2, RUNS)
+        lots = np.random.default_rng([int(club.lot) % 2**64, 1]).random(RUNS)
+        finishes.append(club.points + 1j * (club.gd + lots + gd) + points)
+    return np.array(finishes)
+
+
+def _top(finishes: np.ndarray) -> np.ndarray:
+    """The best finishes of every run, the first place last."""
+    return np.sort(finishes, axis=0)[-TOP_PLACES:]
+
+
+def _best_of_clubs(clubs: pd.DataFrame) -> pd.DataFrame:
+    return clubs[BLOCK].head(1).assign(finishes=[_top(_finishes(clubs)).tobytes()])
 
 
-def _best(rows: pd.DataFrame) -> pd.DataFrame:
-    """The best finishes of every run among some clubs or blocks of clubs, the first place last."""
+def _best_of_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
     best = np.empty((0, RUNS), complex)
-    for finishes in rows["finishes"]:
-        more = np.frombuffer(finishes, complex).reshape(-1, RUNS)
-        best = np.sort(np.concatenate([best, more]), axis=0)[-TOP_PLACES:]
-    return rows[BLOCK].head(1).assign(finishes=[best.tobytes()])
+    for finishes in blocks["finishes"]:
+        best = _top(np.concatenate([best, np.frombuffer(finishes, complex).reshape(-1, RUNS)]))
+    return blocks[BLOCK].head(1).assign(finishes=[best.tobytes()])
 
 
 def _chances(clubs: pd.DataFrame, league: pd.DataFrame) -> pd.DataFrame:
-    """How often each club of a block reaches its league's two marks."""
-    marks = np.frombuffer(league["marks"].iloc[0], complex).reshape(2, RUNS)
-    finishes = np.frombuffer(b"".join(clubs["finishes"]), complex).reshape(-1, 1, RUNS)
-    title, top_five = (finishes >= marks).mean(axis=2).T
+    """How often each club of a block reaches its league's two marks. A lone block sets its own."""
+    finishes = _finishes(clubs)
+    if league.empty:
+        marks = _top(finishes)[[-1, 0]]
+    else:
+        marks = np.frombuffer(league["marks"].iloc[0], complex).reshape(2, RUNS)
+    title, top_five = (finishes[:, None] >= marks).mean(axis=2).T
     return clubs[[*CLUB, "expected_points"]].assign(p_title=title, p_top_five=top_five)
 
 
 def _marks(played: DataFrame, leagues: DataFrame) -> DataFrame:
-    """For every block, the finishes of its league's first and last top place in each run."""
+    """For each of a league's several blocks, its first and last top place's finish in each run."""
     schema = "league string, block long, finishes binary"
-    best = played.groupBy(BLOCK).applyInPandas(_best, schema)
+    best = played.where(F.col("blocks") > 1).groupBy(BLOCK).applyInPandas(_best_of_clubs, schema)
     blocks = leagues.agg(F.max("blocks")).first()[0] or 1
     while blocks > 1:
         merged = best.withColumn("block", F.expr(f"block div {BLOCK_SIZE}"))
-        best = merged.groupBy(BLOCK).applyInPandas(_best, schema)
+        best = merged.groupBy(BLOCK).applyInPandas(_best_of_blocks, schema)
         blocks = math.ceil(blocks / BLOCK_SIZE)
     width = RUNS * np.dtype(complex).itemsize
     marks = F.concat(F.substring("finishes", -width, width), F.substring("finishes", 1, width))
@@ -151,7 +174,7 @@ def season_outlook(fixtures: DataFrame) -> DataFrame:
         dealt = clubs.join(leagues, "league").withColumn("block", F.pmod(F.hash("team"), "blocks"))
         games = dealt.join(to_play, CLUB, "left").select(
             *CLUB,
-            *("block", "points", "gd", "seed", "at_home"),
+            *("block", "blocks", "points", "gd", "seed", "at_home"),
             F.hash(*CLUB).alias("lot"),
             (F.col("attack") * F.col("other.defence") / F.col("mean")).alias("scoring"),
             (F.col("other.attack") * F.col("defence") / F.col("mean")).alias("conceding"),
@@ -159,7 +182,7 @@ def season_outlook(fixtures: DataFrame) -> DataFrame:
         # The games are few bytes but much work, so their size must not decide the number of tasks.
         games = games.repartition(fixtures.sparkSession.sparkContext.defaultParallelism, *CLUB)
         outlook = "league string, team string, expected_points double"
-        schema = f"{outlook}, block long, finishes binary"
+        schema = f"{outlook}, block long, blocks long, points long, gd long, lot int, gains binary"
         played = materialize(games.groupBy(CLUB).applyInPandas(_play, schema))
 
         with_marks = played.groupBy(BLOCK).cogroup(_marks(played, leagues).groupBy(BLOCK))
