@@ -66,7 +66,8 @@ def lots_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def id_in_lot(key: Sequence[str], counted: Column) -> Column:
     """The id of each row that was ``counted`` in a lot, given the ``id`` of the lot's first row."""
-    lot = Window.partitionBy(*key, PAGE).orderBy(~counted, "src_order")
+    # A number sorts far faster than the key's text, and leaves the rows in their order of storage.
+    lot = Window.partitionBy("id", *key, PAGE).orderBy(~counted, "src_order")
     return F.when(counted, F.col("id") + (F.rank().over(lot) - 1))
 
 

@@ -14,7 +14,7 @@ from touchline.operators.clubs import with_canonical
 from touchline.operators.games import key_map
 from touchline.operators.headers import source_headers, with_standard_headers
 from touchline.operators.ids import PAGE, IdBlocks, id_in_lot, lots_of, with_page
-from touchline.runtime import SKEW_SETTINGS, apply_defaults, materialize
+from touchline.runtime import SKEW_SETTINGS, apply_defaults, materialize, size_tasks
 from touchline.schemas import (
     CANONICAL_KEY,
     GAME_KEY,
@@ -76,15 +76,18 @@ def _follow(feed: DataFrame, routes: DataFrame, key: list[str], how: str = "left
 def _route(rows: DataFrame, routes: DataFrame, key: list[str], ids: IdBlocks) -> DataFrame:
     """Join rows to their routes, and give the ``named`` ones an ``id``, in a single shuffle.
 
-    The named rows of a route that is ``covered`` are left out.
+    The named rows of a route that is ``covered`` are left out. A partition has far fewer lots than
+    rows, so the lots are hashed and the rows are not sorted for the join.
     """
+    size_tasks(rows)
     covered = F.isnotnull("covered") if "covered" in routes.columns else F.lit(False)
     lots = lots_of(rows.where("named"), key).join(routes, key)
     taken = F.when(covered, 0).otherwise(F.col("size"))
     order = ["match_id", *(name for name in key if name not in LEAGUE_SEASON), PAGE]
     numbered = ids.number(lots.withColumn("size", taken), order, "size").drop("size")
     linked = F.col("named") & F.isnotnull("match_id")
-    routed = with_page(rows).join(numbered, [*key, PAGE], "left").where(~(linked & covered))
+    routed = with_page(rows).join(numbered.hint("shuffle_hash"), [*key, PAGE], "left")
+    routed = routed.where(~(linked & covered))
     return routed.withColumn("id", id_in_lot([*key, "match_id"], linked)).drop("named", "covered")
 
 
