@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, frame, values
+from tests.support import data_folder, frame, shuffles, values
 from touchline.bundles import Tables
 from touchline.models import forecasts
+from touchline.models.features import with_starter_features
 from touchline.models.forecasts import CHANCES
 from touchline.plans.modelling import CUTOFF
 from touchline.sources.dataset import Dataset
@@ -119,3 +120,12 @@ def test_clubs_without_any_history_get_proper_forecasts(spark, tmp_path):
     assert values(outcomes.predictions, *CHANCES) == [pytest.approx([1 / 3] * 3)]
     goals = forecasts.goals(matches, CUTOFF, str(tmp_path / "goals"))
     assert values(goals.predictions, "predicted_goals") == pytest.approx([1, 1])
+
+
+def test_the_starters_histories_take_one_shuffle_by_player(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = Tables(*(frame(spark, f"stored_{name}", {}) for name in Tables._fields))
+    tables = tables._replace(lineups=frame(spark, "stored_lineups", {"is_starter": True}))
+    aliases = frame(spark, "team_aliases")
+    by_player = shuffles(lambda: with_starter_features(tables.matches, tables, aliases), "player")
+    assert len(by_player) == 1

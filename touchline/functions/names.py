@@ -1,6 +1,7 @@
 """Making the spellings of a person's name comparable."""
 
 import unicodedata
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,13 +23,13 @@ def _fold_one(name: str) -> str:
 
 @runs_in_tasks
 def _fold_batch(names: pd.Series) -> pd.Series:
-    return names.map(_fold_one, na_action="ignore")
+    return names.map(cache(_fold_one), na_action="ignore")
 
 
 def fold(name: Column) -> Column:
     """The name in lower case, without combining marks and with single spaces between its words.
 
-    Spark has no Unicode decomposition, so this runs in Python. Apply it to distinct names only.
+    Spark has no Unicode decomposition, so this runs in Python, once per distinct name of a batch.
     """
     return F.pandas_udf(_fold_batch, "string")(name)
 

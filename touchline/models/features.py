@@ -1,10 +1,10 @@
 """What is known about both sides of a match before it starts.
 
-Every feature looks at strictly earlier days only. Histories are summed per day before a window
-runs over them, so a window holds at most one row per calendar day.
+Every feature looks at strictly earlier days only. A club's history is summed per day before a
+window runs over it, and a player's has one row per match and spelling, however often it was loaded.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.bundles import Tables
@@ -12,8 +12,9 @@ from touchline.functions.names import fold, short_form
 from touchline.operators.clubs import with_canonical
 from touchline.operators.form import CLUB, CLUB_DAY
 from touchline.operators.match_detail import LINES, SIDE_KEY, line_counts
+from touchline.operators.stacking import stack
 from touchline.operators.standings import sides
-from touchline.runtime import materialize
+from touchline.runtime import materialize, size_tasks
 
 # A short history is padded with this many matches at the usual rate, so a newcomer is average.
 PRIOR_MATCHES = 5
@@ -46,14 +47,19 @@ def _per_day(rows: DataFrame, key: list[str], figures: list[str]) -> DataFrame:
     )
 
 
+def _earlier(key: list[str], days: int | None = None) -> WindowSpec:
+    start = Window.unboundedPreceding if days is None else -days
+    return Window.partitionBy(*key).orderBy(F.unix_date("date")).rangeBetween(start, -1)
+
+
+def _padded(amount: Column, matches: Column, usual: float) -> Column:
+    return (F.zeroifnull(amount) / usual + PRIOR_MATCHES) / (F.zeroifnull(matches) + PRIOR_MATCHES)
+
+
 def _earlier_rate(key: list[str], figure: str, usual: float, days: int | None = None) -> Column:
     """The padded mean of a figure over the last days, or all earlier ones, relative to usual."""
-    start = Window.unboundedPreceding if days is None else -days
-    earlier = Window.partitionBy(*key).orderBy(F.unix_date("date")).rangeBetween(start, -1)
-    amount, matches = (
-        F.coalesce(F.sum(f"{figure}_{part}").over(earlier), F.lit(0)) for part in ("sum", "count")
-    )
-    return (amount / usual + PRIOR_MATCHES) / (matches + PRIOR_MATCHES)
+    sums = (F.sum(f"{figure}_{part}").over(_earlier(key, days)) for part in ("sum", "count"))
+    return _padded(*sums, usual)
 
 
 def _for_both_sides(
@@ -79,19 +85,25 @@ def with_club_features(matches: DataFrame) -> DataFrame:
 
 
 def _appearances(tables: Tables, aliases: DataFrame) -> DataFrame:
-    """Both providers' figures of each player in each match, counting double loads once.
+    """Both providers' tamed figures of each player in each match, counting double loads once.
 
     The providers meet through the ``short_form`` of a name. Unlike a link found by comparing whole
-    squads, it depends on that name alone, so later rows cannot change it.
+    squads, it depends on that name alone, so later rows cannot change it. The join that dates the
+    rows also gathers their copies, so they are shuffled only once.
     """
-    key, figures = [*SIDE_KEY, "player_name"], [*USUAL_METRICS, *USUAL_ACTIONS, "is_starter"]
+    key, figures = [*SIDE_KEY, "player_name"], [*USUAL_METRICS, *USUAL_ACTIONS]
     stats = with_canonical(tables.player_stats, aliases)
     rows = stats.unionByName(tables.lineups.where("is_starter"), allowMissingColumns=True)
-    names = rows.select("player_name").distinct()
-    players = materialize(names.withColumn("player", short_form(fold(F.col("player_name")))))
     days = tables.matches.select(F.col("id").alias("match_id"), "league", "date")
-    once = rows.groupBy(key).agg(*(F.max(name).alias(name) for name in figures))
-    return once.join(players, "player_name").join(days, "match_id").drop("player_name")
+    return (
+        rows.select(*key, "is_starter", *(_tamed(name).alias(name) for name in figures))
+        .join(days.hint("shuffle_hash"), "match_id")
+        .dropna(subset=[*key, "league", "date"])
+        .groupBy(*key, "league", "date")
+        .agg(*(F.max(name).alias(name) for name in (*figures, "is_starter")))
+        .withColumn("player", short_form(fold(F.col("player_name"))))
+        .drop("player_name")
+    )
 
 
 def with_starter_features(matches: DataFrame, tables: Tables, aliases: DataFrame) -> DataFrame:
@@ -99,15 +111,18 @@ def with_starter_features(matches: DataFrame, tables: Tables, aliases: DataFrame
 
     The clubs of ``matches`` must be in canonical spelling.
     """
-    usual, player = USUAL_METRICS | USUAL_ACTIONS, [*CLUB, "player"]
-    appearances = materialize(_appearances(tables, aliases))
-    rates = (_earlier_rate(player, name, rate).alias(name) for name, rate in usual.items())
-    history = _per_day(appearances, player, list(usual)).select(*player, "date", *rates)
+    size_tasks(stack(tables.children(), "source"))
+    usual, earlier = USUAL_METRICS | USUAL_ACTIONS, _earlier(["player", *CLUB])
+
+    def rate(name: str) -> Column:
+        amount, played = F.sum(name).over(earlier).cast("double"), F.count(name).over(earlier)
+        return _padded(amount, played, usual[name]).alias(name)
+
     outfield = F.greatest(sum(map(F.col, LINES)), F.lit(1))
     per_side = (
-        appearances.where("is_starter")
-        .select(*player, "date", "match_id")
-        .join(history, [*player, "date"])
+        _appearances(tables, aliases)
+        .select(*SIDE_KEY, "is_starter", *map(rate, usual))
+        .where("is_starter")
         .groupBy(SIDE_KEY)
         .agg(*(F.log(F.avg(_tamed(name))).alias(f"starters_{name}") for name in usual))
         .join(line_counts(tables.lineups), SIDE_KEY)
