@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions import delimited
-from touchline.functions.dates import label_day, utc_day
+from touchline.functions.dates import day_in_label, label_day, utc_day
 from touchline.functions.football import is_starter, poisson_chances
 from touchline.functions.names import could_abbreviate, fold, in_latin, short_form
 from touchline.functions.numbers import lenient_count, stored_metric
@@ -57,6 +57,12 @@ def test_only_a_leading_exact_date_labels_a_game(apply):
     assert set(apply(label_day, unusable)) == {None}
 
 
+def test_a_day_is_spelled_only_as_a_usable_label_would(apply):
+    days = ["2024-2-9", "0987-01-01", "9999-12-31", "0000-01-01", "10000-01-01", None]
+    spelled = apply(lambda text: day_in_label(text.cast("date")), days)
+    assert spelled == ["2024-02-09", "0987-01-01", "9999-12-31", None, None, None]
+
+
 def test_the_utc_day_ignores_the_session_zone(apply):
     instants = [datetime(2023, 8, 12, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 1, tzinfo=UTC)]
     assert apply(utc_day, instants, "timestamp") == [instant.date() for instant in instants]

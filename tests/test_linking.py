@@ -1,6 +1,9 @@
 """What a task does to link and number the rows of a feed."""
 
-from tests.support import frame, values
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, frame, values
 from touchline import runtime
 from touchline.operators.ids import BLOCK_SIZE, IdBlocks
 from touchline.operators.linking import route_player_rows
@@ -17,3 +20,34 @@ def test_a_longer_feed_is_linked_in_more_partitions_and_by_hashing(spark, monkey
     plan = capsys.readouterr().out
     assert ", 12), ENSURE_REQUIREMENTS" in plan and "SortMergeJoin" not in plan
     assert values(routed, "src_order", "id") == [(n, 2023 * BLOCK_SIZE + n) for n in range(1, 25)]
+
+
+def test_rows_take_their_ids_in_feed_order_without_being_sorted(spark, capsys):
+    positions = [-(2**63), -65, -64, -1, None, 0, 1, 5, 62, 63, 64, 127, 4096, 2**63 - 1]
+    left_over = [{"src_order": 2, "player": None}, {"src_order": 3, "game_id": 2}]
+    feed = frame(spark, "player_feed", *({"src_order": n} for n in positions[::-1]), *left_over)
+    routes = frame(spark, "match_feed", {}).selectExpr("league", "season", "game_id", "7 match_id")
+    routed = route_player_rows(feed, routes, IdBlocks())
+    routed.explain()
+    assert "rank(" not in capsys.readouterr().out
+    expected = [(None, 2), (None, 3), *enumerate(positions, 2023 * BLOCK_SIZE + 1)]
+    assert values(routed, "id", "src_order") == expected
+
+
+def test_a_league_stays_in_one_task_unless_it_has_a_hot_game(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 300)
+    session, size = spark.newSession(), 300 * max(spark.sparkContext.defaultParallelism, 20)
+    keys = session.range(size).selectExpr(
+        "id AS src_order",
+        "if(id % 3 = 0, 'hot', string(id div 30)) AS league",
+        "if(id % 3 = 0, 0, id) AS game_id",
+    )
+    feed = keys.crossJoin(frame(session, "player_feed", {}).drop(*keys.columns))
+    routes = feed.selectExpr("league", "season", "game_id", "game_id AS match_id").distinct()
+    routed = route_player_rows(feed, routes, IdBlocks()).withColumn("task", F.spark_partition_id())
+    placed = routed.select("league", "task").toPandas()
+    assert placed.query("league != 'hot'").groupby("league")["task"].nunique().max() == 1
+    assert placed["task"].value_counts().max() < 0.15 * size
+    in_order = F.row_number().over(Window.partitionBy("season").orderBy("game_id", "src_order"))
+    expected = feed.select("src_order", (in_order + 2023 * BLOCK_SIZE).alias("id"))
+    assert_same_rows(routed.select("src_order", "id"), expected)

@@ -12,7 +12,17 @@ def label_day(label: Column) -> Column:
 
     Null unless the text before the first space is a real date written exactly yyyy-MM-dd.
     """
-    return F.when(label.rlike(LEADING_DAY), F.substring_index(label, " ", 1).try_cast("date"))
+    return F.when(label.rlike(LEADING_DAY), label_start(label).try_cast("date"))
+
+
+def label_start(label: Column) -> Column:
+    """The text of a label before its first space."""
+    return F.substring_index(label, " ", 1)
+
+
+def day_in_label(day: Column) -> Column:
+    """The ``label_start`` of exactly those labels whose ``label_day`` is this day."""
+    return F.when(F.year(day).between(1, 9999), day.cast("string"))
 
 
 def month_of(day: Column) -> Column:

@@ -5,7 +5,8 @@ positions nor on any other season, and the same rows get the same ids however th
 
 The large feeds are never sorted for this. Their rows are counted in *lots*, one for each join key
 and page of feed positions, and only the lots are numbered. A row then takes its id in the join
-that links it. No lot exceeds a page, so that join has no hot key either.
+that links it, by counting the bits of its lot's rows. No lot exceeds a page, so that join has no
+hot key either.
 """
 
 import re
@@ -26,7 +27,8 @@ SHARED_BLOCK = 9000
 HIGHEST_ID = 2**63 - 1
 
 PAGE = "page"
-PAGE_BITS = 12
+# A page has as many positions as a bigint has bits.
+PAGE_BITS = 6
 
 
 class DuplicateIdError(ValueError):
@@ -54,21 +56,35 @@ def highest_in_blocks(ids: Iterable[int]) -> list[int]:
     return list(_by_block(ids).values())
 
 
-def with_page(rows: DataFrame) -> DataFrame:
-    """Add the page of ``src_order``. Positions are unique, so a page has a bounded size."""
-    return rows.withColumn(PAGE, F.zeroifnull(F.shiftright("src_order", PAGE_BITS)))
+def page_of_row() -> Column:
+    """The ``PAGE`` of ``src_order``. Positions are unique, so a page has a bounded size."""
+    return F.zeroifnull(F.shiftright("src_order", PAGE_BITS))
 
 
-def lots_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``size`` of each lot, that is of the rows with one key and page."""
-    return with_page(rows).groupBy(*key, PAGE).agg(F.count("*").alias("size"))
+def _at_place(bits: int) -> Column:
+    """The bits, shifted to the place of ``src_order`` on its page."""
+    return F.expr(f"shiftleft({bits}L, int(src_order & {2**PAGE_BITS - 1}))")
 
 
-def id_in_lot(key: Sequence[str], counted: Column) -> Column:
-    """The id of each row that was ``counted`` in a lot, given the ``id`` of the lot's first row."""
-    # A number sorts far faster than the key's text, and leaves the rows in their order of storage.
-    lot = Window.partitionBy("id", *key, PAGE).orderBy(~counted, "src_order")
-    return F.when(counted, F.col("id") + (F.rank().over(lot) - 1))
+def lots_of(paged: DataFrame, key: Sequence[str], counted: Column) -> DataFrame:
+    """The number of ``rows`` in each lot, that is with one key and page.
+
+    Those that are ``counted`` make up its ``size``, and each sets its bit in ``places``.
+    """
+    return paged.groupBy(*key, PAGE).agg(
+        F.count("*").alias("rows"),
+        F.count_if(counted).alias("size"),
+        F.bit_or(F.when(counted, _at_place(1))).alias("places"),
+    )
+
+
+def id_in_lot() -> Column:
+    """The id of a counted row, given its lot and the ``id`` of the lot's first row.
+
+    A row without a position comes first. Rows that share a position share an id.
+    """
+    from_here_on = F.bit_count(F.col("places").bitwiseAND(_at_place(-1)))
+    return F.col("id") + F.zeroifnull(F.col("size") - from_here_on)
 
 
 class IdBlocks:

@@ -4,16 +4,18 @@ Both links are equi-joins to a table of *routes*, which says where rows of a giv
 Nothing is compared pairwise. The same join numbers the rows, in lots that split any hot game.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import label_day, month_of
+from touchline.functions.dates import day_in_label, label_day, label_start, month_of
 from touchline.functions.football import is_starter
 from touchline.functions.numbers import finite, lenient_count, stored_metrics
 from touchline.operators.clubs import with_canonical
 from touchline.operators.games import key_map
 from touchline.operators.headers import source_headers, with_standard_headers
-from touchline.operators.ids import PAGE, IdBlocks, id_in_lot, lots_of, with_page
+from touchline.operators.ids import PAGE, IdBlocks, id_in_lot, lots_of, page_of_row
 from touchline.runtime import SKEW_SETTINGS, apply_defaults, materialize, size_tasks
 from touchline.schemas import (
     CANONICAL_KEY,
@@ -30,18 +32,24 @@ SHEET_KEY = [*SQUAD_KEY, "game_date"]
 SPELLED_SHEET_KEY = [*LEAGUE_SEASON, "spelling", "game_date"]
 # In routed rows: the raw feed row if it cannot be loaded, else null.
 LEFTOVER = "leftover"
+# With so many pieces in each, partitions come out about even.
+PIECES_PER_PARTITION = 12
+_PARTITION = "partition"
+
+
+def _with_counts(player_feed: DataFrame) -> DataFrame:
+    counts = {name: lenient_count(F.col(name)) for name in PLAYER_COUNTS}
+    return with_standard_headers(player_feed).withColumns(counts)
 
 
 def typed_players(player_feed: DataFrame) -> DataFrame:
     """All player rows under standard headers, with integer counts and finite metrics."""
-    return with_standard_headers(player_feed).withColumns(
-        {name: lenient_count(F.col(name)) for name in PLAYER_COUNTS}
-        | {name: finite(F.col(name)) for name in PLAYER_METRICS}
-    )
+    metrics = {name: finite(F.col(name)) for name in PLAYER_METRICS}
+    return _with_counts(player_feed).withColumns(metrics)
 
 
 def with_stored_metrics(typed: DataFrame) -> DataFrame:
-    """Turn the finite metrics of typed player rows into the warehouse's decimals."""
+    """Turn the metrics of player rows into the warehouse's decimals; null unless finite."""
     return typed.withColumns(stored_metrics(PLAYER_METRICS))
 
 
@@ -73,34 +81,72 @@ def _follow(feed: DataFrame, routes: DataFrame, key: list[str], how: str = "left
     return feed.join(routes, key, how)
 
 
-def _route(rows: DataFrame, routes: DataFrame, key: list[str], ids: IdBlocks) -> DataFrame:
+def _route(
+    feed: DataFrame, keys: dict[str, Column], named: Column, routes: DataFrame, ids: IdBlocks
+) -> DataFrame:
     """Join rows to their routes, and give the ``named`` ones an ``id``, in a single shuffle.
 
-    The named rows of a route that is ``covered`` are left out. A partition has far fewer lots than
-    rows, so the lots are hashed and the rows are not sorted for the join.
+    They meet on the league season and the further ``keys``. The named rows of a route that is
+    ``covered`` are left out, and a route's columns take the place of like-named ones. A partition
+    has fewer lots than rows, so the lots are hashed and the rows are not sorted.
     """
-    size_tasks(rows)
+    partitions, key = size_tasks(feed), [*LEAGUE_SEASON, *keys]
+    derived = keys | {"named": named, PAGE: page_of_row()}
+    rows, on = feed.withColumns(derived), [*key, PAGE]
+    lots = materialize(lots_of(rows, key, F.col("named")))
+
     covered = F.isnotnull("covered") if "covered" in routes.columns else F.lit(False)
-    lots = lots_of(rows.where("named"), key).join(routes, key)
-    taken = F.when(covered, 0).otherwise(F.col("size"))
-    order = ["match_id", *(name for name in key if name not in LEAGUE_SEASON), PAGE]
-    numbered = ids.number(lots.withColumn("size", taken), order, "size").drop("size")
-    linked = F.col("named") & F.isnotnull("match_id")
-    routed = with_page(rows).join(numbered.hint("shuffle_hash"), [*key, PAGE], "left")
-    routed = routed.where(~(linked & covered))
-    return routed.withColumn("id", id_in_lot([*key, "match_id"], linked)).drop("named", "covered")
+    added = [name for name in routes.columns if name not in (*key, "covered")]
+    packed = routes.select(*key, F.struct(added).alias("route"), covered.alias("covered"))
+    found = lots.where("size > 0").drop("rows").join(packed.hint("shuffle_hash"), key)
+    taken = F.when(F.col("covered"), 0).otherwise(F.col("size"))
+    numbered = ids.number(found.withColumn("size", taken), ["route.match_id", *keys, PAGE], "size")
+
+    if partitions >= feed.sparkSession.sparkContext.defaultParallelism:
+        deal = _league_dealer(lots, on, partitions)
+        # Deriving the keys again is cheaper than shuffling them.
+        rows = deal(rows).select(*feed.columns, _PARTITION).withColumns(derived)
+        numbered, on = deal(numbered), [_PARTITION, *on]
+    routed = rows.join(numbered.hint("shuffle_hash"), on, "left")
+    if "covered" in routes.columns:
+        routed = routed.where(~(F.col("named") & F.col("covered").eqNullSafe(True)))
+    linked = F.col("named") & F.isnotnull("route.match_id")
+    return routed.select(
+        *(name for name in feed.columns if name.lower() not in added),
+        "route.*",
+        F.when(linked, id_in_lot()).alias("id"),
+        F.when(~linked, F.struct(feed.columns)).alias(LEFTOVER),
+    )
+
+
+def _league_dealer(
+    lots: DataFrame, lot_key: list[str], partitions: int
+) -> Callable[[DataFrame], DataFrame]:
+    """What deals rows and lots alike, such that an ordinary league season stays in one partition.
+
+    A player then lies in a few files, not in one for each game, which keeps files and lookups
+    small. A larger league season is spread by lot, in pieces. There are fewer of those than
+    ``PIECES_PER_PARTITION`` for each partition, so their list can be broadcast.
+    """
+    home, total = F.hash(*LEAGUE_SEASON).cast("long"), lots.agg(F.sum("rows")).first()[0]
+    pieces = F.ceil(F.sum("rows") / total * partitions * PIECES_PER_PARTITION)
+    large = lots.groupBy(home.alias("_home")).agg(pieces.alias("_pieces")).where("_pieces > 1")
+    piece = F.zeroifnull(F.pmod(F.hash(*lot_key), "_pieces"))
+    partition = F.pmod(home + piece, partitions).cast("int").alias(_PARTITION)
 
+    def deal(side: DataFrame) -> DataFrame:
+        placed = side.join(F.broadcast(large), home == F.col("_home"), "left")
+        return placed.select(*side.columns, partition).repartitionById(partitions, _PARTITION)
 
-def _with_leftover(routed: DataFrame, raw: list[Column | str]) -> DataFrame:
-    return routed.withColumn(LEFTOVER, F.when(~is_linked(), F.struct(*raw))).drop(PAGE)
+    return deal
 
 
 def route_player_rows(player_feed: DataFrame, routes: DataFrame, ids: IdBlocks) -> DataFrame:
     """Every player row, typed, with the ``match_id`` of its game and a new ``id``."""
     headers = source_headers(player_feed.columns)
     named = F.isnotnull(headers["team"]) & F.isnotnull(headers["player_name"])
-    routed = _route(player_feed.withColumn("named", named), routes, GAME_KEY, ids)
-    return with_stored_metrics(typed_players(_with_leftover(routed, player_feed.columns)))
+    routed = _route(player_feed, {"game_id": F.col("game_id")}, named, routes, ids)
+    return with_stored_metrics(_with_counts(routed))
 
 
 def with_game_date(lineup_feed: DataFrame) -> DataFrame:
@@ -177,11 +223,12 @@ def route_lineup_rows(feed: DataFrame, spelled_routes: DataFrame, ids: IdBlocks)
     """Every lineup row, typed, and once with a new ``id`` for each ``match_id`` of its sheet."""
     # A row without a name gets no day, so that it meets no route and is left over just once.
     named = F.isnotnull("player")
-    keyed = feed.withColumns({"game_date": F.when(named, label_day(F.col("game"))), "named": named})
-    routes = spelled_routes.drop("date", "home_key", "away_key", "overridden")
-    routed = _route(keyed.withColumnRenamed("team", "spelling"), routes, SPELLED_SHEET_KEY, ids)
-    raw = [F.col("spelling").alias(name) if name == "team" else name for name in feed.columns]
-    return typed_lineups(_with_leftover(routed, raw)).withColumnRenamed("player", "player_name")
+    # Days meet as text, which spares every row the parsing of its label.
+    keys = {"spelling": F.col("team"), "day": F.when(named, label_start(F.col("game")))}
+    routes = spelled_routes.withColumn("day", day_in_label(F.col("game_date")))
+    routes = routes.drop("game_date", "date", "home_key", "away_key", "overridden")
+    routed = _route(feed, keys, named, routes, ids)
+    return typed_lineups(routed).withColumnRenamed("player", "player_name")
 
 
 def with_unlinked_reason(unlinked: DataFrame, routes: DataFrame) -> DataFrame:

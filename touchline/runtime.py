@@ -30,6 +30,8 @@ TASK_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "8m",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # The JVM does not compile a longer method, such as one that types all columns of a wide row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 ROWS_PER_PARTITION = 250_000
 SETTINGS = SKEW_SETTINGS | {
@@ -61,11 +63,11 @@ def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
         spark.conf.set(key, spark.conf.get(key, value))
 
 
-def size_tasks(*tables: DataFrame) -> None:
+def size_tasks(*tables: DataFrame) -> int:
     """Prepare the session to shuffle the largest of these tables in tasks of bounded size.
 
     Adaptive execution merges small partitions but never adds any, so their first number is raised
-    to suit the rows.
+    to suit the rows. Returns the number of partitions that the rows fill.
     """
     spark = tables[0].sparkSession
     apply_defaults(spark, SKEW_SETTINGS | TASK_SETTINGS)
@@ -73,6 +75,7 @@ def size_tasks(*tables: DataFrame) -> None:
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     if needed > int(spark.conf.get(_FIRST_PARTITIONS, usual)):
         spark.conf.set(_FIRST_PARTITIONS, needed)
+    return needed
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -39,7 +39,9 @@ Files = Collection[str] | None
 def with_season_folder(rows: DataFrame) -> DataFrame:
     """Add the partition column. Labels that are unsafe as folder names share one folder."""
     plain = F.col("season").rlike(r"\A[0-9a-z-]{1,32}\z")
-    return rows.withColumn(SEASON_FOLDER, F.when(plain, F.col("season")).otherwise(OTHER_SEASONS))
+    # Unless Spark can tell that the column is never null, it rebuilds each row before writing it.
+    folder = F.coalesce(F.when(plain, F.col("season")), F.lit(OTHER_SEASONS))
+    return rows.withColumn(SEASON_FOLDER, folder)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -269,7 +271,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> list[Folder]:
         """Write rows to new folders, which readers do not see until they are published."""
-        path, rows = _new_path(), self._conform(rows, self._traced)
+        path, rows = _new_path(), self._conform(rows)
         if "season" in self.schema.names:
             return self._write_by_season(with_season_folder(rows), path)
         self._sorted(rows).write.parquet(f"{self.path}/{path}")
@@ -281,7 +283,7 @@ class Table:
         Both come from one write, so whatever sorted the rows into the two kinds runs only once.
         """
         path, field = _new_path(), rows.schema[leftover]
-        rows = with_season_folder(self._conform(rows, StructType([*self._traced, field])))
+        rows = with_season_folder(self._conform(rows, leftover))
         folder = F.when(F.isnull(leftover), F.col(SEASON_FOLDER)).otherwise(LEFTOVERS)
         written = self._write_by_season(rows.withColumn(SEASON_FOLDER, folder), path)
         staged = [folder for folder in written if folder.season != LEFTOVERS]
@@ -365,10 +367,20 @@ class Table:
     def _next_version(self) -> int:
         return self._current().version + 1
 
-    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
+    def _conform(self, rows: DataFrame, *beside: str) -> DataFrame:
+        """The stored columns in their declared types, and some others ``beside`` them."""
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
-        return rows.to(schema.toNullable()).withColumn(VERSION, F.lit(self._next_version()))
+        stored = rows.to(self._traced.toNullable())
+        if beside:
+            # ``to`` has checked the types. Given a struct, it would rebuild it field by field.
+            present = {name.lower(): F.col(name) for name in rows.columns}
+            typed = (
+                present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)
+                for field in stored.schema
+            )
+            stored = rows.select(*typed, *beside)
+        return stored.withColumn(VERSION, F.lit(self._next_version()))
 
     def _sorted(self, rows: DataFrame, *leading: str) -> DataFrame:
         return rows.sortWithinPartitions(*leading, *self._sorted_by) if self._sorted_by else rows

@@ -73,10 +73,11 @@ class MetricTable(Table):
             if total
         }
 
-    def _conform(self, rows: DataFrame, schema: StructType) -> DataFrame:
+    def _conform(self, rows: DataFrame, *beside: str) -> DataFrame:
         """Metrics that come in one wider column, as ``read`` gives them, are split again."""
         wider = [f.name for f in rows.schema if f.name in self._metrics and f.dataType != METRIC]
-        return super()._conform(rows.withColumns(stored_metrics(wider)) if wider else rows, schema)
+        split = rows.withColumns(stored_metrics(wider)) if wider else rows
+        return super()._conform(split, *beside)
 
 
 class IndexedTable(MetricTable):
