@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, frame, stopping_before, values
+from tests.support import assert_same_rows, day, frame, shuffles, stopping_before, values
 from touchline.bundles import Feeds, Rules
+from touchline.operators.totals import value_totals
+from touchline.runtime import materialize
 from touchline.warehouse import indexes
 from touchline.warehouse.loading import Mode, load_seasons
 from touchline.warehouse.maintenance import delete_matches
@@ -77,3 +79,16 @@ def test_a_lookup_that_was_not_set_up_to_the_end_gives_no_answers(spark, warehou
     with pytest.raises(LookupError):
         table.lookup("player_name").find("Ruiz")
     assert table.create_lookup("player_name").find("Ruiz").count() == 2
+
+
+def test_rows_are_totalled_before_they_meet_the_wanted_values(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = warehouse.create().player_stats
+    table.append(players(spark, "Ruiz", "Ruiz", "Vega", None))
+    lookup = table.create_lookup("player_name")
+    every = lookup.find_all(per_value=value_totals)
+    assert len(shuffles(lambda: materialize(every), "player_name", "count")) == 1
+    assert not shuffles(lambda: materialize(every), "xg")
+    assert values(every) == [("Ruiz", 2, 0, 0.0), ("Vega", 1, 0, 0.0)]
+    wanted = players(spark, "Vega", "Nobody").select("player_name")
+    assert values(lookup.find_all(wanted, value_totals)) == [("Vega", 1, 0, 0.0)]

@@ -89,7 +89,7 @@ def value_totals(rows: DataFrame, column: str) -> DataFrame:
     """The rows, goals and xG of each value in a column of matches or of player rows."""
     of_matches = "home_score" in rows.columns
     goals, xg = (["home_score", "away_score"], MATCH_METRICS) if of_matches else (["goals"], ["xg"])
-    return rows.groupBy(F.col(column).cast("string").alias("lookup_value")).agg(
+    return rows.groupBy(column).agg(
         F.count("*").alias("row_count"),
         sum(map(total, goals)).alias("goals"),
         sum(metric_total(rows, name) for name in xg).alias("xg"),

@@ -55,13 +55,23 @@ class Lookup:
         """The rows from ``low`` to ``high``, both included."""
         return self._where(lambda column: column.between(F.lit(low), F.lit(high)), seasons)
 
-    def find_all(self, values: DataFrame | None = None) -> DataFrame:
-        """The rows of many values at once, given as one column, or of every value on the list."""
+    def find_all(
+        self,
+        values: DataFrame | None = None,
+        per_value: Callable[[DataFrame, str], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The rows of many values at once, given as one column, or of every value on the list.
+
+        ``per_value`` groups rows by the column that it is given. The result is then its summaries
+        of the rows found, and only those are shuffled to meet the values.
+        """
         entries = self._read_entries()
         if values is not None:
             entries = entries.join(values.toDF("value"), "value", "left_semi")
         found = materialize(entries.select(F.col("value").alias(self.column)).distinct())
         rows = self._open(entries)
+        if per_value is not None:
+            rows = per_value(rows, self.column)
         return rows.join(found, self.column, "left_semi").select(rows.columns)
 
     def _where(self, wanted: Callable[[Column], Column], seasons: Seasons) -> DataFrame:
