@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, frame, stopping_before, values
+from tests.support import arrow_table, before_each_write, frame, stopping_before, values
 from touchline.sources.deliveries import MissingColumnError
 from touchline.warehouse.inbox import Inbox
 
@@ -72,3 +72,12 @@ def test_a_file_without_a_column_stops_the_run_before_it_writes(inbox, run):
         run()
     assert not list(Path(inbox.warehouse.root).rglob("*.parquet"))
     assert values(inbox.waiting(), "source_file") == ["a.parquet", "b.parquet"]
+
+
+def test_a_run_collapses_the_match_feed_once(inbox, run):
+    land(inbox, "a", {})
+    written = []
+    with before_each_write(written.append):
+        run()
+    assert sum("feed_rows" in rows.columns for rows in written) == 1
+    assert values(inbox.taken(), "rows_loaded") == [1]

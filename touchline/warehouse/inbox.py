@@ -6,8 +6,6 @@ rest count. A run that stops earlier has taken nothing, and the next one withdra
 reset forgets the number, so that all files are new again.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from touchline.bundles import Feeds, Rules
 from touchline.functions.numbers import metric_total, total
 from touchline.operators import linking
 from touchline.operators.clubs import with_club_keys
-from touchline.operators.games import collapse_games, valid_games
+from touchline.operators.games import valid_games
 from touchline.operators.ids import IdBlocks, require_unique_ids
 from touchline.operators.totals import row_counts
 from touchline.operators.validation import rejected_player_rows
@@ -24,7 +22,7 @@ from touchline.runtime import in_parallel, materialize, temporary_steps
 from touchline.sources.deliveries import SOURCE_FILE, read_player_files
 from touchline.sources.filesystem import Directory, exact_path, listed_files
 from touchline.sources.table import Folder, Table, no_rows
-from touchline.warehouse.loading import load_seasons
+from touchline.warehouse.loading import keyed_games, load_seasons
 from touchline.warehouse.store import Warehouse
 
 
@@ -90,11 +88,8 @@ class Inbox:
     ) -> tuple[list[Folder], DataFrame]:
         warehouse = self.warehouse
         rules = Rules(aliases, no_rows(self._spark, schemas.DATE_OVERRIDES))
-        games, _ = in_parallel(
-            self._spark,
-            lambda: materialize(with_club_keys(collapse_games(match_feed), aliases)),
-            partial(load_seasons, warehouse, Feeds(match_feed), rules),
-        )
+        games = keyed_games(match_feed, aliases)
+        load_seasons(warehouse, Feeds(match_feed), rules, games=games)
         valid, table = valid_games(games), warehouse.player_stats
         matches = with_club_keys(warehouse.matches.read(traced=True), aliases)
         routes = linking.game_routes(valid, linking.receivers(valid, matches))

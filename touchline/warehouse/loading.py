@@ -61,12 +61,14 @@ def load_seasons(
     mode: Mode = Mode.RESUME,
     strict: bool = False,
     ids_after: Mapping[str, Sequence[int]] | None = None,
+    games: DataFrame | None = None,
 ) -> None:
     """Clean, link and load some seasons of the feeds, by default all of them.
 
     Rows that cannot be loaded go to the warehouse's side outputs, which describe the latest load
     of each season; with ``strict`` they stop the load before it writes anything. ``reset`` empties
     the warehouse once the new rows are ready. New ids follow its own, or else ``ids_after``.
+    A caller that has the ``keyed_games`` of these seasons already can pass them as ``games``.
     """
     spark, feeds, mode = warehouse.spark, feeds.of_seasons(seasons), Mode(mode)
     if mode is Mode.REPLACE and seasons is None:
@@ -74,7 +76,7 @@ def load_seasons(
     with temporary_steps(spark):
         games, seasons = in_parallel(
             spark,
-            lambda: materialize(with_club_keys(collapse_games(feeds.match_feed), rules.aliases)),
+            lambda: keyed_games(feeds.match_feed, rules.aliases) if games is None else games,
             lambda: _seasons_in(feeds) if seasons is None else list(seasons),
         )
         if strict:
@@ -88,6 +90,11 @@ def load_seasons(
         load.publish()
 
 
+def keyed_games(match_feed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The feed's games with their canonical clubs, computed once."""
+    return materialize(with_club_keys(collapse_games(match_feed), aliases))
+
+
 def quarantine(
     warehouse: Warehouse, rejects: Mapping[str, DataFrame], seasons: Seasons = None
 ) -> None:
