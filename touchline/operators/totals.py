@@ -29,17 +29,30 @@ def table_counts(tables: Tables) -> DataFrame:
 
 def season_totals(tables: Tables) -> DataFrame:
     """The figures by which loads are compared. Child rows count under their own league season."""
-    rows = stack(tables._asdict(), "table_name")
-    return rows.groupBy(*LEAGUE_SEASON).agg(
-        _rows_of("matches").alias("matches"),
-        (total("home_score") + total("away_score")).alias("goals"),
-        _rows_of("player_stats").alias("player_rows"),
-        total("minutes").alias("minutes"),
-        metric_total(rows, "xg").alias("xg"),
-        _rows_of("lineups").alias("lineup_rows"),
-        F.count_if("is_starter").alias("starters"),
-        total("fouls_committed").alias("fouls"),
-    )
+    figures = {
+        "matches": [
+            F.count("*").alias("matches"),
+            (total("home_score") + total("away_score")).alias("goals"),
+        ],
+        "player_stats": [
+            F.count("*").alias("player_rows"),
+            total("minutes").alias("minutes"),
+            metric_total(tables.player_stats, "xg").alias("xg"),
+        ],
+        "lineups": [
+            F.count("*").alias("lineup_rows"),
+            F.count_if("is_starter").alias("starters"),
+            total("fouls_committed").alias("fouls"),
+        ],
+    }
+    # Each table is summed on its own, so that no lineup row pays for the players' decimal sum.
+    parts = {
+        name: rows.groupBy(*LEAGUE_SEASON).agg(*figures[name])
+        for name, rows in tables._asdict().items()
+    }
+    sums = stack(parts, "table_name")
+    names = sums.drop("table_name", *LEAGUE_SEASON).columns
+    return sums.groupBy(*LEAGUE_SEASON).agg(*(total(name).alias(name) for name in names))
 
 
 def squad_totals(player_stats: DataFrame) -> DataFrame:
