@@ -5,8 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import values
-from touchline import schemas
+from tests.support import shuffles, values
+from touchline import runtime, schemas
 from touchline.sources.filesystem import Directory
 from touchline.sources.table import KeyedTable, Table, files_of
 
@@ -155,3 +155,22 @@ def test_a_delete_by_id_is_exact_and_keeps_neighbouring_rows_together(table, row
     table.delete(rows(*((number, "2023") for number in [None, *doomed])).select("id"))
     assert values(table.read(), "id") == [None, *(n for n in ids if n not in doomed)]
     assert len(files_of(table.located().where("id BETWEEN 0 AND 63"))) == 1
+
+
+def test_a_delete_shuffles_rows_only_for_many_keys_and_then_in_small_tasks(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 2)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    table = Table(session, str(tmp_path), SCHEMA).create()
+
+    def numbers(*bounds):
+        return session.createDataFrame([(number, "2023") for number in range(*bounds)], SCHEMA)
+
+    table.append(numbers(42))
+    assert not shuffles(lambda: table.delete(numbers(2)), "id")
+    [dealt] = shuffles(lambda: table.delete(numbers(3, 42)), "id")
+    assert ", 20)" in dealt
+    assert values(table.read(), "id") == [2]

@@ -11,6 +11,7 @@ from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.sources.filesystem import locate
 
@@ -34,6 +35,7 @@ TASK_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 ROWS_PER_PARTITION = 250_000
+BROADCAST_BYTES = 32 * 2**20
 SETTINGS = SKEW_SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -78,6 +80,20 @@ def size_tasks(*tables: DataFrame) -> int:
     return needed
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Have a table of plain columns broadcast if it is measured to fit into ``BROADCAST_BYTES``.
+
+    Spark's own threshold takes no account of the other side, which for these joins is a whole
+    table of wide rows. A session that has turned broadcasts off gets none.
+    """
+    if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return keys
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in keys.dtypes if kind == "string")
+    width = sum(texts, F.lit(16 * (len(keys.columns) + 1)).cast("long"))
+    size = keys.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -23,7 +23,7 @@ from touchline import schemas
 from touchline.bundles import Seasons, of_seasons
 from touchline.operators.ids import block_of, highest_in_blocks
 from touchline.operators.ranking import keep_last
-from touchline.runtime import materialize, temporary_steps
+from touchline.runtime import broadcast_if_small, materialize, size_tasks, temporary_steps
 from touchline.sources.filesystem import Directory, exact_path, locate
 
 VERSION = "table_version"
@@ -255,7 +255,7 @@ class Table:
         possible = self.located(seasons).where(reduce(and_, ranges, in_seasons))
         with temporary_steps(self.spark):
             doomed, agrees = _doomed(keys)
-            same = agrees & in_seasons
+            doomed, same = broadcast_if_small(doomed), agrees & in_seasons
             hits = possible.join(doomed, same, "left_semi")
             self.rewrite(files_of(hits), lambda rows: rows.join(doomed, same, "left_anti"))
 
@@ -267,7 +267,9 @@ class Table:
         """Replace those of the files that the table still has by a ``change`` of their rows."""
         chosen, others = self._divide(files)
         if chosen:
-            self.publish([*others, *self.stage(change(self.scan(chosen)))], replacing=None)
+            rows = self.scan(chosen)
+            size_tasks(rows)
+            self.publish([*others, *self.stage(change(rows))], replacing=None)
 
     def stage(self, rows: DataFrame) -> list[Folder]:
         """Write rows to new folders, which readers do not see until they are published."""
