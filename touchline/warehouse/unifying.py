@@ -18,6 +18,7 @@ from touchline.operators.stacking import stack
 from touchline.runtime import (
     SKEW_SETTINGS,
     apply_defaults,
+    broadcast_if_small,
     in_parallel,
     materialize,
     temporary_steps,
@@ -81,6 +82,8 @@ def _plan(warehouse: Warehouse, aliases: DataFrame, moves: Table, files: Table)
 def _carry_out(
     warehouse: Warehouse, aliases: DataFrame, moves: DataFrame, files: dict[str, list[str]]
 ) -> None:
+    aliases, moves = broadcast_if_small(aliases), broadcast_if_small(moves)
+
     def moved(rows: DataFrame) -> DataFrame:
         joined = rows.join(moves, "match_id", "left")
         return joined.withColumn("match_id", F.coalesce("survivor_id", "match_id"))
