@@ -9,7 +9,7 @@ from touchline.operators.ids import IdBlocks
 from touchline.operators.linking import game_routes, receivers, with_stored_metrics
 from touchline.operators.player_files import LINE_COLUMNS, parse_files
 from touchline.operators.validation import rejected_player_rows
-from touchline.runtime import in_parallel, materialize
+from touchline.runtime import in_parallel, materialize, size_tasks
 from touchline.schemas import GAME_KEY
 from touchline.warehouse.store import Warehouse
 
@@ -34,6 +34,7 @@ def backfill_players(
         lambda: materialize(with_club_keys(collapse_games(match_feed), aliases)),
         warehouse.highest_ids,
     )
+    size_tasks(lines)
     readable = lines.where(F.isnull("reason")).drop("reason")
     valid, matches = valid_games(games), with_club_keys(warehouse.matches.read(), aliases)
     covered = table.read().select("match_id").distinct()
