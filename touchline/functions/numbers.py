@@ -11,6 +11,7 @@ from touchline.schemas import METRIC, outsized
 DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 # Between these magnitudes the warehouse's decimal holds all 17 digits of a double.
 EXACT_FROM, EXACT_BELOW = 1e-4, 1e6
+_DIGITS = ", ".join(f"'{digit}', {digit}, '{digit}.0', {digit}" for digit in range(10))
 
 
 def is_finite(value: Column) -> Column:
@@ -31,9 +32,9 @@ def parse_number(text: Column) -> Column:
 def lenient_count(value: Column) -> Column:
     """A number or decimal text cut toward zero. Null, junk and values beyond 32 bits give 0."""
     text = value.cast("string")
-    # Most counts are zero, and comparing is far cheaper than parsing.
-    unless_zero = F.when(~text.isin("", "0", "0.0"), parse_number(text).try_cast("int"))
-    return F.coalesce(unless_zero, F.lit(0))
+    # Most counts are a single digit, and looking one up is far cheaper than parsing it.
+    known = F.try_element_at(F.expr(f"map({_DIGITS}, '', 0)"), text)
+    return F.coalesce(known, parse_number(text).try_cast("int"), F.lit(0))
 
 
 def stored_metric(value: Column) -> Column:

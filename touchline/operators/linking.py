@@ -103,7 +103,7 @@ def _route(
     numbered = ids.number(found.withColumn("size", taken), ["route.match_id", *keys, PAGE], "size")
 
     if partitions >= feed.sparkSession.sparkContext.defaultParallelism:
-        deal = _league_dealer(lots, on, partitions)
+        deal = _league_dealer(lots, partitions)
         # Deriving the keys again is cheaper than shuffling them.
         rows = deal(rows).select(*feed.columns, _PARTITION).withColumns(derived)
         numbered, on = deal(numbered), [_PARTITION, *on]
@@ -119,19 +119,17 @@ def _route(
     )
 
 
-def _league_dealer(
-    lots: DataFrame, lot_key: list[str], partitions: int
-) -> Callable[[DataFrame], DataFrame]:
+def _league_dealer(lots: DataFrame, partitions: int) -> Callable[[DataFrame], DataFrame]:
     """What deals rows and lots alike, such that an ordinary league season stays in one partition.
 
     A player then lies in a few files, not in one for each game, which keeps files and lookups
-    small. A larger league season is spread by lot, in pieces. There are fewer of those than
+    small. A larger league season is spread by page, in pieces. There are fewer of those than
     ``PIECES_PER_PARTITION`` for each partition, so their list can be broadcast.
     """
     home, total = F.hash(*LEAGUE_SEASON).cast("long"), lots.agg(F.sum("rows")).first()[0]
     pieces = F.ceil(F.sum("rows") / total * partitions * PIECES_PER_PARTITION)
     large = lots.groupBy(home.alias("_home")).agg(pieces.alias("_pieces")).where("_pieces > 1")
-    piece = F.zeroifnull(F.pmod(F.hash(*lot_key), "_pieces"))
+    piece = F.zeroifnull(F.pmod(F.hash(PAGE), "_pieces"))
     partition = F.pmod(home + piece, partitions).cast("int").alias(_PARTITION)
 
     def deal(side: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from touchline.operators.validation import (
     rejected_player_rows,
     rejected_rows,
 )
-from touchline.runtime import in_parallel, materialize, temporary_steps
+from touchline.runtime import broadcast_if_small, in_parallel, materialize, temporary_steps
 from touchline.schemas import CANONICAL_KEY, MATCH_KEY
 from touchline.sources.table import Folder, Table
 from touchline.warehouse.store import Warehouse
@@ -74,6 +74,7 @@ def load_seasons(
     if mode is Mode.REPLACE and seasons is None:
         raise ValueError("name the seasons to replace, so that a stray feed row cannot wipe one")
     with temporary_steps(spark):
+        rules = Rules(*in_parallel(spark, *(partial(broadcast_if_small, rule) for rule in rules)))
         games, seasons = in_parallel(
             spark,
             lambda: keyed_games(feeds.match_feed, rules.aliases) if games is None else games,
@@ -200,7 +201,7 @@ class _Load:
         self._at_once(
             lambda: self._verify("lineups"),
             lambda: self._reject("lineup_feed", rejected_lineup_rows(leftovers)),
-            lambda: self._keep_unlinked(linking.linkable_lineups(leftovers, aliases), routes),
+            lambda: self._keep_unlinked(linking.linkable_lineups(leftovers, aliases), receivers),
         )
 
     def _settled(self, name: str, routes: DataFrame, receivers: DataFrame) -> DataFrame:
@@ -220,7 +221,7 @@ class _Load:
         """Stage the linked rows of a child table, and return the feed rows that are left over."""
         table = self.warehouse.children[name]
         rows = route(feed, routes, IdBlocks(self.ids_after.get(name, ())))
-        self.staged[name], leftovers = table.stage_except(rows, linking.LEFTOVER)
+        self.staged[name], leftovers = table.stage_except(rows, linking.LEFTOVER, self.seasons)
         return leftovers
 
     def _verify(self, name: str) -> None:
@@ -229,8 +230,8 @@ class _Load:
     def _reject(self, feed: str, rows: DataFrame) -> None:
         quarantine(self.warehouse, {feed: rows}, self.seasons)
 
-    def _keep_unlinked(self, rows: DataFrame, routes: DataFrame) -> None:
-        unlinked = linking.with_unlinked_reason(rows, routes)
+    def _keep_unlinked(self, rows: DataFrame, receivers: DataFrame) -> None:
+        unlinked = linking.with_unlinked_reason(rows, linking.per_club(receivers))
         self.warehouse.set_aside("unlinked_lineups", unlinked, self.seasons)
 
     def _at_once(self, *steps: Callable[[], None]) -> None:
