@@ -13,6 +13,7 @@ from touchline.functions.numbers import metric_total, metric_value, total
 from touchline.functions.payloads import text_member
 from touchline.operators.stacking import stack
 from touchline.plans.workspace import adopted_warehouse, empty_warehouse
+from touchline.runtime import size_tasks
 from touchline.schemas import LEAGUE_SEASON, MATCH_KEY
 from touchline.sources.dataset import Dataset
 from touchline.sources.table import Table, no_rows
@@ -39,16 +40,20 @@ def _metrics_as_doubles(rows: DataFrame) -> DataFrame:
 
 
 def _with_match(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Put the natural key of each row's match in front of its other columns."""
+    """Put the natural key of each row's match in front of its other columns.
+
+    A task holds only its share of the matches. The rows stream past them, and are never sorted.
+    """
     matches = warehouse.matches.read().select(F.col("id").alias("match_id"), *MATCH_KEY)
+    size_tasks(matches)
     own = rows.drop(*LEAGUE_SEASON)
-    return own.join(matches, "match_id").select(*MATCH_KEY, *own.columns)
+    return own.join(matches.hint("shuffle_hash"), "match_id").select(*MATCH_KEY, *own.columns)
 
 
 def _loaded_rows(warehouse: Warehouse, child: Table) -> DataFrame:
     """A child table's rows under their feed position and their match."""
-    rows = _with_match(warehouse, child.read(traced=True).drop("source_file"))
-    return _metrics_as_doubles(rows.select("src_order", *rows.drop("src_order").columns))
+    rows = _with_match(warehouse, _metrics_as_doubles(child.read(traced=True).drop("source_file")))
+    return rows.select("src_order", *rows.drop("src_order").columns)
 
 
 def _reload(data: Dataset, seasons: Seasons, mode: Mode) -> DataFrame:
